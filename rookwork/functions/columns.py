@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def listed(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list in SQL text."""
+    return ", ".join(map(quoted, names))
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns with the given names, for `agg` and `select`."""
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]

@@ -32,6 +32,6 @@ def to_integer(text: ColumnOrName, integer_type: str = "int") -> Column:
 
 
 def to_number(text: ColumnOrName) -> Column:
-    """A decimal number, with any white space around it, as a double; null unless it is finite."""
+    """A decimal number as a double; null for other text and on overflow."""
     text = as_column(text)
-    return F.when(matches(text, rf"\s*+{DECIMAL}\s*+"), finite(text.try_cast("double")))
+    return F.when(matches(text, DECIMAL), finite(text.try_cast("double")))

@@ -16,6 +16,7 @@ from rookwork.functions.randomness import DEFAULT_SEED, uniform
 from rookwork.functions.vectors import arg_max
 from rookwork.operators import scans
 from rookwork.operators.scans import Scan
+from rookwork.sources.storage import materialize
 
 STEP_KEY = ("run_id", "seq")
 EPISODE_KEY = ("run_id", "episode")
@@ -96,9 +97,8 @@ def block_means(scores: DataFrame, size: int = 20) -> DataFrame:
 def reward_progress(scores: DataFrame, length: int = TRAILING_EPISODES) -> DataFrame:
     """After each episode: the `trailing_mean` of the last scores, the `best_mean` so far, and the `frame` reached."""
     averaged = scans.trailing_mean(scores, ["run_id"], "episode", "score", length, "trailing_mean")
-    tracked = scans.running(
-        averaged, ["run_id"], "episode", frame=scans.total("n_steps"), best_mean=scans.highest("trailing_mean")
-    )
+    so_far = {"frame": scans.total("n_steps"), "best_mean": scans.highest("trailing_mean")}
+    tracked = scans.running(materialize(averaged), ["run_id"], "episode", dense=True, **so_far)
     return tracked.select(*EPISODE_KEY, "frame", "score", "trailing_mean", "best_mean")
 
 
@@ -115,13 +115,15 @@ def solved_at(progress: DataFrame, bound: float = SOLVED_REWARD) -> DataFrame:
     )
 
 
-def epsilon_greedy(steps: DataFrame, schedules: Mapping[str, str], n_actions: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
+def epsilon_greedy(
+    steps: DataFrame, schedules: Mapping[str, str], n_actions: int = 2, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Choose an action for each step with usable `q`: a random one with probability `epsilon`, else the best.
 
     `schedules` gives each agent's epsilon as SQL over `episode` and `frame`; other agents are left out.
     """
-    greedy = F.when(is_finite_vector("q", n_actions), arg_max("q"))
-    numbered = number_episodes(steps.select(*STEP_KEY, "done", "agent", greedy.alias("greedy_action")).distinct(), frame=FRAME)
+    greedy = F.when(is_finite_vector("q", n_actions), arg_max("q")).alias("greedy_action")
+    numbered = number_episodes(steps.select(*STEP_KEY, "done", "agent", greedy).distinct(), frame=FRAME)
     epsilon = " ".join(f"WHEN '{agent}' THEN double({schedule})" for agent, schedule in schedules.items())
     return (
         numbered.selectExpr(*STEP_KEY, f"CASE agent {epsilon} END AS epsilon", "greedy_action")

@@ -45,12 +45,12 @@ def standardize_in_group(rows: DataFrame, group: Sequence[str], column: str, nam
     The only row of a group keeps its value; in a larger group of equal values the result is null.
     """
     value = quoted(column)
-    measured = with_group_stats(rows, group, *named(_n="count(*)", _mean=f"avg({value})", _deviation=f"stddev({value})"))
+    stats = named(_n="count(*)", _mean=f"avg({value})", _deviation=f"stddev_samp({value})")
     standardized = F.expr(f"""CASE
         WHEN _n = 1 THEN {value}
         WHEN _deviation > {_ROUNDING_NOISE!r}D * abs(_mean) THEN ({value} - _mean) / _deviation
     END""")
-    return measured.withColumn(name, standardized).drop("_n", "_mean", "_deviation")
+    return with_group_stats(rows, group, *stats).withColumn(name, standardized).drop("_n", "_mean", "_deviation")
 
 
 def index_labels(rows: DataFrame, column: str, name: str = "label_index") -> DataFrame:

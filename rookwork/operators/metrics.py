@@ -37,7 +37,8 @@ def regression_metrics(rows: DataFrame, group: Sequence[str], tolerance: float =
             hit_share=f"avg(int(abs(_error) < {tolerance!r}D))",
         )
     )
-    return totals.select(*group, "n_rows", "mse", *named(rmse="sqrt(mse)", r2="1 - try_divide(mse, _variance)"), "hit_share")
+    derived = named(rmse="sqrt(mse)", r2="1 - try_divide(mse, _variance)")
+    return totals.select(*group, "n_rows", "mse", *derived, "hit_share")
 
 
 def learning_curve(batches: DataFrame, group: Sequence[str], plot_every: int = 5) -> DataFrame:
@@ -58,9 +59,6 @@ def learning_curve(batches: DataFrame, group: Sequence[str], plot_every: int = 5
 
 def elite_stats(trials: DataFrame, group: Sequence[str], tie_break: str, k: int = 10) -> DataFrame:
     """Mean and population variance of `parameter` among each group's `k` trials with the highest `score`."""
-    elite = (
-        top_per_group(trials, group, [F.desc("score"), tie_break], k)
-        .groupBy(*group)
-        .agg(*named(n_elite="int(count(*))", min_score="min(score)", mean="avg(parameter)", variance="var_pop(parameter)"))
-    )
+    stats = named(n_elite="int(count(*))", min_score="min(score)", mean="avg(parameter)", variance="var_pop(parameter)")
+    elite = top_per_group(trials, group, [F.desc("score"), tie_break], k).groupBy(*group).agg(*stats)
     return trials.groupBy(*group).agg(*named(n_trials="count(*)")).join(elite, list(group))

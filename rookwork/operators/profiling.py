@@ -78,7 +78,7 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     ]
     cells = [(count, 1) for count in counts] + [(f"({' + '.join(counts)})", len(columns))]
-    profiles = [f"struct({n} AS n_missing, try_divide(100D * {n}, count(*) * {width}) AS percent)" for n, width in cells]
+    profiles = [f"struct({n} AS n_missing, try_divide(100D * {n}, count(*) * {k}) AS percent)" for n, k in cells]
     return _row_per_column(rows, [*columns, "total"], profiles)
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import ColumnOrName, quoted
+from rookwork.functions.columns import ColumnOrName, listed, quoted
 from rookwork.functions.randomness import random_bits
 from rookwork.sources.storage import Scratch
 
@@ -16,7 +16,11 @@ _BUCKETS_PER_PARTITION = 8
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position", start: int = 1, scratch: Scratch | None = None
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str = "position",
+    start: int = 1,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Number the rows from `start`, without gaps, by an order that leaves no ties.
 
@@ -44,15 +48,16 @@ def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int, epochs: int = 1
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (partitions * _BUCKETS_PER_PARTITION - 1).bit_length()
+    bucket = f"shiftleft(epoch - 1, {bits}) + shiftright(_draw, {64 - bits}) + {2 ** (bits - 1)}"
     drawn = (
         rows.selectExpr(f"explode(sequence(1, {epochs})) AS epoch", "*")
         .withColumn("_draw", random_bits(["epoch", *key], seed, "shuffle"))
-        .selectExpr("*", f"int(shiftleft(epoch - 1, {bits}) + shiftright(_draw, {64 - bits}) + {2 ** (bits - 1)}) AS _bucket")
+        .selectExpr("*", f"int({bucket}) AS _bucket")
     )
     sizes = dict(drawn.groupBy("_bucket").count().collect())
     n_rows = sum(sizes.values()) // epochs
-    starts = list(accumulate((sizes.get(bucket, 0) for bucket in range(epochs << bits)), initial=0))
-    within = f"row_number() OVER (PARTITION BY _bucket ORDER BY _draw, {', '.join(map(quoted, key))}) - 1"
+    starts = list(accumulate((sizes.get(number, 0) for number in range(epochs << bits)), initial=0))
+    within = f"row_number() OVER (PARTITION BY _bucket ORDER BY _draw, {listed(key)}) - 1"
     position = f"{_bigint_array(starts)}[_bucket] - (epoch - 1) * {n_rows}L + {within} AS position"
     return drawn.selectExpr("*", position).drop("_draw", "_bucket"), n_rows
 

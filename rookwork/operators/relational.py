@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import ColumnOrName, quoted
+from rookwork.functions.columns import ColumnOrName, listed, quoted
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -67,6 +67,6 @@ def row_counts(frames: dict[str, DataFrame], name: str, count: str) -> DataFrame
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    others = ", ".join(quoted(name) for name in rows.columns if name not in key)
-    picked = F.expr(f"{pick}(struct({others}), struct({', '.join(map(quoted, order))})) AS _row")
+    others = listed(name for name in rows.columns if name not in key)
+    picked = F.expr(f"{pick}(struct({others}), struct({listed(order)})) AS _row")
     return rows.groupBy(*key).agg(picked).select(*key, "_row.*")

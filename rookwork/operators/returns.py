@@ -54,7 +54,7 @@ def policy_gradient_loss(steps: DataFrame, gamma: float = 0.99) -> DataFrame:
 
 def td_residuals(steps: DataFrame, gamma: float, reward_divisor: float = 1.0, **others: Scan) -> DataFrame:
     """For the distinct steps of finished episodes, the one-step `td_target` and `delta`, its excess over `value`."""
-    numbered = number_episodes(steps, _finished=FINISHED, _next_value=scans.following("value"), **others)
+    numbered = number_episodes(steps, _finished=FINISHED, _next_value=scans.following_number("value"), **others)
     return (
         numbered.where("_finished")
         .selectExpr("*", f"reward / {reward_divisor!r}D + if(done, 0, {gamma!r}D * _next_value) AS td_target")
@@ -73,7 +73,8 @@ def gae_advantages(steps: DataFrame, gamma: float = 0.95, lam: float = 0.95, car
 def ppo_loss(steps: DataFrame, gamma: float = 0.95, lam: float = 0.95, clip: float = 0.1) -> DataFrame:
     """Per finished episode, the clipped policy loss on generalised advantages, the value loss and their sum."""
     advantages = gae_advantages(steps, gamma, lam, carry=["log_prob", "new_log_prob"])
-    return _clipped_losses(advantages.selectExpr("*", "exp(new_log_prob - log_prob) AS ratio"), EPISODE_KEY, "advantage", clip)
+    rated = advantages.selectExpr("*", "exp(new_log_prob - log_prob) AS ratio")
+    return _clipped_losses(rated, EPISODE_KEY, "advantage", clip)
 
 
 def gaussian_ratios(steps: DataFrame) -> DataFrame:

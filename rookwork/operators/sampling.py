@@ -52,7 +52,9 @@ def random_split(rows: DataFrame, key: Sequence[str], train_share: float = 0.7,
     return rows.withColumn("subset", F.when(uniform(key, seed, "split") < train_share, "train").otherwise("test"))
 
 
-def assign_minibatches(rows: DataFrame, key: Sequence[str], size: int, epochs: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_minibatches(
+    rows: DataFrame, key: Sequence[str], size: int, epochs: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Repeat the rows for each `epoch`, with a fresh random `position` and the `batch_no` it falls in."""
     shuffled, _ = shuffle_rows(rows, key, seed, epochs)
     return shuffled.selectExpr("*", f"position div {size} AS batch_no")

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import named, quoted
+from rookwork.functions.columns import double_literal, listed, named, quoted
 
 BLOCK_BITS = 14
 _LEVEL_BITS = (BLOCK_BITS, 25)
@@ -73,6 +73,12 @@ def following(value: str) -> Scan:
     return latest(f"named_struct('held', {value})").from_end().before().then("{v}.held")
 
 
+def following_number(value: str) -> Scan:
+    """Like `following` for a double that is never NaN, and faster: without a struct, blocks are summed up by hash."""
+    held = latest(f"coalesce({value}, double('nan'))")
+    return held.from_end().before().then("nullif({v}, double('nan'))")
+
+
 def counter(add: str, at_least: str, start: str = "0") -> Scan:
     """A counter from `start` that each row first moves by `add` and then lifts to `at_least`, unless that is null."""
     return Scan(
@@ -90,10 +96,13 @@ def rows_since(condition: str) -> Scan:
     return counter("-1", f"if({condition}, 0, NULL)").then("-{v}")
 
 
-def running(rows: DataFrame, key: Sequence[str], order: str, **scans: Scan) -> DataFrame:
-    """Add one column per scan, folded over each key's rows by `order`: integers, distinct within a key."""
+def running(rows: DataFrame, key: Sequence[str], order: str, dense: bool = False, **scans: Scan) -> DataFrame:
+    """Add one column per scan, folded over each key's rows by `order`: integers, distinct within a key.
+
+    If the order is `dense`, without gaps, every block is full and one level of summaries is enough.
+    """
     seeded = rows.select("*", *named(**{name: scan.value for name, scan in scans.items()}))
-    swept = _sweep(seeded.withColumnRenamed(order, "_order"), list(key), scans, _LEVEL_BITS)
+    swept = _sweep(seeded.withColumnRenamed(order, "_order"), list(key), scans, _LEVEL_BITS[: 1 if dense else None])
     results = {name: F.expr(scan.result.format(v=quoted(name))) for name, scan in scans.items()}
     return swept.withColumnRenamed("_order", order).withColumns(results)
 
@@ -105,7 +114,7 @@ def trailing_mean(rows: DataFrame, key: Sequence[str], position: str, value: str
     """
     span, place = max(2**BLOCK_BITS, length), quoted(position)
     blocks = f"explode(sequence({place} div {span}, ({place} + {length - 1}) div {span})) AS _block"
-    window = f"PARTITION BY {_listed(key)}, _block ORDER BY {place} ROWS {length - 1} PRECEDING"
+    window = f"PARTITION BY {listed(key)}, _block ORDER BY {place} ROWS {length - 1} PRECEDING"
     averaged = rows.selectExpr("*", blocks).selectExpr("*", f"avg({quoted(value)}) OVER ({window}) AS {quoted(name)}")
     return averaged.where(f"_block = {place} div {span}").drop("_block")
 
@@ -122,37 +131,40 @@ def discounted_sum(rows: DataFrame, key: Sequence[str], position: str, value: st
     if rate == 0:
         return rows.withColumn(name, F.col(value))
     if rate == 1:
-        return running(rows, key, position, **{name: total(quoted(value)).from_end()})
+        return running(rows, key, position, dense=True, **{name: total(quoted(value)).from_end()})
 
     span = min(2**BLOCK_BITS, max(1, int(math.log(_SMALLEST_WEIGHT, rate))))
     reach = math.ceil(math.log(sys.float_info.min, rate) / span)
-    place, keys = quoted(position), _listed(key)
+    place, factor = quoted(position), double_literal(rate)
     weighted = rows.selectExpr("*", f"{place} div {span} AS _block", f"{place} % {span} AS _offset").selectExpr(
-        "*", f"{quoted(value)} * pow({rate!r}D, _offset) AS _term"
+        "*", f"{quoted(value)} * pow({factor}, _offset) AS _term"
     )
     passed_back = (
         weighted.groupBy(*key, "_block")
         .agg(*named(_sum="sum(_term)", _start="min(_offset)"))
         .where("_start = 0")
         .selectExpr("*", f"explode(sequence(1, {reach})) AS _back")
-        .select(*key, *named(_block="_block - _back", _term=f"_sum * pow({rate!r}D, {span}L * _back)"))
+        .select(*key, *named(_block="_block - _back", _term=f"_sum * pow({factor}, {span}L * _back)"))
     )
-    window = f"PARTITION BY {keys}, _block ORDER BY _offset DESC NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    window = f"PARTITION BY {listed(key)}, _block ORDER BY _offset DESC NULLS FIRST ROWS UNBOUNDED PRECEDING"
     return (
         weighted.unionByName(passed_back, allowMissingColumns=True)
-        .selectExpr("*", f"sum(_term) OVER ({window}) / pow({rate!r}D, _offset) AS {quoted(name)}")
+        .selectExpr("*", f"sum(_term) OVER ({window}) / pow({factor}, _offset) AS {quoted(name)}")
         .where("_offset IS NOT NULL")
         .drop("_block", "_offset", "_term")
     )
 
 
-def _sweep(rows: DataFrame, key: list[str], scans: dict[str, Scan], level_bits: Sequence[int]) -> DataFrame:
-    if not level_bits:
+def _sweep(rows: DataFrame, key: list[str], scans: dict[str, Scan], levels: Sequence[int], depth: int = 0) -> DataFrame:
+    if depth == len(levels):
         return _folded(rows, key, scans)
-    block = f"_block_{len(level_bits)}"
-    blocked = rows.selectExpr("*", f"shiftright(_order, {level_bits[0]}) AS {block}")
+    block = f"_block_{depth}"
+    blocked = rows.selectExpr("*", f"shiftright(_order, {levels[depth]}) AS {block}")
+    if depth:
+        # Both uses of these summaries then read one shuffle, instead of each summing up the rows again.
+        blocked = blocked.repartition(*key, block)
     summaries = _summarized(blocked, [*key, block], scans).withColumnRenamed(block, "_order")
-    preceding = _sweep(summaries, key, {name: scan.before() for name, scan in scans.items()}, level_bits[1:])
+    preceding = _sweep(summaries, key, {name: scan.before() for name, scan in scans.items()}, levels, depth + 1)
     # These rows have no order of their own, which puts them first in their block from either end.
     together = blocked.unionByName(preceding.withColumnRenamed("_order", block), allowMissingColumns=True)
     return _folded(together, [*key, block], scans).where("_order IS NOT NULL").drop(block)
@@ -161,10 +173,9 @@ def _sweep(rows: DataFrame, key: list[str], scans: dict[str, Scan], level_bits:
 def _folded(rows: DataFrame, group: list[str], scans: dict[str, Scan]) -> DataFrame:
     columns = {}
     for name, scan in scans.items():
-        direction = "DESC" if scan.backward else "ASC"
-        start = f"(PARTITION BY {_listed(group)} ORDER BY _order {direction} NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING"
-        through = f"{start} AND CURRENT ROW)"
-        frame = f"{start} AND 1 PRECEDING)" if scan.exclusive else through
+        ordered = f"PARTITION BY {listed(group)} ORDER BY _order {'DESC' if scan.backward else 'ASC'} NULLS FIRST"
+        through = f"({ordered} ROWS UNBOUNDED PRECEDING)"
+        frame = f"({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)" if scan.exclusive else through
         columns[name] = F.expr(scan.window.format(v=quoted(name), frame=frame, through=through))
     return rows.withColumns(columns) if columns else rows
 
@@ -178,7 +189,3 @@ def _summarized(rows: DataFrame, group: list[str], scans: dict[str, Scan]) -> Da
         for name, scan in scans.items()
     }
     return _folded(rows, group, by_window).groupBy(*group).agg(*named(**summaries))
-
-
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(map(quoted, names))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import named
+from rookwork.functions.columns import listed, named
 from rookwork.functions.documents import parse_object
 from rookwork.operators import scans
 from rookwork.operators.relational import compute_once, last_per_key
@@ -53,66 +53,79 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parts.select("*", *fields).drop("_body", "_own", "_target")
 
 
-def client_states(parsed: DataFrame) -> DataFrame:
+def client_states(messages: DataFrame) -> DataFrame:
     """Each connection's last valid message or close, with `open` false after a close. It also works on a stream.
 
     Closed connections stay as rows, so that a late message cannot open them again.
     """
-    changes = parsed.where("valid OR kind = 'close'").selectExpr(*CLIENT_KEY, "seq", *STATE_COLUMNS, "valid AS open")
-    return last_per_key(changes, CLIENT_KEY, ["seq"])
+    changes = parse_messages(messages).where("valid OR kind = 'close'")
+    return last_per_key(changes.selectExpr(*CLIENT_KEY, "seq", *STATE_COLUMNS, "valid AS open"), CLIENT_KEY, ["seq"])
 
 
-def shared_states(parsed: DataFrame) -> DataFrame:
+def shared_states(messages: DataFrame) -> DataFrame:
     """Each room's last placed target, which is what a newcomer receives. It also works on a stream."""
-    return last_per_key(parsed.where("has_target").select("room_id", "seq", "connection", *TARGET_COLUMNS), ["room_id"], ["seq"])
+    # Few messages place a target, and one that does either spells out the key or uses an escape.
+    candidates = messages.where(r"contains(body, 'global') OR contains(body, '\\')")
+    placed = parse_messages(candidates).where("has_target")
+    return last_per_key(placed.select("room_id", "seq", "connection", *TARGET_COLUMNS), ["room_id"], ["seq"])
 
 
-def peer_snapshots(parsed: DataFrame) -> DataFrame:
+def peer_snapshots(messages: DataFrame) -> DataFrame:
     """For each open connection, the JSON message with the latest state of everyone else in its room.
 
-    No pairs of connections are formed. Each room's roster is built once, and is no larger than one of
-    its output rows; a snapshot is the roster with one entry cut out. A large room's snapshots are
+    No pairs of connections are formed. Each room's roster is built once, and is about the size of one
+    of its output rows; a snapshot is the roster with one entry cut out. A large room's snapshots are
     shared out over many tasks.
     """
-    valid_seq = "if(valid, seq, NULL)"
-    connections = parsed.where("valid OR kind = 'close'").groupBy(*CLIENT_KEY).agg(
-        *named(open="max_by(valid, seq)", last_valid=f"max_by(struct(seq, has_target, body), {valid_seq})")
+    last_seat = f"least(first_seat + {_SNAPSHOTS_PER_TASK}, size(roster)) - 1"
+    others = "concat(slice(roster, 1, seat), slice(roster, seat + 2, size(roster)))"
+    snapshot = named(
+        n_peers="size(others)",
+        peers="array_join(others.connection, ',')",
+        has_global="target IS NOT NULL",
+        payload="""concat(
+            '{', coalesce(concat('"global":', target, ','), ''), '"local":[', array_join(others.state, ','), ']}')""",
     )
-    member = "struct(connection, get_json_object(last_valid.body, '$.local[0]') AS state)"
-    placed = "if(last_valid.has_target, get_json_object(last_valid.body, '$.global'), NULL)"
-    rooms = connections.groupBy("room_id").agg(
-        *named(roster=f"sort_array(collect_list({member}) FILTER (WHERE open))", target=f"max_by({placed}, last_valid.seq)")
-    )
-    seats = (
-        rooms.where("size(roster) > 0")
+    return (
+        _rosters(messages)
         .selectExpr("*", f"explode(sequence(0, size(roster) - 1, {_SNAPSHOTS_PER_TASK})) AS first_seat")
         .repartition("room_id", "first_seat")
-        .selectExpr("*", f"explode(sequence(first_seat, least(first_seat + {_SNAPSHOTS_PER_TASK}, size(roster)) - 1)) AS seat")
-        .selectExpr(
-            "room_id",
-            "target",
-            "roster[seat].connection AS connection",
-            "concat(slice(roster, 1, seat), slice(roster, seat + 2, size(roster))) AS others",
-        )
-    )
-    payload = """concat('{', coalesce(concat('"global":', target, ','), ''), '"local":[', array_join(others.state, ','), ']}')"""
-    return seats.select(
-        *CLIENT_KEY,
-        *named(n_peers="size(others)", peers="array_join(others.connection, ',')", has_global="target IS NOT NULL", payload=payload),
+        .selectExpr("*", f"explode(sequence(first_seat, {last_seat})) AS seat")
+        .selectExpr("room_id", "target", "roster[seat].connection AS connection", f"{others} AS others")
+        .select(*CLIENT_KEY, *snapshot)
     )
 
 
-def target_hits(parsed: DataFrame) -> DataFrame:
+def target_hits(messages: DataFrame) -> DataFrame:
     """The messages whose position lies inside the room's latest earlier target, slowly enough for a rocket."""
-    reports = parsed.where("valid").selectExpr(
+    reports = parse_messages(messages).where("valid").selectExpr(
         "seq", *CLIENT_KEY, "x", "y", "speed", "game = 'rocket' AS rocket", "has_target", *TARGET_COLUMNS
     )
-    placed = scans.latest(f"if(has_target, struct({', '.join(TARGET_COLUMNS)}), NULL)").before()
-    aimed = scans.running(reports.distinct(), ["room_id"], "seq", _aim=placed)
-    in_force = {name: F.expr(f"if(_aim IS NULL, {first}, _aim.{name})") for name, first in zip(TARGET_COLUMNS, FIRST_TARGET)}
+    placed = scans.latest(f"if(has_target, struct({listed(TARGET_COLUMNS)}), NULL)").before()
+    first = dict(zip(TARGET_COLUMNS, FIRST_TARGET))
     return (
-        aimed.withColumns(in_force)
+        scans.running(reports.distinct(), ["room_id"], "seq", _aim=placed)
+        .withColumns({name: F.expr(f"if(_aim IS NULL, {first[name]}, _aim.{name})") for name in TARGET_COLUMNS})
         .selectExpr("*", "round(hypot(x - target_x, y - target_y), 6) AS distance")
         .where(f"distance < target_radius AND (NOT rocket OR speed < {ROCKET_LANDING_SPEED!r}D)")
         .select("seq", *CLIENT_KEY, "target_id", "distance", "speed")
     )
+
+
+def _rosters(messages: DataFrame) -> DataFrame:
+    """Per occupied room, the open connections with their states as JSON, and any target in its last valid message."""
+    last_valid = "max_by(struct(seq, has_target, body), if(valid, seq, NULL))"
+    member = "struct(connection, get_json_object(last_valid.body, '$.local[0]') AS state)"
+    placed = "if(last_valid.has_target, get_json_object(last_valid.body, '$.global'), NULL)"
+    room = named(
+        roster=f"sort_array(collect_list({member}) FILTER (WHERE open))", target=f"max_by({placed}, last_valid.seq)"
+    )
+    return (
+        parse_messages(messages)
+        .where("valid OR kind = 'close'")
+        .groupBy(*CLIENT_KEY)
+        .agg(*named(open="max_by(valid, seq)", last_valid=last_valid))
+        .groupBy("room_id")
+        .agg(*room)
+        .where("size(roster) > 0")
+    )

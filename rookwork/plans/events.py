@@ -49,31 +49,36 @@ def parse_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_client_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last reported state of every connection that is still open."""
-    return telemetry.client_states(telemetry.parse_messages(_messages(spark, data_dir))).where("open").drop("open")
+    return telemetry.client_states(_messages(spark, data_dir)).where("open").drop("open")
 
 
 def latest_client_state_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the messages; return the published state of every connection that is still open."""
     location = output_folder(spark, output, "client-states")
-    backfill(keep_client_states, _messages(spark, data_dir), "relay_messages", "seq", location)
+    backfill(keep_client_states, read_table(spark, data_dir, "relay_messages"), "relay_messages", "seq", location)
     return client_table(location).read().where("open").drop("open")
 
 
+def latest_shared_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last target placed in every room, which is what a newcomer receives."""
+    return telemetry.shared_states(read_table(spark, data_dir, "relay_messages"))
+
+
 def latest_shared_state_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the messages; return the published target of every room."""
     location = output_folder(spark, output, "shared-states")
-    backfill(keep_shared_states, _messages(spark, data_dir), "relay_messages", "seq", location)
+    backfill(keep_shared_states, read_table(spark, data_dir, "relay_messages"), "relay_messages", "seq", location)
     return room_table(location).read()
 
 
 def peer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each open connection, the JSON message that holds the latest state of everyone else in its room."""
-    return telemetry.peer_snapshots(telemetry.parse_messages(_messages(spark, data_dir)))
+    return telemetry.peer_snapshots(_messages(spark, data_dir))
 
 
 def target_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported positions that hit their room's latest earlier target."""
-    return telemetry.target_hits(telemetry.parse_messages(_messages(spark, data_dir)))
+    return telemetry.target_hits(_messages(spark, data_dir))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def fit_sigmoid_unit(spark: SparkSession, data_dir: str, output: str | None = No
     return model.result
 
 
-def train_q_networks(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 5) -> DataFrame:
+def train_q_networks(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 3) -> DataFrame:
     """Fit the plain and the distributional action-value network to all logged transitions of their agents.
 
     Returns, per agent, epoch and subset, the loss against the target network and the mean value of the

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load is dozens of short queries, whose generated classes would overflow the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

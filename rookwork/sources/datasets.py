@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from rookwork.sources.storage import Folder
 from rookwork.sources.tables import summary_frame
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table that grows by appends, in which the first write of a key wins.
 
@@ -21,8 +23,10 @@ class KeyedTable:
     job commit the task files that a killed job left behind, and so repeat their rows.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        self.folder, self.schema, self.key, self.partition_by = folder, schema, key, partition_by
+    folder: Folder
+    schema: StructType
+    key: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows appended so far. Later appends do not show in the returned frame."""
@@ -52,10 +56,13 @@ class Versions:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    def complete(self) -> Iterator[Folder]:
+        """The folders of the versions that were marked complete, newest first."""
+        return filter(Folder.is_marked, (self.folder / name for name in reversed(self.folder.names("v"))))
+
     def current(self) -> Folder | None:
-        """The folder of the newest version that was marked complete, if any."""
-        newest_first = (self.folder / name for name in reversed(self.folder.names("v")))
-        return next((version for version in newest_first if version.is_marked()), None)
+        """The folder of the newest complete version, if any."""
+        return next(self.complete(), None)
 
     def draft(self) -> Folder:
         """A folder for the next version. It is ignored until it is marked complete."""

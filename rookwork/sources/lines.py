@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookwork.functions.columns import all_finite, is_finite_vector, quoted
@@ -31,26 +31,26 @@ def json_lines(lines: DataFrame, schema: str) -> DataFrame:
 
 def text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a line's comma-separated fields, trimmed, and `complete`, true if there is exactly one per name."""
-    return _spread_fields(compute_once(lines, _fields=F.transform(F.split("line", ","), trimmed)), names)
+    return _as_columns(compute_once(lines, _fields=_trimmed_fields()), names)
 
 
 def number_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Like `text_fields`, with each field as a double; one that is not a finite number is null."""
-    return _spread_fields(compute_once(lines, _fields=F.transform(F.split("line", ","), to_number)), names)
+    return _as_columns(compute_once(lines, _fields=F.transform(_trimmed_fields(), to_number)), names)
 
 
 def numeric_rows(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The lines that hold exactly one finite number per name, as columns. Headers and junk fall away."""
     numeric = lines.where(matches("line", rf"{_NUMBER_FIELD}(?:,{_NUMBER_FIELD}){{{len(names) - 1}}}+"))
     parsed = compute_once(numeric, _fields=F.expr("try_cast(split(line, ',') AS array<double>)"))
-    return _spread_fields(parsed, names).where(all_finite(names)).drop("line", "complete")
+    return _as_columns(parsed, names).where(all_finite(names)).drop("line", "complete")
 
 
 def series_points(lines: DataFrame) -> DataFrame:
     """The lines whose last two white-space-separated fields are finite numbers, as `x` and `y`."""
     pair = F.regexp_extract("line", rf"(?<!\S)({DECIMAL}\s++{DECIMAL})\s*+\z", 1)
     parsed = compute_once(lines, _fields=F.split(pair, r"\s+").try_cast("array<double>"))
-    return _spread_fields(parsed, ["x", "y"]).where(all_finite(["x", "y"])).drop("line", "complete")
+    return _as_columns(parsed, ["x", "y"]).where(all_finite(["x", "y"])).drop("line", "complete")
 
 
 def labelled_logits(lines: DataFrame) -> DataFrame:
@@ -69,6 +69,10 @@ def sheet_rows(lines: DataFrame, names: Sequence[str], leading_lines: int = 2) -
     return number_fields(lines.where(f"line_no > {leading_lines}"), names)
 
 
-def _spread_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def _trimmed_fields() -> Column:
+    return F.transform(F.split("line", ","), trimmed)
+
+
+def _as_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = (f"get(_fields, {position}) AS {quoted(name)}" for position, name in enumerate(names))
     return lines.selectExpr("*", f"size(_fields) = {len(names)} AS complete", *fields).drop("_fields")

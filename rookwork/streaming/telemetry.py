@@ -30,11 +30,11 @@ def room_table(location: Folder) -> ChangeLog:
 
 def keep_client_states(messages: DataFrame, location: Folder, available_now: bool = False) -> StreamingQuery:
     """Publish state changes and removals to `client_table` after each batch."""
-    states = telemetry.client_states(telemetry.parse_messages(messages))
+    states = telemetry.client_states(messages)
     return start(states, location, "clients", client_table(location).upsert, available_now)
 
 
 def keep_shared_states(messages: DataFrame, location: Folder, available_now: bool = False) -> StreamingQuery:
     """Upsert each room's latest target into `room_table` after each batch."""
-    states = telemetry.shared_states(telemetry.parse_messages(messages))
+    states = telemetry.shared_states(messages)
     return start(states, location, "rooms", room_table(location).upsert, available_now)

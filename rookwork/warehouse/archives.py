@@ -65,19 +65,19 @@ def normalize_tags(games: DataFrame) -> DataFrame:
 
 
 def read_moves(games: DataFrame) -> DataFrame:
-    """Replace `movetext` by `moves`, its main line.
+    """Replace `movetext` by `moves`, its main line, which is null unless the game is `readable`.
 
-    `moves` is null if the text lacks a closing result, starts with Black, or holds an overlong move.
+    It is not if the text lacks a closing result, starts with Black, or holds an overlong move.
     """
     uncommented = games.withColumn("_text", chess.without_comments("movetext"))
     lines = compute_once(uncommented, _line=chess.without_variations("_text"))
-    tokens = compute_once(lines, _tokens=chess.move_tokens("_line"), _black_starts=chess.black_starts("_line"))
-    moves = F.expr(f"""CASE
-        WHEN try_element_at(_tokens, -1) IN {chess.RESULT_TOKENS} AND NOT _black_starts
-            AND forall(_tokens, token -> length(token) <= {MAX_MOVE_LENGTH})
-        THEN slice(_tokens, 1, size(_tokens) - 1)
-    END""")
-    return compute_once(tokens, moves=moves).drop("movetext", "_text", "_line", "_tokens", "_black_starts")
+    tokens = compute_once(lines, _tokens=chess.move_tokens("_line"))
+    readable = ~chess.black_starts("_line") & F.expr(f"""
+        coalesce(try_element_at(_tokens, -1), '') IN {chess.RESULT_TOKENS}
+        AND forall(_tokens, token -> length(token) <= {MAX_MOVE_LENGTH})""")
+    moves = F.expr("if(readable, slice(_tokens, 1, size(_tokens) - 1), NULL)")
+    judged = compute_once(tokens, readable=readable).withColumn("moves", moves)
+    return judged.drop("movetext", "_text", "_line", "_tokens")
 
 
 def explode_turns(games: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from rookwork.functions.columns import named
 from rookwork.sources.storage import Folder
 from rookwork.sources.tables import summary_frame
 from rookwork.warehouse.schema import BOOLEAN, TEXT, TIMESTAMP, Field, TableSpec
@@ -14,10 +15,10 @@ NULL_TEXT = "NULL"
 # The characters that XML 1.0 does not allow, not even escaped.
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 # An XML file cannot be split for reading, so each is kept to a size that one task reads quickly.
-_ROWS_PER_FILE = 250_000
+_ROWS_PER_FILE = 50_000
 
 
-def write_xml(rows: DataFrame, spec: TableSpec, location: Folder) -> None:
+def write_xml(rows: DataFrame, spec: TableSpec, location: Folder, rows_per_file: int = _ROWS_PER_FILE) -> None:
     """Write a table to `<location>/<table tag>`, in place of the previous export. Every file is a whole document."""
     table_tag, row_tag = spec.xml_tags
     path = (location / table_tag).path
@@ -25,18 +26,17 @@ def write_xml(rows: DataFrame, spec: TableSpec, location: Folder) -> None:
         # Spark's XML writer would leave a file of no bytes, which is not a document.
         summary_frame(rows.sparkSession, [(f"<{table_tag}/>",)], "value string").write.mode("overwrite").text(path)
         return
-    cells = rows.selectExpr(*(f"coalesce({_as_text(field)}, '{NULL_TEXT}') AS `{field.xml_tag}`" for field in spec.fields))
-    writer = cells.write.format("xml").mode("overwrite")
-    writer.options(rootTag=table_tag, rowTag=row_tag, ignoreSurroundingSpaces=False, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.save(path)
+    cells = named(**{field.xml_tag: f"coalesce({_as_text(field)}, '{NULL_TEXT}')" for field in spec.fields})
+    writer = rows.select(*cells).write.format("xml").mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    writer.options(rootTag=table_tag, rowTag=row_tag, ignoreSurroundingSpaces=False).save(path)
 
 
 def read_xml(spec: TableSpec, location: Folder) -> DataFrame:
     """An exported table, with one text column per XML tag."""
     table_tag, row_tag = spec.xml_tags
     schema = T.StructType([T.StructField(field.xml_tag, TEXT) for field in spec.fields])
-    reader = location.spark.read.format("xml").schema(schema)
-    return reader.options(rowTag=row_tag, ignoreSurroundingSpaces=False, mode="FAILFAST").load((location / table_tag).path)
+    reader = location.spark.read.format("xml").schema(schema).option("mode", "FAILFAST")
+    return reader.options(rowTag=row_tag, ignoreSurroundingSpaces=False).load((location / table_tag).path)
 
 
 def _as_text(field: Field) -> str:

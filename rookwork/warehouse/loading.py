@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookwork.functions.columns import named
@@ -13,7 +13,7 @@ from rookwork.operators.joins import absent_from, flag_present, lookup
 from rookwork.operators.ranking import with_position
 from rookwork.operators.relational import first_per_key
 from rookwork.session import concurrently
-from rookwork.sources.datasets import quarantine
+from rookwork.sources.datasets import Versions, quarantine
 from rookwork.sources.storage import Folder, Scratch
 from rookwork.sources.tables import summary_frame
 from rookwork.warehouse import archives, responses
@@ -67,58 +67,59 @@ def quarantine_responses(location: Folder, parsed: DataFrame) -> None:
 
 def load_tournaments(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Add the tournaments that the table lacks."""
-    _insert_first_sound_rows(warehouse, TOURNAMENTS, responses.tournament_rows(parsed), ["response_id"])
+    judged = responses.tournament_rows(parsed).withColumn("reason", broken_rules(TOURNAMENTS))
+    _insert_or_quarantine(warehouse, TOURNAMENTS, judged, ["response_id"])
 
 
 def load_players(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Add the rostered players that the table lacks."""
-    candidates = responses.rostered(responses.player_rows(parsed), parsed)
-    _insert_first_sound_rows(warehouse, PLAYERS, candidates, ["response_id"])
+    judged = responses.rostered(responses.player_rows(parsed), parsed).withColumn("reason", broken_rules(PLAYERS))
+    _insert_or_quarantine(warehouse, PLAYERS, judged, ["response_id"])
 
 
 def load_clubs(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Add the clubs on players' club lists that the table lacks."""
-    _insert_first_sound_rows(warehouse, CLUBS, responses.club_rows(parsed), ["response_id", "position"])
+    judged = responses.club_rows(parsed).withColumn("reason", broken_rules(CLUBS))
+    _insert_or_quarantine(warehouse, CLUBS, judged, ["response_id", "position"])
 
 
 def load_memberships(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Add the memberships whose player and club are both in the warehouse, and set aside the others."""
     parents = {spec.name: warehouse.read(spec) for spec in (PLAYERS, CLUBS)}
-    with Scratch(warehouse.spark) as scratch:
-        pairs = scratch.keep(with_missing_parents(responses.membership_rows(parsed), PLAYERS_CLUBS, parents))
-        concurrently(
-            warehouse.spark,
-            lambda: quarantine(pairs.where("reason IS NOT NULL"), warehouse.location, PLAYERS_CLUBS.name, PLAYERS_CLUBS.key),
-            lambda: warehouse.table(PLAYERS_CLUBS).insert_if_absent(pairs.where("reason IS NULL")),
-        )
+    pairs = with_missing_parents(responses.membership_rows(parsed), PLAYERS_CLUBS, parents)
+    _insert_or_quarantine(warehouse, PLAYERS_CLUBS, pairs, PLAYERS_CLUBS.key)
 
 
 def load_games(warehouse: Warehouse, pgn_files: DataFrame, tournaments: DataFrame | None = None) -> None:
     """Add the archives' new games with their turns and links; if `tournaments` is given, link only to those.
 
     No transaction spans the three tables. The new games are therefore first staged together with their
-    ids, and a load begins by finishing whatever an earlier one staged.
+    ids, and a load begins by finishing what the one before it staged.
     """
-    for stage in _complete_stages(warehouse):
-        if not stage.is_marked(_APPLIED_MARKER):
-            _apply_stage(warehouse, stage)
-
-    stage = warehouse.location / "staged_games" / uuid.uuid4().hex
-    with Scratch(warehouse.spark) as scratch:
-        games = scratch.keep(archives.read_moves(archives.normalize_tags(archives.split_archives(pgn_files))))
+    spark, stages = warehouse.spark, _stages(warehouse)
+    earlier = stages.current()
+    if earlier is not None and not earlier.is_marked(_APPLIED_MARKER):
+        _apply_stage(warehouse, earlier, _lowest_id(_read_stages(spark, [earlier])))
+
+    stage = stages.draft()
+    with Scratch(spark) as scratch:
+        games, first_id = concurrently(
+            spark,
+            lambda: scratch.keep(archives.read_moves(archives.normalize_tags(archives.split_archives(pgn_files)))),
+            lambda: (warehouse.read(GAMES).agg(F.max("game_id")).first()[0] or 0) + 1,
+        )
+        # The moves are most of the data, so they stay out of the shuffles that decide which games are new.
         verdicts = scratch.keep(resolve_players(games, warehouse.read(PLAYERS)))
+        refused = verdicts.where("reason IS NOT NULL").select(*GAME_ORIGIN, "white", "black", "reason")
+        added = new_games(verdicts.where("reason IS NULL"), warehouse.read(GAMES))
 
-        def stage_new_games() -> None:
-            numbered = number_new_games(verdicts.where("reason IS NULL"), warehouse.read(GAMES), scratch)
-            staged = numbered.join(games.drop("played_at"), list(GAME_ORIGIN)).withColumnRenamed("tournament_url", "url_id")
-            if tournaments is not None:
-                staged = flag_present(staged, tournaments, ["url_id"], "_loaded")
-                staged = staged.withColumn("url_id", F.expr("if(_loaded, url_id, NULL)"))
+        def stage_added_games() -> None:
+            numbered = with_position(added, GAME_ORIGIN, "game_id", first_id, scratch)
+            staged = _linked(numbered.join(games.drop("played_at"), list(GAME_ORIGIN)), tournaments)
             staged.select(*GAMES.columns, "url_id", *GAME_ORIGIN, "moves").write.parquet(stage.path)
 
-        refused = verdicts.where("reason IS NOT NULL").select(*GAME_ORIGIN, "white", "black", "reason")
-        concurrently(warehouse.spark, stage_new_games, lambda: quarantine(refused, warehouse.location, GAMES.name, GAME_ORIGIN))
-    _apply_stage(warehouse, stage)
+        concurrently(spark, stage_added_games, lambda: quarantine(refused, warehouse.location, GAMES.name, GAME_ORIGIN))
+    _apply_stage(warehouse, stage, first_id)
 
 
 def resolve_players(games: DataFrame, players: DataFrame) -> DataFrame:
@@ -128,23 +129,22 @@ def resolve_players(games: DataFrame, players: DataFrame) -> DataFrame:
         games = lookup(games, ids.toDF(colour, f"{colour}_id"), [colour])
     reason = """CASE
         WHEN reject IS NOT NULL THEN reject
-        WHEN moves IS NULL THEN 'moves'
+        WHEN NOT readable THEN 'moves'
         WHEN white_id IS NULL OR black_id IS NULL THEN 'player'
     END"""
     return games.select(*GAME_ORIGIN, "white", "black", *NATURAL_KEY, *named(reason=reason))
 
 
-def number_new_games(candidates: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """The first candidate of each game that is not stored, with ids that count on from the highest stored one."""
+def new_games(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The natural key and origin of the first candidate of each game that is not stored."""
     firsts = first_per_key(candidates.select(*NATURAL_KEY, *GAME_ORIGIN), NATURAL_KEY, GAME_ORIGIN)
-    highest_id = stored.agg(F.max("game_id")).first()[0] or 0
-    return with_position(absent_from(firsts, stored, NATURAL_KEY), GAME_ORIGIN, "game_id", highest_id + 1, scratch)
+    return firsts.join(stored, list(NATURAL_KEY), "left_anti")
 
 
 def loaded_games(warehouse: Warehouse) -> DataFrame:
     """Every game that came from an archive, as the tables hold it, with its origin, link and number of turns."""
-    origins = _read_stages(warehouse, _complete_stages(warehouse)).select("game_id", *GAME_ORIGIN)
-    recent = _at_or_above_lowest_id(origins)
+    origins = _read_stages(warehouse.spark, list(_stages(warehouse).complete())).select("game_id", *GAME_ORIGIN)
+    recent = f"game_id >= {_lowest_id(origins)}L"
     turns = warehouse.read(GAME_TURNS).where(recent).groupBy("game_id").count()
     return (
         warehouse.read(GAMES)
@@ -156,41 +156,54 @@ def loaded_games(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _insert_first_sound_rows(warehouse: Warehouse, spec: TableSpec, candidates: DataFrame, order: Sequence[str]) -> None:
-    """Set aside the candidates that break a column rule; of the others, insert the first of each absent key."""
+def _insert_or_quarantine(warehouse: Warehouse, spec: TableSpec, judged: DataFrame, origin: Sequence[str]) -> None:
+    """Set aside the rows with a `reason`; of the others, insert each absent key's first by `origin`."""
     with Scratch(warehouse.spark) as scratch:
-        checked = scratch.keep(candidates.withColumn("reason", broken_rules(spec)))
+        judged = scratch.keep(judged)
+        sound = judged.where("reason IS NULL")
+        firsts = sound if tuple(origin) == spec.key else first_per_key(sound, spec.key, origin)
         concurrently(
             warehouse.spark,
-            lambda: quarantine(checked.where("reason IS NOT NULL"), warehouse.location, spec.name, order),
-            lambda: warehouse.table(spec).insert_if_absent(first_per_key(checked.where("reason IS NULL"), spec.key, order)),
+            lambda: quarantine(judged.where("reason IS NOT NULL"), warehouse.location, spec.name, origin),
+            lambda: warehouse.table(spec).insert_if_absent(firsts),
         )
 
 
-def _apply_stage(warehouse: Warehouse, stage: Folder) -> None:
-    staged = _read_stages(warehouse, [stage])
-    recent = _at_or_above_lowest_id(staged)
-    warehouse.table(GAMES).insert_if_absent(staged, within=recent)
+def _linked(games: DataFrame, tournaments: DataFrame | None) -> DataFrame:
+    games = games.withColumnRenamed("tournament_url", "url_id")
+    if tournaments is None:
+        return games
+    flagged = flag_present(games, tournaments, ["url_id"], "_loaded")
+    return flagged.withColumn("url_id", F.expr("if(_loaded, url_id, NULL)"))
+
+
+def _apply_stage(warehouse: Warehouse, stage: Folder, first_id: int) -> None:
+    """Append whatever the tables lack of a stage. The bound on the id lets Parquet skip all older games."""
+
+    def insert(spec: TableSpec, rows: DataFrame) -> None:
+        warehouse.table(spec).insert_if_absent(rows, within=f"game_id >= {first_id}L")
+
+    staged = _read_stages(warehouse.spark, [stage])
+    insert(GAMES, staged)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(GAME_TURNS).insert_if_absent(archives.explode_turns(staged, ["game_id"]), within=recent),
-        lambda: warehouse.table(TOURNAMENT_GAMES).insert_if_absent(staged.where("url_id IS NOT NULL"), within=recent),
+        lambda: insert(GAME_TURNS, archives.explode_turns(staged, ["game_id"])),
+        lambda: insert(TOURNAMENT_GAMES, staged.where("url_id IS NOT NULL")),
     )
     stage.mark(_APPLIED_MARKER)
 
 
-def _complete_stages(warehouse: Warehouse) -> list[Folder]:
-    home = warehouse.location / "staged_games"
-    return [home / name for name in home.names() if (home / name).is_marked()]
+def _stages(warehouse: Warehouse) -> Versions:
+    return Versions(warehouse.location / "staged_games")
 
 
-def _read_stages(warehouse: Warehouse, stages: Sequence[Folder]) -> DataFrame:
+def _read_stages(spark: SparkSession, stages: Sequence[Folder]) -> DataFrame:
     if not stages:
-        return summary_frame(warehouse.spark, [], _STAGED_SCHEMA)
-    return warehouse.spark.read.schema(_STAGED_SCHEMA).parquet(*(stage.path for stage in stages))
+        return summary_frame(spark, [], _STAGED_SCHEMA)
+    return spark.read.schema(_STAGED_SCHEMA).parquet(*(stage.path for stage in stages))
 
 
-def _at_or_above_lowest_id(games: DataFrame) -> str:
-    """A condition with which Parquet skips the rows of all older games."""
+def _lowest_id(games: DataFrame) -> int:
+    """The lowest game id or, without games, a bound that no game is above."""
     lowest = games.agg(F.min("game_id")).first()[0]
-    return "false" if lowest is None else f"game_id >= {lowest}L"
+    return sys.maxsize if lowest is None else lowest

@@ -32,8 +32,9 @@ def parse_updates(lines: DataFrame) -> DataFrame:
 
 def apply_updates(players: DataFrame, updates: DataFrame) -> DataFrame:
     """The players with the last accepted update per username and class applied, and whether that `changed` them."""
-    last = {f"_{c}": f"max_by(rating, struct(file_id, line_no)) FILTER (WHERE time_class = '{c}')" for c in TIME_CLASSES}
-    per_user = updates.groupBy(*named(_user="username")).agg(*named(**last))
+    last = "max_by(rating, struct(file_id, line_no))"
+    by_class = named(**{f"_{c}": f"{last} FILTER (WHERE time_class = '{c}')" for c in TIME_CLASSES})
+    per_user = updates.groupBy(*named(_user="username")).agg(*by_class)
     differences = " OR ".join(f"coalesce(_{c}, {c}_rating) IS DISTINCT FROM {c}_rating" for c in TIME_CLASSES)
     return (
         lookup(players.selectExpr("*", "lower(username) AS _user"), per_user, ["_user"])

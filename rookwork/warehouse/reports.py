@@ -59,4 +59,5 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def tournaments_already_loaded(pgn_files: DataFrame, links: DataFrame) -> DataFrame:
     """For each tournament that an archive names, its number of files and whether any game is linked to it."""
     requested = pgn_files.where("tournament_url IS NOT NULL").groupBy("tournament_url").agg(*named(n_files="count(*)"))
-    return flag_present(requested, links.selectExpr("url_id AS tournament_url").distinct(), ["tournament_url"], "loaded")
+    linked = links.selectExpr("url_id AS tournament_url").distinct()
+    return flag_present(requested, linked, ["tournament_url"], "loaded")

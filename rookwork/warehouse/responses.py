@@ -106,10 +106,10 @@ def club_rows(parsed: DataFrame) -> DataFrame:
 
 def membership_rows(parsed: DataFrame) -> DataFrame:
     """The distinct (player_id, club_id) pairs of the players on tournament rosters."""
-    player_ids = _first_by(accepted(parsed, "player").select("response_id", "resource", "player_id"), "resource")
-    club_ids = _first_by(accepted(parsed, "club").selectExpr("response_id", "resource AS slug", "club_id"), "slug")
-    listed = lookup(_club_mentions(parsed), rostered(player_ids, parsed), ["resource"], "inner")
-    return lookup(listed, club_ids, ["slug"], "inner").select("player_id", "club_id").distinct()
+    players = rostered(accepted(parsed, "player").select("response_id", "resource", "player_id"), parsed)
+    clubs = accepted(parsed, "club").selectExpr("response_id", "resource AS slug", "club_id")
+    members = lookup(_club_mentions(parsed), _first_by(players, "resource"), ["resource"], "inner")
+    return lookup(members, _first_by(clubs, "slug"), ["slug"], "inner").select("player_id", "club_id").distinct()
 
 
 def _cleaned_body(kind: str) -> Column:
@@ -135,7 +135,8 @@ def _cleaned_body(kind: str) -> Column:
 
 
 def _club_mentions(parsed: DataFrame) -> DataFrame:
-    entries = accepted(parsed, "club_list").selectExpr("response_id", "resource", "posexplode(club_urls) AS (position, url)")
+    lists = accepted(parsed, "club_list")
+    entries = lists.selectExpr("response_id", "resource", "posexplode(club_urls) AS (position, url)")
     return entries.selectExpr("*", "lower(substring_index(url, '/', -1)) AS slug").where("slug != ''")
 
 
