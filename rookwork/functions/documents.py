@@ -8,16 +8,16 @@ from pyspark.sql import types as T
 
 from rookwork.functions.columns import quoted
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
-)
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647',
+    'columnNameOfCorruptRecord', 'flaw')"""
 
 
 def parse_object(name: str, schema: str) -> Column:
     """Parse a text column that must hold exactly one well-formed JSON object; null if it does not.
 
     `schema` is DDL. A value of the wrong type nulls only its own place, even inside an array. A
-    string field takes any value as its JSON text, and a variant field takes it as it is.
+    string field takes any value as its JSON text.
 
     Nearly all rows take one typed parse. Only those it flags are parsed again as a variant, which
     is slower but tells a broken document from a stray type. The text is wrapped in an array first
@@ -35,12 +35,16 @@ def parse_object(name: str, schema: str) -> Column:
     END)[0]""")
 
 
-def blank_to_null(path: str) -> Column:
-    """The text of a variant field, or null for the ways of writing no value: '', 'NULL' and the number 0."""
+def blank_to_null(field: str, document: str, json_path: str) -> Column:
+    """A parsed string field, or null for the ways of writing no value: '', 'NULL' and the number 0.
+
+    Only for the rare field that reads 0 is the document consulted again, to tell the number from the text.
+    """
+    written_as = f"schema_of_variant(variant_get(try_parse_json({quoted(document)}), '{json_path}'))"
     return F.expr(f"""CASE
-        WHEN string({path}) IN ('', 'NULL') THEN NULL
-        WHEN string({path}) IN ('0', '0.0') AND schema_of_variant({path}) != 'STRING' THEN NULL
-        ELSE string({path})
+        WHEN {field} IN ('', 'NULL') THEN NULL
+        WHEN {field} IN ('0', '0.0', '-0.0') AND {written_as} IS DISTINCT FROM 'STRING' THEN NULL
+        ELSE {field}
     END""")
 
 

@@ -1,15 +1,14 @@
-"""Neural models for labelled rows: each is scaled, trained on its 'train' subset and scored on all rows."""
+"""Neural models for labelled rows. Only the `subset` 'train' shapes a model, and all rows are scored with it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import double_literal
 from rookwork.functions.randomness import DEFAULT_SEED
 from rookwork.models.networks import ConvPool, Dense, Network, log_softmax, perceptron, sigmoid
 from rookwork.models.scoring import weights_table, with_outputs
@@ -17,7 +16,7 @@ from rookwork.models.shards import Batch, Shards
 from rookwork.models.training import Fit, Objective, fit_full_batch, fit_minibatches
 from rookwork.operators.features import feature_array, minmax_scale, standardize
 from rookwork.operators.metrics import top_class
-from rookwork.operators.profiling import column_stats
+from rookwork.operators.profiling import ColumnStats, column_stats
 from rookwork.sources.tables import summary_frame
 
 # Three convolution stages and two dense layers, on pixel bytes that are mapped onto -1 to 1.
@@ -29,6 +28,11 @@ IMAGE_NETWORK = Network(
 
 # Below this many rows per shard, a full-batch step gains less from another task than the task costs.
 _FULL_BATCH_SHARD_ROWS = 1500
+# With fewer batches per shard than this, an epoch would make too few updates.
+_BATCHES_PER_SHARD = 3
+
+_EPOCH_HISTORY = "epoch int, subset string, n_rows bigint, loss double, accuracy double"
+_STEP_HISTORY = "step int, loss double"
 
 
 class Trained(NamedTuple):
@@ -39,48 +43,65 @@ class Trained(NamedTuple):
     weights: DataFrame
 
 
-def scaled_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace the features by `inputs`, scaled to the range of the training rows; a constant feature becomes 0."""
-    scaled = minmax_scale(rows, column_stats(rows.where("subset = 'train'"), features), if_constant=0.0)
-    return scaled.withColumn("inputs", feature_array(features)).drop(*features)
-
-
 def train_classifier(
     rows: DataFrame,
     key: Sequence[str],
+    features: Sequence[str],
     network: Network,
-    batch_size: int,
     epochs: int = 50,
+    batch_size: int = 128,
+    rate: float = 0.001,
+    seed: int = DEFAULT_SEED,
+) -> Trained:
+    """Learn `label` from the features, and add the columns of `top_class`. The weights take unscaled features."""
+    ranges = column_stats(rows.where("subset = 'train'"), features)
+    examples = _scaled_examples(rows.where("subset != 'test'"), key, ranges)
+    with Shards(examples, key, _BATCHES_PER_SHARD * batch_size) as shards:
+        fit = fit_minibatches(shards, Objective(network, negative_log_likelihood), epochs, batch_size, rate, seed)
+    fit = fit._replace(params=_for_unscaled_inputs(network, fit.params, ranges))
+    scored = top_class(with_outputs(rows, network, fit.params, feature_array(features), "logits"))
+    return _trained(scored, network, fit, _EPOCH_HISTORY)
+
+
+def train_image_classifier(
+    images: DataFrame,
+    key: Sequence[str],
+    epochs: int = 50,
+    batch_size: int = 100,
     rate: float = 0.001,
-    measure: Callable[[int], bool] = lambda epoch: epoch > 0,
     seed: int = DEFAULT_SEED,
 ) -> Trained:
-    """Learn `label` from `inputs`, and add the columns of `top_class`. 'test' rows are only scored."""
-    examples = rows.where("subset != 'test'").select(*key, "subset", "inputs", "label")
-    objective = Objective(network, negative_log_likelihood)
-    with Shards(examples, key, min_rows=3 * batch_size) as shards:
-        fit = fit_minibatches(shards, objective, epochs, batch_size, rate, seed, measure)
-    scored = top_class(with_outputs(rows, network, fit.params, "inputs", "logits"))
-    return _trained(scored, network, fit, "epoch int, subset string, n_rows bigint, loss double, accuracy double")
+    """Learn `label` from `pixels`, and add the columns of `top_class`. Epoch 1 and every fifth are measured."""
+    examples = images.where("subset != 'test'").select(*key, "subset", "label", F.col("pixels").alias("inputs"))
+    objective, measured = Objective(IMAGE_NETWORK, negative_log_likelihood), {1, *range(5, epochs + 1, 5)}
+    with Shards(examples, key, _BATCHES_PER_SHARD * batch_size) as shards:
+        fit = fit_minibatches(shards, objective, epochs, batch_size, rate, seed, measured)
+    scored = top_class(with_outputs(images, IMAGE_NETWORK, fit.params, "pixels", "logits"))
+    return _trained(scored, IMAGE_NETWORK, fit, _EPOCH_HISTORY)
 
 
 def train_regressor(
     rows: DataFrame,
     key: Sequence[str],
+    features: Sequence[str],
     network: Network,
     steps: int = 100,
     rate: float = 0.01,
     seed: int = DEFAULT_SEED,
 ) -> Trained:
-    """Learn `label` from `inputs` under squared error, and add `prediction`. The loss is in standardised units."""
-    train = rows.where("subset = 'train'").select(*key, "subset", "inputs", "label")
-    stats = column_stats(train, ["label"])
-    with Shards(standardize(train, stats, if_constant=0.0), key, _FULL_BATCH_SHARD_ROWS) as shards:
+    """Learn `label` from the features under squared error, and add `prediction`.
+
+    The history's loss is that of the standardised label. The weights take and give unscaled values.
+    """
+    train = rows.where("subset = 'train'")
+    ranges = column_stats(train, [*features, "label"])
+    label = ranges.pop("label")
+    examples = standardize(_scaled_examples(train, key, ranges), {"label": label}, if_constant=0.0)
+    with Shards(examples, key, _FULL_BATCH_SHARD_ROWS) as shards:
         fit = fit_full_batch(shards, Objective(network, squared_error), network.random_parameters(seed), steps, rate)
-    mean, deviation = stats["label"].mean or 0.0, stats["label"].population_deviation or 0.0
-    prediction = f"{double_literal(mean)} + {double_literal(deviation)} * _outputs[0] AS prediction"
-    scored = with_outputs(rows, network, fit.params, "inputs", "_outputs").selectExpr("*", prediction).drop("_outputs")
-    return _trained(scored, network, fit, "step int, loss double")
+    fit = fit._replace(params=_for_unscaled_outputs(network, _for_unscaled_inputs(network, fit.params, ranges), label))
+    scored = with_outputs(rows, network, fit.params, feature_array(features), "_outputs")
+    return _trained(scored.selectExpr("*", "_outputs[0] AS prediction").drop("_outputs"), network, fit, _STEP_HISTORY)
 
 
 def fit_sigmoid_unit(
@@ -96,7 +117,7 @@ def fit_sigmoid_unit(
         fit = fit_full_batch(shards, objective, np.zeros(network.n_parameters), steps, rate)
     terms = [(*term, last["loss"]) for last in fit.history[-1:] for term in zip([*features, "bias"], fit.params)]
     result = summary_frame(rows.sparkSession, terms, "term string, weight double, loss double")
-    return _trained(result, network, fit, "step int, loss double")
+    return _trained(result, network, fit, _STEP_HISTORY)
 
 
 def squared_error(outputs: np.ndarray, batch: Batch) -> tuple[Batch, np.ndarray]:
@@ -119,6 +140,30 @@ def negative_log_likelihood(outputs: np.ndarray, batch: Batch) -> tuple[Batch, n
     return {"loss": -log_probs[truth], "accuracy": outputs.argmax(axis=1) == batch["label"]}, np.exp(log_probs) - truth
 
 
+def _scaled_examples(rows: DataFrame, key: Sequence[str], ranges: dict[str, ColumnStats]) -> DataFrame:
+    scaled = minmax_scale(rows, ranges, if_constant=0.0)
+    return scaled.select(*key, "subset", "label", feature_array(list(ranges)).alias("inputs"))
+
+
+def _for_unscaled_inputs(network: Network, params: np.ndarray, ranges: dict[str, ColumnStats]) -> np.ndarray:
+    """Fold min-max scaling into the first layer, so that the weights can be used on their own."""
+    params = params.astype(np.float64)
+    weight, bias = next(network.unpack(params))
+    weight *= [0.0 if stats.low == stats.high else 1 / (stats.high - stats.low) for stats in ranges.values()]
+    bias -= weight @ [stats.low or 0.0 for stats in ranges.values()]
+    return params
+
+
+def _for_unscaled_outputs(network: Network, params: np.ndarray, label: ColumnStats) -> np.ndarray:
+    """Fold the label's mean and deviation into the last layer."""
+    params = params.astype(np.float64)
+    *_, (weight, bias) = network.unpack(params)
+    if label.n_values:
+        weight *= label.population_deviation
+        bias[:] = bias * label.population_deviation + label.mean
+    return params
+
+
 def _trained(result: DataFrame, network: Network, fit: Fit, history_schema: str) -> Trained:
     spark = result.sparkSession
     return Trained(result, summary_frame(spark, fit.history, history_schema), weights_table(spark, network, fit.params))

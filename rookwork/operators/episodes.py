@@ -15,6 +15,7 @@ from rookwork.functions.columns import finite, is_finite_vector, named
 from rookwork.functions.randomness import DEFAULT_SEED, uniform
 from rookwork.functions.vectors import arg_max
 from rookwork.operators import scans
+from rookwork.operators.relational import drop_copies
 from rookwork.operators.scans import Scan
 from rookwork.sources.storage import materialize
 
@@ -51,7 +52,7 @@ def rollout_number(length: int = ROLLOUT_LENGTH) -> Column:
 
 def transitions(steps: DataFrame) -> DataFrame:
     """Each step once, with its `episode`, `step`, `rollout`, `next_state` and `continue_mask`."""
-    numbered = number_episodes(steps.dropDuplicates(list(STEP_KEY)), step=STEP, next_state=scans.following("state"))
+    numbered = number_episodes(drop_copies(steps, STEP_KEY), step=STEP, next_state=scans.following("state"))
     return numbered.withColumns(
         {
             "rollout": rollout_number(),

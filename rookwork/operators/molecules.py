@@ -1,6 +1,6 @@
-"""Scores, choices and fingerprints for the candidate molecules of an agent's decisions.
+"""Scores and choices for the candidate molecules of an agent's decisions.
 
-Chemistry itself is out of scope: descriptors, atoms and bonds arrive as columns.
+Chemistry itself is out of scope: the descriptors arrive as columns.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from rookwork.functions.columns import finite, named
 from rookwork.functions.randomness import DEFAULT_SEED, uniform
 from rookwork.operators.joins import with_group_stats
-from rookwork.operators.relational import compute_once
 
 CANDIDATE_KEY = ("decision_id", "candidate_no")
 
@@ -55,35 +54,3 @@ def penalized_score(candidates: DataFrame, free_ring_size: int = 6) -> DataFrame
     )
     score = f"round(logp - sa - greatest(largest_ring - {free_ring_size}D, 0), 6) AS score"
     return measured.selectExpr(*CANDIDATE_KEY, "largest_ring", score).distinct()
-
-
-def graph_fingerprints(candidates: DataFrame, radius: int = 3, n_bits: int = 2048) -> DataFrame:
-    """Hash every atom's neighbourhoods up to `radius` into a sorted set of `bits` (Rogers and Hahn 2010).
-
-    A label is the hash of the atom's previous label and of its sorted (bond order, neighbour's label)
-    pairs, so the numbering of atoms does not matter. A molecule is one row and needs no join.
-    """
-    bonds = F.expr("""array_distinct(transform(
-        filter(bonds, bond -> bond.a != bond.b AND least(bond.a, bond.b) >= 0 AND greatest(bond.a, bond.b) < size(atoms)),
-        bond -> named_struct('a', least(bond.a, bond.b), 'b', greatest(bond.a, bond.b), 'bond_order', bond.bond_order)))""")
-    graphs = candidates.selectExpr(*CANDIDATE_KEY, "coalesce(atoms, array()) AS atoms", "coalesce(bonds, array()) AS bonds")
-    labelled = compute_once(
-        compute_once(graphs, _bonds=bonds),
-        _touching=F.expr("transform(atoms, (_, atom) -> filter(_bonds, bond -> bond.a = atom OR bond.b = atom))"),
-        _labels_0=F.expr("transform(atoms, element -> xxhash64(0, element))"),
-    )
-    for reach in range(1, radius + 1):
-        previous = f"_labels_{reach - 1}"
-        around = f"transform(_touching[atom], bond -> xxhash64(bond.bond_order, {previous}[bond.a + bond.b - atom]))"
-        labels = f"transform({previous}, (label, atom) -> xxhash64({reach}, label, sort_array({around})))"
-        labelled = compute_once(labelled, **{f"_labels_{reach}": F.expr(labels)})
-    every_label = f"array_distinct(concat({', '.join(f'_labels_{reach}' for reach in range(radius + 1))}))"
-    return (
-        labelled.selectExpr(*CANDIDATE_KEY, f"{every_label} AS _labels")
-        .selectExpr(
-            *CANDIDATE_KEY,
-            "size(_labels) AS n_labels",
-            f"sort_array(array_distinct(transform(_labels, label -> int(pmod(label, {n_bits}))))) AS bits",
-        )
-        .distinct()
-    )

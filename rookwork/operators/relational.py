@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import ColumnOrName, listed, quoted
+from rookwork.functions.columns import ColumnOrName, listed, named, quoted
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -20,14 +20,23 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.named_struct(*fields))))
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies.
+
+    Unlike `distinct`, it leaves values such as -0.0 untouched. Unlike `dropDuplicates`, it is shuffled
+    only once however many branches of a plan read it.
+    """
+    return _one_per_key(rows, key, "first({row})")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that comes first by the `order` columns."""
-    return _one_per_key(rows, key, order, "min_by")
+    return _one_per_key(rows, key, f"min_by({{row}}, struct({listed(order)}))")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that comes last by the `order` columns. It also works on a stream."""
-    return _one_per_key(rows, key, order, "max_by")
+    return _one_per_key(rows, key, f"max_by({{row}}, struct({listed(order)}))")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -66,7 +75,6 @@ def row_counts(frames: dict[str, DataFrame], name: str, count: str) -> DataFrame
     )
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str) -> DataFrame:
     others = listed(name for name in rows.columns if name not in key)
-    picked = F.expr(f"{pick}(struct({others}), struct({listed(order)})) AS _row")
-    return rows.groupBy(*key).agg(picked).select(*key, "_row.*")
+    return rows.groupBy(*key).agg(*named(_row=pick.replace("{row}", f"struct({others})"))).select(*key, "_row.*")

@@ -160,7 +160,7 @@ def _sweep(rows: DataFrame, key: list[str], scans: dict[str, Scan], levels: Sequ
         return _folded(rows, key, scans)
     block = f"_block_{depth}"
     blocked = rows.selectExpr("*", f"shiftright(_order, {levels[depth]}) AS {block}")
-    if depth:
+    if depth and any(scan.summary is None for scan in scans.values()):
         # Both uses of these summaries then read one shuffle, instead of each summing up the rows again.
         blocked = blocked.repartition(*key, block)
     summaries = _summarized(blocked, [*key, block], scans).withColumnRenamed(block, "_order")

@@ -14,7 +14,7 @@ CLIENT_KEY = ("room_id", "connection")
 STATE_COLUMNS = ("x", "y", "vx", "vy", "heading", "thrust_on")
 TARGET_COLUMNS = ("target_id", "target_x", "target_y", "target_radius")
 
-MESSAGE_SCHEMA = """local array<struct<r array<double>, v array<double>, rt double, thrustOn int>>,
+MESSAGE_SCHEMA = """local array<struct<v array<double>, r array<double>, rt double, thrustOn int>>,
     global struct<id bigint, p array<double>, r double>"""
 
 # The id, x, y and radius of a room's target before any client has placed one.
@@ -22,6 +22,12 @@ FIRST_TARGET = (0, 400, 400, 40)
 # A rocket has to be slower than this to land on a target.
 ROCKET_LANDING_SPEED = 800 / 130
 
+# Most messages are a bare position report in the one layout that clients write. A regular expression reads
+# those several times faster than the JSON parser, which takes all the others.
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?)"
+_PLAIN_REPORT = r'\A\{"local":\[\{"v":\[#,#\],"r":\[#,#\],"rt":#,"thrustOn":([01])\}\]\}\z'.replace("#", _NUMBER)
+_ITS_NUMBERS = "$1,$2,$3,$4,$5,$6"
+
 _SNAPSHOTS_PER_TASK = 64
 
 
@@ -31,9 +37,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is valid if it is text and a JSON object whose `local` array starts with an object. For
     any other, all the added columns but `valid` are null.
     """
-    parsed = compute_once(messages, _body=F.when(F.expr("kind = 'text'"), parse_object("body", MESSAGE_SCHEMA)))
+    is_text = F.expr("kind = 'text'")
+    matched = compute_once(messages, _numbers=F.when(is_text, F.regexp_replace("body", _PLAIN_REPORT, _ITS_NUMBERS)))
+    is_plain = F.expr("octet_length(_numbers) < octet_length(body)")
+    parsed = compute_once(
+        matched,
+        _plain=F.when(is_plain, F.expr("cast(split(_numbers, ',') AS array<double>)")),
+        _body=F.when(~is_plain, parse_object("body", MESSAGE_SCHEMA)),
+    )
+    reported = "struct(slice(_plain, 1, 2) AS v, slice(_plain, 3, 2) AS r, _plain[4] AS rt, int(_plain[5]) AS thrustOn)"
     parts = parsed.selectExpr(
-        "*", "get(_body.local, 0) AS _own", "if(get(_body.local, 0) IS NULL, NULL, _body.global) AS _target"
+        "*",
+        f"if(_plain IS NULL, get(_body.local, 0), {reported}) AS _own",
+        "if(get(_body.local, 0) IS NULL, NULL, _body.global) AS _target",
     )
     fields = named(
         valid="_own IS NOT NULL",
@@ -50,7 +66,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         target_y="get(_target.p, 1)",
         target_radius="_target.r",
     )
-    return parts.select("*", *fields).drop("_body", "_own", "_target")
+    return parts.select("*", *fields).drop("_numbers", "_plain", "_body", "_own", "_target")
 
 
 def client_states(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from rookwork.session import concurrently
 from rookwork.sources.datasets import KeyedTable, write_report
 from rookwork.sources.lines import read_folder
 from rookwork.sources.storage import materialize, output_folder
-from rookwork.sources.tables import read_table
+from rookwork.sources.tables import read_table, spread
 from rookwork.streaming.backfill import backfill
 from rookwork.streaming.chess import keep_leaderboards, published_leaderboards
 from rookwork.warehouse import archives, loading, ratings, reports, responses
@@ -22,7 +22,7 @@ from rookwork.warehouse.schema import PLAYERS, broken_rules
 def triage_api_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort responses into their six kinds under `accepted`, and set aside the failed and broken ones."""
     location = output_folder(spark, output, "responses")
-    parsed = materialize(responses.parse_responses(read_table(spark, data_dir, "api_responses")))
+    parsed = materialize(responses.parse_responses(spread(read_table(spark, data_dir, "api_responses"))))
 
     def write_accepted(kind: str) -> None:
         rows = responses.accepted(parsed, kind).distinct()
@@ -35,8 +35,9 @@ def triage_api_responses(spark: SparkSession, data_dir: str, output: str | None
 
 def normalize_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player response with its country's name and four ratings, and the column rules that it breaks."""
-    parsed = responses.parse_responses(read_table(spark, data_dir, "api_responses"), ["player", "stats", "country"])
-    return responses.player_rows(materialize(parsed)).drop("resource").withColumn("reasons", broken_rules(PLAYERS))
+    fetched = spread(read_table(spark, data_dir, "api_responses"))
+    parsed = materialize(responses.parse_responses(fetched, ["player", "stats", "country"]))
+    return responses.player_rows(parsed).drop("resource").withColumn("reasons", broken_rules(PLAYERS))
 
 
 def read_pgn_archives(spark: SparkSession, data_dir: str) -> DataFrame:

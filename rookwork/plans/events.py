@@ -16,7 +16,7 @@ from rookwork.streaming.telemetry import client_table, keep_client_states, keep_
 
 def decode_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged form post, decoded into issue fields."""
-    return issues.decode_posts(read_table(spark, data_dir, "form_posts"))
+    return issues.decode_posts(spread(read_table(spark, data_dir, "form_posts")))
 
 
 def issue_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -13,8 +13,8 @@ from rookwork.operators.relational import row_counts, union_all
 from rookwork.session import concurrently
 from rookwork.sources.datasets import quarantine
 from rookwork.sources.lines import LINE_KEY, read_folder
-from rookwork.sources.storage import Folder, Scratch, materialize, output_folder
-from rookwork.sources.tables import read_table, summary_frame
+from rookwork.sources.storage import Scratch, materialize, output_folder
+from rookwork.sources.tables import read_table, spread, summary_frame
 from rookwork.streaming.backfill import backfill
 from rookwork.streaming.chess import ingest_games
 from rookwork.warehouse import export, loading, ratings, responses
@@ -40,7 +40,7 @@ def ingest_tournaments(spark: SparkSession, data_dir: str, output: str | None =
     """Load API responses and game archives into all seven tables; return each table's rows before and after."""
     warehouse = _open_warehouse(spark, data_dir, output, _STORED_TABLES)
     before = _table_sizes(warehouse)
-    loading.ingest(warehouse, read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "pgn_files"))
+    loading.ingest(warehouse, _responses(spark, data_dir), read_table(spark, data_dir, "pgn_files"))
     counts = [(name, before[name], after - before[name], after) for name, after in _table_sizes(warehouse).items()]
     return summary_frame(spark, counts, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
@@ -104,16 +104,20 @@ def update_ratings(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def export_warehouse_xml(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the stored tables, and the three that the responses fill, as XML; return every row as read back."""
-    location = output_folder(spark, output, "export")
+    """Export the stored tables, and the three that the responses fill, as `xml`; return every row as read back."""
     with Scratch(spark) as scratch:
         warehouse = _open_warehouse(spark, data_dir, scratch.folder.path, [PLAYERS])
         parents = [loading.load_tournaments, loading.load_players, loading.load_clubs]
         _load_responses(warehouse, data_dir, responses.KINDS, parents, [loading.load_memberships])
-        tables = [_stored(spark, data_dir, spec) if spec in _STORED_TABLES else warehouse.read(spec) for spec in TABLES]
-        concurrently(spark, *(partial(export.write_xml, rows, spec, location) for spec, rows in zip(TABLES, tables)))
+        tables = {spec: _stored(spark, data_dir, spec) for spec in _STORED_TABLES}
+        tables |= {spec: warehouse.read(spec) for spec in (TOURNAMENTS, CLUBS, PLAYERS_CLUBS)}
+        exported = export.export_tables(tables, output_folder(spark, output, "export") / "xml")
     described = {spec: named(table_tag=f"'{spec.xml_tags[0]}'", cells="concat_ws('|', *)") for spec in TABLES}
-    return union_all([export.read_xml(spec, location).select(*columns) for spec, columns in described.items()])
+    return union_all([export.read_xml(spec, exported).select(*columns) for spec, columns in described.items()])
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "api_responses"))
 
 
 def _stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -133,7 +137,7 @@ def _load_responses(warehouse: Warehouse, data_dir: str, kinds: Sequence[str], *
     """Parse the responses once, then run each phase's loads side by side."""
     spark = warehouse.spark
     with Scratch(spark) as scratch:
-        parsed = scratch.keep(responses.parse_responses(read_table(spark, data_dir, "api_responses"), kinds))
+        parsed = scratch.keep(responses.parse_responses(_responses(spark, data_dir), kinds))
         for loads in phases:
             concurrently(spark, *(partial(load, warehouse, parsed) for load in loads))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookwork.models import fingerprints
 from rookwork.operators import molecules
 from rookwork.sources.tables import read_table, spread
 
@@ -25,4 +26,5 @@ def penalized_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's 2,048-bit fingerprint of atom neighbourhoods up to radius 3."""
-    return molecules.graph_fingerprints(spread(read_table(spark, data_dir, "molecule_candidates")))
+    candidates = spread(read_table(spark, data_dir, "molecule_candidates"))
+    return fingerprints.graph_fingerprints(candidates, molecules.CANDIDATE_KEY)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookwork.functions.columns import all_finite, is_finite_vector, named
 from rookwork.functions.vectors import arg_max, is_image
-from rookwork.models import agents, scoring, supervised
+from rookwork.models import agents, distributions, scoring, supervised
 from rookwork.models.networks import Network, perceptron
-from rookwork.models.supervised import IMAGE_NETWORK, scaled_inputs
+from rookwork.models.supervised import IMAGE_NETWORK
 from rookwork.operators import metrics
 from rookwork.operators.episodes import STEP_KEY
 from rookwork.operators.relational import union_all
@@ -44,7 +44,7 @@ def credit_default_classifier(
     """Split the complete, labelled accounts 60/20/20, train a network, and give each its probability of default."""
     accounts = materialize(exact_split(_labelled_accounts(spark, data_dir), ACCOUNT_KEY, subset=three_way))
     network = perceptron([len(CREDIT_FEATURES), 100, 100, 50, 2], dropout=0.1)
-    model = supervised.train_classifier(scaled_inputs(accounts, CREDIT_FEATURES), ACCOUNT_KEY, network, 128, epochs)
+    model = supervised.train_classifier(accounts, ACCOUNT_KEY, CREDIT_FEATURES, network, epochs)
     _save(output_folder(spark, output, "credit-model"), history=model.history, weights=model.weights)
     scored = model.result.selectExpr(*ACCOUNT_KEY, "subset", "label AS defaulted", "exp(log_probs[1]) AS p_default")
     return scored.selectExpr("*", "int(p_default > 0.5D) AS predicted")
@@ -55,7 +55,7 @@ def song_year_regressor(spark: SparkSession, data_dir: str, output: str | None =
     songs = numeric_rows(read_folder(spark, data_dir, "songs"), ["label", *SONG_FEATURES])
     songs = materialize(exact_split(songs, LINE_KEY, subset=three_way))
     network = perceptron([len(SONG_FEATURES), 100, 50, 25, 1])
-    model = supervised.train_regressor(scaled_inputs(songs, SONG_FEATURES), LINE_KEY, network, steps)
+    model = supervised.train_regressor(songs, LINE_KEY, SONG_FEATURES, network, steps)
     _save(output_folder(spark, output, "song-model"), history=model.history, weights=model.weights)
     return model.result.selectExpr(*LINE_KEY, "subset", "label AS year", "prediction")
 
@@ -71,11 +71,9 @@ def train_image_classifier(
     images = _intact_images(spark, data_dir).where("label BETWEEN 0 AND 9")
     split = exact_split(images.where("subset = 'train'"), ["image_id"], role=hold_out_dev)
     roles = split.unionByName(images.where("subset = 'test'").selectExpr("*", "subset AS role"))
-    examples = materialize(roles.selectExpr("image_id", "role AS subset", "label", "pixels AS inputs"))
-    model = supervised.train_classifier(
-        examples, ["image_id"], IMAGE_NETWORK, 100, epochs, measure=lambda epoch: epoch in (1, *range(5, epochs + 1, 5))
-    )
-    scored = write_report(model.result.drop("inputs", "log_probs"), location, "predictions")
+    examples = materialize(roles.selectExpr("image_id", "role AS subset", "label", "pixels"))
+    model = supervised.train_image_classifier(examples, ["image_id"], epochs)
+    scored = write_report(model.result.drop("pixels", "log_probs"), location, "predictions")
     tested = scored.where("subset = 'test'").select("subset", "label", "logits")
     test_metrics = metrics.classification_metrics(tested, ["subset"])
     _save(location, history=model.history, weights=model.weights, test_metrics=test_metrics)
@@ -109,9 +107,13 @@ def train_actor_critic(spark: SparkSession, data_dir: str, output: str | None =
 
 def score_q_network(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """Both action values and the better action for every logged state of the 'dqn' agent."""
-    scored = _score_states(spark, data_dir, "dqn", agents.Q_NETWORK, weights)
-    heads = [*named(q_0="outputs[0]", q_1="outputs[1]"), arg_max("outputs").alias("best_action")]
-    return scored.select(*STEP_KEY, *heads).dropDuplicates(list(STEP_KEY))
+    return _action_values(_score_states(spark, data_dir, "dqn", agents.Q_NETWORK, weights))
+
+
+def score_distribution_network(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
+    """Both expected action values and the better action for every logged state of the 'c51' agent."""
+    scored = _score_states(spark, data_dir, "c51", agents.DISTRIBUTIONAL_Q_NETWORK, weights)
+    return _action_values(scored.withColumn("outputs", distributions.expected_values("outputs")))
 
 
 def score_policy_network(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
@@ -156,6 +158,11 @@ def _score_states(spark: SparkSession, data_dir: str, agent: str, network: Netwo
     return scoring.with_outputs(states, network, _parameters(spark, network, weights), "state", "outputs")
 
 
+def _action_values(scored: DataFrame) -> DataFrame:
+    heads = [*named(q_0="outputs[0]", q_1="outputs[1]"), arg_max("outputs").alias("best_action")]
+    return scored.select(*STEP_KEY, *heads).dropDuplicates(list(STEP_KEY))
+
+
 def _parameters(spark: SparkSession, network: Network, weights: str | None, bias_scale: float = 0.1) -> np.ndarray:
     return scoring.read_weights(spark, network, weights) if weights else scoring.probe_weights(network, bias_scale)
 

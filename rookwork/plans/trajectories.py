@@ -10,6 +10,7 @@ from rookwork.functions.vectors import arg_max
 from rookwork.models import distributions
 from rookwork.operators import episodes, returns, sampling
 from rookwork.operators.episodes import STEP_KEY
+from rookwork.operators.relational import drop_copies
 from rookwork.sources.datasets import KeyedTable
 from rookwork.sources.storage import output_folder
 from rookwork.sources.tables import read_steps
@@ -143,8 +144,8 @@ def distribution_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _buffers(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = read_steps(spark, data_dir, *_BUFFER_CAPACITY).dropDuplicates([*_BUFFER_KEY, "seq"])
-    held = steps.select(*_BUFFER_KEY, "seq", "state", "action", "reward", "done")
+    steps = read_steps(spark, data_dir, *_BUFFER_CAPACITY)
+    held = drop_copies(steps.select(*STEP_KEY, "agent", "state", "action", "reward", "done"), STEP_KEY)
     return sampling.retain_latest(held, _BUFFER_KEY, "seq", _by_agent(_BUFFER_CAPACITY))
 
 

@@ -1,4 +1,8 @@
-"""Parquet outputs that stay whole when a job is stopped and run again. Each assumes one writer at a time."""
+"""Outputs that stay whole when a job is stopped and run again. Each assumes one writer at a time.
+
+Nothing is overwritten in place. A dataset is replaced by writing its next version, so a failed run
+leaves the previous one readable, and removing old versions is left to the owner of the storage.
+"""
 
 from __future__ import annotations
 
@@ -30,9 +34,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows appended so far. Later appends do not show in the returned frame."""
-        if self._is_new():
-            return summary_frame(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
+        folders = [] if self._is_new() else [self.folder]
+        return read_folders(self.folder.spark, folders, self.schema).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name and cast to their types."""
@@ -64,12 +67,26 @@ class Versions:
         """The folder of the newest complete version, if any."""
         return next(self.complete(), None)
 
+    def published(self) -> Folder:
+        """Like `current`, for a dataset that must have been written."""
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"There is no complete version under {self.folder.path}.")
+        return current
+
     def draft(self) -> Folder:
-        """A folder for the next version. It is ignored until it is marked complete."""
+        """A folder for the next version. It is ignored until it is marked complete, as a Spark write does."""
         taken = [int(name[1:]) for name in self.folder.names("v")]
         return self.folder / f"v{max(taken, default=0) + 1:08d}"
 
 
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:
+    """The Parquet rows in the folders, of which there may be none."""
+    if not folders:
+        return summary_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
 def quarantine(refused: DataFrame, location: Folder, name: str, key: Sequence[str]) -> None:
     """Keep refused rows, with their reason, under `<location>/quarantine/<name>`; once per key."""
     table = KeyedTable(location / "quarantine" / name, refused.schema, key)
@@ -77,14 +94,19 @@ def quarantine(refused: DataFrame, location: Folder, name: str, key: Sequence[st
 
 
 def write_report(rows: DataFrame, location: Folder, name: str) -> DataFrame:
-    """Write `<location>/<name>` in place of the last run's, and return the rows as read back."""
-    path = (location / name).path
-    rows.write.mode("overwrite").parquet(path)
+    """Replace the report `<location>/<name>` by a new version, and return the rows as read back."""
+    path = Versions(location / name).draft().path
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_report(location: Folder, name: str) -> DataFrame:
+    """The current version of a report."""
+    return location.spark.read.parquet(Versions(location / name).published().path)
+
+
 def write_csv(rows: DataFrame, location: Folder, name: str) -> DataFrame:
     """Like `write_report`, as CSV files with a header. Doubles keep every digit."""
-    path = (location / name).path
-    rows.write.mode("overwrite").csv(path, header=True)
+    path = Versions(location / name).draft().path
+    rows.write.csv(path, header=True)
     return rows.sparkSession.read.schema(rows.schema).csv(path, header=True)

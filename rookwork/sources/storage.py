@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +22,29 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def sizes(self, prefix: str = "") -> dict[str, int]:
+        """The entries that start with `prefix`, in order of name, with their bytes; none if the folder is absent."""
+        system, pattern = (self / f"{prefix}*")._locate()
+        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in system.globStatus(pattern)))
+
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with `prefix`; none if the folder is absent."""
-        system, path = self._locate()
-        if not system.exists(path):
-            return []
-        found = (entry.getPath().getName() for entry in system.listStatus(path))
-        return sorted(name for name in found if name.startswith(prefix))
+        """The sorted names of the entries that start with `prefix`."""
+        return list(self.sizes(prefix))
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         system, path = self._locate()
         system.mkdirs(path)
 
+    def put(self, name: str, text: str) -> None:
+        """Write a small file into the folder."""
+        system, path = (self / name)._locate()
+        with closing(system.create(path, True)) as stream:
+            stream.write(text.encode())
+
     def mark(self, marker: str = _DONE_MARKER) -> None:
         """Leave an empty marker file in the folder."""
-        system, path = (self / marker)._locate()
-        system.create(path, True).close()
+        self.put(marker, "")
 
     def is_marked(self, marker: str = _DONE_MARKER) -> bool:
         """Whether the folder holds the marker; by default the one that ends a complete Spark write."""

@@ -57,12 +57,12 @@ def read_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan out over all cores before costly per-row work, if it has fewer splits than that.
+    """Share a scan out before costly per-row work, if its splits would leave half of the cores idle.
 
     A large input already has enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.hint("rebalance")
 
 
 def summary_frame(spark: SparkSession, records: Iterable[Sequence | dict], schema: str | StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rookwork.operators.relational import last_per_key
-from rookwork.sources.datasets import Versions
+from rookwork.sources.datasets import read_report, write_report
 from rookwork.sources.lines import LINE_KEY
 from rookwork.sources.storage import Folder
 from rookwork.streaming.sinks import ChangeLog, start
@@ -15,7 +15,6 @@ from rookwork.warehouse.store import Warehouse
 
 _RATING_KEY = ("username", "time_class")
 _RATINGS_SCHEMA = "username string, time_class string, rating int, file_id bigint, line_no int"
-_LEADERBOARDS_SCHEMA = "time_class string, rank int, username string, rating int"
 
 
 def ingest_games(pgn_files: DataFrame, location: Folder, available_now: bool = False) -> StreamingQuery:
@@ -40,7 +39,7 @@ def keep_leaderboards(
     def publish(changed: DataFrame, batch_id: int) -> None:
         current.upsert(changed, batch_id)
         rated = ratings.held_ratings(ratings.apply_updates(players, current.read()))
-        ratings.ranked(rated).write.parquet(Versions(location / "leaderboards").draft().path)
+        write_report(ratings.ranked(rated), location, "leaderboards")
 
     updates = ratings.parse_updates(lines).where("reason IS NULL").drop("line", "reason")
     return start(last_per_key(updates, _RATING_KEY, LINE_KEY), location, "ratings", publish, available_now)
@@ -48,7 +47,4 @@ def keep_leaderboards(
 
 def published_leaderboards(location: Folder) -> DataFrame:
     """The leaderboards as last published."""
-    newest = Versions(location / "leaderboards").current()
-    if newest is None:
-        raise FileNotFoundError(f"No leaderboards have been published under {location.path}.")
-    return location.spark.read.schema(_LEADERBOARDS_SCHEMA).parquet(newest.path)
+    return read_report(location, "leaderboards")

@@ -2,57 +2,57 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from rookwork.operators.joins import absent_from
 from rookwork.operators.relational import last_per_key
-from rookwork.sources.storage import Folder, Scratch
-from rookwork.sources.tables import summary_frame
+from rookwork.sources.datasets import Versions, read_folders
+from rookwork.sources.storage import Folder
 
-_BATCH = "batch="
+_BATCH = "batch-"
 
 
 class ChangeLog:
     """A keyed table kept as one folder of changed rows per micro-batch; a key's newest row counts.
 
-    A replayed batch rewrites its own folder, so it changes nothing. Every `snapshot_every`-th batch
-    writes the whole table instead, after which the folders before it are no longer read.
+    A replayed batch writes a new version of its own folder, so it changes nothing. Every `snapshot_every`-th
+    batch writes the whole table instead, after which the folders before it are no longer read.
     """
 
     def __init__(self, folder: Folder, schema: str, key: Sequence[str], snapshot_every: int = 32) -> None:
         self.folder, self.key, self.snapshot_every = folder, key, snapshot_every
-        self.schema = StructType.fromDDL(schema)
+        self._stored = StructType.fromDDL(f"{schema}, batch bigint")
+        self._columns = self._stored.names[:-1]
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changed rows, one per key. To be called for every batch, even an empty one."""
-        changes, path = changes.select(*self.schema.names), (self.folder / f"{_BATCH}{batch_id}").path
-        if batch_id == 0 or batch_id % self.snapshot_every:
-            changes.write.mode("overwrite").parquet(path)
-            return
-        with Scratch(self.folder.spark) as scratch:
-            changes = scratch.keep(changes)
-            untouched = absent_from(self.read(before=batch_id), changes, self.key)
-            changes.unionByName(untouched).write.mode("overwrite").parquet(path)
+        rows = changes.selectExpr(*self._columns, f"{batch_id}L AS batch")
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            rows = last_per_key(rows.unionByName(self._scan(self._folders(before=batch_id))), self.key, ["batch"])
+        rows.write.parquet(Versions(self.folder / f"{_BATCH}{batch_id}").draft().path)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as the completely written batches left it; with `before`, as that batch found it."""
-        written = sorted((int(name.removeprefix(_BATCH)) for name in self.folder.names(_BATCH)), reverse=True)
-        paths = []
-        for batch_id in written:
-            batch = self.folder / f"{_BATCH}{batch_id}"
-            if (before is None or batch_id < before) and batch.is_marked():
-                paths.append(batch.path)
+        folders = self._folders(before)
+        rows = self._scan(folders)
+        return (last_per_key(rows, self.key, ["batch"]) if len(folders) > 1 else rows).select(*self._columns)
+
+    def _folders(self, before: float) -> list[Folder]:
+        written = [int(name.removeprefix(_BATCH)) for name in self.folder.names(_BATCH)]
+        folders = []
+        for batch_id in sorted((batch_id for batch_id in written if batch_id < before), reverse=True):
+            if version := Versions(self.folder / f"{_BATCH}{batch_id}").current():
+                folders.append(version)
                 if batch_id % self.snapshot_every == 0:
                     break
-        if not paths:
-            return summary_frame(self.folder.spark, [], self.schema)
-        reader = self.folder.spark.read.schema(StructType([*self.schema, StructField("batch", LongType())]))
-        rows = reader.option("basePath", self.folder.path).parquet(*paths)
-        return (last_per_key(rows, self.key, ["batch"]) if len(paths) > 1 else rows).select(*self.schema.names)
+        return folders
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        return read_folders(self.folder.spark, folders, self._stored)
 
 
 def start(

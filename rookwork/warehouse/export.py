@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rookwork.functions.columns import named
+from rookwork.session import concurrently
+from rookwork.sources.datasets import Versions
 from rookwork.sources.storage import Folder
-from rookwork.sources.tables import summary_frame
+from rookwork.sources.tables import spread
 from rookwork.warehouse.schema import BOOLEAN, TEXT, TIMESTAMP, Field, TableSpec
 
 NULL_TEXT = "NULL"
@@ -18,17 +23,25 @@ _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _ROWS_PER_FILE = 50_000
 
 
+def export_tables(tables: Mapping[TableSpec, DataFrame], location: Folder) -> Folder:
+    """Replace the export at `location` by a new version, which counts once all tables are written; return it."""
+    version = Versions(location).draft()
+    concurrently(location.spark, *(partial(write_xml, rows, spec, version) for spec, rows in tables.items()))
+    version.mark()
+    return version
+
+
 def write_xml(rows: DataFrame, spec: TableSpec, location: Folder, rows_per_file: int = _ROWS_PER_FILE) -> None:
-    """Write a table to `<location>/<table tag>`, in place of the previous export. Every file is a whole document."""
+    """Write a table to the new folder `<location>/<table tag>`. Every file is a whole document."""
     table_tag, row_tag = spec.xml_tags
-    path = (location / table_tag).path
-    if rows.isEmpty():
-        # Spark's XML writer would leave a file of no bytes, which is not a document.
-        summary_frame(rows.sparkSession, [(f"<{table_tag}/>",)], "value string").write.mode("overwrite").text(path)
-        return
+    dataset = location / table_tag
     cells = named(**{field.xml_tag: f"coalesce({_as_text(field)}, '{NULL_TEXT}')" for field in spec.fields})
-    writer = rows.select(*cells).write.format("xml").mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-    writer.options(rootTag=table_tag, rowTag=row_tag, ignoreSurroundingSpaces=False).save(path)
+    writer = spread(rows).select(*cells).write.format("xml").option("maxRecordsPerFile", rows_per_file)
+    writer.options(rootTag=table_tag, rowTag=row_tag, indent="", ignoreSurroundingSpaces=False).save(dataset.path)
+    # The first task leaves a file even if it has no rows, and a file of no bytes is not a document.
+    for name, size in dataset.sizes("part-00000").items():
+        if size == 0:
+            dataset.put(name, f"<{table_tag}/>\n")
 
 
 def read_xml(spec: TableSpec, location: Folder) -> DataFrame:

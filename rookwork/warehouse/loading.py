@@ -5,17 +5,16 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwork.functions.columns import named
-from rookwork.operators.joins import absent_from, flag_present, lookup
+from rookwork.operators.joins import flag_present, lookup
 from rookwork.operators.ranking import with_position
 from rookwork.operators.relational import first_per_key
 from rookwork.session import concurrently
-from rookwork.sources.datasets import Versions, quarantine
+from rookwork.sources.datasets import Versions, quarantine, read_folders
 from rookwork.sources.storage import Folder, Scratch
-from rookwork.sources.tables import summary_frame
 from rookwork.warehouse import archives, responses
 from rookwork.warehouse.archives import GAME_ORIGIN
 from rookwork.warehouse.schema import (
@@ -99,7 +98,7 @@ def load_games(warehouse: Warehouse, pgn_files: DataFrame, tournaments: DataFram
     spark, stages = warehouse.spark, _stages(warehouse)
     earlier = stages.current()
     if earlier is not None and not earlier.is_marked(_APPLIED_MARKER):
-        _apply_stage(warehouse, earlier, _lowest_id(_read_stages(spark, [earlier])))
+        _apply_stage(warehouse, earlier, _lowest_id(read_folders(spark, [earlier], _STAGED_SCHEMA)))
 
     stage = stages.draft()
     with Scratch(spark) as scratch:
@@ -143,7 +142,8 @@ def new_games(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def loaded_games(warehouse: Warehouse) -> DataFrame:
     """Every game that came from an archive, as the tables hold it, with its origin, link and number of turns."""
-    origins = _read_stages(warehouse.spark, list(_stages(warehouse).complete())).select("game_id", *GAME_ORIGIN)
+    staged = read_folders(warehouse.spark, list(_stages(warehouse).complete()), _STAGED_SCHEMA)
+    origins = staged.select("game_id", *GAME_ORIGIN)
     recent = f"game_id >= {_lowest_id(origins)}L"
     turns = warehouse.read(GAME_TURNS).where(recent).groupBy("game_id").count()
     return (
@@ -183,7 +183,7 @@ def _apply_stage(warehouse: Warehouse, stage: Folder, first_id: int) -> None:
     def insert(spec: TableSpec, rows: DataFrame) -> None:
         warehouse.table(spec).insert_if_absent(rows, within=f"game_id >= {first_id}L")
 
-    staged = _read_stages(warehouse.spark, [stage])
+    staged = read_folders(warehouse.spark, [stage], _STAGED_SCHEMA)
     insert(GAMES, staged)
     concurrently(
         warehouse.spark,
@@ -197,12 +197,6 @@ def _stages(warehouse: Warehouse) -> Versions:
     return Versions(warehouse.location / "staged_games")
 
 
-def _read_stages(spark: SparkSession, stages: Sequence[Folder]) -> DataFrame:
-    if not stages:
-        return summary_frame(spark, [], _STAGED_SCHEMA)
-    return spark.read.schema(_STAGED_SCHEMA).parquet(*(stage.path for stage in stages))
-
-
 def _lowest_id(games: DataFrame) -> int:
     """The lowest game id or, without games, a bound that no game is above."""
     lowest = games.agg(F.min("game_id")).first()[0]

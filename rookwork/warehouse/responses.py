@@ -6,6 +6,7 @@ What a client would find by following links from one response to the next is fou
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,48 @@ from rookwork.operators.joins import lookup, present_in
 from rookwork.operators.relational import compute_once, first_per_key
 from rookwork.warehouse.schema import PLAYERS, TIME_CLASSES
 
-# The fields read from each kind of body. Variant fields tell the number 0, which means no value, from text.
-BODY_SCHEMAS = {
-    "tournament": """url variant, name variant, players array<struct<username string>>, settings struct<
-        time_control variant, time_class variant, type variant, is_rated boolean, is_official boolean>""",
-    "player": "player_id variant, username variant, name variant, title variant, country string, fide int",
-    "stats": ", ".join(f"chess_{time_class} struct<last struct<rating int>>" for time_class in TIME_CLASSES),
-    "club_list": "clubs array<struct<`@id` string>>",
-    "club": "club_id variant, name variant, country string",
-    "country": "name variant",
+
+class Body(NamedTuple):
+    """One kind of body: its schema, and the fields kept of it.
+
+    `texts` gives the path of each text field, in which blanks become null. `others` gives SQL over `{body}`.
+    """
+
+    schema: str
+    texts: dict[str, str]
+    others: dict[str, str]
+
+
+BODIES = {
+    "tournament": Body(
+        """url string, name string, players array<struct<username string>>, settings struct<
+            time_control string, time_class string, type string, is_rated boolean, is_official boolean>""",
+        {"url_id": "url", "name": "name"} | {key: f"settings.{key}" for key in ("time_control", "time_class", "type")},
+        {
+            "is_rated": "{body}.settings.is_rated",
+            "is_official": "{body}.settings.is_official IS TRUE",
+            "roster": "{body}.players.username",
+        },
+    ),
+    "player": Body(
+        "player_id string, username string, name string, title string, country string, fide int",
+        {key: key for key in ("player_id", "username", "name", "title")},
+        {"country_url": "lower({body}.country)", "fide": "nullif({body}.fide, 0)"},
+    ),
+    "stats": Body(
+        ", ".join(f"chess_{c} struct<last struct<rating int>>" for c in TIME_CLASSES),
+        {},
+        {f"{c}_rating": f"nullif({{body}}.chess_{c}.last.rating, 0)" for c in TIME_CLASSES},
+    ),
+    "club_list": Body("clubs array<struct<`@id` string>>", {}, {"club_urls": "{body}.clubs.`@id`"}),
+    "club": Body(
+        "club_id string, name string, country string",
+        {"club_id": "club_id", "name": "name"},
+        {"country_url": "lower({body}.country)"},
+    ),
+    "country": Body("name string", {"country": "name"}, {}),
 }
-KINDS = tuple(BODY_SCHEMAS)
+KINDS = tuple(BODIES)
 
 _KIND = """CASE
     WHEN size(_path) NOT IN (2, 3) OR get(_path, 1) = '' THEN NULL
@@ -42,16 +74,13 @@ def parse_responses(responses: DataFrame, kinds: Sequence[str] | None = None) ->
     `reject` is 'url', 'status', 'body' or null. With `kinds`, only responses of those kinds are kept.
     Repeated responses stay: everything downstream takes the first per key anyway.
     """
-    addressed = (
-        responses.selectExpr("*", "split(lower(regexp_extract(url, '(?s)/pub/(.*)')), '/') AS _path")
-        .selectExpr("*", f"{_KIND} AS kind")
-        .selectExpr("*", "if(kind IS NULL, NULL, _path[1]) AS resource")
-    )
+    paths = compute_once(responses, _path=F.expr("split(lower(regexp_extract(url, '(?s)/pub/(.*)')), '/')"))
+    addressed = compute_once(paths, kind=F.expr(_KIND)).selectExpr("*", "if(kind IS NULL, NULL, _path[1]) AS resource")
     if kinds is not None:
         addressed = addressed.where(F.col("kind").isin(*kinds))
     kinds = kinds or KINDS
     bodies = {
-        kind: F.when(F.expr(f"kind = '{kind}' AND status = 200"), parse_object("body", BODY_SCHEMAS[kind]))
+        kind: F.when(F.expr(f"kind = '{kind}' AND status = 200"), parse_object("body", BODIES[kind].schema))
         for kind in kinds
     }
     reject = f"""CASE
@@ -61,8 +90,8 @@ def parse_responses(responses: DataFrame, kinds: Sequence[str] | None = None) ->
     END"""
     return (
         compute_once(addressed, **bodies)
-        .selectExpr("response_id", "lower(url) AS url", "kind", "resource", f"{reject} AS reject", *kinds)
-        .withColumns({kind: _cleaned_body(kind) for kind in kinds})
+        .withColumns({"url": F.lower("url"), "reject": F.expr(reject)} | {kind: _kept_fields(kind) for kind in kinds})
+        .select("response_id", "url", "kind", "resource", "reject", *kinds)
     )
 
 
@@ -112,26 +141,12 @@ def membership_rows(parsed: DataFrame) -> DataFrame:
     return lookup(members, _first_by(clubs, "slug"), ["slug"], "inner").select("player_id", "club_id").distinct()
 
 
-def _cleaned_body(kind: str) -> Column:
-    texts, others = {
-        "tournament": (
-            {"url_id": "url", "name": "name", **{f: f"settings.{f}" for f in ("time_control", "time_class", "type")}},
-            {
-                "is_rated": "tournament.settings.is_rated",
-                "is_official": "tournament.settings.is_official IS TRUE",
-                "roster": "tournament.players.username",
-            },
-        ),
-        "player": (
-            {field: field for field in ("player_id", "username", "name", "title")},
-            {"country_url": "lower(player.country)", "fide": "nullif(player.fide, 0)"},
-        ),
-        "stats": ({}, {f"{c}_rating": f"nullif(stats.chess_{c}.last.rating, 0)" for c in TIME_CLASSES}),
-        "club_list": ({}, {"club_urls": "club_list.clubs.`@id`"}),
-        "club": ({"club_id": "club_id", "name": "name"}, {"country_url": "lower(club.country)"}),
-        "country": ({"country": "name"}, {}),
-    }[kind]
-    return F.struct(*(blank_to_null(f"{kind}.{path}").alias(name) for name, path in texts.items()), *named(**others))
+def _kept_fields(kind: str) -> Column:
+    _, texts, others = BODIES[kind]
+    return F.struct(
+        *(blank_to_null(f"{kind}.{path}", "body", f"$.{path}").alias(name) for name, path in texts.items()),
+        *named(**{name: sql.format(body=kind) for name, sql in others.items()}),
+    )
 
 
 def _club_mentions(parsed: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ class TableSpec:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
 
+# Each table with its XML tags and key, then each column with its XML tag, type and longest allowed text.
 PLAYERS = TableSpec("players", ("Players", "Player"), ("player_id",), (
     Field("player_id", "PlayerId", TEXT, 50, required=True),
     Field("username", "Username", TEXT, 50, required=True),

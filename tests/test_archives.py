@@ -16,7 +16,8 @@ def column(games, name):
 
 
 def test_games_start_only_at_event_lines(spark):
-    first = '[Event "A"]\r\n[WhiteElo "9"]\r\n[White "x"]\r\n[White "y "z""]\r\n1. e4 {[Event "no"]} *\r\n[Black "late"]'
+    first = '[Event "A"]\r\n[WhiteElo "9"]\r\n[White "x"]\r\n[White "y "z""]\r\n'
+    first += '1. e4 {[Event "no"]} *\r\n[Black "late"]'
     files = [(1, "t", f'notes [Event "inline"]\n{first}\n[Event "B"]'), (2, None, ""), (3, None, '[Event "cut')]
     games = archives.split_archives(frame(spark, "pgn_files", files))
     assert_same_rows(

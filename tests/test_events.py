@@ -52,7 +52,8 @@ def posts_dir(spark, small_dir, tmp_path_factory):
 
 
 def test_posts_decode_as_in_the_standard_library(spark, posts_dir):
-    assert_same_rows(events.decode_form_posts(spark, posts_dir), set(map(decoded, stored_rows(posts_dir, "form_posts"))))
+    expected = set(map(decoded, stored_rows(posts_dir, "form_posts")))
+    assert_same_rows(events.decode_form_posts(spark, posts_dir), expected)
 
 
 @pytest.mark.parametrize("job", [events.issue_state, events.issue_state_stream], ids=lambda job: job.__name__)

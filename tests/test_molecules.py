@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from rookwork.models.fingerprints import graph_fingerprints
 from rookwork.operators import molecules
 from rookwork.plans import molecules as jobs
 from tests.support import assert_same_rows, frame, stored_rows
@@ -49,8 +50,8 @@ def test_fingerprints_ignore_numbering_and_unusable_bonds(spark):
         (None, chain),
         ([], []),
     ]
-    rows = [{"decision_id": 1, "candidate_no": n, "atoms": atoms, "bonds": bonds} for n, (atoms, bonds) in enumerate(graphs)]
-    prints = molecules.graph_fingerprints(frame(spark, "molecule_candidates", rows * 2)).orderBy("candidate_no")
+    rows = [{"candidate_no": n, "atoms": atoms, "bonds": bonds} for n, (atoms, bonds) in enumerate(graphs)]
+    prints = graph_fingerprints(frame(spark, "molecule_candidates", rows * 2), ["candidate_no"]).orderBy("candidate_no")
     plain, renumbered, with_lone_atom, lone_atom, other, invalid, empty = (set(row.bits) for row in prints.collect())
     assert plain == renumbered != other and with_lone_atom == plain | lone_atom and invalid == empty == set()
 
@@ -64,12 +65,14 @@ def test_candidates_are_drawn_by_their_softmax(spark, large_dir):
     for row in (row for row in chosen if row.chosen_no is not None):
         logits = {no: x for no, x in decisions[row.decision_id].items() if x is not None and math.isfinite(x)}
         shares = dict(zip(logits, np.exp([*logits.values()] - np.logaddexp.reduce([*logits.values()]))))
-        assert (row.top_probability, row.chosen_probability) == pytest.approx((max(shares.values()), shares[row.chosen_no]))
+        assert row.top_probability == pytest.approx(max(shares.values()))
+        assert row.chosen_probability == pytest.approx(shares[row.chosen_no])
         surplus.append(row.chosen_probability - sum(share**2 for share in shares.values()))
     assert surplus and abs(sum(surplus)) <= 1.5 * math.sqrt(len(surplus))
 
 
 def test_only_finite_scores_count(spark):
-    rows = [(1, 0, math.nan, None), (1, 1, None, math.inf), (2, 0, math.inf, 3.0), (2, 1, 750.0, 1.0), (2, 2, -750.0, 2.0)]
+    rows = [(1, 0, math.nan, None), (1, 1, None, math.inf)]
+    rows += [(2, 0, math.inf, 3.0), (2, 1, 750.0, 1.0), (2, 2, -750.0, 2.0)]
     candidates = frame(spark, "decision_id bigint, candidate_no int, logit double, value double", rows * 2)
     assert_same_rows(molecules.choose_candidate(candidates), [(1, 2, None, None, None, None), (2, 3, 3.0, 1.0, 1, 1.0)])

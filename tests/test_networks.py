@@ -60,13 +60,18 @@ def dense_outputs(state, sizes):
 def test_logged_states_are_scored_once_each(spark, tmp_path):
     cart, pole = [0.5, -1.25, 2.0, 0.125], [1.0, 0.25, -8.0]
     states = [cart, cart, None, cart[:3], [*cart[:3], None], [*cart[:3], math.nan], [-math.inf, *cart[:3]]]
-    steps = [(1, seq, "dqn", state) for seq, state in enumerate(states)] + [(2, 1, "pendulum", pole), (3, 1, "c51", cart)]
+    steps = [(1, seq, "dqn", state) for seq, state in enumerate(states)]
+    steps += [(2, 1, "pendulum", pole), (3, 1, "c51", cart)]
     data_dir = land(tmp_path, agent_steps=steps * 2)
 
     q = dense_outputs(cart, [64, 64, 2])
     assert_same_rows(neural.score_q_network(spark, data_dir), [(1, seq, *q, int(q[1] > q[0])) for seq in (0, 1)])
     a, b, c = dense_outputs(pole, [128, 3])
-    assert_same_rows(neural.score_policy_network(spark, data_dir), [(2, 1, 2 * math.tanh(a), math.log1p(math.exp(b)), c)])
+    policy = (2 * math.tanh(a), math.log1p(math.exp(b)), c)
+    assert_same_rows(neural.score_policy_network(spark, data_dir), [(2, 1, *policy)])
+    odds = np.exp(dense_outputs(cart, [512, 512, 102])).reshape(2, 51)
+    q = odds @ (0.4 * np.arange(51) - 10) / odds.sum(axis=1)
+    assert_same_rows(neural.score_distribution_network(spark, data_dir), [(3, 1, *q, int(q[1] > q[0]))])
 
 
 def test_images_are_scored_as_by_direct_convolution(spark, tmp_path):

@@ -34,12 +34,14 @@ def test_only_whole_objects_parse_and_a_stray_type_nulls_only_itself(spark):
 
 def test_the_number_zero_is_blank_but_the_text_is_not(spark):
     cases = {"0": None, "0.0": None, '""': None, '"NULL"': None, "null": None, '"0"': "0", "12": "12", '" a"': " a"}
-    values = frame(spark, "text string", [(text,) for text in cases]).selectExpr("text", "parse_json(text) AS v")
-    assert dict(values.select("text", blank_to_null("v")).collect()) == cases
+    documents = frame(spark, "text string, document string", [(text, f'{{"v": {text}}}') for text in cases])
+    parsed = documents.withColumn("parsed", parse_object("document", "v string"))
+    assert dict(parsed.select("text", blank_to_null("parsed.v", "document", "$.v")).collect()) == cases
 
 
 def test_numeric_rows_need_exactly_the_right_finite_numbers(spark):
-    text = ["x,y", " 1 ,\t-2.5e1\r", "+.5,5.", "1,2,3", "1,", "1d,2", "0x1p3,2", "NaN,1", "1e999,1", "1 2,3", "", "١,2"]
+    text = ["x,y", " 1 ,\t-2.5e1\r", "+.5,5.", "1,2,3", "1,", "1d,2", "0x1p3,2", "NaN,1", "1e999,1", "1 2,3", ""]
+    text.append("\N{ARABIC-INDIC DIGIT ONE},2")
     rows = lines.numeric_rows(frame(spark, "file_lines", file_lines("any", text)), ["x", "y"])
     assert_same_rows(rows.select("line_no", "x", "y"), [(2, 1.0, -25.0), (3, 0.5, 5.0)])
 

@@ -11,12 +11,13 @@ from rookwork.models.networks import perceptron
 from rookwork.models.shards import Shards, shard_count
 from rookwork.models.training import Objective, fit_minibatches
 from rookwork.plans import neural
+from rookwork.sources.datasets import read_report
 from rookwork.sources.tables import CREDIT_FEATURES
 from tests.support import assert_same_rows, frame, land
 
 
-def written(spark, location, name):
-    return spark.read.parquet(f"{location.path}/{name}").toPandas()
+def written(location, name):
+    return read_report(location, name).toPandas()
 
 
 def test_the_sigmoid_unit_equals_full_batch_adam_on_one_machine(spark, large_dir, location):
@@ -34,7 +35,7 @@ def test_the_sigmoid_unit_equals_full_batch_adam_on_one_machine(spark, large_dir
 
     fitted = neural.fit_sigmoid_unit(spark, large_dir, location.path)
     assert_same_rows(fitted, [(term, weight, loss) for term, weight in zip(x.columns, w)])
-    assert sorted(written(spark, location, "history").step) == list(range(101))
+    assert sorted(written(location, "history").step) == list(range(101))
 
 
 def test_credit_defaults_are_predicted_better_than_by_the_base_rate(spark, small_dir, location):
@@ -47,7 +48,7 @@ def test_credit_defaults_are_predicted_better_than_by_the_base_rate(spark, small
     assert len(test) == (scored.subset == "dev").sum() == math.ceil(len(scored) / 5)
     assert mean_nll(test.p_default) <= 0.9 * mean_nll(rate)
     assert (scored.predicted == (scored.p_default > 0.5)).all()
-    assert written(spark, location, "history").subset.value_counts().to_dict() == {"train": 50, "dev": 50}
+    assert written(location, "history").subset.value_counts().to_dict() == {"train": 50, "dev": 50}
 
 
 def test_song_years_are_predicted_better_than_by_the_mean(spark, small_dir):
@@ -60,8 +61,8 @@ def test_images_are_classified_well_above_chance(spark, large_dir, location):
     test = scored[scored.role == "test"]
     accuracy = (test.label == test.predicted).mean()
     assert (scored.role == "dev").sum() == (len(scored) - len(test)) // 5
-    assert accuracy >= 0.45 and written(spark, location, "test_metrics").accuracy[0] == pytest.approx(accuracy)
-    assert sorted(set(written(spark, location, "history").epoch)) == [1, *range(5, 51, 5)]
+    assert accuracy >= 0.45 and written(location, "test_metrics").accuracy[0] == pytest.approx(accuracy)
+    assert sorted(set(written(location, "history").epoch)) == [1, *range(5, 51, 5)]
 
 
 def test_training_does_not_depend_on_how_the_rows_are_stored(spark):

@@ -6,9 +6,10 @@ from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rookwork.plans import chess, chess_sql, loads
-from rookwork.sources.datasets import KeyedTable
+from rookwork.sources.datasets import KeyedTable, Versions
 from rookwork.sources.storage import Folder
 from rookwork.warehouse import export, loading, ratings, reports
 from rookwork.warehouse.schema import (
@@ -91,7 +92,11 @@ def test_the_first_sound_write_wins(ingested):
 def test_new_games_are_numbered_in_file_order_and_linked_to_loaded_tournaments(ingested):
     assert_same_rows(
         loading.loaded_games(ingested).select("game_id", "white_id", "black_id", "url_id", "file_id", "n_turns"),
-        [(LAST_ID + 1, "2", "10", "open", 1, 0), (LAST_ID + 2, "3", "10", "open", 1, 2), (LAST_ID + 3, "2", "3", None, 2, 2)],
+        [
+            (LAST_ID + 1, "2", "10", "open", 1, 0),
+            (LAST_ID + 2, "3", "10", "open", 1, 2),
+            (LAST_ID + 3, "2", "3", None, 2, 2),
+        ],
     )
 
 
@@ -180,16 +185,26 @@ def test_leaderboard_views_follow_their_table(spark):
 
 
 def test_xml_keeps_awkward_text_and_replaces_the_last_export(spark, location):
-    names = [' "Q" & <b>\'s ', "  ", "", "line\r\nbreak\t", "♞😀]]>", "</Club>", None, "bell\x07￾"]
+    names = [' "Q" & <b>\'s ', "  ", "", "line\r\nbreak\t", "♞😀]]>", "</Club>", None, "bell\x07\ufffe"]
     clubs = frame(spark, "club_id string, name string, country string, url string", [("1", name) for name in names])
-    export.write_xml(clubs, CLUBS, location)
-    export.write_xml(clubs.coalesce(1), CLUBS, location, rows_per_file=3)
+    export.export_tables({CLUBS: clubs.limit(1)}, location)
+    export.export_tables({CLUBS: clubs}, location)
+    with pytest.raises(Exception, match="disk full"):
+        export.export_tables({CLUBS: clubs.withColumn("url", F.expr("string(raise_error('disk full'))"))}, location)
+    current = Versions(location).published()
 
     expected = [(name,) for name in [*names[:-2], "NULL", "bell"]]
-    roots = [ElementTree.parse(path).getroot() for path in Path(location.path, "Clubs").glob("part-*")]
-    assert [root.tag for root in roots] == ["Clubs"] * 3
+    roots = [ElementTree.parse(path).getroot() for path in Path(current.path, "Clubs").glob("part-*")]
+    assert {root.tag for root in roots} == {"Clubs"}
     assert_same_rows([(club.findtext("Name"),) for root in roots for club in root.findall("Club")], expected)
-    assert_same_rows(export.read_xml(CLUBS, location).select("Name"), expected)
+    assert_same_rows(export.read_xml(CLUBS, current).select("Name"), expected)
+
+
+def test_every_xml_file_is_a_document_even_if_partitions_are_empty(spark, location):
+    links = spark.range(0, 160, 1, 16).where("id >= 150").selectExpr("id AS game_id", "'open' AS url_id")
+    export.write_xml(links, TOURNAMENT_GAMES, location, rows_per_file=4)
+    paths = Path(location.path, "TournamentGames").glob("part-*")
+    assert sorted(len(ElementTree.parse(path).getroot()) for path in paths) == [2, 4, 4]
 
 
 def test_an_empty_table_exports_as_an_empty_document(location):
