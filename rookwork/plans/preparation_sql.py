@@ -8,9 +8,10 @@ from rookwork.sources.tables import CREDIT_FEATURES
 
 _COLUMNS = (*CREDIT_FEATURES, "defaulted")
 
-_CELLS = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, {name}::DOUBLE AS v FROM credit_accounts" for name in _COLUMNS
-)
+_VALUE = " ".join(f"WHEN '{name}' THEN {name}" for name in _COLUMNS)
+_CELLS = f"""
+    SELECT column_name, account_id, CASE column_name {_VALUE} END AS v
+    FROM unnest({list(_COLUMNS)}) AS names(column_name) LEFT JOIN credit_accounts ON true"""
 
 COMPLETE_ACCOUNTS = f"FROM credit_accounts WHERE {' AND '.join(f'isfinite({name})' for name in CREDIT_FEATURES)}"
 
@@ -39,17 +40,17 @@ PROFILE_SONG_FEATURES = f"""
     FROM range(13) places LEFT JOIN judged ON judged.position = places.range GROUP BY places.range"""
 
 NULL_PROFILE = f"""
-    SELECT coalesce(column_name, 'total') AS column_name, count(*) FILTER (v IS NULL OR isnan(v)) AS n_missing,
-        100 * n_missing / count(*) AS percent
+    SELECT coalesce(column_name, 'total') AS column_name, count(account_id) FILTER (v IS NULL OR isnan(v)) AS n_missing,
+        100 * n_missing / nullif(count(account_id), 0) AS percent
     FROM ({_CELLS}) GROUP BY ROLLUP (column_name)"""
 
 OUTLIER_SHARE = f"""
-    WITH cells AS (SELECT column_name, {finite("v")} AS v FROM ({_CELLS})), bounds AS (
+    WITH cells AS (SELECT column_name, account_id, {finite("v")} AS v FROM ({_CELLS})), bounds AS (
         SELECT column_name, avg(v) - 3 * stddev_samp(v) AS lower_bound, avg(v) + 3 * stddev_samp(v) AS upper_bound
         FROM cells GROUP BY ALL
     )
     SELECT column_name, lower_bound, upper_bound, count(*) FILTER (v < lower_bound OR v > upper_bound) AS n_outliers,
-        (2000 * n_outliers + count(*)) // (2 * count(*)) / 1000 AS share
+        (2000 * n_outliers + count(account_id)) // nullif(2 * count(account_id), 0) / 1000 AS share
     FROM cells JOIN bounds USING (column_name) GROUP BY column_name, lower_bound, upper_bound"""
 
 CLASS_BALANCE = """
