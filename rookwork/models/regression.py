@@ -49,7 +49,8 @@ def fit_forest(
     if n_rows == 0:
         return None
     stages = [VectorAssembler(inputCols=list(features), outputCol="features")]
-    if max_categories:
+    # MLlib wants a row for every category, and one more category is kept for values that it has not seen.
+    if max_categories and n_rows > max_categories:
         stages.append(
             VectorIndexer(maxCategories=max_categories, inputCol="features", outputCol="indexed", handleInvalid="keep")
         )

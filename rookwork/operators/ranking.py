@@ -47,7 +47,7 @@ def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int, epochs: int = 1
     independently, so the result depends on neither the partitioning nor the number of buckets.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (partitions * _BUCKETS_PER_PARTITION - 1).bit_length()
+    bits = max(1, partitions * _BUCKETS_PER_PARTITION // epochs).bit_length()
     bucket = f"shiftleft(epoch - 1, {bits}) + shiftright(_draw, {64 - bits}) + {2 ** (bits - 1)}"
     drawn = (
         rows.selectExpr(f"explode(sequence(1, {epochs})) AS epoch", "*")

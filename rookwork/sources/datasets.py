@@ -50,7 +50,7 @@ class KeyedTable:
         self.append(rows if self._is_new() else absent_from(rows, self.read().where(within), self.key))
 
     def _is_new(self) -> bool:
-        return not self.folder.names("load=")
+        return not any(self.folder.names("load="))
 
 
 class Versions:
@@ -61,7 +61,7 @@ class Versions:
 
     def complete(self) -> Iterator[Folder]:
         """The folders of the versions that were marked complete, newest first."""
-        return filter(Folder.is_marked, (self.folder / name for name in reversed(self.folder.names("v"))))
+        return filter(Folder.is_marked, (self.folder / name for name in self._names()))
 
     def current(self) -> Folder | None:
         """The folder of the newest complete version, if any."""
@@ -76,8 +76,10 @@ class Versions:
 
     def draft(self) -> Folder:
         """A folder for the next version. It is ignored until it is marked complete, as a Spark write does."""
-        taken = [int(name[1:]) for name in self.folder.names("v")]
-        return self.folder / f"v{max(taken, default=0) + 1:08d}"
+        return self.folder / f"v{int(next(self._names(), 'v0')[1:]) + 1:08d}"
+
+    def _names(self) -> Iterator[str]:
+        return (name for name in self.folder.names("v") if name[1:].isdigit())
 
 
 def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:

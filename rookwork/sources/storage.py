@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cache
 
@@ -22,14 +23,20 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def sizes(self, prefix: str = "") -> dict[str, int]:
-        """The entries that start with `prefix`, in order of name, with their bytes; none if the folder is absent."""
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
+    def names(self, prefix: str = "") -> Iterator[str]:
+        """The names of the entries that start with `prefix`, from last to first; none if the folder is absent."""
         system, pattern = (self / f"{prefix}*")._locate()
-        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in system.globStatus(pattern)))
+        return (entry.getPath().getName() for entry in reversed(system.globStatus(pattern)))
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with `prefix`."""
-        return list(self.sizes(prefix))
+    def size(self, name: str) -> int:
+        """The bytes in one of the folder's files."""
+        system, path = (self / name)._locate()
+        return system.getFileStatus(path).getLen()
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""

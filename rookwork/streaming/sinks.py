@@ -33,7 +33,7 @@ class ChangeLog:
         rows = changes.selectExpr(*self._columns, f"{batch_id}L AS batch")
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             rows = last_per_key(rows.unionByName(self._scan(self._folders(before=batch_id))), self.key, ["batch"])
-        rows.write.parquet(Versions(self.folder / f"{_BATCH}{batch_id}").draft().path)
+        rows.write.parquet(Versions(self.folder / f"{_BATCH}{batch_id:010d}").draft().path)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as the completely written batches left it; with `before`, as that batch found it."""
@@ -42,10 +42,10 @@ class ChangeLog:
         return (last_per_key(rows, self.key, ["batch"]) if len(folders) > 1 else rows).select(*self._columns)
 
     def _folders(self, before: float) -> list[Folder]:
-        written = [int(name.removeprefix(_BATCH)) for name in self.folder.names(_BATCH)]
         folders = []
-        for batch_id in sorted((batch_id for batch_id in written if batch_id < before), reverse=True):
-            if version := Versions(self.folder / f"{_BATCH}{batch_id}").current():
+        for name in self.folder.names(_BATCH):
+            batch_id = int(name.removeprefix(_BATCH))
+            if batch_id < before and (version := Versions(self.folder / name).current()):
                 folders.append(version)
                 if batch_id % self.snapshot_every == 0:
                     break

@@ -39,8 +39,8 @@ def write_xml(rows: DataFrame, spec: TableSpec, location: Folder, rows_per_file:
     writer = spread(rows).select(*cells).write.format("xml").option("maxRecordsPerFile", rows_per_file)
     writer.options(rootTag=table_tag, rowTag=row_tag, indent="", ignoreSurroundingSpaces=False).save(dataset.path)
     # The first task leaves a file even if it has no rows, and a file of no bytes is not a document.
-    for name, size in dataset.sizes("part-00000").items():
-        if size == 0:
+    for name in dataset.names("part-00000"):
+        if dataset.size(name) == 0:
             dataset.put(name, f"<{table_tag}/>\n")
 
 

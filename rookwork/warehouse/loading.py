@@ -137,7 +137,9 @@ def resolve_players(games: DataFrame, players: DataFrame) -> DataFrame:
 def new_games(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The natural key and origin of the first candidate of each game that is not stored."""
     firsts = first_per_key(candidates.select(*NATURAL_KEY, *GAME_ORIGIN), NATURAL_KEY, GAME_ORIGIN)
-    return firsts.join(stored, list(NATURAL_KEY), "left_anti")
+    # An anti-join alone would shuffle all stored games. This way a small batch only scans them.
+    repeated = stored.join(firsts, list(NATURAL_KEY), "left_semi")
+    return firsts.join(repeated, list(NATURAL_KEY), "left_anti")
 
 
 def loaded_games(warehouse: Warehouse) -> DataFrame:

@@ -137,7 +137,8 @@ def membership_rows(parsed: DataFrame) -> DataFrame:
     """The distinct (player_id, club_id) pairs of the players on tournament rosters."""
     players = rostered(accepted(parsed, "player").select("response_id", "resource", "player_id"), parsed)
     clubs = accepted(parsed, "club").selectExpr("response_id", "resource AS slug", "club_id")
-    members = lookup(_club_mentions(parsed), _first_by(players, "resource"), ["resource"], "inner")
+    mentions = _club_mentions(parsed).select("resource", "slug").distinct()
+    members = lookup(mentions, _first_by(players, "resource"), ["resource"], "inner")
     return lookup(members, _first_by(clubs, "slug"), ["slug"], "inner").select("player_id", "club_id").distinct()
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from rookwork.functions.columns import quoted
 from rookwork.sources.datasets import KeyedTable, Versions
 from rookwork.sources.storage import Folder
-from rookwork.warehouse.schema import TABLES, TableSpec
+from rookwork.warehouse.ratings import create_leaderboard_views
+from rookwork.warehouse.schema import PLAYERS, TABLES, TableSpec
 
 _ADOPTED_MARKER = "_ADOPTED"
 
@@ -56,3 +57,17 @@ class Warehouse:
         for spec, name in zip(TABLES, names):
             self.read(spec).createOrReplaceTempView(quoted(name))
         return names
+
+    def register_database(self, database: str) -> None:
+        """Declare the tables and the leaderboard views in the catalog, if absent, and point them at the current rows.
+
+        The tables are external, so dropping them leaves the files in place.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for spec in TABLES:
+            name, path = f"{quoted(database)}.{spec.name}", self.table(spec).folder.uri()
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+            else:
+                self.spark.catalog.createTable(name, path, "parquet", spec.schema, recursiveFileLookup="true")
+        create_leaderboard_views(self.spark, f"{quoted(database)}.{PLAYERS.name}", persistent=True)

@@ -184,6 +184,19 @@ def test_leaderboard_views_follow_their_table(spark):
     assert_same_rows(ranked, [("daily", 1, "B", 5), ("daily", 2, "b", 5), ("daily", 3, "low", -1)])
 
 
+def test_catalog_tables_follow_appends_and_new_versions(spark, location):
+    def best_daily():
+        warehouse.register_database("chess")
+        return spark.table("chess.players_daily_leaderboard")
+
+    warehouse = Warehouse(location)
+    assert_same_rows(best_daily(), [])
+    warehouse.adopt(PLAYERS, frame(spark, "players", STORED_PLAYERS))
+    assert_same_rows(best_daily(), [("Ann", 1500)])
+    warehouse.replace(PLAYERS, warehouse.read(PLAYERS).withColumn("daily_rating", F.expr("daily_rating + 1")))
+    assert_same_rows(best_daily(), [("Ann", 1501)])
+
+
 def test_xml_keeps_awkward_text_and_replaces_the_last_export(spark, location):
     names = [' "Q" & <b>\'s ', "  ", "", "line\r\nbreak\t", "♞😀]]>", "</Club>", None, "bell\x07\ufffe"]
     clubs = frame(spark, "club_id string, name string, country string, url string", [("1", name) for name in names])
@@ -204,7 +217,7 @@ def test_every_xml_file_is_a_document_even_if_partitions_are_empty(spark, locati
     links = spark.range(0, 160, 1, 16).where("id >= 150").selectExpr("id AS game_id", "'open' AS url_id")
     export.write_xml(links, TOURNAMENT_GAMES, location, rows_per_file=4)
     paths = Path(location.path, "TournamentGames").glob("part-*")
-    assert sorted(len(ElementTree.parse(path).getroot()) for path in paths) == [2, 4, 4]
+    assert sorted(len(ElementTree.parse(path).getroot()) for path in paths) == [0, 2, 4, 4]
 
 
 def test_an_empty_table_exports_as_an_empty_document(location):
