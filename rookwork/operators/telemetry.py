@@ -23,10 +23,9 @@ FIRST_TARGET = (0, 400, 400, 40)
 ROCKET_LANDING_SPEED = 800 / 130
 
 # Most messages are a bare position report in the one layout that clients write. A regular expression reads
-# those several times faster than the JSON parser, which takes all the others.
+# those much faster than the JSON parser, which takes all the others.
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?)"
 _PLAIN_REPORT = r'\A\{"local":\[\{"v":\[#,#\],"r":\[#,#\],"rt":#,"thrustOn":([01])\}\]\}\z'.replace("#", _NUMBER)
-_ITS_NUMBERS = "$1,$2,$3,$4,$5,$6"
 
 _SNAPSHOTS_PER_TASK = 64
 
@@ -37,20 +36,6 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is valid if it is text and a JSON object whose `local` array starts with an object. For
     any other, all the added columns but `valid` are null.
     """
-    is_text = F.expr("kind = 'text'")
-    matched = compute_once(messages, _numbers=F.when(is_text, F.regexp_replace("body", _PLAIN_REPORT, _ITS_NUMBERS)))
-    is_plain = F.expr("octet_length(_numbers) < octet_length(body)")
-    parsed = compute_once(
-        matched,
-        _plain=F.when(is_plain, F.expr("cast(split(_numbers, ',') AS array<double>)")),
-        _body=F.when(~is_plain, parse_object("body", MESSAGE_SCHEMA)),
-    )
-    reported = "struct(slice(_plain, 1, 2) AS v, slice(_plain, 3, 2) AS r, _plain[4] AS rt, int(_plain[5]) AS thrustOn)"
-    parts = parsed.selectExpr(
-        "*",
-        f"if(_plain IS NULL, get(_body.local, 0), {reported}) AS _own",
-        "if(get(_body.local, 0) IS NULL, NULL, _body.global) AS _target",
-    )
     fields = named(
         valid="_own IS NOT NULL",
         x="get(_own.r, 0)",
@@ -66,7 +51,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         target_y="get(_target.p, 1)",
         target_radius="_target.r",
     )
-    return parts.select("*", *fields).drop("_numbers", "_plain", "_body", "_own", "_target")
+    return _with_message_parts(messages).select("*", *fields).drop("_own", "_target")
 
 
 def client_states(messages: DataFrame) -> DataFrame:
@@ -128,6 +113,26 @@ def target_hits(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_message_parts(messages: DataFrame) -> DataFrame:
+    """Add the first `local` element of a valid message as `_own`, and its `global` as `_target`."""
+    numbers = F.when(F.expr("kind = 'text'"), F.regexp_replace("body", _PLAIN_REPORT, "$1,$2,$3,$4,$5,$6"))
+    # Only a body that the expression matched has shrunk to its numbers.
+    is_plain = F.expr("octet_length(_numbers) < octet_length(body)")
+    parsed = compute_once(
+        compute_once(messages, _numbers=numbers),
+        _plain=F.when(is_plain, F.expr("cast(split(_numbers, ',') AS array<double>)")),
+        _body=F.when(~is_plain, parse_object("body", MESSAGE_SCHEMA)),
+    )
+    reported = "struct(slice(_plain, 1, 2) AS v, slice(_plain, 3, 2) AS r, _plain[4] AS rt, int(_plain[5]) AS thrustOn)"
+    return parsed.select(
+        *messages.columns,
+        *named(
+            _own=f"if(_plain IS NULL, get(_body.local, 0), {reported})",
+            _target="if(get(_body.local, 0) IS NULL, NULL, _body.global)",
+        ),
+    )
+
+
 def _rosters(messages: DataFrame) -> DataFrame:
     """Per occupied room, the open connections with their states as JSON, and any target in its last valid message."""
     last_valid = "max_by(struct(seq, has_target, body), if(valid, seq, NULL))"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -18,6 +19,9 @@ from rookwork.operators.joins import absent_from
 from rookwork.sources.storage import Folder
 from rookwork.sources.tables import summary_frame
 
+# Spark's own _SUCCESS marker will not do, because a cluster can switch it off.
+_COMPLETE_MARKER = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -60,8 +64,9 @@ class Versions:
         self.folder = folder
 
     def complete(self) -> Iterator[Folder]:
-        """The folders of the versions that were marked complete, newest first."""
-        return filter(Folder.is_marked, (self.folder / name for name in self._names()))
+        """The folders of the complete versions, newest first."""
+        versions = (self.folder / name for name in self._names())
+        return (version for version in versions if version.is_marked(_COMPLETE_MARKER))
 
     def current(self) -> Folder | None:
         """The folder of the newest complete version, if any."""
@@ -74,9 +79,12 @@ class Versions:
             raise FileNotFoundError(f"There is no complete version under {self.folder.path}.")
         return current
 
-    def draft(self) -> Folder:
-        """A folder for the next version. It is ignored until it is marked complete, as a Spark write does."""
-        return self.folder / f"v{int(next(self._names(), 'v0')[1:]) + 1:08d}"
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A folder for the next version, which becomes the current one if the `with` block ends without an error."""
+        version = self.folder / f"v{int(next(self._names(), 'v0')[1:]) + 1:08d}"
+        yield version
+        version.mark(_COMPLETE_MARKER)
 
     def _names(self) -> Iterator[str]:
         return (name for name in self.folder.names("v") if name[1:].isdigit())
@@ -97,9 +105,9 @@ def quarantine(refused: DataFrame, location: Folder, name: str, key: Sequence[st
 
 def write_report(rows: DataFrame, location: Folder, name: str) -> DataFrame:
     """Replace the report `<location>/<name>` by a new version, and return the rows as read back."""
-    path = Versions(location / name).draft().path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with Versions(location / name).draft() as version:
+        rows.write.parquet(version.path)
+    return read_folders(rows.sparkSession, [version], rows.schema)
 
 
 def read_report(location: Folder, name: str) -> DataFrame:
@@ -109,6 +117,6 @@ def read_report(location: Folder, name: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, location: Folder, name: str) -> DataFrame:
     """Like `write_report`, as CSV files with a header. Doubles keep every digit."""
-    path = Versions(location / name).draft().path
-    rows.write.csv(path, header=True)
-    return rows.sparkSession.read.schema(rows.schema).csv(path, header=True)
+    with Versions(location / name).draft() as version:
+        rows.write.csv(version.path, header=True)
+    return rows.sparkSession.read.schema(rows.schema).csv(version.path, header=True)

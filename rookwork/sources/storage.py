@@ -10,8 +10,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DONE_MARKER = "_SUCCESS"
-
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -49,12 +47,12 @@ class Folder:
         with closing(system.create(path, True)) as stream:
             stream.write(text.encode())
 
-    def mark(self, marker: str = _DONE_MARKER) -> None:
+    def mark(self, marker: str) -> None:
         """Leave an empty marker file in the folder."""
         self.put(marker, "")
 
-    def is_marked(self, marker: str = _DONE_MARKER) -> bool:
-        """Whether the folder holds the marker; by default the one that ends a complete Spark write."""
+    def is_marked(self, marker: str) -> bool:
+        """Whether the folder holds the marker file."""
         system, path = (self / marker)._locate()
         return system.exists(path)
 

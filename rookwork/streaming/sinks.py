@@ -33,7 +33,8 @@ class ChangeLog:
         rows = changes.selectExpr(*self._columns, f"{batch_id}L AS batch")
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             rows = last_per_key(rows.unionByName(self._scan(self._folders(before=batch_id))), self.key, ["batch"])
-        rows.write.parquet(Versions(self.folder / f"{_BATCH}{batch_id:010d}").draft().path)
+        with Versions(self.folder / f"{_BATCH}{batch_id:010d}").draft() as version:
+            rows.write.parquet(version.path)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as the completely written batches left it; with `before`, as that batch found it."""

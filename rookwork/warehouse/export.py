@@ -25,9 +25,8 @@ _ROWS_PER_FILE = 50_000
 
 def export_tables(tables: Mapping[TableSpec, DataFrame], location: Folder) -> Folder:
     """Replace the export at `location` by a new version, which counts once all tables are written; return it."""
-    version = Versions(location).draft()
-    concurrently(location.spark, *(partial(write_xml, rows, spec, version) for spec, rows in tables.items()))
-    version.mark()
+    with Versions(location).draft() as version:
+        concurrently(location.spark, *(partial(write_xml, rows, spec, version) for spec, rows in tables.items()))
     return version
 
 

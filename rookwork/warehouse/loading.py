@@ -95,13 +95,11 @@ def load_games(warehouse: Warehouse, pgn_files: DataFrame, tournaments: DataFram
     No transaction spans the three tables. The new games are therefore first staged together with their
     ids, and a load begins by finishing what the one before it staged.
     """
-    spark, stages = warehouse.spark, _stages(warehouse)
-    earlier = stages.current()
+    spark, earlier = warehouse.spark, _stages(warehouse).current()
     if earlier is not None and not earlier.is_marked(_APPLIED_MARKER):
         _apply_stage(warehouse, earlier, _lowest_id(read_folders(spark, [earlier], _STAGED_SCHEMA)))
 
-    stage = stages.draft()
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, _stages(warehouse).draft() as stage:
         games, first_id = concurrently(
             spark,
             lambda: scratch.keep(archives.read_moves(archives.normalize_tags(archives.split_archives(pgn_files)))),

@@ -30,8 +30,8 @@ class Warehouse:
         versions = Versions(self.location / spec.name)
         folder = versions.current()
         if folder is None:
-            folder = versions.draft()
-            folder.mark()
+            with versions.draft() as folder:
+                folder.create()
         return KeyedTable(folder, spec.schema, spec.key)
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -47,9 +47,8 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Write the rows as the table's next version. Until that is complete, readers see the previous one."""
-        draft = Versions(self.location / spec.name).draft()
-        KeyedTable(draft, spec.schema, spec.key).append(rows)
-        draft.mark()
+        with Versions(self.location / spec.name).draft() as version:
+            KeyedTable(version, spec.schema, spec.key).append(rows)
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Make the tables, as they are now, available to `spark.sql`; return the views' names."""

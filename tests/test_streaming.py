@@ -41,7 +41,7 @@ def test_a_change_log_reads_from_its_last_snapshot_and_skips_unfinished_batches(
     log = ChangeLog(location, "key int, value string", ["key"], snapshot_every=2)
     for batch_id, changes in enumerate([[(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, "d")], [(1, "e")]]):
         log.upsert(frame(spark, "key int, value string", changes).coalesce(1), batch_id)
-    next(Path(location.path).glob("batch-*4/*/_SUCCESS")).unlink()
+    next(Path(location.path).glob("batch-*4/*/_COMPLETE")).unlink()
 
     assert_same_rows(log.read(), [(1, "d"), (2, "b"), (3, "c")])
     assert {Path(path).parts[-3] for path in log.read().inputFiles()} == {"batch-0000000002", "batch-0000000003"}
