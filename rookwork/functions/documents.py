@@ -41,11 +41,12 @@ def blank_to_null(field: str, document: str, json_path: str) -> Column:
     Only for the rare field that reads 0 is the document consulted again, to tell the number from the text.
     """
     written_as = f"schema_of_variant(variant_get(try_parse_json({quoted(document)}), '{json_path}'))"
-    return F.expr(f"""CASE
-        WHEN {field} IN ('', 'NULL') THEN NULL
-        WHEN {field} IN ('0', '0.0', '-0.0') AND {written_as} IS DISTINCT FROM 'STRING' THEN NULL
-        ELSE {field}
-    END""")
+    # As a lambda this adds no generated code; a dozen inline copies make a method too long for the JIT compiler.
+    return F.expr(f"""transform(array({field}), value -> CASE
+        WHEN value IN ('', 'NULL') THEN NULL
+        WHEN value IN ('0', '0.0', '-0.0') THEN if({written_as} = 'STRING', value, NULL)
+        ELSE value
+    END)[0]""")
 
 
 def _with_variant_leaves(shape: T.DataType) -> str:
