@@ -11,11 +11,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookwork.models.shards import as_arrays
+from rookwork.operators.molecules import HORIZON
 
-def graph_fingerprints(molecules: DataFrame, key: Sequence[str], radius: int = 3, n_bits: int = 2048) -> DataFrame:
+N_BITS = 2048
+
+
+def graph_fingerprints(molecules: DataFrame, key: Sequence[str], radius: int = 3, n_bits: int = N_BITS) -> DataFrame:
     """Each molecule once, with its number of distinct neighbourhoods up to `radius` and their sorted set of `bits`.
 
     An atom's label starts as its element. At each radius it becomes a hash of the previous label and of the
@@ -35,6 +40,24 @@ def graph_fingerprints(molecules: DataFrame, key: Sequence[str], radius: int = 3
     return molecules.select(*key, fingerprint("atoms", "bonds").alias("_print")).select(*key, "_print.*").distinct()
 
 
+def packed_observation(bits: str, steps_left: str) -> Column:
+    """What an agent sees of a candidate, as a short array: its fingerprint in words of 32 bits, then the steps left."""
+
+    @F.arrow_udf("array<int>")
+    def words(set_bits: pa.Array) -> pa.Array:
+        flags = np.zeros((len(set_bits), N_BITS), bool)
+        flags[np.repeat(np.arange(len(set_bits)), _lengths(set_bits)), set_bits.flatten().to_numpy()] = True
+        return as_arrays(np.packbits(flags, axis=1).view("<i4"))
+
+    return F.array_append(words(bits), F.col(steps_left))
+
+
+def unpack_observations(packed: np.ndarray) -> np.ndarray:
+    """Network inputs from rows of `packed_observation`: one per bit, then the share of the episode that is left."""
+    flags = np.unpackbits(np.ascontiguousarray(packed[:, :-1], "<i4").view(np.uint8), axis=1)
+    return np.hstack([flags, packed[:, -1:] / HORIZON], dtype=np.float32)
+
+
 def _arcs(bonds: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct bond between two existing atoms, both ways, as atom, neighbour and hashed order."""
     owner = np.repeat(np.arange(len(sizes)), _lengths(bonds))

@@ -7,7 +7,7 @@ layers the batch is the last axis, so that convolutions copy long contiguous run
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -24,7 +24,8 @@ class Dense(NamedTuple):
     relu: bool = True
     dropout: float = 0.0
 
-    def forward(self, x, weight, bias, rng):
+    def forward(self, x: np.ndarray, weight: np.ndarray, bias: np.ndarray, rng: np.random.Generator | None) -> tuple:
+        """The layer's output, and a memo of what `backward` needs."""
         kept = 1.0
         if self.dropout and rng is not None:
             kept = (rng.random(x.shape, dtype=np.float32) >= self.dropout) / x.dtype.type(1 - self.dropout)
@@ -33,7 +34,8 @@ class Dense(NamedTuple):
         y = np.maximum(y, 0) if self.relu else y
         return y, (x, y, kept)
 
-    def backward(self, grad, weight, memo, first):
+    def backward(self, grad: np.ndarray, weight: np.ndarray, memo: tuple, first: bool) -> tuple:
+        """The gradients for the input, which the `first` layer can skip, for the weights and for the biases."""
         x, y, kept = memo
         grad = grad * (y > 0) if self.relu else grad
         return None if first else weight.T @ grad * kept, grad @ x.T, grad.sum(axis=1)
@@ -49,12 +51,14 @@ class ConvPool(NamedTuple):
     def fan_in(self) -> int:
         return 9 * self.n_channels
 
-    def forward(self, x, weight, bias, rng):
+    def forward(self, x: np.ndarray, weight: np.ndarray, bias: np.ndarray, rng: np.random.Generator | None) -> tuple:
+        """As for `Dense`. The convolution is one product of the weights with every pixel's patch."""
         side, n = math.isqrt(len(x) // self.n_channels), x.shape[1]
         padded = np.pad(x.reshape(self.n_channels, side, side, n), [(0, 0), (1, 1), (1, 1), (0, 0)])
         patches = np.stack([padded[:, r : r + side, c : c + side] for r, c in _KERNEL_OFFSETS], axis=1)
         patches = patches.reshape(self.fan_in, -1)
         y, winners = weight @ patches, []
+        # Pool neighbouring rows, then neighbouring columns. Bias and ReLU can follow, on a quarter of the values.
         for stride in (side * n, n):
             one, other = y.reshape(-1, 2, stride).swapaxes(0, 1)
             winners.append(one >= other)
@@ -62,7 +66,8 @@ class ConvPool(NamedTuple):
         y = np.maximum(y.reshape(self.n_units, -1) + bias[:, None], 0).reshape(-1, n)
         return y, (patches, winners, y, padded.shape)
 
-    def backward(self, grad, weight, memo, first):
+    def backward(self, grad: np.ndarray, weight: np.ndarray, memo: tuple, first: bool) -> tuple:
+        """As for `Dense`. The gradient goes only to the pixel that won each pool."""
         patches, winners, y, padded_shape = memo
         grad = grad * (y > 0)
         bias_grad = grad.reshape(self.n_units, -1).sum(axis=1)
@@ -81,11 +86,10 @@ class ConvPool(NamedTuple):
 
 
 class Network(NamedTuple):
-    """Layers applied in turn to `(input - centre) / unit`."""
+    """Layers applied in turn. `decode` first expands inputs that are kept in a compact form, such as bytes or bits."""
 
     layers: tuple[Dense | ConvPool, ...]
-    centre: float = 0.0
-    unit: float = 1.0
+    decode: Callable[[np.ndarray], np.ndarray] = np.asarray
 
     @property
     def n_parameters(self) -> int:
@@ -107,7 +111,7 @@ class Network(NamedTuple):
 
     def forward(self, params: np.ndarray, inputs: np.ndarray, rng: np.random.Generator | None = None):
         """One row of outputs per row of inputs, and what `backward` needs. Dropout applies only with `rng`."""
-        x, memos = (np.ascontiguousarray(inputs.T, params.dtype) - self.centre) / self.unit, []
+        x, memos = np.ascontiguousarray(self.decode(inputs).T, params.dtype), []
         for layer, (weight, bias) in zip(self.layers, self.unpack(params)):
             x, memo = layer.forward(x, weight, bias, rng)
             memos.append((layer, weight, memo))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
@@ -20,10 +21,19 @@ _FOREST_SHARD_ROWS = 2000
 _SINGULAR = 1e-13
 
 
+class TrainingSummary(NamedTuple):
+    """A linear model's parameters, its number of iterations, and the objective before and after each."""
+
+    intercept: float
+    coefficients: list[float]
+    iterations: int
+    objective_history: list[float]
+
+
 def fit_elastic_net(
     train: DataFrame, features: Sequence[str], penalty: float = 0.3, l1_ratio: float = 0.8, max_iterations: int = 10
 ) -> PipelineModel | None:
-    """Regress `label` on the features; the last stage holds coefficients and summary. None without rows."""
+    """Regress `label` on the features under an L1 and L2 penalty; None without rows."""
     if train.isEmpty():
         return None
     # The default tolerance stops a few decimals short of the minimiser.
@@ -31,6 +41,13 @@ def fit_elastic_net(
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(train)
 
 
+def training_summary(model: PipelineModel) -> TrainingSummary:
+    """The parameters of a model from `fit_elastic_net`, and how the solver reached them."""
+    fitted = model.stages[-1]
+    summary, coefficients = fitted.summary, fitted.coefficients.toArray().tolist()
+    return TrainingSummary(fitted.intercept, coefficients, summary.totalIterations, summary.objectiveHistory)
+
+
 def fit_forest(
     train: DataFrame,
     key: Sequence[str],

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwork.functions.randomness import DEFAULT_SEED
+from rookwork.models.fingerprints import N_BITS, packed_observation, unpack_observations
 from rookwork.models.networks import ConvPool, Dense, Network, log_softmax, perceptron, sigmoid
 from rookwork.models.scoring import weights_table, with_outputs
 from rookwork.models.shards import Batch, Shards
@@ -22,9 +23,9 @@ from rookwork.sources.tables import summary_frame
 # Three convolution stages and two dense layers, on pixel bytes that are mapped onto -1 to 1.
 IMAGE_NETWORK = Network(
     (ConvPool(3, 10), ConvPool(10, 20), ConvPool(20, 40), Dense(640, 100, True, 0.2), Dense(100, 10, False, 0.2)),
-    centre=127.5,
-    unit=127.5,
+    decode=lambda pixels: pixels / 127.5 - 1,
 )
+CANDIDATE_CRITIC = Network(perceptron([N_BITS + 1, 64, 32, 1]).layers, decode=unpack_observations)
 
 # Below this many rows per shard, a full-batch step gains less from another task than the task costs.
 _FULL_BATCH_SHARD_ROWS = 1500
@@ -104,6 +105,24 @@ def train_regressor(
     return _trained(scored.selectExpr("*", "_outputs[0] AS prediction").drop("_outputs"), network, fit, _STEP_HISTORY)
 
 
+def train_candidate_critic(
+    candidates: DataFrame,
+    key: Sequence[str],
+    epochs: int = 10,
+    batch_size: int = 64,
+    rate: float = 0.001,
+    seed: int = DEFAULT_SEED,
+) -> Trained:
+    """Learn `reward` from a fingerprint's `bits` and `steps_left` under squared error, and add the critic's `value`."""
+    observed = candidates.withColumn("inputs", packed_observation("bits", "steps_left"))
+    examples = observed.select(*key, "subset", "inputs", F.col("reward").alias("label"))
+    with Shards(examples, key, _BATCHES_PER_SHARD * batch_size) as shards:
+        fit = fit_minibatches(shards, Objective(CANDIDATE_CRITIC, squared_error), epochs, batch_size, rate, seed)
+    scored = with_outputs(observed, CANDIDATE_CRITIC, fit.params, "inputs", "_outputs")
+    valued = scored.selectExpr("*", "_outputs[0] AS value").drop("inputs", "_outputs")
+    return _trained(valued, CANDIDATE_CRITIC, fit, "epoch int, subset string, n_rows bigint, loss double")
+
+
 def fit_sigmoid_unit(
     rows: DataFrame, key: Sequence[str], features: Sequence[str], steps: int = 100, rate: float = 0.01
 ) -> Trained:

@@ -13,6 +13,8 @@ from rookwork.functions.randomness import DEFAULT_SEED, uniform
 from rookwork.operators.joins import with_group_stats
 
 CANDIDATE_KEY = ("decision_id", "candidate_no")
+# The steps in an episode of molecule editing.
+HORIZON = 40
 
 
 def choose_candidate(candidates: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -37,7 +39,7 @@ def choose_candidate(candidates: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     )
 
 
-def horizon_reward(candidates: DataFrame, discount: float = 0.9, horizon: int = 40) -> DataFrame:
+def horizon_reward(candidates: DataFrame, discount: float = 0.9, horizon: int = HORIZON) -> DataFrame:
     """Each candidate's quality, discounted by the steps left in its episode; 0 for an invalid molecule."""
     usable = "atoms IS NOT NULL AND quality != 0 AND abs(quality) < double('inf')"
     return candidates.selectExpr(

@@ -80,7 +80,11 @@ def following_number(value: str) -> Scan:
 
 
 def counter(add: str, at_least: str, start: str = "0") -> Scan:
-    """A counter from `start` that each row first moves by `add` and then lifts to `at_least`, unless that is null."""
+    """A counter from `start` that each row first moves by `add` and then lifts to `at_least`, unless that is null.
+
+    A stretch of rows acts like one row: it adds their sum, and its floor is the highest of their floors,
+    each moved by whatever was added after it.
+    """
     return Scan(
         f"named_struct('add', bigint({add}), 'floor', bigint({at_least}))",
         """named_struct(

@@ -30,11 +30,9 @@ def gate_elastic_net(spark: SparkSession, data_dir: str, output: str | None = No
     data = {gate: _labelled(spark, data_dir, gate) for gate in _GATES}
     fits = concurrently(spark, *(partial(regression.fit_elastic_net, data[gate], _FEATURES[gate]) for gate in _GATES))
     predicted = union_all([regression.predict(fit, data[gate]) for gate, fit in zip(_GATES, fits)])
-    objectives, parameters = [], []
-    for gate, model in ((gate, fit.stages[-1]) for gate, fit in zip(_GATES, fits) if fit):
-        summary = model.summary
-        objectives += [(gate, iteration, value) for iteration, value in enumerate(summary.objectiveHistory)]
-        parameters.append((gate, model.intercept, *model.coefficients.toArray(), summary.totalIterations))
+    summaries = {gate: regression.training_summary(fit) for gate, fit in zip(_GATES, fits) if fit}
+    parameters = [(gate, fit.intercept, *fit.coefficients, fit.iterations) for gate, fit in summaries.items()]
+    objectives = [(gate, *entry) for gate, fit in summaries.items() for entry in enumerate(fit.objective_history)]
     history = summary_frame(spark, objectives, "folder string, iteration int, objective double")
     residuals, _ = concurrently(
         spark,

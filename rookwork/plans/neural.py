@@ -1,4 +1,8 @@
-"""Jobs that train or apply neural networks. Training writes `history` and `weights`; scoring can read `weights`."""
+"""Jobs that train or apply neural networks.
+
+Training writes the reports `history` and `weights`. Scoring takes the path of such `weights`; without it, it uses
+`probe_weights`, whose outputs serve to check a deployment and predict nothing.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rookwork.functions.columns import all_finite, is_finite_vector, named
 from rookwork.functions.vectors import arg_max, is_image
 from rookwork.models import agents, distributions, scoring, supervised
+from rookwork.models.fingerprints import graph_fingerprints
 from rookwork.models.networks import Network, perceptron
 from rookwork.models.supervised import IMAGE_NETWORK
 from rookwork.operators import metrics
 from rookwork.operators.episodes import STEP_KEY
+from rookwork.operators.molecules import CANDIDATE_KEY, horizon_reward
 from rookwork.operators.relational import union_all
-from rookwork.operators.sampling import exact_split, hold_out_dev, three_way
+from rookwork.operators.sampling import exact_split, hold_out_dev, random_split, three_way
 from rookwork.session import concurrently
 from rookwork.sources.datasets import write_report
 from rookwork.sources.lines import LINE_KEY, numeric_rows, read_folder
@@ -31,9 +37,10 @@ from rookwork.sources.tables import (
 )
 
 # How each logging agent learns, and the figures besides the loss that its history holds.
+_VALUE_FIGURES = "mean_value double, return_error double, target_copies bigint"
 _LEARNERS = {
-    "dqn": (agents.PLAIN_Q, "mean_value double"),
-    "c51": (agents.DISTRIBUTIONAL_Q, "mean_value double"),
+    "dqn": (agents.PLAIN_Q, _VALUE_FIGURES),
+    "c51": (agents.DISTRIBUTIONAL_Q, _VALUE_FIGURES),
     "pendulum": (agents.ACTOR_CRITIC, "policy_loss double, value_loss double"),
 }
 
@@ -90,8 +97,9 @@ def fit_sigmoid_unit(spark: SparkSession, data_dir: str, output: str | None = No
 def train_q_networks(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 3) -> DataFrame:
     """Fit the plain and the distributional action-value network to all logged transitions of their agents.
 
-    Returns, per agent, epoch and subset, the loss against the target network and the mean value of the
-    actions taken. Epoch 0 is the untrained network.
+    Returns figures per agent, epoch and subset; epoch 0 is the untrained network. The loss may rise, because
+    its targets move as values spread back through the episodes. Progress shows in `return_error`, the mean
+    distance of the taken action's value from the discounted return that was logged after it.
     """
     train = partial(_train_agent, output_folder(spark, output, "q-networks"), data_dir, epochs)
     return union_all(concurrently(spark, partial(train, "dqn"), partial(train, "c51")))
@@ -105,6 +113,21 @@ def train_actor_critic(spark: SparkSession, data_dir: str, output: str | None =
     return _train_agent(output_folder(spark, output, "actor-critic"), data_dir, epochs, "pendulum")
 
 
+def train_candidate_critic(
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 10
+) -> DataFrame:
+    """Fit a critic that values a candidate molecule from its fingerprint and the steps left; value every candidate.
+
+    It learns the horizon reward. About a fifth of the candidates are held out as 'test'.
+    """
+    candidates = read_table(spark, data_dir, "molecule_candidates")
+    prints = graph_fingerprints(spread(candidates), CANDIDATE_KEY)
+    observed = random_split(horizon_reward(candidates).join(prints, list(CANDIDATE_KEY)), CANDIDATE_KEY, 0.8)
+    model = supervised.train_candidate_critic(materialize(observed), CANDIDATE_KEY, epochs)
+    _save(output_folder(spark, output, "candidate-critic"), history=model.history, weights=model.weights)
+    return model.result.select(*CANDIDATE_KEY, "subset", "steps_left", "reward", "value")
+
+
 def score_q_network(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """Both action values and the better action for every logged state of the 'dqn' agent."""
     return _action_values(_score_states(spark, data_dir, "dqn", agents.Q_NETWORK, weights))

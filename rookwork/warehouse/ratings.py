@@ -67,7 +67,7 @@ def held_ratings(players: DataFrame) -> DataFrame:
     return by_class.unpivot("username", None, "time_class", "rating").where("rating != 0")
 
 
-def ranked(rated: DataFrame) -> DataFrame:
-    """The best ratings of each time class, with a `rank` that is never shared: ties go by username."""
-    ordered = top_per_group(rated, ["time_class"], [F.desc("rating"), "username"], LEADERBOARD_SIZE)
+def ranked(rated: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The best `k` ratings of each time class, with a `rank` that is never shared: ties go by username."""
+    ordered = top_per_group(rated, ["time_class"], [F.desc("rating"), "username"], k)
     return ordered.select("time_class", "rank", "username", "rating")

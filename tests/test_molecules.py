@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from rookwork.models.fingerprints import graph_fingerprints
+from rookwork.models.fingerprints import graph_fingerprints, packed_observation, unpack_observations
 from rookwork.operators import molecules
 from rookwork.plans import molecules as jobs
 from tests.support import assert_same_rows, frame, stored_rows
@@ -56,6 +56,13 @@ def test_fingerprints_ignore_numbering_and_unusable_bonds(spark):
     assert plain == renumbered != other and with_lone_atom == plain | lone_atom and invalid == empty == set()
 
 
+def test_packed_observations_unpack_to_the_same_bits(spark):
+    prints = frame(spark, "bits array<int>, steps_left int", [([0, 31, 32, 2047], 10), ([], 0)])
+    packed = [row[0] for row in prints.select(packed_observation("bits", "steps_left")).collect()]
+    set_bits, empty = unpack_observations(np.array(packed, np.int32))
+    assert np.flatnonzero(set_bits).tolist() == [0, 31, 32, 2047, 2048] and set_bits[-1] == 0.25 and not empty.any()
+
+
 def test_candidates_are_drawn_by_their_softmax(spark, large_dir):
     decisions = defaultdict(dict)
     for candidate in stored_rows(large_dir, "molecule_candidates"):

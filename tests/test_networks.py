@@ -17,6 +17,7 @@ BATCH = {
     "action": np.array([0.0, 1.0, 1.0, 0.0, 0.0, 1.0]),
     "reward": RNG.normal(size=6) * 3000,
     "done": np.array([False, True, False, False, True, False]),
+    "logged_return": np.zeros(6),
     "log_prob": RNG.normal(size=6) - 1,
 }
 SMALL_IMAGE_NETWORK = Network((ConvPool(2, 3), ConvPool(3, 4), Dense(16, 5, True, 0.2), Dense(5, 2, False, 0.2)))

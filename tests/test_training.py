@@ -10,10 +10,10 @@ from rookwork.models import agents, scoring, supervised
 from rookwork.models.networks import perceptron
 from rookwork.models.shards import Shards, shard_count
 from rookwork.models.training import Objective, fit_minibatches
-from rookwork.plans import neural
+from rookwork.plans import molecules_sql, neural
 from rookwork.sources.datasets import read_report
 from rookwork.sources.tables import CREDIT_FEATURES
-from tests.support import assert_same_rows, frame, land
+from tests.support import assert_same_rows, frame, land, run_sql
 
 
 def written(location, name):
@@ -97,12 +97,21 @@ def test_q_networks_learn_a_delayed_reward_and_their_weights_can_be_scored(spark
 
     values = neural.score_q_network(spark, data_dir, f"{location.path}/dqn/weights").where("seq = 0").first()
     assert (values.q_0, values.q_1) == pytest.approx((0, 0.99), abs=0.05)
-    held_out = history[(history.agent == "c51") & (history.subset == "test")].sort_values("epoch")
-    assert len(held_out) == 13 and held_out.loss.is_monotonic_decreasing
+    held_out = dict(list(history[history.subset == "test"].sort_values("epoch").groupby("agent")))
+    assert held_out["dqn"].return_error.iloc[-1] < 0.05 < held_out["dqn"].return_error.iloc[0]
+    assert len(held_out["c51"]) == 13 and held_out["c51"].loss.is_monotonic_decreasing
     with pytest.raises(ValueError, match="do not fit"):
         scoring.read_weights(spark, agents.POLICY_NETWORK, f"{location.path}/dqn/weights")
 
 
+def test_fingerprints_value_candidates_better_than_the_steps_left_alone(spark, large_dir):
+    valued = neural.train_candidate_critic(spark, large_dir).toPandas()
+    train, test = valued[valued.subset == "train"], valued[valued.subset == "test"]
+    by_steps_left = test.steps_left.map(train.groupby("steps_left").reward.mean())
+    assert len(valued) == len(run_sql(molecules_sql.HORIZON_REWARD, large_dir)) and np.isfinite(valued.value).all()
+    assert np.mean((test.reward - test.value) ** 2) <= np.mean((test.reward - by_steps_left) ** 2) / 2
+
+
 def test_the_critic_improves_on_held_out_episodes(spark, small_dir):
     history = neural.train_actor_critic(spark, small_dir).where("subset = 'test'").orderBy("epoch").collect()
     assert len(history) == 6 and history[-1].value_loss < history[0].value_loss / 2
