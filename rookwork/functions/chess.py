@@ -17,6 +17,7 @@ _COMMENT = r"\{[^}]*+\}?|;[^\n]*+"
 _MOVE_NUMBER_OR_GLYPH = r"(?<!\S)(?:\d++\.++|\$\d++(?!\S))"
 _MOVE_SUFFIX = r"(?<![!?])[!?]++(?!\S)"
 _BLACK_STARTS = r"\A\s*+(?:\$\d++\s++)*+\d++\.\.\."
+_USUAL_NESTING = 3
 
 
 def tag_section(record: ColumnOrName) -> Column:
@@ -38,12 +39,14 @@ def without_comments(movetext: ColumnOrName) -> Column:
 def without_variations(name: str) -> Column:
     """Blank out variations, nested to any depth, in a column of comment-free move text.
 
-    An unclosed variation runs to the end and a stray `)` is blanked. The innermost variations go in
-    one regular expression; what is left is cut before each parenthesis and read with a depth counter.
+    An unclosed variation runs to the end and a stray `)` is blanked. Regular expressions peel off the
+    usual few levels; what is left is cut before each parenthesis and read with a depth counter.
     """
-    text = quoted(name)
-    return F.expr(rf"""if(NOT contains({text}, '(') AND NOT contains({text}, ')'), {text}, aggregate(
-        split(regexp_replace({text}, r'\([^()]*+\)', ' '), '(?=[()])'),
+    text = peeled = quoted(name)
+    for _ in range(_USUAL_NESTING):
+        peeled = rf"regexp_replace({peeled}, r'\([^()]*+\)', ' ')"
+    return F.expr(f"""if(NOT contains({text}, '(') AND NOT contains({text}, ')'), {text}, aggregate(
+        split({peeled}, '(?=[()])'),
         named_struct('depth', 0, 'kept', ''),
         (line, piece) -> CASE
             WHEN startswith(piece, '(') THEN named_struct('depth', line.depth + 1, 'kept', line.kept)

@@ -17,22 +17,31 @@ def parse_object(name: str, schema: str) -> Column:
     """Parse a text column that must hold exactly one well-formed JSON object; null if it does not.
 
     `schema` is DDL. A value of the wrong type nulls only its own place, even inside an array. A
-    string field takes any value as its JSON text.
+    string field takes any value as its JSON text, and an integer field any number that is whole.
 
     Nearly all rows take one typed parse. Only those it flags are parsed again as a variant, which
-    is slower but tells a broken document from a stray type. The text is wrapped in an array first
-    because both parsers would otherwise ignore whatever follows the first value.
+    is slower but tells a broken document from a stray type.
     """
     shape, text = T.StructType.fromDDL(schema), quoted(name)
-    typed = f"""from_json(
-        concat('{{"items":[', {text}, '],"closed":true}}'),
-        'items array<struct<{schema}>>, closed boolean, flaw string', {_STRICT_JSON})"""
-    loose = f"try_cast(try_parse_json(concat('[', {text}, ',null]')) AS array<{_with_variant_leaves(shape)}>)"
-    # transform over a one-element array names a value, so that it is computed only once.
-    return F.expr(f"""transform(array({typed}), typed -> CASE
-        WHEN typed.flaw IS NULL THEN if(typed.closed AND size(typed.items) = 1, typed.items[0], NULL)
-        ELSE transform(array({loose}), loose -> if(size(loose) = 2, {_narrowed("loose[0]", shape)}, NULL))[0]
-    END)[0]""")
+    # Both parsers ignore whatever follows a complete value. So the text goes into a wrapper whose last
+    # field they reach only by reading all of it.
+    wrapped = f"""concat('{{"items":[', {text}, '],"bytes":', octet_length({text}), '}}')"""
+
+    def typed_parse(fields: str) -> str:
+        return f"from_json({wrapped}, 'items array<struct<{fields}>>, bytes int, flaw string', {_STRICT_JSON})"
+
+    def whole(parsed: str) -> str:
+        return f"{parsed}.flaw IS NULL AND {parsed}.bytes = octet_length({text}) AND size({parsed}.items) = 1"
+
+    # A variant cannot hold a repeated key. If the syntax alone is sound, what the typed parse read has to do.
+    salvaged = _let("syntax", typed_parse("unread string"), f"if({whole('syntax')}, get(typed.items, 0), NULL)")
+    loose_shape = f"struct<items array<{_with_variant_leaves(shape)}>, bytes int, flaw string>"
+    reread = _let(
+        "loose",
+        f"try_cast(try_parse_json({wrapped}) AS {loose_shape})",
+        f"if({whole('loose')}, {_narrowed('loose.items[0]', shape)}, {salvaged})",
+    )
+    return F.expr(_let("typed", typed_parse(schema), f"if({whole('typed')}, typed.items[0], {reread})"))
 
 
 def blank_to_null(field: str, document: str, json_path: str) -> Column:
@@ -41,12 +50,18 @@ def blank_to_null(field: str, document: str, json_path: str) -> Column:
     Only for the rare field that reads 0 is the document consulted again, to tell the number from the text.
     """
     written_as = f"schema_of_variant(variant_get(try_parse_json({quoted(document)}), '{json_path}'))"
-    # As a lambda this adds no generated code; a dozen inline copies make a method too long for the JIT compiler.
-    return F.expr(f"""transform(array({field}), value -> CASE
-        WHEN value IN ('', 'NULL') THEN NULL
-        WHEN value IN ('0', '0.0', '-0.0') THEN if({written_as} = 'STRING', value, NULL)
-        ELSE value
-    END)[0]""")
+    cleaned = f"""CASE
+        WHEN _text IN ('', 'NULL') THEN NULL
+        WHEN _text IN ('0', '0.0', '-0.0') THEN if({written_as} = 'STRING', _text, NULL)
+        ELSE _text
+    END"""
+    # Inside a lambda this adds no generated code; a dozen inline copies make a method too long for the JIT compiler.
+    return F.expr(_let("_text", field, cleaned))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL in which `body` can use a value many times by name, while it is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _with_variant_leaves(shape: T.DataType) -> str:
@@ -64,6 +79,8 @@ def _narrowed(value: str, shape: T.DataType) -> str:
         return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     if isinstance(shape, T.ArrayType):
         return f"transform({value}, item -> {_narrowed('item', shape.elementType)})"
+    if isinstance(shape, T.IntegralType):
+        return f"if(try_cast(to_json({value}) AS double) % 1 = 0, try_cast({value} AS {shape.simpleString()}), NULL)"
     if isinstance(shape, T.NumericType):
         return f"try_cast(to_json({value}) AS {shape.simpleString()})"
     if isinstance(shape, T.BooleanType):

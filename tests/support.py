@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -41,6 +42,18 @@ def file_lines(folder: str, *files: Iterable[str], first_id: int = 1) -> list[tu
     return [(file_id, no, folder, line) for file_id, lines in numbered for no, line in enumerate(lines, start=1)]
 
 
+def damaged(text: str, splinters: Sequence[str], count: int) -> list[str]:
+    """Copies of the text, each with one to three places replaced by a splinter; the same on every call."""
+    rng, copies = random.Random(0), []
+    for _ in range(count):
+        copy = text
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(copy))
+            copy = copy[:place] + rng.choice(splinters) + copy[place + rng.randint(0, 2) :]
+        copies.append(copy)
+    return copies
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     """A landed table, read without Spark."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()

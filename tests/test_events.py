@@ -8,7 +8,7 @@ from urllib.parse import unquote_plus
 import pytest
 
 from rookwork.plans import events, events_sql
-from tests.support import assert_same_rows, land, run_sql, stored_rows
+from tests.support import assert_same_rows, damaged, land, run_sql, stored_rows
 
 ODD_BODIES = [
     "issue=a%26b+c&status=x&status=y&metadata=new",
@@ -48,6 +48,9 @@ def issue_tables(posts):
 @pytest.fixture(scope="module")
 def posts_dir(spark, small_dir, tmp_path_factory):
     odd = [(2**40 * n, -5, body) for n, body in enumerate(ODD_BODIES, start=1)] + [(-1, -6, "key=x")]
+    splinters = [*"%&=+-é", "", "%E2", "%80", "%ED%A0", "%F0%9F", "%26", "%3D"]
+    bodies = damaged("key=3&issue=%E2%99%9E+x&status=y&metadata=existing", splinters, count=3000)
+    odd += [(-n, -7, body) for n, body in enumerate(bodies, start=2)]
     return land(tmp_path_factory.mktemp("posts"), form_posts=stored_rows(small_dir, "form_posts") + odd * 2)
 
 
@@ -110,6 +113,19 @@ def valid_body(row):
         return None
 
 
+def test_damaged_reports_are_read_as_by_the_standard_library(spark, tmp_path):
+    def heading(body):
+        value = body and body["local"][0].get("rt")
+        return float(value) if type(value) in (int, float) else None
+
+    report = '{"local":[{"v":[0,-2.5],"r":[30,4],"rt":10.05,"thrustOn":1}]}'
+    bodies = damaged(report, [*'0-+.e ,"]}\n', ""], count=10_000)
+    data_dir = land(tmp_path, relay_messages=[message(seq, 1, "a", body) for seq, body in enumerate(bodies)])
+    read = {row["seq"]: valid_body(row) for row in stored_rows(data_dir, "relay_messages")}
+    expected = [(seq, body is not None, heading(body)) for seq, body in read.items()]
+    assert_same_rows(events.parse_telemetry(spark, data_dir).select("seq", "valid", "heading"), expected)
+
+
 def test_snapshots_hold_everyone_else_in_the_room(spark, small_dir, tmp_path):
     data_dir = land(tmp_path, relay_messages=stored_rows(small_dir, "relay_messages") + ODD_MESSAGES)
     rooms, placed, expected = defaultdict(dict), {}, {}

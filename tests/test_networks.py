@@ -1,9 +1,12 @@
 """Forward passes against plain loops, and gradients against finite differences."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from rookwork.models import agents, distributions, supervised
 from rookwork.models.networks import ConvPool, Dense, Network, perceptron
@@ -46,6 +49,12 @@ def test_gradient_equals_the_slope_of_the_loss(name):
         assert change != 0 and run(params)[1]() @ nudge == pytest.approx(change / 2, rel=1e-4, abs=0)
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    shipped = cloudpickle.dumps([agents.DISTRIBUTIONAL_Q.objective, supervised.CANDIDATE_CRITIC])
+    script = "import pickle, sys; sys.modules['rookwork'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
+
+
 def formula_weights(layer, n_units, fan_in):
     values = [2 * math.sin(k * k + layer) / math.sqrt(fan_in) for k in range(n_units * fan_in)]
     return np.reshape(values, (n_units, fan_in))

@@ -1,29 +1,32 @@
 """JSON documents and delimited lines. The broken inputs here are made up for the tests."""
 
+import json
+
 import pytest
 
 from rookwork.functions.documents import blank_to_null, parse_object
 from rookwork.plans import evaluation, evaluation_sql, preparation, preparation_sql, students
 from rookwork.sources import lines
-from tests.support import assert_same_rows, file_lines, frame, land, run_sql
+from tests.support import assert_same_rows, damaged, file_lines, frame, land, run_sql
 
 SCHEMA = "n int, flag boolean, point struct<xy array<double>>"
 DOCUMENTS = {
     ' {"n": 1, "flag": true, "point": {"xy": [1, 2.5]}, "other": [{}]}\r': (1, True, ([1.0, 2.5],)),
     "{}": (None, None, None),
     '{"n": 1, "n": 2}': (2, None, None),
+    '{"flag": 1, "flag": 1, "n": 2}': (2, None, None),
     '{"n": "1", "flag": "true", "point": 5}': (None, None, None),
     '{"n": 3000000000, "flag": false}': (None, False, None),
     '{"n": 1.5, "point": [{"xy": [1]}]}': (None, None, None),
     '{"point": {"xy": [1, "2", null, true, [3], 4e0]}, "n": 7}': (7, None, ([1.0, None, None, None, None, 4.0],)),
     '{"point": {"xy": ["NaN", 1]}}': (None, None, ([None, 1.0],)),
     '{"point": {"xy": {"x": 1}}}': (None, None, (None,)),
-    '{"flaw": "mine", "closed": false, "n": 4}': (4, None, None),
+    '{"flaw": "mine", "bytes": 0, "n": 4}': (4, None, None),
 }
 NOT_OBJECTS = [
     None, "", "null", "5", '""', '"{}"', "[]", '[{"n": 1}]', "<html>", '{"n": 1', '{"n": 1,}', "{'n': 1}", '{"n": NaN}',
     '{"n": 01}', '{"n": 1} junk', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1}]}', '{"other": [1, }, "n": 1}',
-    '{"other": "a\tb"}',
+    '{"other": "a\tb"}', '{"n": 1}, null] junk', '{"n": 1}], "bytes": 8}',
 ]
 
 
@@ -32,6 +35,21 @@ def test_only_whole_objects_parse_and_a_stray_type_nulls_only_itself(spark):
     assert dict(texts.select("text", parse_object("text", SCHEMA)).collect()) == DOCUMENTS | dict.fromkeys(NOT_OBJECTS)
 
 
+def test_damaged_documents_are_judged_as_by_the_standard_library(spark):
+    def read(text):
+        try:
+            document = json.loads(text, parse_constant=int)
+        except ValueError:
+            return None
+        n = document.get("n")
+        return (int(n) if type(n) in (int, float) and n % 1 == 0 and abs(n) < 2**31 else None,)
+
+    sound = '{"point": {"xy": [1, -2.5e1]}, "other": [{"a": "b\\n"}, null], "flag": true, "n": 10}'
+    texts = damaged(sound, [*'{}[]":,\\ -.e0\'\t', "", "null", '"x"'], count=30_000)
+    parsed = frame(spark, "text string", [(text,) for text in texts]).select("text", parse_object("text", SCHEMA))
+    assert [(text, row) for text, row in parsed.collect() if (row and (row.n,)) != read(text)] == []
+
+
 def test_the_number_zero_is_blank_but_the_text_is_not(spark):
     cases = {"0": None, "0.0": None, '""': None, '"NULL"': None, "null": None, '"0"': "0", "12": "12", '" a"': " a"}
     documents = frame(spark, "text string, document string", [(text, f'{{"v": {text}}}') for text in cases])
