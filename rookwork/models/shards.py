@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 # Columns by name, each with one entry or one row of entries per example.
 Batch = dict[str, np.ndarray]
 
+_ROWS_PER_SHARD = 250_000
 _VALUES_PER_SHARD = 8_000_000
 _SHARDS_FOR_SMALL_INPUTS = 8
 _RESULTS_PER_MERGE = 32
@@ -60,7 +61,8 @@ class Shards:
 
 def shard_count(n_rows: int, min_rows: int, n_values: int) -> int:
     """How many shards to train on. It depends on the data alone, so that results do not vary with the cluster."""
-    return max(1, min(_SHARDS_FOR_SMALL_INPUTS, n_rows // min_rows), math.ceil(n_values / _VALUES_PER_SHARD))
+    needed = math.ceil(max(n_rows / _ROWS_PER_SHARD, n_values / _VALUES_PER_SHARD))
+    return max(1, needed, min(_SHARDS_FOR_SMALL_INPUTS, n_rows // min_rows))
 
 
 def as_matrix(arrays: pa.Array) -> np.ndarray:

@@ -81,7 +81,7 @@ def leaderboards_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set aside the stored rows whose parent is missing; return their number per missing key."""
+    """Write the stored rows whose parent is missing as the report `quarantine/orphans`; count them per missing key."""
     tables = {name: read_table(spark, data_dir, name) for name in ("players", "games", "game_turns")}
     orphans = write_report(reports.orphan_rows(tables), output_folder(spark, output, "audit") / "quarantine", "orphans")
     return orphans.groupBy("reference", "missing_key").agg(*named(n_rows="count(*)"))

@@ -32,10 +32,16 @@ def game_listing(games: DataFrame, players: DataFrame, url_id: str | None = None
 
 
 def rebuild_movetext(games: DataFrame, turns: DataFrame) -> DataFrame:
-    """Each game's turns and result as PGN move text. Only the turns of one game, one output value, are gathered."""
+    """Each game's turns and result as PGN move text.
+
+    Stretches of turns become text on their own, so even a huge game reaches its last task as a few strings.
+    """
     piece = "struct(turn, concat_ws(' ', concat(turn, '.'), white_move, black_move) AS text)"
-    played = turns.groupBy("game_id").agg(
-        *named(n_turns="int(count(*))", moves=f"array_join(sort_array(collect_list({piece})).text, ' ')")
+    played = (
+        turns.groupBy("game_id", *named(stretch=f"shiftright(turn, {scans.BLOCK_BITS})"))
+        .agg(*named(n_turns="count(*)", text=_texts_in_order(piece)))
+        .groupBy("game_id")
+        .agg(*named(n_turns="int(sum(n_turns))", moves=_texts_in_order("struct(stretch, text)")))
     )
     joined = games.select("game_id", "result").join(played, "game_id", "left").fillna({"n_turns": 0, "moves": ""})
     return joined.select("game_id", "n_turns", F.concat_ws(" ", "moves", result_text("result")).alias("movetext"))
@@ -61,3 +67,7 @@ def tournaments_already_loaded(pgn_files: DataFrame, links: DataFrame) -> DataFr
     requested = pgn_files.where("tournament_url IS NOT NULL").groupBy("tournament_url").agg(*named(n_files="count(*)"))
     linked = links.selectExpr("url_id AS tournament_url").distinct()
     return flag_present(requested, linked, ["tournament_url"], "loaded")
+
+
+def _texts_in_order(numbered_text: str) -> str:
+    return f"array_join(sort_array(collect_list({numbered_text})).text, ' ')"

@@ -77,8 +77,8 @@ def test_main_lines(spark):
 
 
 def test_rebuilt_move_text_undoes_parsing(spark):
-    texts = ["1. e4 e5 2. Nf3 1-0", " ".join(f"{n}. a{n} b{n}" for n in range(1, 251)) + " 1-0", " 1-0"]
+    texts = ["1. e4 e5 2. Nf3 1-0", " ".join(f"{n}. a{n} b{n}" for n in range(1, 20_001)) + " 1-0", " 1-0"]
     parsed = archives.read_moves(archives.normalize_tags(games_of(spark, *(game(moves=text) for text in texts))))
     games = parsed.withColumnRenamed("game_no", "game_id")
     rebuilt = reports.rebuild_movetext(games, archives.explode_turns(games, ["game_id"]).repartition(3))
-    assert_same_rows(rebuilt, [(1, 2, texts[0]), (2, 250, texts[1]), (3, 0, texts[2])])
+    assert_same_rows(rebuilt, [(1, 2, texts[0]), (2, 20_000, texts[1]), (3, 0, texts[2])])

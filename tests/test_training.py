@@ -80,8 +80,16 @@ def test_training_does_not_depend_on_how_the_rows_are_stored(spark):
     assert [(record["subset"], record["n_rows"]) for record in one.history] == [("dev", 40), ("train", 160)] * 2
 
 
+def test_many_shards_give_the_same_full_batch_updates_as_one(spark, monkeypatch):
+    rows = spark.range(90).selectExpr("id", "id % 2 AS label", "sin(id) AS x", "1 AS constant")
+    on_one = supervised.fit_sigmoid_unit(rows, ["id"], ["x", "constant"], steps=2).result.toArrow()
+    monkeypatch.setattr("rookwork.models.shards._ROWS_PER_SHARD", 2)
+    assert_same_rows(supervised.fit_sigmoid_unit(rows, ["id"], ["x", "constant"], steps=2).result, on_one)
+
+
 def test_shards_stay_bounded_as_the_data_grows():
-    assert shard_count(10**9, 384, 12 * 10**9) == 1500
+    assert shard_count(10**9, 384, 12 * 10**9) == 4000
+    assert shard_count(10**9, 300, 3072 * 10**9) == 384_000
     assert shard_count(0, 384, 0) == 1
 
 
