@@ -3,11 +3,14 @@
 import importlib
 import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rookwork.cli import jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, final_plan, run_sql
+
+UNPARTITIONED_WINDOW = r"windowspecdefinition\(([^,]* (ASC|DESC) NULLS|specifiedwindowframe)"
 
 
 def sql_beside(job):
@@ -16,11 +19,29 @@ def sql_beside(job):
     return found and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir):
+    """The rows and plan of each selected job. They run four at a time, since one alone leaves most cores idle."""
+
+    def run(name):
+        result = jobs()[name](spark, small_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, job in jobs().items() if sql_beside(job)])
-def test_job_matches_its_sql(spark, small_dir, name):
-    job = jobs()[name]
-    result = job(spark, small_dir)
-    assert_same_rows(result, run_sql(sql_beside(job), small_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_job_matches_its_sql(outcomes, small_dir, name):
+    rows, plan = outcomes[name].result()
+    assert_same_rows(rows, run_sql(sql_beside(jobs()[name]), small_dir))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC) NULLS|specifiedwindowframe)", plan)
+    assert not re.search(UNPARTITIONED_WINDOW, plan)
+
+
+@pytest.mark.parametrize("window", ["", "ORDER BY id", "PARTITION BY id", "PARTITION BY id ORDER BY id"])
+def test_the_plan_check_recognises_windows_without_partitions(spark, window):
+    plan = final_plan(spark.range(3).selectExpr(f"sum(id) OVER ({window})"))
+    assert bool(re.search(UNPARTITIONED_WINDOW, plan)) == ("PARTITION" not in window)
