@@ -62,23 +62,31 @@ def transitions(steps: DataFrame) -> DataFrame:
     )
 
 
-def summarize_episodes(steps: DataFrame) -> DataFrame:
-    """One row per episode: whether it `finished`, its length, total and final reward, mean loss and `last_seq`."""
-    return number_episodes(distinct_steps(steps, "reward", "loss")).groupBy(*EPISODE_KEY).agg(
+def episode_totals(steps: DataFrame, *averaged: str) -> DataFrame:
+    """One row per episode: whether it `finished`, its length, total and final reward, and `last_seq`.
+
+    Each `averaged` column gives `mean_<column>`, the mean of its finite values.
+    """
+    return number_episodes(distinct_steps(steps, "reward", *averaged)).groupBy(*EPISODE_KEY).agg(
         *named(
             finished="bool_or(done)",
             n_steps="count(*)",
             total_reward="sum(reward)",
             final_reward="max_by(reward, seq)",
-            mean_loss="avg(loss)",
             last_seq="max(seq)",
+            **{f"mean_{name}": f"avg({name})" for name in averaged},
         )
     )
 
 
+def summarize_episodes(steps: DataFrame) -> DataFrame:
+    """Each episode's length, total and final reward, and mean training loss."""
+    return episode_totals(steps, "loss").drop("last_seq")
+
+
 def episode_scores(steps: DataFrame) -> DataFrame:
     """The finished episodes with their length and `score`, the sum of their rewards."""
-    return summarize_episodes(steps).where("finished").selectExpr(*EPISODE_KEY, "n_steps", "total_reward AS score")
+    return episode_totals(steps).where("finished").selectExpr(*EPISODE_KEY, "n_steps", "total_reward AS score")
 
 
 def metric_log(episodes: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def build_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, total reward, final reward and mean loss of every episode."""
-    return episodes.summarize_episodes(read_steps(spark, data_dir)).drop("last_seq")
+    return episodes.summarize_episodes(read_steps(spark, data_dir))
 
 
 def write_metric_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,14 +74,16 @@ def reward_monitor_stream(spark: SparkSession, data_dir: str, output: str | None
 
 def replay_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest steps of each pole-balancing run, as its replay buffer would hold them."""
-    return _buffers(spark, data_dir).select(*_BUFFER_KEY, "seq", "slot", "state", "action", "reward", "done")
+    held = ("state", "action", "reward", "done")
+    return _buffers(spark, data_dir, *held).select(*_BUFFER_KEY, "seq", "slot", *held)
 
 
 def replay_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training batch, drawn without replacement, from each replay buffer that has warmed up."""
-    warm = _buffers(spark, data_dir).where(F.col("buffer_size") >= _by_agent(_WARMED_UP))
+    held = ("action", "reward", "done")
+    warm = _buffers(spark, data_dir, *held).where(F.col("buffer_size") >= _by_agent(_WARMED_UP))
     drawn = sampling.sample_buffers(warm, _BUFFER_KEY, _by_agent(_BATCH_SIZE))
-    return drawn.select(*_BUFFER_KEY, "draw_no", "buffer_size", "seq", "action", "reward", "done")
+    return drawn.select(*_BUFFER_KEY, "draw_no", "buffer_size", "seq", *held)
 
 
 def epsilon_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +145,9 @@ def distribution_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.distribution_loss(read_steps(spark, data_dir, "c51"))
 
 
-def _buffers(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = read_steps(spark, data_dir, *_BUFFER_CAPACITY)
-    held = drop_copies(steps.select(*STEP_KEY, "agent", "state", "action", "reward", "done"), STEP_KEY)
-    return sampling.retain_latest(held, _BUFFER_KEY, "seq", _by_agent(_BUFFER_CAPACITY))
+def _buffers(spark: SparkSession, data_dir: str, *held: str) -> DataFrame:
+    steps = read_steps(spark, data_dir, *_BUFFER_CAPACITY).select(*STEP_KEY, "agent", *held)
+    return sampling.retain_latest(drop_copies(steps, STEP_KEY), _BUFFER_KEY, "seq", _by_agent(_BUFFER_CAPACITY))
 
 
 def _by_agent(values: dict[str, int]) -> Column:

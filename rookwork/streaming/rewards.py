@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rookwork.functions.columns import named
 from rookwork.operators import scans
-from rookwork.operators.episodes import SOLVED_REWARD, STEP_KEY, TRAILING_EPISODES, summarize_episodes
+from rookwork.operators.episodes import SOLVED_REWARD, STEP_KEY, TRAILING_EPISODES, episode_totals
 from rookwork.operators.joins import lookup
 from rookwork.session import concurrently
 from rookwork.sources.datasets import quarantine
@@ -43,12 +43,12 @@ def apply_steps(location: Folder, steps: DataFrame, batch_id: int) -> None:
     table = _run_table(location)
     before = table.read(before=batch_id)
     marked = lookup(steps, before.select("run_id", "applied_seq"), ["run_id"])
-    fresh = marked.where("(seq <= applied_seq) IS NOT TRUE").selectExpr("*", "double(NULL) AS loss")
+    fresh = marked.where("(seq <= applied_seq) IS NOT TRUE")
     late = marked.where("seq <= applied_seq").selectExpr(*STEP_KEY, "reward", "done", "'late' AS reason")
     with Scratch(location.spark) as scratch:
         concurrently(
             location.spark,
-            lambda: table.upsert(_advance(before, scratch.keep(summarize_episodes(fresh))), batch_id),
+            lambda: table.upsert(_advance(before, scratch.keep(episode_totals(fresh))), batch_id),
             lambda: quarantine(late, location, "agent_steps", STEP_KEY),
         )
 

@@ -1,16 +1,16 @@
 """Reading raw files, scratch tables and the command line."""
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from rookwork import cli
-from rookwork.plans import chess, students
+from rookwork.plans import chess, students, trajectories
 from rookwork.session import concurrently
 from rookwork.sources import files, storage
-from rookwork.sources.tables import read_steps
 from rookwork.warehouse.archives import split_archives
 from tests.chess_data import API, game
 from tests.support import assert_same_rows, final_plan, frame
@@ -75,8 +75,9 @@ def test_raw_files_go_through_the_command_line(spark, tmp_path):
 
 def test_filters_and_projections_reach_the_scan(spark, small_dir):
     assert "EqualTo(folder,students)" in final_plan(students.students_under_22(spark, small_dir))
-    plan = final_plan(read_steps(spark, small_dir, "dqn").select("seq"))
-    assert "EqualTo(agent,dqn)" in plan and "ReadSchema: struct<seq:bigint,agent:string>" in plan
+    assert "EqualTo(agent,pendulum)" in final_plan(trajectories.gaussian_log_prob(spark, small_dir))
+    scans = re.findall("ReadSchema: (.*)", final_plan(trajectories.block_mean_scores(spark, small_dir)))
+    assert scans == ["struct<run_id:bigint,seq:bigint,reward:double,done:boolean>"]
 
 
 def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark):

@@ -6,8 +6,9 @@ import random
 import numpy as np
 import pytest
 
+from rookwork.functions.losses import clipped_policy_loss, smooth_l1
 from rookwork.plans import trajectories, trajectories_sql
-from tests.support import assert_same_rows, land, run_sql
+from tests.support import assert_same_rows, frame, land, run_sql
 
 
 def odd_steps():
@@ -67,6 +68,19 @@ def test_returns_of_one_step_and_of_constant_episodes(spark, tmp_path):
     assert_same_rows(result, [(1, 5.0, 5.0), *[(2, 0.0, None)] * 2, *[(3, 100.0, None)] * 31, *unfinished])
 
 
+def test_loss_terms_at_their_bends(spark):
+    terms = frame(spark, "ratio double, advantage double", [(1.5, 1.0), (1.5, -1.0), (0.5, -0.5), (None, 3.0)])
+    losses = terms.select(clipped_policy_loss("ratio", "advantage", clip=0.2), smooth_l1("advantage"))
+    assert_same_rows(losses, [(-1.2, 0.5), (1.5, 0.5), (0.4, 0.125), (None, 2.5)])
+
+
+def test_a_run_is_solved_at_exactly_the_bound_and_stays_so(spark, tmp_path):
+    scores = {1: [199.0, 200.0, 0.0], 2: [199.25]}
+    steps = [(run, 10 * n, "c51", None, 0.0, score, True) for run in scores for n, score in enumerate(scores[run])]
+    solved = trajectories.solved_at(spark, land(tmp_path, agent_steps=[*steps, (3, 1, "dqn", None, 0.0, 500.0, False)]))
+    assert_same_rows(solved, [(1, 3, 199.5, 2, 2), (2, 1, 199.25, None, None)])
+
+
 def test_the_metric_log_is_laid_out_by_tag_and_takes_no_row_twice(spark, odd_dir, location):
     trajectories.write_metric_log(spark, odd_dir, location.path)
     table = trajectories.write_metric_log(spark, odd_dir, location.path)
