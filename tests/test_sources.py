@@ -73,6 +73,18 @@ def test_raw_files_go_through_the_command_line(spark, tmp_path):
     assert_same_rows(chess.read_pgn_archives(spark, data).select("tournament_url", "white"), [("open", "ann")])
 
 
+def test_every_job_explains_itself_on_the_command_line(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--help"])
+    listing = capsys.readouterr().out
+    assert [name for name in cli.jobs() if name not in listing] == []
+
+
+def test_a_jobs_own_options_are_passed_on(spark, small_dir, tmp_path):
+    cli.main(["assign_minibatches", "--data", small_dir, "--epochs", "2", "--result", str(tmp_path / "batches")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "batches")).select("epoch").distinct(), [(1,), (2,)])
+
+
 def test_filters_and_projections_reach_the_scan(spark, small_dir):
     assert "EqualTo(folder,students)" in final_plan(students.students_under_22(spark, small_dir))
     assert "EqualTo(agent,pendulum)" in final_plan(trajectories.gaussian_log_prob(spark, small_dir))
