@@ -19,8 +19,8 @@ NULL_TEXT = "NULL"
 
 # The characters that XML 1.0 does not allow, not even escaped.
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-# An XML file cannot be split for reading, so each is kept to a size that one task reads quickly.
-_ROWS_PER_FILE = 50_000
+# An XML file cannot be split for reading, so each is kept to about the size of an ordinary split.
+_ROWS_PER_FILE = 1_000_000
 
 
 def export_tables(tables: Mapping[TableSpec, DataFrame], location: Folder) -> Folder:
