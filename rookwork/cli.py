@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,8 @@ from rookwork.plans import (
 from rookwork.session import build_session
 from rookwork.sources.files import land
 
+Job = Callable[..., DataFrame]
+
 _MODULES = (loads, chess, students, preparation, fitting, neural, evaluation, trajectories, molecules, events)
 _OPTION_HELP = {
     "output": "location that the job writes under",
@@ -32,44 +35,46 @@ _OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """Every job by name: the public functions that the plan modules define."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run the command that the arguments name: `land`, or one of the `offered` jobs, by default the plans."""
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(argv))
     command, data_dir = options.pop("command"), options.pop("data")
     spark = build_session()
     if command == "land":
         print("Landed:", ", ".join(land(spark, options["source"], data_dir)))
         return
     result_path = options.pop("result")
-    result = jobs()[command](spark, data_dir, **options)
+    result = offered[command](spark, data_dir, **options)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rookwork", description="Run a Spark job over a folder of landed tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     landing = commands.add_parser("land", help="Turn raw files into landed tables.", description=inspect.getdoc(land))
     landing.add_argument("--source", required=True, help="folder of raw files")
     landing.add_argument("--data", required=True, help="folder for the landed tables")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data", required=True, help="folder of landed tables")
         command.add_argument("--result", help="new folder for the result as Parquet; without it, a preview is printed")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            kind = str if option.default is None else type(option.default)
-            command.add_argument(f"--{option.name}", type=kind, default=option.default, help=_OPTION_HELP[option.name])
+            kind = int if option.annotation.startswith("int") else str
+            flag = "--" + option.name.replace("_", "-")
+            command.add_argument(flag, type=kind, default=option.default, help=_OPTION_HELP[option.name])
     return parser

@@ -36,7 +36,7 @@ def with_position(
     for index, first_serial, size in slices:
         shifts[index] = next_position - first_serial
         next_position += size
-    numbered = ordered.selectExpr(f"_serial + {_bigint_array(shifts)}[_slice] AS {quoted(name)}", "*")
+    numbered = ordered.selectExpr(f"_serial + {bigint_array(shifts)}[_slice] AS {quoted(name)}", "*")
     return numbered.drop("_slice", "_serial")
 
 
@@ -58,10 +58,10 @@ def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int, epochs: int = 1
     n_rows = sum(sizes.values()) // epochs
     starts = list(accumulate((sizes.get(number, 0) for number in range(epochs << bits)), initial=0))
     within = f"row_number() OVER (PARTITION BY _bucket ORDER BY _draw, {listed(key)}) - 1"
-    position = f"{_bigint_array(starts)}[_bucket] - (epoch - 1) * {n_rows}L + {within} AS position"
+    position = f"{bigint_array(starts)}[_bucket] - (epoch - 1) * {n_rows}L + {within} AS position"
     return drawn.selectExpr("*", position).drop("_draw", "_bucket"), n_rows
 
 
-def _bigint_array(values: Sequence[int]) -> str:
+def bigint_array(values: Sequence[int]) -> str:
     """SQL for a constant array. One string is much cheaper to plan than thousands of literals."""
     return f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"
