@@ -24,11 +24,12 @@ class Dense(NamedTuple):
     relu: bool = True
     dropout: float = 0.0
 
-    def forward(self, x: np.ndarray, weight: np.ndarray, bias: np.ndarray, rng: np.random.Generator | None) -> tuple:
+    def forward(self, x: np.ndarray, weight: np.ndarray, bias: np.ndarray, seeds: np.ndarray | None) -> tuple:
         """The layer's output, and a memo of what `backward` needs."""
         kept = 1.0
-        if self.dropout and rng is not None:
-            kept = (rng.random(x.shape, dtype=np.float32) >= self.dropout) / x.dtype.type(1 - self.dropout)
+        if self.dropout and seeds is not None:
+            draws = hashed(seeds, np.arange(len(x))[:, None])
+            kept = (draws >= int(self.dropout * 2**64)) / x.dtype.type(1 - self.dropout)
             x = x * kept
         y = weight @ x + bias[:, None]
         y = np.maximum(y, 0) if self.relu else y
@@ -51,7 +52,7 @@ class ConvPool(NamedTuple):
     def fan_in(self) -> int:
         return 9 * self.n_channels
 
-    def forward(self, x: np.ndarray, weight: np.ndarray, bias: np.ndarray, rng: np.random.Generator | None) -> tuple:
+    def forward(self, x: np.ndarray, weight: np.ndarray, bias: np.ndarray, seeds: np.ndarray | None) -> tuple:
         """As for `Dense`. The convolution is one product of the weights with every pixel's patch."""
         side, n = math.isqrt(len(x) // self.n_channels), x.shape[1]
         padded = np.pad(x.reshape(self.n_channels, side, side, n), [(0, 0), (1, 1), (1, 1), (0, 0)])
@@ -109,11 +110,11 @@ class Network(NamedTuple):
         draws = [rng.uniform(-1, 1, (layer.fan_in + 1) * layer.n_units) / layer.fan_in**0.5 for layer in self.layers]
         return np.concatenate(draws).astype(np.float32)
 
-    def forward(self, params: np.ndarray, inputs: np.ndarray, rng: np.random.Generator | None = None):
-        """One row of outputs per row of inputs, and what `backward` needs. Dropout applies only with `rng`."""
+    def forward(self, params: np.ndarray, inputs: np.ndarray, seeds: np.ndarray | None = None):
+        """One row of outputs per row of inputs, and what `backward` needs. Dropout needs `seeds`, one per row."""
         x, memos = np.ascontiguousarray(self.decode(inputs).T, params.dtype), []
-        for layer, (weight, bias) in zip(self.layers, self.unpack(params)):
-            x, memo = layer.forward(x, weight, bias, rng)
+        for depth, (layer, (weight, bias)) in enumerate(zip(self.layers, self.unpack(params))):
+            x, memo = layer.forward(x, weight, bias, None if seeds is None else hashed(seeds, depth))
             memos.append((layer, weight, memo))
         return x.T, memos
 
@@ -132,6 +133,17 @@ def perceptron(sizes: Sequence[int], dropout: float = 0.0) -> Network:
     return Network(tuple(Dense(*shape, depth < last, dropout if depth else 0.0) for depth, shape in shapes))
 
 
+def hashed(values: np.ndarray, *salts: np.ndarray | int) -> np.ndarray:
+    """64 random bits for each non-negative integer, anew for any other salts. The constants are SplitMix64's."""
+    bits = values.astype(np.uint64)
+    for salt in salts:
+        bits = bits + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+        bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+        bits ^= bits >> 31
+    return bits
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     """Log-probabilities along the last axis, finite even for very large logits."""
     shifted = logits - logits.max(axis=-1, keepdims=True)

@@ -16,7 +16,6 @@ from rookwork.functions.randomness import DEFAULT_SEED
 from rookwork.models.shards import shard_count
 from rookwork.sources.tables import summary_frame
 
-_FOREST_SHARD_ROWS = 2000
 # Below this share of its squared trace, the determinant of a covariance matrix is rounding noise.
 _SINGULAR = 1e-13
 
@@ -66,20 +65,21 @@ def fit_forest(
     if n_rows == 0:
         return None
     stages = [VectorAssembler(inputCols=list(features), outputCol="features")]
-    # MLlib wants a row for every category, and one more category is kept for values that it has not seen.
-    if max_categories and n_rows > max_categories:
-        stages.append(
-            VectorIndexer(maxCategories=max_categories, inputCol="features", outputCol="indexed", handleInvalid="keep")
-        )
+    if max_categories:
+        stages.append(VectorIndexer(maxCategories=max_categories, inputCol="features", outputCol="indexed"))
     forest = RandomForestRegressor(
         featuresCol=stages[-1].getOutputCol(), numTrees=n_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
-    shards = shard_count(n_rows, _FOREST_SHARD_ROWS, n_rows * (len(features) + n_trees))
+    shards = shard_count(n_rows, n_rows * (len(features) + n_trees))
     laid_out = train.repartition(shards, *key).sortWithinPartitions(*key).select(*features, "label").persist()
     try:
-        return Pipeline(stages=[*stages, forest]).fit(laid_out)
+        model = Pipeline(stages=[*stages, forest]).fit(laid_out)
     finally:
         laid_out.unpersist()
+    # MLlib wants a training row for every category, so the one for unseen values is added only now.
+    for indexer in model.stages[1:-1]:
+        indexer.set(indexer.handleInvalid, "keep")
+    return model
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Training rows, dealt into shards of bounded size and cached on the executors as arrays.
 
-Rows are dealt by a hash of their key, so the same rows give the same shards however they were stored,
-and a lost shard is rebuilt from its lineage. Each pass over the shards is one Spark job.
+Keys are put in one order by their hash, and each shard takes a stretch of it. A key's number in that order
+thus depends neither on how the rows were stored nor on how many shards there are. A lost shard is rebuilt
+from its lineage, and each pass over the shards is one Spark job.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rookwork.functions.columns import listed
 
 # Columns by name, each with one entry or one row of entries per example.
 Batch = dict[str, np.ndarray]
@@ -22,6 +26,8 @@ Batch = dict[str, np.ndarray]
 _ROWS_PER_SHARD = 250_000
 _VALUES_PER_SHARD = 8_000_000
 _SHARDS_FOR_SMALL_INPUTS = 8
+# Below this share of a full shard, another task costs more than it saves.
+_SMALLEST_USEFUL_LOAD = 0.01
 _RESULTS_PER_MERGE = 32
 
 
@@ -30,27 +36,32 @@ class Shards:
 
     `rows` has the key, a `subset` ('train', or another name to be measured only), `inputs`, and whatever
     else the objective reads, all without nulls. Rows with equal `key` stay together, in the order of
-    `within_key`. A shard gets at least about `min_rows` training rows.
+    `within_key`, and `key_no` numbers the `n_keys` training keys. The `count` of shards only divides the
+    work; by default it follows the size of the rows.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], min_rows: int, within_key: Sequence[str] = ()) -> None:
-        self.n_train, n_values = rows.selectExpr("count_if(subset = 'train')", "sum(size(inputs))").first()
-        self.count = shard_count(self.n_train, min_rows, n_values or 0)
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], within_key: Sequence[str] = (), count: int | None = None
+    ) -> None:
+        sizes = rows.selectExpr("count_if(subset = 'train')", "count(*)", "coalesce(sum(size(inputs)), 0)")
+        self.n_train, n_rows, n_values = sizes.first()
+        self.count = count or shard_count(n_rows, n_values)
         columns = [name for name in rows.columns if name not in (*key, *within_key, "subset")]
-        dealt = rows.repartition(self.count, *key).sortWithinPartitions(*key, *within_key)
-        packed = dealt.mapInArrow(partial(_pack, key, columns), "arrays binary")
+        place = f"shiftrightunsigned(xxhash64({listed(key)}), 32)"
+        dealt = rows.repartitionById(self.count, F.expr(f"int(shiftright({place} * {self.count}, 32))"))
+        ordered = dealt.sortWithinPartitions(F.expr(place), *key, *within_key)
+        packed = ordered.mapInArrow(partial(_pack, key, columns), "arrays binary")
         # Training reuses the same arrays in hundreds of short jobs, which an RDD runs without planning each anew.
         self._shards = packed.rdd.mapPartitionsWithIndex(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        n_keys = self._shards.mapValues(_count_training_keys).collectAsMap()
+        self._first_keys = np.cumsum([0, *(n_keys.get(shard, 0) for shard in range(self.count))])
+        self.n_keys = int(self._first_keys[-1])
 
-    def total(self, work: Callable[[int, dict[str, Batch]], dict]) -> dict:
-        """Apply `work` to every shard's number and subsets, and add up the results name by name, in a tree."""
-        depth = max(1, math.ceil(math.log(self.count, _RESULTS_PER_MERGE)))
-        return self._shards.map(lambda shard: work(*shard)).treeReduce(_add, depth)
-
-    def fewest_keys(self) -> int:
-        """The number of training keys in the smallest shard that has any."""
-        trained = self._shards.values().filter(lambda subsets: "train" in subsets)
-        return int(trained.map(lambda subsets: subsets["train"]["key_no"][-1] + 1).min())
+    def total(self, work: Callable[[dict[str, Batch]], dict]) -> dict:
+        """Apply `work` to every shard's subsets, and add up the results name by name, in a tree."""
+        results = self._shards.map(partial(_numbered, self._first_keys)).map(work)
+        depth = math.ceil(math.log(self.count, _RESULTS_PER_MERGE))
+        return results.treeReduce(_add, max(depth, 1))
 
     def __enter__(self) -> Shards:
         return self
@@ -59,10 +70,10 @@ class Shards:
         self._shards.unpersist()
 
 
-def shard_count(n_rows: int, min_rows: int, n_values: int) -> int:
-    """How many shards to train on. It depends on the data alone, so that results do not vary with the cluster."""
-    needed = math.ceil(max(n_rows / _ROWS_PER_SHARD, n_values / _VALUES_PER_SHARD))
-    return max(1, needed, min(_SHARDS_FOR_SMALL_INPUTS, n_rows // min_rows))
+def shard_count(n_rows: int, n_values: int) -> int:
+    """Enough shards to bound their size, and to keep a few cores busy on a small input."""
+    load = max(n_rows / _ROWS_PER_SHARD, n_values / _VALUES_PER_SHARD)
+    return max(1, math.ceil(load), min(_SHARDS_FOR_SMALL_INPUTS, int(load / _SMALLEST_USEFUL_LOAD)))
 
 
 def as_matrix(arrays: pa.Array) -> np.ndarray:
@@ -97,6 +108,15 @@ def _unpack(shard_no: int, rows: Iterator) -> Iterator[tuple[int, dict[str, Batc
     return ((shard_no, pickle.loads(row.arrays)) for row in rows)
 
 
+def _count_training_keys(subsets: dict[str, Batch]) -> int:
+    return int(subsets["train"]["key_no"][-1]) + 1 if "train" in subsets else 0
+
+
+def _numbered(first_keys: np.ndarray, shard: tuple[int, dict[str, Batch]]) -> dict[str, Batch]:
+    shard_no, subsets = shard
+    return {name: rows | {"key_no": rows["key_no"] + first_keys[shard_no]} for name, rows in subsets.items()}
+
+
 def _add(left: dict, right: dict) -> dict:
     merged = dict(left)
     for name, value in right.items():

@@ -14,7 +14,7 @@ from rookwork.models.fingerprints import N_BITS, packed_observation, unpack_obse
 from rookwork.models.networks import ConvPool, Dense, Network, log_softmax, perceptron, sigmoid
 from rookwork.models.scoring import weights_table, with_outputs
 from rookwork.models.shards import Batch, Shards
-from rookwork.models.training import Fit, Objective, fit_full_batch, fit_minibatches
+from rookwork.models.training import Fit, Objective, Schedule, fit_full_batch, fit_minibatches
 from rookwork.operators.features import feature_array, minmax_scale, standardize
 from rookwork.operators.metrics import top_class
 from rookwork.operators.profiling import ColumnStats, column_stats
@@ -27,10 +27,9 @@ IMAGE_NETWORK = Network(
 )
 CANDIDATE_CRITIC = Network(perceptron([N_BITS + 1, 64, 32, 1]).layers, decode=unpack_observations)
 
-# Below this many rows per shard, a full-batch step gains less from another task than the task costs.
-_FULL_BATCH_SHARD_ROWS = 1500
-# With fewer batches per shard than this, an epoch would make too few updates.
-_BATCHES_PER_SHARD = 3
+CLASSIFIER_SCHEDULE = Schedule(epochs=50, updates_per_epoch=3, min_batch=128)
+IMAGE_SCHEDULE = Schedule(epochs=50, updates_per_epoch=4, min_batch=100)
+CRITIC_SCHEDULE = Schedule(epochs=10, updates_per_epoch=12, min_batch=64)
 
 _EPOCH_HISTORY = "epoch int, subset string, n_rows bigint, loss double, accuracy double"
 _STEP_HISTORY = "step int, loss double"
@@ -49,34 +48,24 @@ def train_classifier(
     key: Sequence[str],
     features: Sequence[str],
     network: Network,
-    epochs: int = 50,
-    batch_size: int = 128,
-    rate: float = 0.001,
-    seed: int = DEFAULT_SEED,
+    schedule: Schedule = CLASSIFIER_SCHEDULE,
 ) -> Trained:
     """Learn `label` from the features, and add the columns of `top_class`. The weights take unscaled features."""
     ranges = column_stats(rows.where("subset = 'train'"), features)
     examples = _scaled_examples(rows.where("subset != 'test'"), key, ranges)
-    with Shards(examples, key, _BATCHES_PER_SHARD * batch_size) as shards:
-        fit = fit_minibatches(shards, Objective(network, negative_log_likelihood), epochs, batch_size, rate, seed)
+    with Shards(examples, key) as shards:
+        fit = fit_minibatches(shards, Objective(network, negative_log_likelihood), schedule)
     fit = fit._replace(params=_for_unscaled_inputs(network, fit.params, ranges))
     scored = top_class(with_outputs(rows, network, fit.params, feature_array(features), "logits"))
     return _trained(scored, network, fit, _EPOCH_HISTORY)
 
 
-def train_image_classifier(
-    images: DataFrame,
-    key: Sequence[str],
-    epochs: int = 50,
-    batch_size: int = 100,
-    rate: float = 0.001,
-    seed: int = DEFAULT_SEED,
-) -> Trained:
+def train_image_classifier(images: DataFrame, key: Sequence[str], schedule: Schedule = IMAGE_SCHEDULE) -> Trained:
     """Learn `label` from `pixels`, and add the columns of `top_class`. Epoch 1 and every fifth are measured."""
     examples = images.where("subset != 'test'").select(*key, "subset", "label", F.col("pixels").alias("inputs"))
-    objective, measured = Objective(IMAGE_NETWORK, negative_log_likelihood), {1, *range(5, epochs + 1, 5)}
-    with Shards(examples, key, _BATCHES_PER_SHARD * batch_size) as shards:
-        fit = fit_minibatches(shards, objective, epochs, batch_size, rate, seed, measured)
+    objective, measured = Objective(IMAGE_NETWORK, negative_log_likelihood), {1, *range(5, schedule.epochs + 1, 5)}
+    with Shards(examples, key) as shards:
+        fit = fit_minibatches(shards, objective, schedule, measured)
     scored = top_class(with_outputs(images, IMAGE_NETWORK, fit.params, "pixels", "logits"))
     return _trained(scored, IMAGE_NETWORK, fit, _EPOCH_HISTORY)
 
@@ -98,26 +87,19 @@ def train_regressor(
     ranges = column_stats(train, [*features, "label"])
     label = ranges.pop("label")
     examples = standardize(_scaled_examples(train, key, ranges), {"label": label}, if_constant=0.0)
-    with Shards(examples, key, _FULL_BATCH_SHARD_ROWS) as shards:
+    with Shards(examples, key) as shards:
         fit = fit_full_batch(shards, Objective(network, squared_error), network.random_parameters(seed), steps, rate)
     fit = fit._replace(params=_for_unscaled_outputs(network, _for_unscaled_inputs(network, fit.params, ranges), label))
     scored = with_outputs(rows, network, fit.params, feature_array(features), "_outputs")
     return _trained(scored.selectExpr("*", "_outputs[0] AS prediction").drop("_outputs"), network, fit, _STEP_HISTORY)
 
 
-def train_candidate_critic(
-    candidates: DataFrame,
-    key: Sequence[str],
-    epochs: int = 10,
-    batch_size: int = 64,
-    rate: float = 0.001,
-    seed: int = DEFAULT_SEED,
-) -> Trained:
+def train_candidate_critic(candidates: DataFrame, key: Sequence[str], schedule: Schedule = CRITIC_SCHEDULE) -> Trained:
     """Learn `reward` from a fingerprint's `bits` and `steps_left` under squared error, and add the critic's `value`."""
     observed = candidates.withColumn("inputs", packed_observation("bits", "steps_left"))
     examples = observed.select(*key, "subset", "inputs", F.col("reward").alias("label"))
-    with Shards(examples, key, _BATCHES_PER_SHARD * batch_size) as shards:
-        fit = fit_minibatches(shards, Objective(CANDIDATE_CRITIC, squared_error), epochs, batch_size, rate, seed)
+    with Shards(examples, key) as shards:
+        fit = fit_minibatches(shards, Objective(CANDIDATE_CRITIC, squared_error), schedule)
     scored = with_outputs(observed, CANDIDATE_CRITIC, fit.params, "inputs", "_outputs")
     valued = scored.selectExpr("*", "_outputs[0] AS value").drop("inputs", "_outputs")
     return _trained(valued, CANDIDATE_CRITIC, fit, "epoch int, subset string, n_rows bigint, loss double")
@@ -132,7 +114,7 @@ def fit_sigmoid_unit(
         *key, "label", F.lit("train").alias("subset"), feature_array(features).alias("inputs")
     )
     objective = Objective(network, squared_error_of_sigmoid)
-    with Shards(examples, key, 4 * _FULL_BATCH_SHARD_ROWS) as shards:
+    with Shards(examples, key) as shards:
         fit = fit_full_batch(shards, objective, np.zeros(network.n_parameters), steps, rate)
     terms = [(*term, last["loss"]) for last in fit.history[-1:] for term in zip([*features, "bias"], fit.params)]
     result = summary_frame(rows.sparkSession, terms, "term string, weight double, loss double")

@@ -1,7 +1,8 @@
 """Jobs that train or apply neural networks.
 
-Training writes the reports `history` and `weights`. Scoring takes the path of such `weights`; without it, it uses
-`probe_weights`, whose outputs serve to check a deployment and predict nothing.
+Training writes the reports `history` and `weights`, with any scaling of features and labels folded into the weights.
+Options such as `epochs` change the model's own `Schedule`. Scoring takes the path of such `weights`; without it, the
+jobs for states and images use `probe_weights`, whose outputs serve to check a deployment and predict nothing.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from rookwork.models import agents, distributions, scoring, supervised
 from rookwork.models.fingerprints import graph_fingerprints
 from rookwork.models.networks import Network, perceptron
 from rookwork.models.supervised import IMAGE_NETWORK
+from rookwork.models.training import Schedule
 from rookwork.operators import metrics
 from rookwork.operators.episodes import STEP_KEY
 from rookwork.operators.molecules import CANDIDATE_KEY, horizon_reward
 from rookwork.operators.relational import union_all
 from rookwork.operators.sampling import exact_split, hold_out_dev, random_split, three_way
 from rookwork.session import concurrently
-from rookwork.sources.datasets import write_report
-from rookwork.sources.lines import LINE_KEY, numeric_rows, read_folder
+from rookwork.sources.datasets import quarantine, write_report
+from rookwork.sources.lines import LINE_KEY, number_fields, numeric_rows, read_folder, sheet_rows
 from rookwork.sources.storage import Folder, materialize, output_folder
 from rookwork.sources.tables import (
     ACCOUNT_KEY,
@@ -36,39 +38,87 @@ from rookwork.sources.tables import (
     summary_frame,
 )
 
+_CREDIT_NETWORK = perceptron([len(CREDIT_FEATURES), 100, 100, 50, 2], dropout=0.1)
+_SONG_NETWORK = perceptron([len(SONG_FEATURES), 100, 50, 25, 1])
+_PREDICTED_DEFAULT = "int(p_default > 0.5D) AS predicted"
+
 _VALUE_FIGURES = "mean_value double, return_error double, target_copies bigint"
 # How each logging agent learns, and the figures besides the loss that its history holds.
 _LEARNERS = {
     "dqn": (agents.PLAIN_Q, _VALUE_FIGURES),
     "c51": (agents.DISTRIBUTIONAL_Q, _VALUE_FIGURES),
-    "pendulum": (agents.ACTOR_CRITIC, "policy_loss double, value_loss double"),
+    "pendulum": (agents.ACTOR_CRITIC, "policy_loss double, value_loss double, refused_share double"),
 }
 
 
 def credit_default_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int | None = None,
+    updates_per_epoch: int | None = None,
 ) -> DataFrame:
     """Split the complete, labelled accounts 60/20/20, train a network, and give each its probability of default."""
     accounts = materialize(exact_split(_labelled_accounts(spark, data_dir), ACCOUNT_KEY, subset=three_way))
-    network = perceptron([len(CREDIT_FEATURES), 100, 100, 50, 2], dropout=0.1)
-    model = supervised.train_classifier(accounts, ACCOUNT_KEY, CREDIT_FEATURES, network, epochs)
+    schedule = _changed(supervised.CLASSIFIER_SCHEDULE, epochs=epochs, updates_per_epoch=updates_per_epoch)
+    model = supervised.train_classifier(accounts, ACCOUNT_KEY, CREDIT_FEATURES, _CREDIT_NETWORK, schedule)
     _save(output_folder(spark, output, "credit-model"), history=model.history, weights=model.weights)
     scored = model.result.selectExpr(*ACCOUNT_KEY, "subset", "label AS defaulted", "exp(log_probs[1]) AS p_default")
-    return scored.selectExpr("*", "int(p_default > 0.5D) AS predicted")
+    return scored.selectExpr("*", _PREDICTED_DEFAULT)
+
+
+def score_credit_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None, weights: str | None = None
+) -> DataFrame:
+    """The probability of default of every account in the sheet exports, from saved weights.
+
+    Without `weights`, the model is first trained and saved. A line with a missing feature gets no score, and one
+    with a wrong number of fields is set aside in `quarantine/sheets`.
+    """
+    location = output_folder(spark, output, "credit-scores")
+    if weights is None:
+        credit_default_classifier(spark, data_dir, location.path)
+    params = scoring.read_weights(spark, _CREDIT_NETWORK, weights or (location / "weights").path)
+    lines = sheet_rows(read_folder(spark, data_dir, "sheets"), ["id", "sex", *CREDIT_FEATURES, "defaulted"])
+    refused = lines.where("NOT complete").selectExpr(*LINE_KEY, "line", "'fields' AS reason")
+    quarantine(refused, location, "sheets", [*LINE_KEY, "line"])
+    scored = scoring.with_outputs_if_finite(lines.where("complete"), _CREDIT_NETWORK, params, CREDIT_FEATURES, "logits")
+    label = "if(defaulted IN (0D, 1D), try_cast(defaulted AS int), NULL) AS defaulted"
+    chances = scored.selectExpr(*LINE_KEY, label, "1 / (1 + exp(logits[0] - logits[1])) AS p_default")
+    return chances.selectExpr("*", _PREDICTED_DEFAULT)
 
 
 def song_year_regressor(spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 100) -> DataFrame:
     """Split the complete songs 60/20/20, train a network, and predict each song's release year."""
     songs = numeric_rows(read_folder(spark, data_dir, "songs"), ["label", *SONG_FEATURES])
     songs = materialize(exact_split(songs, LINE_KEY, subset=three_way))
-    network = perceptron([len(SONG_FEATURES), 100, 50, 25, 1])
-    model = supervised.train_regressor(songs, LINE_KEY, SONG_FEATURES, network, steps)
+    model = supervised.train_regressor(songs, LINE_KEY, SONG_FEATURES, _SONG_NETWORK, steps)
     _save(output_folder(spark, output, "song-model"), history=model.history, weights=model.weights)
     return model.result.selectExpr(*LINE_KEY, "subset", "label AS year", "prediction")
 
 
+def score_song_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, weights: str | None = None
+) -> DataFrame:
+    """The predicted release year of every landed song, labelled or not, from saved weights.
+
+    Without `weights`, the model is first trained and saved. A line with a missing feature gets no prediction.
+    """
+    location = output_folder(spark, output, "song-scores")
+    if weights is None:
+        song_year_regressor(spark, data_dir, location.path)
+    params = scoring.read_weights(spark, _SONG_NETWORK, weights or (location / "weights").path)
+    songs = number_fields(read_folder(spark, data_dir, "songs"), ["year", *SONG_FEATURES]).where("complete")
+    scored = scoring.with_outputs_if_finite(songs, _SONG_NETWORK, params, SONG_FEATURES, "outputs")
+    return scored.selectExpr(*LINE_KEY, "year", "outputs[0] AS prediction")
+
+
 def train_image_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int | None = None,
+    updates_per_epoch: int | None = None,
 ) -> DataFrame:
     """Train the convolutional network on four fifths of the training images, and classify all labelled images.
 
@@ -79,7 +129,8 @@ def train_image_classifier(
     split = exact_split(images.where("subset = 'train'"), ["image_id"], role=hold_out_dev)
     roles = split.unionByName(images.where("subset = 'test'").selectExpr("*", "subset AS role"))
     examples = materialize(roles.selectExpr("image_id", "role AS subset", "label", "pixels"))
-    model = supervised.train_image_classifier(examples, ["image_id"], epochs)
+    schedule = _changed(supervised.IMAGE_SCHEDULE, epochs=epochs, updates_per_epoch=updates_per_epoch)
+    model = supervised.train_image_classifier(examples, ["image_id"], schedule)
     scored = write_report(model.result.drop("pixels", "log_probs"), location, "predictions")
     tested = scored.where("subset = 'test'").select("subset", "label", "logits")
     test_metrics = metrics.classification_metrics(tested, ["subset"])
@@ -94,27 +145,37 @@ def fit_sigmoid_unit(spark: SparkSession, data_dir: str, output: str | None = No
     return model.result
 
 
-def train_q_networks(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 3) -> DataFrame:
+def train_q_networks(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int | None = None,
+    updates_per_epoch: int | None = None,
+    copy_every: int | None = None,
+) -> DataFrame:
     """Fit the plain and the distributional action-value network to all logged transitions of their agents.
 
     Returns figures per agent, epoch and subset; epoch 0 is the untrained network. The loss may rise, because
     its targets move as values spread back through the episodes. Progress shows in `return_error`, the mean
     distance of the taken action's value from the discounted return that was logged after it.
     """
-    train = partial(_train_agent, output_folder(spark, output, "q-networks"), data_dir, epochs)
+    changes = {"epochs": epochs, "updates_per_epoch": updates_per_epoch, "copy_every": copy_every}
+    train = partial(_train_agent, output_folder(spark, output, "q-networks"), data_dir, **changes)
     return union_all(concurrently(spark, partial(train, "dqn"), partial(train, "c51")))
 
 
-def train_actor_critic(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 5) -> DataFrame:
+def train_actor_critic(
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int | None = None
+) -> DataFrame:
     """Fit the pendulum's policy and value network to all logged ten-step rollouts under the clipped loss.
 
     Returns the losses per epoch and subset. Epoch 0 is the untrained network.
     """
-    return _train_agent(output_folder(spark, output, "actor-critic"), data_dir, epochs, "pendulum")
+    return _train_agent(output_folder(spark, output, "actor-critic"), data_dir, "pendulum", epochs=epochs)
 
 
 def train_candidate_critic(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 10
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int | None = None
 ) -> DataFrame:
     """Fit a critic that values a candidate molecule from its fingerprint and the steps left; value every candidate.
 
@@ -123,7 +184,8 @@ def train_candidate_critic(
     candidates = read_table(spark, data_dir, "molecule_candidates")
     prints = graph_fingerprints(spread(candidates), CANDIDATE_KEY)
     observed = random_split(horizon_reward(candidates).join(prints, list(CANDIDATE_KEY)), CANDIDATE_KEY, 0.8)
-    model = supervised.train_candidate_critic(materialize(observed), CANDIDATE_KEY, epochs)
+    schedule = _changed(supervised.CRITIC_SCHEDULE, epochs=epochs)
+    model = supervised.train_candidate_critic(materialize(observed), CANDIDATE_KEY, schedule)
     _save(output_folder(spark, output, "candidate-critic"), history=model.history, weights=model.weights)
     return model.result.select(*CANDIDATE_KEY, "subset", "steps_left", "reward", "value")
 
@@ -166,9 +228,14 @@ def _intact_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "images").where(is_image("pixels"))
 
 
-def _train_agent(location: Folder, data_dir: str, epochs: int, agent: str) -> DataFrame:
+def _changed(schedule: Schedule, **changes: int | None) -> Schedule:
+    return schedule._replace(**{name: value for name, value in changes.items() if value is not None})
+
+
+def _train_agent(location: Folder, data_dir: str, agent: str, **changes: int | None) -> DataFrame:
     spark, (learner, figures) = location.spark, _LEARNERS[agent]
-    fit = agents.fit_agent(read_steps(spark, data_dir, agent), learner, epochs)
+    learner = learner._replace(schedule=_changed(learner.schedule, **changes))
+    fit = agents.fit_agent(read_steps(spark, data_dir, agent), learner)
     schema = f"agent string, epoch int, subset string, updates bigint, n_rows bigint, loss double, {figures}"
     history = summary_frame(spark, [record | {"agent": agent} for record in fit.history], schema)
     weights = scoring.weights_table(spark, learner.objective.network, fit.params)

@@ -42,13 +42,20 @@ def test_gradient_equals_the_slope_of_the_loss(name):
     params = objective.network.random_parameters(5).astype(np.float64)
 
     def run(at):
-        return objective.run(at, params, batch, np.random.default_rng(6))
+        return objective.run(at, params, batch, np.arange(6))
 
     for nudge in rng.normal(size=(5, len(params))) * 1e-8:
         change = run(params + nudge)[0]["loss"].sum() - run(params - nudge)[0]["loss"].sum()
         assert change != 0 and run(params)[1]() @ nudge == pytest.approx(change / 2, rel=1e-4, abs=0)
 
 
+def test_a_huge_ratio_counts_in_full_and_one_that_overflows_is_refused():
+    batch = {"action": np.zeros(2), "log_prob": np.array([-60, -1e4]), "advantage": -np.ones(2), "target": np.zeros(2)}
+    figures, gradient = agents.clipped_actor_critic_error(np.zeros((2, 3)), batch, clip=0.2)
+    assert figures["policy_loss"] == pytest.approx([math.exp(60) / (math.log(2) * math.sqrt(2 * math.pi)), 0])
+    assert figures["refused_share"].tolist() == [False, True] and np.isfinite(gradient).all()
+
+
 def test_task_code_loads_where_the_package_is_not_installed():
     shipped = cloudpickle.dumps([agents.DISTRIBUTIONAL_Q.objective, supervised.CANDIDATE_CRITIC])
     script = "import pickle, sys; sys.modules['rookwork'] = None; pickle.load(sys.stdin.buffer)"

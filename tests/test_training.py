@@ -5,15 +5,16 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rookwork.models import agents, scoring, supervised
 from rookwork.models.networks import perceptron
 from rookwork.models.shards import Shards, shard_count
-from rookwork.models.training import Objective, fit_minibatches
+from rookwork.models.training import Objective, Schedule, fit_minibatches
 from rookwork.plans import molecules_sql, neural
 from rookwork.sources.datasets import read_report
 from rookwork.sources.tables import CREDIT_FEATURES
-from tests.support import assert_same_rows, frame, land, run_sql
+from tests.support import assert_same_rows, file_lines, frame, land, run_sql
 
 
 def written(location, name):
@@ -50,6 +51,29 @@ def test_credit_defaults_are_predicted_better_than_by_the_base_rate(spark, small
     assert (scored.predicted == (scored.p_default > 0.5)).all()
     assert written(location, "history").subset.value_counts().to_dict() == {"train": 50, "dev": 50}
 
+    sheets = neural.score_credit_sheets(spark, small_dir, weights=f"{location.path}/weights").toPandas()
+    test = sheets.dropna()
+    assert len(test) > 200 and mean_nll(test.p_default) <= 0.9 * mean_nll(test.defaulted.mean())
+
+
+def test_saved_credit_weights_reproduce_the_training_jobs_scores(spark, small_dir, location, tmp_path):
+    trained = neural.credit_default_classifier(spark, small_dir, location.path, epochs=1).first()
+    account = pd.read_parquet(f"{small_dir}/credit_accounts.parquet").set_index("account_id").loc[trained.account_id]
+    features = ",".join(str(account[name]) for name in CREDIT_FEATURES)
+    lines = [f"1,1,{features},1", "header", f"7,2,{features},1", f"x,,{features},2", "1," * 13 + "n/a,0", "1,2"]
+    data_dir = land(tmp_path, file_lines=file_lines("sheets", lines))
+    scored = neural.score_credit_sheets(spark, data_dir, location.path, f"{location.path}/weights")
+    score = (trained.p_default, trained.predicted)
+    assert_same_rows(scored, [(1, 3, 1, *score), (1, 4, None, *score), (1, 5, 0, None, None)])
+    assert_same_rows(spark.read.parquet(f"{location.path}/quarantine/sheets").select("line"), [("1,2",)])
+
+
+def test_saved_song_weights_reproduce_the_training_jobs_predictions(spark, small_dir, location):
+    trained = neural.song_year_regressor(spark, small_dir, location.path, steps=3).drop("subset")
+    scored = neural.score_song_files(spark, small_dir, weights=f"{location.path}/weights")
+    assert_same_rows(scored.dropna(), trained)
+    assert scored.where("prediction IS NULL").count() > 0
+
 
 def test_song_years_are_predicted_better_than_by_the_mean(spark, small_dir):
     test = neural.song_year_regressor(spark, small_dir).where("subset = 'test'").toPandas()
@@ -65,19 +89,39 @@ def test_images_are_classified_well_above_chance(spark, large_dir, location):
     assert sorted(set(written(location, "history").epoch)) == [1, *range(5, 51, 5)]
 
 
-def test_training_does_not_depend_on_how_the_rows_are_stored(spark):
-    rng, objective = np.random.default_rng(9), Objective(perceptron([2, 4, 1], 0.1), supervised.squared_error)
+@pytest.mark.parametrize("n_shards", [1, 3, 40])
+def test_any_number_of_shards_equals_minibatch_adam_on_one_machine(spark, n_shards):
+    def halfway_to_frozen(network, frozen, batch):
+        return {"label": (batch["label"] + network.forward(frozen, batch["inputs"])[0][:, 0]) / 2}
+
+    rng, network = np.random.default_rng(9), perceptron([2, 8, 1], 0.2)
+    objective = Objective(network, supervised.squared_error, halfway_to_frozen, precision=np.float64)
+    schedule = Schedule(epochs=2, updates_per_epoch=5, min_batch=50, rate=0.05, copy_every=4)
     rows = [(n, "train" if n % 5 else "dev", rng.normal(size=2).tolist(), rng.normal()) for n in range(200)]
+    examples = frame(spark, "id int, subset string, inputs array<double>, label double", rows)
+    with Shards(examples.repartition(n_shards % 7), ["id"], count=n_shards) as shards:
+        fit = fit_minibatches(shards, objective, schedule)
+
+    train = examples.where("subset = 'train'").orderBy(F.shiftrightunsigned(F.xxhash64("id"), 32)).toPandas()
+    w = frozen = network.random_parameters(schedule.seed).astype(np.float64)
+    m = v = 0
+    for t, (epoch, batch_no) in enumerate(np.ndindex(2, 3), start=1):
+        picked = np.flatnonzero(schedule.batch_numbers(np.arange(160), 3, epoch) == batch_no)
+        batch = {"inputs": np.stack(train.inputs[picked]), "label": train.label[picked].to_numpy()}
+        g = objective.run(w, frozen, batch, schedule.dropout_seeds(picked, epoch))[1]() / len(picked)
+        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g**2
+        w = w - 0.05 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+        frozen = w if t == 4 else frozen
+    assert fit.params == pytest.approx(w, abs=1e-9)
+    assert [(record["subset"], record["n_rows"]) for record in fit.history] == [("dev", 40), ("train", 160)] * 2
 
-    def train(stored, n_partitions):
-        examples = frame(spark, "id int, subset string, inputs array<double>, label double", stored)
-        with Shards(examples.repartition(n_partitions), ["id"], min_rows=50) as shards:
-            assert shards.count == 3
-            return fit_minibatches(shards, objective, epochs=2, batch_size=8, rate=0.01)
 
-    one, other = train(rows, 1), train(rows[::-1], 7)
-    assert np.array_equal(one.params, other.params)
-    assert [(record["subset"], record["n_rows"]) for record in one.history] == [("dev", 40), ("train", 160)] * 2
+def test_batches_keep_their_minimum_size_and_are_dealt_anew_in_each_epoch():
+    schedule, keys = Schedule(epochs=2, updates_per_epoch=8, min_batch=128), np.arange(641)
+    assert [schedule.n_batches(n_keys) for n_keys in (5, 255, 641, 10**9)] == [1, 1, 5, 8]
+    first, second = (schedule.batch_numbers(keys, 5, epoch) for epoch in range(2))
+    assert sorted(np.bincount(first)) == sorted(np.bincount(second)) == [128, 128, 128, 128, 129]
+    assert len(set(zip(first, second))) == 25
 
 
 def test_many_shards_give_the_same_full_batch_updates_as_one(spark, monkeypatch):
@@ -88,9 +132,9 @@ def test_many_shards_give_the_same_full_batch_updates_as_one(spark, monkeypatch)
 
 
 def test_shards_stay_bounded_as_the_data_grows():
-    assert shard_count(10**9, 384, 12 * 10**9) == 4000
-    assert shard_count(10**9, 300, 3072 * 10**9) == 384_000
-    assert shard_count(0, 384, 0) == 1
+    assert shard_count(10**9, 12 * 10**9) == 4000
+    assert shard_count(10**9, 3072 * 10**9) == 384_000
+    assert shard_count(0, 0) == 1
 
 
 def test_q_networks_learn_a_delayed_reward_and_their_weights_can_be_scored(spark, tmp_path, location):
@@ -103,11 +147,12 @@ def test_q_networks_learn_a_delayed_reward_and_their_weights_can_be_scored(spark
     data_dir = land(tmp_path, agent_steps=steps + [(9, *step[1:2], "c51", *step[3:]) for step in steps[:400]])
     history = neural.train_q_networks(spark, data_dir, location.path, epochs=12).toPandas()
 
-    values = neural.score_q_network(spark, data_dir, f"{location.path}/dqn/weights").where("seq = 0").first()
-    assert (values.q_0, values.q_1) == pytest.approx((0, 0.99), abs=0.05)
     held_out = dict(list(history[history.subset == "test"].sort_values("epoch").groupby("agent")))
-    assert held_out["dqn"].return_error.iloc[-1] < 0.05 < held_out["dqn"].return_error.iloc[0]
-    assert len(held_out["c51"]) == 13 and held_out["c51"].loss.is_monotonic_decreasing
+    for agent, score in {"dqn": neural.score_q_network, "c51": neural.score_distribution_network}.items():
+        values = score(spark, data_dir, f"{location.path}/{agent}/weights").where("seq = 0").first()
+        assert (values.q_0, values.q_1) == pytest.approx((0, 0.99), abs=0.05)
+        assert held_out[agent].return_error.iloc[-1] < 0.05 < held_out[agent].return_error.iloc[0]
+    assert len(held_out["c51"]) == 13 and held_out["c51"].loss.iloc[-1] < held_out["c51"].loss.iloc[0] / 5
     with pytest.raises(ValueError, match="do not fit"):
         scoring.read_weights(spark, agents.POLICY_NETWORK, f"{location.path}/dqn/weights")
 
