@@ -15,6 +15,7 @@ from rookwork.functions.columns import finite, is_finite_vector, named
 from rookwork.functions.randomness import DEFAULT_SEED, uniform
 from rookwork.functions.vectors import arg_max
 from rookwork.operators import scans
+from rookwork.operators.joins import present_in
 from rookwork.operators.relational import drop_copies
 from rookwork.operators.scans import Scan
 from rookwork.sources.storage import materialize
@@ -132,7 +133,10 @@ def epsilon_greedy(
     `schedules` gives each agent's epsilon as SQL over `episode` and `frame`; other agents are left out.
     """
     greedy = F.when(is_finite_vector("q", n_actions), arg_max("q")).alias("greedy_action")
-    numbered = number_episodes(steps.select(*STEP_KEY, "done", "agent", greedy).distinct(), frame=FRAME)
+    # Whole runs are kept, because the steps of other agents in a mixed run count towards its episodes and frames.
+    runs = steps.where(F.col("agent").isin(*schedules)).select("run_id").distinct()
+    relevant = present_in(steps.select(*STEP_KEY, "done", "agent", greedy), runs, ["run_id"])
+    numbered = number_episodes(relevant.distinct(), frame=FRAME)
     epsilon = " ".join(f"WHEN '{agent}' THEN double({schedule})" for agent, schedule in schedules.items())
     return (
         numbered.selectExpr(*STEP_KEY, f"CASE agent {epsilon} END AS epsilon", "greedy_action")

@@ -39,13 +39,14 @@ def standardize(rows: DataFrame, stats: dict[str, ColumnStats], if_constant: flo
     return _rescale(rows, {name: (s.mean, s.population_deviation) for name, s in stats.items()}, if_constant)
 
 
-def standardize_in_group(rows: DataFrame, group: Sequence[str], column: str, name: str) -> DataFrame:
+def standardize_in_group(rows: DataFrame, group: Sequence[str], column: str, name: str, row_id: str = "*") -> DataFrame:
     """Add the column less its group's mean, over the group's sample deviation.
 
-    The only row of a group keeps its value; in a larger group of equal values the result is null.
+    The only row of a group keeps its value; in a larger group of equal values the result is null. Counting
+    the rows by their `row_id` lets the statistics read the same columns as the result, and so share its shuffles.
     """
     value = quoted(column)
-    stats = named(_n="count(*)", _mean=f"avg({value})", _deviation=f"stddev_samp({value})")
+    stats = named(_n=f"count({row_id})", _mean=f"avg({value})", _deviation=f"stddev_samp({value})")
     standardized = F.expr(f"""CASE
         WHEN _n = 1 THEN {value}
         WHEN _deviation > {_ROUNDING_NOISE!r}D * abs(_mean) THEN ({value} - _mean) / _deviation

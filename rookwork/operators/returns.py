@@ -30,7 +30,7 @@ def discounted_returns(steps: DataFrame, gamma: float = 0.99, carry: Sequence[st
     """Each step's `discounted_return` to the end of its episode, and the same `standardized` within the episode."""
     numbered = materialize(number_episodes(distinct_steps(steps, "reward", *carry), frame=FRAME))
     returns = scans.discounted_sum(numbered, EPISODE_KEY, "frame", "reward", gamma, "discounted_return")
-    return standardize_in_group(materialize(returns.drop("frame")), EPISODE_KEY, "discounted_return", "standardized")
+    return standardize_in_group(returns.drop("frame"), EPISODE_KEY, "discounted_return", "standardized", row_id="seq")
 
 
 def policy_gradient_loss(steps: DataFrame, gamma: float = 0.99) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import quoted
+from rookwork.functions.columns import named, quoted
 from rookwork.functions.randomness import DEFAULT_SEED, random_bits, uniform
 from rookwork.operators import scans
 from rookwork.operators.joins import lookup
 from rookwork.operators.ranking import shuffle_rows
+from rookwork.operators.relational import drop_copies
 
 # From the number of rows to the size of each subset.
 SplitScheme = Callable[[int], dict[str, int]]
@@ -71,9 +72,18 @@ def oversample_minority(rows: DataFrame, key: Sequence[str], label: str, seed: i
 
 
 def retain_latest(rows: DataFrame, group: Sequence[str], order: str, capacity: Column) -> DataFrame:
-    """The last `capacity` rows of each group, with their `slot` from 1 and their number as `buffer_size`."""
-    aged = scans.running(rows, group, order, _age=scans.total("1").from_end())
-    kept = aged.where(F.col("_age") <= capacity)
+    """The last `capacity` rows of each group, with their `slot` from 1 and their number as `buffer_size`.
+
+    Rows that are equal in group and order are copies, and count once. The keys alone tell which blocks of the order
+    a buffer reaches into, so only those blocks' rows are shuffled whole.
+    """
+    block = f"shiftright({quoted(order)}, {scans.BLOCK_BITS})"
+    blocks = rows.groupBy(*group, *named(_block=block)).agg(F.count_distinct(order).alias("_size"))
+    reached = scans.running(blocks, group, "_block", _later=scans.total("_size").from_end().before())
+    oldest = reached.where(F.col("_later") < capacity).groupBy(*group).agg(*named(_oldest="min(_block)"))
+    recent = lookup(rows, oldest, group, "inner").where(f"{block} >= _oldest").drop("_oldest")
+    age = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(order)))
+    kept = drop_copies(recent, [*group, order]).withColumn("_age", age).where(F.col("_age") <= capacity)
     sized = kept.withColumn("buffer_size", F.count("*").over(Window.partitionBy(*group)).cast("int"))
     return sized.selectExpr("*", "int(buffer_size - _age + 1) AS slot").drop("_age")
 

@@ -71,6 +71,20 @@ def shared_states(messages: DataFrame) -> DataFrame:
     return last_per_key(placed.select("room_id", "seq", "connection", *TARGET_COLUMNS), ["room_id"], ["seq"])
 
 
+def room_rosters(messages: DataFrame) -> DataFrame:
+    """For each room, the JSON message for a newcomer: the last placed target and every open connection's state.
+
+    Each state appears once, so unlike `peer_snapshots` the result is linear in a room's connections.
+    """
+    described = named(
+        n_open="size(roster)",
+        connections="array_join(roster.connection, ',')",
+        has_global="target IS NOT NULL",
+        payload=_payload("roster"),
+    )
+    return _rosters(messages, decisive="has_target").select("room_id", *described)
+
+
 def peer_snapshots(messages: DataFrame) -> DataFrame:
     """For each open connection, the JSON message with the latest state of everyone else in its room.
 
@@ -84,11 +98,11 @@ def peer_snapshots(messages: DataFrame) -> DataFrame:
         n_peers="size(others)",
         peers="array_join(others.connection, ',')",
         has_global="target IS NOT NULL",
-        payload="""concat(
-            '{', coalesce(concat('"global":', target, ','), ''), '"local":[', array_join(others.state, ','), ']}')""",
+        payload=_payload("others"),
     )
     return (
-        _rosters(messages)
+        _rosters(messages, decisive="valid")
+        .where("size(roster) > 0")
         .selectExpr("*", f"explode(sequence(0, size(roster) - 1, {_SNAPSHOTS_PER_TASK})) AS first_seat")
         .repartition("room_id", "first_seat")
         .selectExpr("*", f"explode(sequence(first_seat, {last_seat})) AS seat")
@@ -133,20 +147,21 @@ def _with_message_parts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _rosters(messages: DataFrame) -> DataFrame:
-    """Per occupied room, the open connections with their states as JSON, and any target in its last valid message."""
-    last_valid = "max_by(struct(seq, has_target, body), if(valid, seq, NULL))"
-    member = "struct(connection, get_json_object(last_valid.body, '$.local[0]') AS state)"
-    placed = "if(last_valid.has_target, get_json_object(last_valid.body, '$.global'), NULL)"
-    room = named(
-        roster=f"sort_array(collect_list({member}) FILTER (WHERE open))", target=f"max_by({placed}, last_valid.seq)"
+def _rosters(messages: DataFrame, decisive: str) -> DataFrame:
+    """Per room, the open connections with their states as JSON, and any target in its last `decisive` message."""
+    latest = named(
+        open="max_by(valid, if(valid OR kind = 'close', seq, NULL))",
+        report="max_by(body, if(valid, seq, NULL))",
+        deciding=f"max(if({decisive}, struct(seq, if(has_target, body, NULL) AS placing), NULL))",
     )
-    return (
-        parse_messages(messages)
-        .where("valid OR kind = 'close'")
-        .groupBy(*CLIENT_KEY)
-        .agg(*named(open="max_by(valid, seq)", last_valid=last_valid))
-        .groupBy("room_id")
-        .agg(*room)
-        .where("size(roster) > 0")
+    member = "struct(connection, get_json_object(report, '$.local[0]') AS state)"
+    room = named(
+        roster=f"sort_array(collect_list({member}) FILTER (WHERE open))",
+        target="get_json_object(max(deciding).placing, '$.global')",
     )
+    return parse_messages(messages).groupBy(*CLIENT_KEY).agg(*latest).groupBy("room_id").agg(*room)
+
+
+def _payload(members: str) -> str:
+    shared = """coalesce(concat('"global":', target, ','), '')"""
+    return f"""concat('{{', {shared}, '"local":[', array_join({members}.state, ','), ']}}')"""

@@ -76,6 +76,11 @@ def peer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.peer_snapshots(_messages(spark, data_dir))
 
 
+def room_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each room, the JSON message for a newcomer, with the shared target and every open connection's state."""
+    return telemetry.room_rosters(_messages(spark, data_dir))
+
+
 def target_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported positions that hit their room's latest earlier target."""
     return telemetry.target_hits(_messages(spark, data_dir))

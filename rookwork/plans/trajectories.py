@@ -10,7 +10,6 @@ from rookwork.functions.vectors import arg_max
 from rookwork.models import distributions
 from rookwork.operators import episodes, returns, sampling
 from rookwork.operators.episodes import STEP_KEY
-from rookwork.operators.relational import drop_copies
 from rookwork.sources.datasets import KeyedTable
 from rookwork.sources.storage import output_folder
 from rookwork.sources.tables import read_steps
@@ -147,7 +146,7 @@ def distribution_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _buffers(spark: SparkSession, data_dir: str, *held: str) -> DataFrame:
     steps = read_steps(spark, data_dir, *_BUFFER_CAPACITY).select(*STEP_KEY, "agent", *held)
-    return sampling.retain_latest(drop_copies(steps, STEP_KEY), _BUFFER_KEY, "seq", _by_agent(_BUFFER_CAPACITY))
+    return sampling.retain_latest(steps, _BUFFER_KEY, "seq", _by_agent(_BUFFER_CAPACITY))
 
 
 def _by_agent(values: dict[str, int]) -> Column:
