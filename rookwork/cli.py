@@ -10,6 +10,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from rookwork.plans import (
+    browsing,
     chess,
     evaluation,
     events,
@@ -22,15 +23,21 @@ from rookwork.plans import (
     trajectories,
 )
 from rookwork.session import build_session
-from rookwork.sources.files import land
+from rookwork.sources.landing import land
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (loads, chess, students, preparation, fitting, neural, evaluation, trajectories, molecules, events)
+_MODULES = (loads, chess, browsing, students, preparation, fitting, neural, evaluation, trajectories, molecules, events)
 _OPTION_HELP = {
     "output": "location that the job writes under",
+    "warehouse": "location of the loaded warehouse",
+    "landing": "folder in which the deliveries are kept",
+    "url_id": "url of one tournament",
+    "game_id": "id of one game",
     "weights": "weights table written by a training job",
     "epochs": "number of passes over the rows",
+    "updates_per_epoch": "number of batches that an epoch is divided into",
+    "copy_every": "number of updates between copies of the target network",
     "steps": "number of full-batch updates",
 }
 
@@ -48,8 +55,11 @@ def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
 def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the command that the arguments name: `land`, or one of the `offered` jobs, by default the plans."""
     offered = offered or jobs()
-    options = vars(_parser(offered).parse_args(argv))
+    parser = _parser(offered)
+    options = vars(parser.parse_args(argv))
     command, data_dir = options.pop("command"), options.pop("data")
+    if data_dir is None and options["warehouse"] is None:
+        parser.error("one of --data and --warehouse is required")
     spark = build_session()
     if command == "land":
         print("Landed:", ", ".join(land(spark, options["source"], data_dir)))
@@ -71,9 +81,10 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--data", required=True, help="folder of landed tables")
+        parameters = inspect.signature(job).parameters
+        command.add_argument("--data", required="warehouse" not in parameters, help="folder of landed tables")
         command.add_argument("--result", help="new folder for the result as Parquet; without it, a preview is printed")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
+        for option in list(parameters.values())[2:]:
             kind = int if option.annotation.startswith("int") else str
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, type=kind, default=option.default, help=_OPTION_HELP[option.name])

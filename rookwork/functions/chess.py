@@ -14,8 +14,8 @@ RESULT_TOKENS = ("1-0", "0-1", "1/2-1/2", "*")
 
 _TAG_SECTION = r'(?d)\A(?:\[\w++ ".*"\](?:\n|\z))*+'
 _COMMENT = r"\{[^}]*+\}?|;[^\n]*+"
-_MOVE_NUMBER_OR_GLYPH = r"(?<!\S)(?:\d++\.++|\$\d++(?!\S))"
-_MOVE_SUFFIX = r"(?<![!?])[!?]++(?!\S)"
+_MOVE_NUMBER_OR_GLYPH = r"(?<!\S)\d++\.++|\$\d++(?![^\s$])"
+_MOVE_SUFFIX = r"(?<![!?])[!?]++(?:\$\d++)*+(?!\S)"
 _BLACK_STARTS = r"\A\s*+(?:\$\d++\s++)*+\d++\.\.\."
 _USUAL_NESTING = 3
 

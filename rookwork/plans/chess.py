@@ -1,4 +1,7 @@
-"""Jobs that read chess responses, archives and stored tables without changing the warehouse."""
+"""Jobs that read chess responses, archives and stored tables without changing the warehouse.
+
+A job that takes `warehouse` reads the loaded warehouse at that location, and without it the landed dumps.
+"""
 
 from __future__ import annotations
 
@@ -16,13 +19,15 @@ from rookwork.streaming.backfill import backfill
 from rookwork.streaming.chess import keep_leaderboards, published_leaderboards
 from rookwork.warehouse import archives, loading, ratings, reports, responses
 from rookwork.warehouse.archives import GAME_ORIGIN
-from rookwork.warehouse.schema import PLAYERS, broken_rules
+from rookwork.warehouse.schema import GAME_TURNS, GAMES, PLAYERS, TABLES, TOURNAMENT_GAMES, TableSpec, broken_rules
+from rookwork.warehouse.store import Warehouse
 
 
 def triage_api_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort responses into their six kinds under `accepted`, and set aside the failed and broken ones."""
     location = output_folder(spark, output, "responses")
-    parsed = materialize(responses.parse_responses(spread(read_table(spark, data_dir, "api_responses"))))
+    fetched = spread(read_table(spark, data_dir, "api_responses"))
+    parsed = materialize(responses.parse_responses(fetched, path=responses.PATH_AFTER_ROOT))
 
     def write_accepted(kind: str) -> None:
         rows = responses.accepted(parsed, kind).distinct()
@@ -47,7 +52,7 @@ def read_pgn_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived game's usernames, time, time class and result code, or the reason for refusing it."""
-    games = archives.normalize_tags(read_pgn_archives(spark, data_dir))
+    games = archives.normalize_tags(archives.split_archives(read_table(spark, data_dir, "pgn_files"), moves=False))
     return games.select(*GAME_ORIGIN, "reject", "white", "black", "time_control", "played_at", "time_class", "result")
 
 
@@ -56,20 +61,31 @@ def parse_game_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.explode_turns(archives.read_moves(read_pgn_archives(spark, data_dir)), GAME_ORIGIN)
 
 
-def tournament_game_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tournament's games, numbered and labelled with both usernames and the result."""
-    return reports.game_listing(read_table(spark, data_dir, "games"), read_table(spark, data_dir, "players"))
+def tournament_game_listing(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, url_id: str | None = None
+) -> DataFrame:
+    """Every tournament's games, or those of `url_id`, numbered and labelled with both usernames and the result."""
+    read = partial(_read, spark, data_dir, warehouse)
+    linked = read(GAMES) if warehouse is None else read(GAMES).join(read(TOURNAMENT_GAMES), "game_id")
+    return reports.game_listing(linked, read(PLAYERS), url_id)
+
 
+def rebuild_movetext(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, game_id: int | None = None
+) -> DataFrame:
+    """Every stored game's move text, or that of `game_id`, rebuilt from its turns and result."""
+    read = partial(_read, spark, data_dir, warehouse)
+    return reports.rebuild_movetext(read(GAMES), read(GAME_TURNS), game_id)
 
-def rebuild_movetext(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored game's move text, rebuilt from its turns and result."""
-    return reports.rebuild_movetext(read_table(spark, data_dir, "games"), read_table(spark, data_dir, "game_turns"))
 
+def ranked_leaderboards(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The ten best-rated players per time class, also left as the views `rated_players_<class>_leaderboard`.
 
-def ranked_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated players per time class, also left as the views `rated_players_<class>_leaderboard`."""
-    read_table(spark, data_dir, "players").createOrReplaceTempView("rated_players")
-    return ratings.ranked(ratings.create_leaderboard_views(spark, "rated_players"))
+    For a warehouse, the views are named `loaded_players_<class>_leaderboard`.
+    """
+    view = "rated_players" if warehouse is None else "loaded_players"
+    _read(spark, data_dir, warehouse, PLAYERS).createOrReplaceTempView(view)
+    return ratings.ranked(ratings.create_leaderboard_views(spark, view))
 
 
 def leaderboards_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,9 +96,12 @@ def leaderboards_stream(spark: SparkSession, data_dir: str, output: str | None =
     return published_leaderboards(location)
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def check_foreign_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Write the stored rows whose parent is missing as the report `quarantine/orphans`; count them per missing key."""
-    tables = {name: read_table(spark, data_dir, name) for name in ("players", "games", "game_turns")}
+    audited = (PLAYERS, GAMES, GAME_TURNS) if warehouse is None else TABLES
+    tables = {spec.name: _read(spark, data_dir, warehouse, spec) for spec in audited}
     orphans = write_report(reports.orphan_rows(tables), output_folder(spark, output, "audit") / "quarantine", "orphans")
     return orphans.groupBy("reference", "missing_key").agg(*named(n_rows="count(*)"))
 
@@ -91,3 +110,9 @@ def tournaments_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the tournaments that archives name already have games in the warehouse."""
     pgn_files, games = read_table(spark, data_dir, "pgn_files"), read_table(spark, data_dir, "games")
     return reports.tournaments_already_loaded(pgn_files, games)
+
+
+def _read(spark: SparkSession, data_dir: str, warehouse: str | None, spec: TableSpec) -> DataFrame:
+    if warehouse is None:
+        return read_table(spark, data_dir, spec.name)
+    return Warehouse.existing(spark, warehouse).read(spec)

@@ -12,7 +12,8 @@ def text_at(document: str, path: str) -> str:
     return f"CASE WHEN NOT {blank} THEN json_extract_string({document}, '{path}') END"
 
 
-def _leaderboards(players: str) -> str:
+def leaderboards(players: str) -> str:
+    """The ten best ratings per time class among the players that a query returns."""
     held = [f"SELECT '{c}' AS time_class, username, {c}_rating AS rating FROM p" for c in TIME_CLASSES]
     return f"""
         WITH p AS ({players})
@@ -120,7 +121,7 @@ READABLE_MOVES = rf"""
         FROM (SELECT file_id, game_no, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM spaced)
         WINDOW game AS (PARTITION BY file_id, game_no ORDER BY n)
     ), main_line AS (
-        SELECT *, rtrim(regexp_replace(word, '^\d+\.+', ''), '!?') AS token FROM nested
+        SELECT *, rtrim(regexp_replace(word, '^\d+\.+|(\$\d+)+$', '', 'g'), '!?') AS token FROM nested
         QUALIFY balance = least(0, min(balance) OVER (PARTITION BY file_id, game_no ORDER BY n))
     ), listed AS (
         SELECT file_id, game_no, arg_min(word, n) AS opening, list(token ORDER BY n) FILTER (token <> '') AS tokens
@@ -134,45 +135,70 @@ PARSE_GAME_TURNS = f"""
     SELECT file_id, game_no, turn::INTEGER AS turn, moves[2 * turn - 1] AS white_move, moves[2 * turn] AS black_move
     FROM (SELECT *, unnest(generate_series(1, (len(moves) + 1) // 2)) AS turn FROM ({READABLE_MOVES}))"""
 
-TOURNAMENT_GAME_LISTING = f"""
-    SELECT url_id, row_number() OVER (PARTITION BY url_id ORDER BY game_id) AS game_no, game_id,
-        w.username AS white, b.username AS black, {_RESULT_TEXT} AS result_text,
-        printf('Game %d: %s vs %s %s', game_no, white, black, result_text) AS label
-    FROM games JOIN players w ON w.player_id = white_id JOIN players b ON b.player_id = black_id
-    WHERE url_id IS NOT NULL"""
-
-REBUILD_MOVETEXT = f"""
-    SELECT game_id, count(turn)::INTEGER AS n_turns,
-        concat(string_agg(turn || '. ' || white_move || coalesce(' ' || black_move, ''), ' ' ORDER BY turn),
-            ' ', {_RESULT_TEXT}) AS movetext
-    FROM games LEFT JOIN game_turns USING (game_id) GROUP BY game_id, result"""
-
-RANKED_LEADERBOARDS = _leaderboards("FROM players")
-
-_LAST_RATINGS = ", ".join(
-    f"""coalesce((SELECT rating FROM updates u WHERE u.username = lower(stored.username) AND u.time_class = '{c}'),
-        {c}_rating) AS {c}_rating"""
-    for c in TIME_CLASSES
-)
 
-PLAYERS_AFTER_UPDATES = f"""
-    WITH updates AS (
-        SELECT lower(f[1]) AS username, lower(f[2]) AS time_class, {integer("f[3]")} AS rating
-        FROM ({split_lines("ratings")}) WHERE len(f) = 3 AND username <> '' AND rating IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY username, time_class ORDER BY file_id DESC, line_no DESC) = 1
+def game_listing(games: str, players: str) -> str:
+    """The numbered and labelled tournament games of two tables."""
+    return f"""
+        SELECT url_id, row_number() OVER (PARTITION BY url_id ORDER BY game_id) AS game_no, game_id,
+            w.username AS white, b.username AS black, {_RESULT_TEXT} AS result_text,
+            printf('Game %d: %s vs %s %s', game_no, white, black, result_text) AS label
+        FROM {games} JOIN {players} w ON w.player_id = white_id JOIN {players} b ON b.player_id = black_id
+        WHERE url_id IS NOT NULL"""
+
+
+def movetexts(games: str, turns: str) -> str:
+    """Each game's move text from two tables."""
+    return f"""
+        SELECT game_id, count(turn)::INTEGER AS n_turns,
+            concat(string_agg(turn || '. ' || white_move || coalesce(' ' || black_move, ''), ' ' ORDER BY turn),
+                ' ', {_RESULT_TEXT}) AS movetext
+        FROM {games} LEFT JOIN {turns} USING (game_id) GROUP BY game_id, result"""
+
+
+def with_updated_ratings(players: str) -> str:
+    """A table of players after the last rating update of each."""
+    last_ratings = ", ".join(
+        f"""coalesce((SELECT rating FROM updates u WHERE u.username = lower(stored.username) AND u.time_class = '{c}'),
+            {c}_rating) AS {c}_rating"""
+        for c in TIME_CLASSES
+    )
+    return f"""
+        WITH updates AS (
+            SELECT lower(f[1]) AS username, lower(f[2]) AS time_class, {integer("f[3]")} AS rating
+            FROM ({split_lines("ratings")}) WHERE len(f) = 3 AND username <> '' AND rating IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY username, time_class ORDER BY file_id DESC, line_no DESC) = 1
+        )
+        SELECT * REPLACE ({last_ratings}) FROM {players} AS stored"""
+
+
+def missing_keys(references: dict[str, tuple[str, str]]) -> str:
+    """Rows per missing key, from each reference's child table and a query of its parent's keys."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{reference}' AS reference, child::VARCHAR AS missing_key, count(*) AS n_rows
+        FROM (SELECT {reference.partition(".")[2]} AS child FROM {table})
+        WHERE child IS NOT NULL AND child NOT IN ({parents}) GROUP BY child"""
+        for reference, (table, parents) in references.items()
     )
-    SELECT * REPLACE ({_LAST_RATINGS}) FROM players AS stored"""
-
-LEADERBOARDS_STREAM = _leaderboards(PLAYERS_AFTER_UPDATES)
-
-CHECK_FOREIGN_KEYS = """
-    SELECT reference, missing_key, count(*) AS n_rows FROM (
-        SELECT 'games.white_id' AS reference, white_id AS missing_key FROM games
-        WHERE white_id NOT IN (SELECT player_id FROM players)
-        UNION ALL SELECT 'games.black_id', black_id FROM games WHERE black_id NOT IN (SELECT player_id FROM players)
-        UNION ALL SELECT 'game_turns.game_id', game_id::VARCHAR FROM game_turns
-        WHERE game_id NOT IN (SELECT game_id FROM games)
-    ) GROUP BY ALL"""
+
+
+TOURNAMENT_GAME_LISTING = game_listing("games", "players")
+
+REBUILD_MOVETEXT = movetexts("games", "game_turns")
+
+RANKED_LEADERBOARDS = leaderboards("FROM players")
+
+PLAYERS_AFTER_UPDATES = with_updated_ratings("players")
+
+LEADERBOARDS_STREAM = leaderboards(PLAYERS_AFTER_UPDATES)
+
+CHECK_FOREIGN_KEYS = missing_keys(
+    {
+        "games.white_id": ("games", "SELECT player_id FROM players"),
+        "games.black_id": ("games", "SELECT player_id FROM players"),
+        "game_turns.game_id": ("game_turns", "SELECT game_id FROM games"),
+    }
+)
 
 TOURNAMENTS_ALREADY_LOADED = """
     SELECT tournament_url, count(*) AS n_files, EXISTS (FROM games WHERE url_id = tournament_url) AS loaded

@@ -12,33 +12,23 @@ from rookwork.operators.joins import flag_present
 from rookwork.operators.relational import row_counts, union_all
 from rookwork.session import concurrently
 from rookwork.sources.datasets import quarantine
+from rookwork.sources.landing import Landing
 from rookwork.sources.lines import LINE_KEY, read_folder
-from rookwork.sources.storage import Scratch, materialize, output_folder
+from rookwork.sources.storage import Folder, Scratch, materialize, output_folder
 from rookwork.sources.tables import read_table, spread, summary_frame
 from rookwork.streaming.backfill import backfill
 from rookwork.streaming.chess import ingest_games
-from rookwork.warehouse import export, loading, ratings, responses
-from rookwork.warehouse.schema import (
-    CLUBS,
-    GAME_TURNS,
-    GAMES,
-    PLAYERS,
-    PLAYERS_CLUBS,
-    TABLES,
-    TOURNAMENT_GAMES,
-    TOURNAMENTS,
-    TableSpec,
-)
+from rookwork.warehouse import deliveries, export, loading, ratings, responses
+from rookwork.warehouse.dumps import DUMPED_TABLES, TABLES_FOR_GAMES, open_warehouse, read_dump
+from rookwork.warehouse.schema import CLUBS, PLAYERS, PLAYERS_CLUBS, TABLES, TOURNAMENTS, TableSpec
 from rookwork.warehouse.store import Warehouse
 
-_STORED_TABLES = (PLAYERS, GAMES, GAME_TURNS, TOURNAMENT_GAMES)
-
 _Load = Callable[[Warehouse, DataFrame], None]
 
 
 def ingest_tournaments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load API responses and game archives into all seven tables; return each table's rows before and after."""
-    warehouse = _open_warehouse(spark, data_dir, output, _STORED_TABLES)
+    warehouse = open_warehouse(spark, data_dir, output, DUMPED_TABLES)
     before = _table_sizes(warehouse)
     loading.ingest(warehouse, _responses(spark, data_dir), read_table(spark, data_dir, "pgn_files"))
     counts = [(name, before[name], after - before[name], after) for name, after in _table_sizes(warehouse).items()]
@@ -46,44 +36,58 @@ def ingest_tournaments(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def load_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load game archives alone, skipping the games already stored; return the added games."""
-    warehouse = _open_warehouse(spark, data_dir, output, [PLAYERS, GAMES, TOURNAMENT_GAMES])
-    loading.load_games(warehouse, read_table(spark, data_dir, "pgn_files"))
-    return loading.loaded_games(warehouse)
+    """Load game archives alone, skipping the games already stored; return the games that this run added."""
+    warehouse = open_warehouse(spark, data_dir, output, TABLES_FOR_GAMES)
+    return loading.loaded_games(warehouse, loading.load_games(warehouse, read_table(spark, data_dir, "pgn_files")))
+
+
+def load_delivery(
+    spark: SparkSession, data_dir: str, landing: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Land this folder's archives beside earlier deliveries and load them; return what became of each game.
+
+    A game is 'added', a 'duplicate', or refused with a reason. `landed_id` is its file's number in the landing.
+    """
+    warehouse = open_warehouse(spark, data_dir, output, TABLES_FOR_GAMES)
+    name, landed = Folder(spark, data_dir).uri(), Landing(output_folder(spark, landing, "landing"))
+    archives = read_table(spark, data_dir, "pgn_files").withColumnRenamed("file_id", "position")
+    deliveries.load_delivery(name, archives, landed, warehouse)
+    games = deliveries.delivered_games(landed, warehouse)
+    return games.where(games["delivery"] == name).drop("delivery").withColumnRenamed("position", "file_id")
 
 
 def ingest_games_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the game archives into the warehouse in landing order; return the added games."""
-    warehouse = _open_warehouse(spark, data_dir, output, [PLAYERS, GAMES, TOURNAMENT_GAMES])
+    warehouse = open_warehouse(spark, data_dir, output, TABLES_FOR_GAMES)
     backfill(ingest_games, read_table(spark, data_dir, "pgn_files"), "pgn_files", "file_id", warehouse.location)
     return loading.loaded_games(warehouse)
 
 
 def load_tournaments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill the tournaments table from tournament responses; return the table."""
-    warehouse = _open_warehouse(spark, data_dir, output, [])
+    warehouse = open_warehouse(spark, data_dir, output, [])
     _load_responses(warehouse, data_dir, ["tournament"], [loading.load_tournaments])
     return warehouse.read(TOURNAMENTS)
 
 
 def load_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the players on tournament rosters that are not stored; return the table, marking those `added`."""
-    warehouse = _open_warehouse(spark, data_dir, output, [PLAYERS])
+    warehouse = open_warehouse(spark, data_dir, output, [PLAYERS])
     _load_responses(warehouse, data_dir, ["tournament", "player", "stats", "country"], [loading.load_players])
-    players = flag_present(warehouse.read(PLAYERS), _stored(spark, data_dir, PLAYERS), PLAYERS.key, "stored")
+    players = flag_present(warehouse.read(PLAYERS), read_dump(spark, data_dir, PLAYERS), PLAYERS.key, "stored")
     return players.selectExpr(*PLAYERS.columns, "NOT stored AS added")
 
 
 def load_clubs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill the clubs table by following players' club lists; return the table."""
-    warehouse = _open_warehouse(spark, data_dir, output, [])
+    warehouse = open_warehouse(spark, data_dir, output, [])
     _load_responses(warehouse, data_dir, ["club_list", "club", "country"], [loading.load_clubs])
     return warehouse.read(CLUBS)
 
 
 def load_memberships(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load rostered players and their clubs, then the memberships between them; return the memberships."""
-    warehouse = _open_warehouse(spark, data_dir, output, [PLAYERS])
+    warehouse = open_warehouse(spark, data_dir, output, [PLAYERS])
     parents = [loading.load_players, loading.load_clubs]
     _load_responses(warehouse, data_dir, responses.KINDS, parents, [loading.load_memberships])
     return warehouse.read(PLAYERS_CLUBS)
@@ -91,46 +95,45 @@ def load_memberships(spark: SparkSession, data_dir: str, output: str | None = No
 
 def update_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the rating updates in a new version of the players table; return it, marking those `changed`."""
-    warehouse = _open_warehouse(spark, data_dir, output, [PLAYERS])
+    warehouse = open_warehouse(spark, data_dir, output, [PLAYERS])
     updates = ratings.parse_updates(read_folder(spark, data_dir, "ratings"))
     refused = updates.where("reason IS NOT NULL").select(*LINE_KEY, "line", "reason")
     updated = materialize(ratings.apply_updates(warehouse.read(PLAYERS), updates.where("reason IS NULL")))
     concurrently(
         spark,
         lambda: warehouse.replace(PLAYERS, updated),
-        lambda: quarantine(refused, warehouse.location, "ratings", LINE_KEY),
+        lambda: quarantine(refused, warehouse.location, "ratings", [*LINE_KEY, "line"]),
     )
     return updated
 
 
-def export_warehouse_xml(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the stored tables, and the three that the responses fill, as `xml`; return every row as read back."""
+def export_warehouse_xml(
+    spark: SparkSession, data_dir: str, output: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Export the seven tables of a loaded `warehouse` as `xml`; return every row as read back.
+
+    Without a warehouse, it exports the landed dumps and the three tables that the responses fill.
+    """
     with Scratch(spark) as scratch:
-        warehouse = _open_warehouse(spark, data_dir, scratch.folder.path, [PLAYERS])
-        parents = [loading.load_tournaments, loading.load_players, loading.load_clubs]
-        _load_responses(warehouse, data_dir, responses.KINDS, parents, [loading.load_memberships])
-        tables = {spec: _stored(spark, data_dir, spec) for spec in _STORED_TABLES}
-        tables |= {spec: warehouse.read(spec) for spec in (TOURNAMENTS, CLUBS, PLAYERS_CLUBS)}
+        if warehouse is None:
+            tables = _tables_without_loading_games(spark, data_dir, scratch)
+        else:
+            tables = {spec: Warehouse.existing(spark, warehouse).read(spec) for spec in TABLES}
         exported = export.export_tables(tables, output_folder(spark, output, "export") / "xml")
     described = {spec: named(table_tag=f"'{spec.xml_tags[0]}'", cells="concat_ws('|', *)") for spec in TABLES}
     return union_all([export.read_xml(spec, exported).select(*columns) for spec, columns in described.items()])
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "api_responses"))
-
-
-def _stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A warehouse table as it was dumped. The dump of the games also holds their links."""
-    if spec is TOURNAMENT_GAMES:
-        return read_table(spark, data_dir, GAMES.name).where("url_id IS NOT NULL").select(*spec.columns)
-    return read_table(spark, data_dir, spec.name).select(*spec.columns)
+def _tables_without_loading_games(spark: SparkSession, data_dir: str, scratch: Scratch) -> dict[TableSpec, DataFrame]:
+    warehouse = open_warehouse(spark, data_dir, scratch.folder.path, [PLAYERS])
+    parents = [loading.load_tournaments, loading.load_players, loading.load_clubs]
+    _load_responses(warehouse, data_dir, responses.KINDS, parents, [loading.load_memberships])
+    tables = {spec: read_dump(spark, data_dir, spec) for spec in DUMPED_TABLES}
+    return tables | {spec: warehouse.read(spec) for spec in (TOURNAMENTS, CLUBS, PLAYERS_CLUBS)}
 
 
-def _open_warehouse(spark: SparkSession, data_dir: str, output: str | None, stored: Sequence[TableSpec]) -> Warehouse:
-    warehouse = Warehouse(output_folder(spark, output, "warehouse"))
-    concurrently(spark, *(partial(warehouse.adopt, spec, _stored(spark, data_dir, spec)) for spec in stored))
-    return warehouse
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "api_responses"))
 
 
 def _load_responses(warehouse: Warehouse, data_dir: str, kinds: Sequence[str], *phases: Sequence[_Load]) -> None:

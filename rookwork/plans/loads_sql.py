@@ -6,6 +6,7 @@ from rookwork.plans.chess_sql import (
     FIRST_RESPONSE_PER_URL,
     NORMALIZE_GAMES,
     NORMALIZE_PLAYERS,
+    PARSE_GAME_TURNS,
     PLAYERS_AFTER_UPDATES,
     READABLE_MOVES,
     USABLE_RESPONSES,
@@ -92,10 +93,33 @@ LOAD_GAMES = _added_games("FROM players")
 
 INGEST_GAMES_STREAM = LOAD_GAMES
 
-INGEST_TOURNAMENTS = f"""
-    WITH all_players AS MATERIALIZED ({LOAD_PLAYERS}), tournaments AS MATERIALIZED ({LOAD_TOURNAMENTS}),
+LOAD_DELIVERY = f"""
+    SELECT file_id, game_no, landed_id,
+        CASE WHEN reject IS NOT NULL THEN reject WHEN moves IS NULL THEN 'moves'
+            WHEN white NOT IN (SELECT lower(username) FROM players)
+                OR black NOT IN (SELECT lower(username) FROM players) THEN 'player'
+            WHEN game_id IS NULL THEN 'duplicate' ELSE 'added' END AS outcome,
+        game_id
+    FROM ({NORMALIZE_GAMES}) LEFT JOIN ({READABLE_MOVES}) USING (file_id, game_no)
+    LEFT JOIN (SELECT file_id, game_no, game_id FROM ({LOAD_GAMES})) USING (file_id, game_no)
+    JOIN (SELECT file_id, row_number() OVER (ORDER BY file_id) AS landed_id FROM pgn_files) USING (file_id)"""
+
+# Common table expressions for the warehouse after a whole load.
+LOADED_TABLES = f"""
+    all_players AS MATERIALIZED ({LOAD_PLAYERS}), tournaments AS MATERIALIZED ({LOAD_TOURNAMENTS}),
     added AS MATERIALIZED ({_added_games("FROM all_players")}),
-    added_turns AS (SELECT game_id, unnest(generate_series(1, n_turns)) AS turn FROM added)
+    added_turns AS (
+        SELECT game_id, turn, white_move, black_move FROM added JOIN ({PARSE_GAME_TURNS}) USING (file_id, game_no)
+    ), all_games AS MATERIALIZED (
+        FROM games UNION ALL BY NAME
+        SELECT added.* EXCLUDE (url_id, file_id, game_no, n_turns), tournaments.url_id
+        FROM added LEFT JOIN tournaments ON tournaments.url_id = added.url_id
+    ), all_turns AS MATERIALIZED (
+        FROM game_turns UNION ALL FROM added_turns ANTI JOIN game_turns USING (game_id, turn)
+    )"""
+
+INGEST_TOURNAMENTS = f"""
+    WITH {LOADED_TABLES}
     SELECT *, rows_before + rows_added AS rows_after FROM (VALUES
         ('players', (SELECT count(*) FROM players), (SELECT count(*) FROM all_players p WHERE p.added)),
         ('clubs', 0, (SELECT count(*) FROM ({LOAD_CLUBS}))),
@@ -112,16 +136,22 @@ UPDATE_RATINGS = f"""
     SELECT updated.*, updated IS DISTINCT FROM earlier AS changed
     FROM ({PLAYERS_AFTER_UPDATES}) updated JOIN players earlier ON earlier.player_id = updated.player_id"""
 
-_EXPORTED = {
-    "Players": "FROM players",
-    "Games": "SELECT * EXCLUDE (url_id) REPLACE (strftime(played_at, '%Y-%m-%d %H:%M:%S') AS played_at) FROM games",
-    "GameTurns": "FROM game_turns",
-    "TournamentGames": "SELECT game_id, url_id FROM games WHERE url_id IS NOT NULL",
-    "Tournaments": f"""
-        SELECT * REPLACE (is_rated::INTEGER AS is_rated, is_official::INTEGER AS is_official)
-        FROM ({LOAD_TOURNAMENTS})""",
-    "Clubs": LOAD_CLUBS,
-    "PlayersClubs": LOAD_MEMBERSHIPS,
-}
-
-EXPORT_WAREHOUSE_XML = " UNION ALL ".join(_cells(table_tag, rows) for table_tag, rows in _EXPORTED.items())
+
+def exported_cells(players: str, games: str, turns: str) -> str:
+    """The exported rows of three tables, and of those that the responses fill."""
+    played_at = "strftime(played_at, '%Y-%m-%d %H:%M:%S') AS played_at"
+    exported = {
+        "Players": f"FROM {players}",
+        "Games": f"SELECT * EXCLUDE (url_id) REPLACE ({played_at}) FROM {games}",
+        "GameTurns": f"FROM {turns}",
+        "TournamentGames": f"SELECT game_id, url_id FROM {games} WHERE url_id IS NOT NULL",
+        "Tournaments": f"""
+            SELECT * REPLACE (is_rated::INTEGER AS is_rated, is_official::INTEGER AS is_official)
+            FROM ({LOAD_TOURNAMENTS})""",
+        "Clubs": LOAD_CLUBS,
+        "PlayersClubs": LOAD_MEMBERSHIPS,
+    }
+    return " UNION ALL ".join(_cells(table_tag, rows) for table_tag, rows in exported.items())
+
+
+EXPORT_WAREHOUSE_XML = exported_cells("players", "games", "game_turns")

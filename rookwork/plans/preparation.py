@@ -29,7 +29,7 @@ def prepare_credit_sheets(spark: SparkSession, data_dir: str, output: str | None
         prepared, _ = concurrently(
             spark,
             lambda: write_csv(scaled, location, "prepared"),
-            lambda: quarantine(refused, location, "sheets", LINE_KEY),
+            lambda: quarantine(refused, location, "sheets", [*LINE_KEY, "line"]),
         )
     return prepared
 

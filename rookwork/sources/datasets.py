@@ -12,8 +12,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rookwork.operators.joins import absent_from
 from rookwork.sources.storage import Folder
@@ -21,6 +22,7 @@ from rookwork.sources.tables import summary_frame
 
 # Spark's own _SUCCESS marker will not do, because a cluster can switch it off.
 _COMPLETE_MARKER = "_COMPLETE"
+_MONTH = "month"
 
 
 @dataclass(frozen=True)
@@ -28,33 +30,41 @@ class KeyedTable:
     """A table that grows by appends, in which the first write of a key wins.
 
     Each append has a `load=` folder of its own. Appending into one shared folder would let the next
-    job commit the task files that a killed job left behind, and so repeat their rows.
+    job commit the task files that a killed job left behind, and so repeat their rows. With `by_month_of`,
+    appends are laid out by the month of that timestamp column.
     """
 
     folder: Folder
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    by_month_of: str | None = None
 
-    def read(self) -> DataFrame:
-        """All rows appended so far. Later appends do not show in the returned frame."""
-        folders = [] if self._is_new() else [self.folder]
-        return read_folders(self.folder.spark, folders, self.schema).select(*self.schema.names)
+    def read(self, months: Sequence[int] | None = None) -> DataFrame:
+        """The rows appended so far, or those with a `month_number` in `months`. Later appends do not show."""
+        stored = StructType([*self.schema, StructField(_MONTH, IntegerType())]) if self.by_month_of else self.schema
+        rows = read_folders(self.folder.spark, [self.folder] if self.n_appends() else [], stored)
+        return (rows if months is None else rows.where(rows[_MONTH].isin(list(months)))).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name and cast to their types."""
         load = self.folder / f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        rows.to(self.schema.toNullable()).write.partitionBy(*self.partition_by).parquet(load.path)
+        rows, layout = rows.to(self.schema.toNullable()), list(self.partition_by)
+        if self.by_month_of:
+            rows = rows.withColumn(_MONTH, month_number(self.by_month_of)).hint("rebalance", _MONTH)
+            layout.append(_MONTH)
+        rows.write.partitionBy(*layout).parquet(load.path)
 
     def insert_if_absent(self, rows: DataFrame, within: str = "true") -> None:
         """Add those of the rows, which have distinct keys, whose key the table lacks.
 
         `within` is a condition that all their keys meet; it spares reading the rest of the table.
         """
-        self.append(rows if self._is_new() else absent_from(rows, self.read().where(within), self.key))
+        self.append(absent_from(rows, self.read().where(within), self.key) if self.n_appends() else rows)
 
-    def _is_new(self) -> bool:
-        return not any(self.folder.names("load="))
+    def n_appends(self) -> int:
+        """How many appends were begun."""
+        return self.folder.count("load=")
 
 
 class Versions:
@@ -66,7 +76,7 @@ class Versions:
     def complete(self) -> Iterator[Folder]:
         """The folders of the complete versions, newest first."""
         versions = (self.folder / name for name in self._names())
-        return (version for version in versions if version.is_marked(_COMPLETE_MARKER))
+        return (version for version in versions if version.holds(_COMPLETE_MARKER))
 
     def current(self) -> Folder | None:
         """The folder of the newest complete version, if any."""
@@ -90,6 +100,11 @@ class Versions:
         return (name for name in self.folder.names("v") if name[1:].isdigit())
 
 
+def month_number(timestamp: str) -> Column:
+    """The year and month of a timestamp column as one integer, such as 202205."""
+    return F.year(timestamp) * 100 + F.month(timestamp)
+
+
 def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:
     """The Parquet rows in the folders, of which there may be none."""
     if not folders:

@@ -1,72 +1,111 @@
-"""Reading raw files, and landing them as the tables that the jobs read. Large files are read in parallel."""
+"""Reading raw files. Large files are read in parallel, and a line that cannot be read is handed back, never dropped."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rookwork.functions.columns import named
-from rookwork.operators.joins import lookup
+from rookwork.functions.columns import named, quoted
+from rookwork.operators.joins import absent_from, lookup
 from rookwork.operators.ranking import with_position
-from rookwork.sources.lines import LINE_KEY, number_fields, series_points, sheet_rows
-from rookwork.sources.storage import Folder, materialize
+from rookwork.operators.relational import compute_once
+from rookwork.sources.lines import LINE_KEY, json_lines, number_fields, series_points, sheet_rows
+from rookwork.sources.storage import materialize
 from rookwork.sources.tables import SCHEMAS
 
 _GAME_START = "[Event "
+_CORRUPT = "_corrupt_record"
+_PATH = "_metadata.file_path AS path"
 
 
-def read_json_records(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
-    """Flat or nested JSON objects, one per line or, with `multiline`, one per file. Malformed ones are skipped.
+class Reading(NamedTuple):
+    """The `rows` that were read, and the `refused` lines with their file's `path`, the `line` and a `reason`."""
+
+    rows: DataFrame
+    refused: DataFrame
+
+
+class Numbering(NamedTuple):
+    """The number of the first file to read, and the `path` of each file to leave out."""
+
+    first_id: int = 1
+    skipped: DataFrame | None = None
+
+
+def read_json_records(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> Reading:
+    """Flat or nested JSON objects, one per line or, with `multiline`, one per file.
 
     Without a schema the types are inferred, which takes a pass of its own.
     """
-    records = spark.read.json(path, schema=schema, multiLine=multiline, mode="DROPMALFORMED")
-    return records.drop("_corrupt_record")
+    shape = spark.read.json(path, schema=schema, multiLine=multiline).drop(_CORRUPT).schema
+    lines = spark.read.text(path, wholetext=multiline).selectExpr(_PATH, "value AS line")
+    parsed = json_lines(lines, shape.toDDL() or "unread string")
+    return _sorted_out(parsed, "record IS NOT NULL", "json", [f"record.{quoted(name)}" for name in shape.names])
 
 
-def read_csv_with_header(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv_with_header(spark: SparkSession, path: str, schema: str | None = None) -> Reading:
     """CSV files that each begin with a header. Without a schema the types are inferred, in a pass of its own."""
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None)
+    shape = spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None).schema
+    scan = spark.read.csv(path, _with_corrupt_column(shape), header=True)
+    # The parser judges only the columns that a query asks for, so all of them are read once.
+    parsed = materialize(scan.selectExpr(_PATH, f"{_CORRUPT} AS line", "struct(*) AS record"))
+    return _sorted_out(parsed, "line IS NULL", "fields", [f"record.{quoted(name)}" for name in shape.names])
 
 
-def read_csv_positional(spark: SparkSession, path: str, names: Sequence[str], limit: int | None = None) -> DataFrame:
-    """Headerless numeric CSV with its columns named by position; with `limit`, the first rows in file order."""
-    rows = number_fields(read_lines(spark, path), names).where("complete").select(*LINE_KEY, *names)
-    return rows if limit is None else rows.orderBy(*LINE_KEY).limit(limit)
+def read_csv_positional(spark: SparkSession, path: str, names: Sequence[str]) -> Reading:
+    """Headerless numeric CSV with its columns named by position."""
+    return _sorted_out(number_fields(read_lines(spark, path), names), "complete", "fields", _keyed(names))
 
 
-def read_numeric_text(spark: SparkSession, path: str) -> DataFrame:
+def read_numeric_text(spark: SparkSession, path: str) -> Reading:
     """White-space-separated numbers, of which each line's last two are `x` and `y`."""
-    return series_points(read_lines(spark, path)).drop("folder")
+    lines = read_lines(spark, path)
+    points = series_points(lines).select(*LINE_KEY, "x", "y")
+    return Reading(points, _refused(lines.join(points, list(LINE_KEY), "left_anti"), "numbers"))
 
 
-def read_sheet_exports(spark: SparkSession, path: str, names: Sequence[str], banner_lines: int = 1) -> DataFrame:
+def read_sheet_exports(spark: SparkSession, path: str, names: Sequence[str], banner_lines: int = 1) -> Reading:
     """Numeric CSV exports of spreadsheets, each with a banner above its header."""
-    return sheet_rows(read_lines(spark, path), names, banner_lines + 1).where("complete").select(*LINE_KEY, *names)
+    parsed = sheet_rows(read_lines(spark, path), names, banner_lines + 1)
+    return _sorted_out(parsed, "complete", "fields", _keyed(names))
 
 
-def read_api_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Fetched responses, one JSON object per line with the fields of the table `api_responses`."""
-    return spark.read.json(path, schema=SCHEMAS["api_responses"], mode="FAILFAST")
+def read_api_snapshots(spark: SparkSession, path: str) -> Reading:
+    """Fetched responses, one JSON object per line, as rows of the table `api_responses` with their `path`."""
+    shape = StructType.fromDDL(SCHEMAS["api_responses"])
+    lines = spark.read.text(path).selectExpr(_PATH, "value AS line")
+    parsed = compute_once(lines, record=F.from_json("line", _with_corrupt_column(shape)))
+    required = " AND ".join(f"record.{name} IS NOT NULL" for name in ("response_id", "url", "fetched_at"))
+    columns = [*(f"record.{name}" for name in shape.names), "path"]
+    return _sorted_out(parsed, f"record.{_CORRUPT} IS NULL AND {required}", "json", columns)
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Text files as rows of the table `file_lines`. Files are numbered by path, and `folder` is each one's parent."""
-    lines = _numbered_records(spark, paths, "\n")
-    files = with_position(lines.select("path").distinct(), ["path"], "file_id")
+def read_lines(spark: SparkSession, *paths: str, numbering: Numbering = Numbering()) -> DataFrame:
+    """Text files as rows of the table `file_lines`. Files are numbered by `path`, and `folder` is each one's parent."""
+    lines = _numbered_records(spark, paths, "\n", numbering.skipped)
+    files = with_position(lines.select("path").distinct(), ["path"], "file_id", numbering.first_id)
     described = named(line_no="int(record_no)", folder="split_part(path, '/', -2)", line="text")
-    return lookup(lines, files, ["path"]).select("file_id", *described)
+    return lookup(lines, files, ["path"]).select("file_id", *described, "path")
 
 
-def read_pgn(spark: SparkSession, path: str, manifest: DataFrame | None = None, games_per_row: int = 1000) -> DataFrame:
-    """PGN files as rows of the table `pgn_files`, in order of path. A long archive becomes several rows in turn.
+def read_pgn(
+    spark: SparkSession,
+    path: str,
+    manifest: DataFrame | None = None,
+    games_per_row: int = 1000,
+    numbering: Numbering = Numbering(),
+) -> DataFrame:
+    """PGN files as rows of the table `pgn_files`, in order of `path`. A long archive becomes several rows in turn.
 
     `manifest` gives the `tournament_url` per `file_name`; a file that it does not list holds casual games.
     """
     game = f"struct(record_no, if(record_no = 1, text, concat('{_GAME_START}', text)) AS text)"
     parts = (
-        _numbered_records(spark, [path], "\n" + _GAME_START)
+        _numbered_records(spark, [path], "\n" + _GAME_START, numbering.skipped)
         .groupBy("path", *named(part=f"(record_no - 1) div {games_per_row}"))
         .agg(*named(content=rf"array_join(sort_array(collect_list({game})).text, '\n')"))
         .selectExpr("*", "url_decode(replace(split_part(path, '/', -1), '+', '%2B')) AS file_name")
@@ -75,34 +114,13 @@ def read_pgn(spark: SparkSession, path: str, manifest: DataFrame | None = None,
         parts = parts.selectExpr("*", "string(NULL) AS tournament_url")
     else:
         parts = lookup(parts, manifest.select("file_name", "tournament_url"), ["file_name"])
-    return with_position(parts, ["path", "part"], "file_id").select("file_id", "tournament_url", "content")
+    numbered = with_position(parts, ["path", "part"], "file_id", numbering.first_id)
+    return numbered.select("file_id", "tournament_url", "content", "path")
 
 
-def land(spark: SparkSession, source: str, data_dir: str) -> list[str]:
-    """Write the files under `source` as new tables in `data_dir`; return the tables' names.
-
-    `api/` becomes `api_responses`. `pgn/` becomes `pgn_files`, with tournaments from `pgn_manifest.csv` if
-    that exists. Every other folder goes into `file_lines`.
-    """
-    entries = [name for name in Folder(spark, source).names() if not name.startswith((".", "_"))]
-    text_folders = [f"{source}/{name}" for name in entries if name not in ("api", "pgn", "pgn_manifest.csv")]
-    tables = {}
-    if "api" in entries:
-        tables["api_responses"] = read_api_snapshots(spark, f"{source}/api")
-    if "pgn" in entries:
-        manifest = None
-        if "pgn_manifest.csv" in entries:
-            columns = "file_name string, tournament_url string"
-            manifest = read_csv_with_header(spark, f"{source}/pgn_manifest.csv", columns)
-        tables["pgn_files"] = read_pgn(spark, f"{source}/pgn", manifest)
-    if text_folders:
-        tables["file_lines"] = read_lines(spark, *text_folders)
-    for name, rows in tables.items():
-        rows.write.parquet(f"{data_dir}/{name}.parquet", partitionBy="folder" if name == "file_lines" else None)
-    return list(tables)
-
-
-def _numbered_records(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
+def _numbered_records(
+    spark: SparkSession, paths: Sequence[str], separator: str, skipped: DataFrame | None
+) -> DataFrame:
     """The `text` between separators, with its file's `path` and its `record_no` from 1 in that file.
 
     A split is read in order, so its records get consecutive serials; the sizes of the splits before it give the rest.
@@ -112,5 +130,23 @@ def _numbered_records(spark: SparkSession, paths: Sequence[str], separator: str)
     records = materialize(scan.select(*origin, *named(serial="monotonically_increasing_id()", text="value")))
     through = "sum(size) OVER (PARTITION BY path ORDER BY split)"
     splits = records.groupBy("path", "split").agg(*named(size="count(*)", last_serial="max(serial)"))
+    splits = splits if skipped is None else absent_from(splits, skipped, ["path"])
     shifts = splits.selectExpr("path", "split", f"{through} - last_serial AS shift")
-    return lookup(records, shifts, ["path", "split"]).selectExpr("path", "serial + shift AS record_no", "text")
+    return lookup(records, shifts, ["path", "split"], "inner").selectExpr("path", "serial + shift AS record_no", "text")
+
+
+def _sorted_out(parsed: DataFrame, sound: str, reason: str, columns: Sequence[str]) -> Reading:
+    return Reading(parsed.where(sound).select(*columns), _refused(parsed.where(f"NOT ({sound})"), reason))
+
+
+def _refused(lines: DataFrame, reason: str) -> DataFrame:
+    """Blank lines hold nothing that could be lost."""
+    return lines.where(r"line RLIKE r'\S'").select("path", "line", F.lit(reason).alias("reason"))
+
+
+def _keyed(names: Sequence[str]) -> list[str]:
+    return [*LINE_KEY, *map(quoted, names)]
+
+
+def _with_corrupt_column(shape: StructType) -> StructType:
+    return StructType([*shape, StructField(_CORRUPT, StringType())])

@@ -33,6 +33,11 @@ class Folder:
         system, pattern = (self / f"{prefix}*")._locate()
         return (entry.getPath().getName() for entry in reversed(system.globStatus(pattern)))
 
+    def count(self, prefix: str = "") -> int:
+        """The number of entries that start with `prefix`."""
+        system, pattern = (self / f"{prefix}*")._locate()
+        return len(system.globStatus(pattern))
+
     def size(self, name: str) -> int:
         """The bytes in one of the folder's files."""
         system, path = (self / name)._locate()
@@ -53,11 +58,18 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self.put(marker, "")
 
-    def is_marked(self, marker: str) -> bool:
-        """Whether the folder holds the marker file."""
-        system, path = (self / marker)._locate()
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name, such as a marker."""
+        system, path = (self / name)._locate()
         return system.exists(path)
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a new, unused path on the same file system."""
+        system, path = target._locate()
+        system.mkdirs(path.getParent())
+        if system.exists(path) or not system.rename(self._locate()[1], path):
+            raise OSError(f"{self.path} cannot be moved to {target.path}.")
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -84,11 +96,12 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:
 class Scratch:
     """A new folder under the shared root for intermediate tables, which outlive any executor.
 
-    It is removed when its `with` block ends or, if there is none, when the application does.
+    It is removed when its `with` block ends or, if there is none, when the application does. What is to be moved
+    elsewhere must lie on the same file system, and needs a `parent` there.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.folder = output_folder(spark, None, "scratch")
+    def __init__(self, spark: SparkSession, parent: Folder | None = None) -> None:
+        self.folder = (parent or Folder(spark, shared_root(spark))) / f"scratch-{uuid.uuid4().hex}"
         self.folder.create()
         self._system, self._path = self.folder._locate()
         self._system.deleteOnExit(self._path)

@@ -18,6 +18,9 @@ ACCOUNT_KEY = ("account_id",)
 # The sound features that follow the release year in a song file.
 SONG_FEATURES = tuple(f"sound_{position}" for position in range(1, 13))
 
+# A table that grows by landings has one partition folder of this name for each.
+DELIVERY = "delivery"
+
 SCHEMAS = {
     "api_responses": "response_id bigint, url string, status int, body string, fetched_at timestamp_ntz",
     "pgn_files": "file_id bigint, tournament_url string, content string",
@@ -42,7 +45,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet").drop(DELIVERY)
 
 
 def read_steps(spark: SparkSession, data_dir: str, *agents: str) -> DataFrame:
@@ -53,7 +56,7 @@ def read_steps(spark: SparkSession, data_dir: str, *agents: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Follow a folder in which Parquet files with a landed table's rows keep arriving."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
 
 
 def spread(scan: DataFrame) -> DataFrame:

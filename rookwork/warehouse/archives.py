@@ -26,16 +26,18 @@ TAGS = {
 }
 
 
-def split_archives(files: DataFrame) -> DataFrame:
+def split_archives(files: DataFrame, moves: bool = True) -> DataFrame:
     """One row per game of each file's `content`, with its `game_no`, its tags as written and its `movetext`.
 
     A game starts at each line that begins with an Event tag. The games are then shuffled evenly: that
-    costs far less than parsing them, and one file may hold a large share of them all.
+    costs far less than parsing them, and one file may hold a large share of them all. Without
+    `moves`, only the tags are shuffled and the move text is empty.
     """
     pieces = r"split(concat('\n', replace(content, '\r', '')), r'\n(?=\[Event )')"
     records = (
         files.selectExpr("file_id", "tournament_url", f"posexplode({pieces}) AS (game_no, record)")
         .where("game_no > 0")
+        .withColumn("record", F.col("record") if moves else chess.tag_section("record"))
         .repartition(*GAME_ORIGIN)
     )
     tagged = compute_once(records, tags=chess.tag_section("record"))

@@ -5,15 +5,16 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rookwork.functions.columns import named
-from rookwork.operators.joins import flag_present, lookup
+from rookwork.operators.joins import flag_present, lookup, present_in
 from rookwork.operators.ranking import with_position
 from rookwork.operators.relational import first_per_key
 from rookwork.session import concurrently
-from rookwork.sources.datasets import Versions, quarantine, read_folders
+from rookwork.sources.datasets import KeyedTable, Versions, month_number, quarantine, read_folders
 from rookwork.sources.storage import Folder, Scratch
 from rookwork.warehouse import archives, responses
 from rookwork.warehouse.archives import GAME_ORIGIN
@@ -36,7 +37,10 @@ NATURAL_KEY = ("white_id", "black_id", "played_at")
 
 _STAGED_SCHEMA = """game_id bigint, white_id string, black_id string, played_at timestamp_ntz, time_class string,
     time_control string, result string, url_id string, file_id bigint, game_no int, moves array<string>"""
-_APPLIED_MARKER = "_APPLIED"
+_OUTCOME_SCHEMA = "file_id bigint, game_no int, outcome string, game_id bigint"
+# Separate landings may use the same file numbers, so a refused game is also known by a checksum of its record.
+_REFUSAL_KEY = (*GAME_ORIGIN, "checksum")
+_CHECKED_MARKER, _APPLIED_MARKER = "_CHECKED", "_APPLIED"
 
 
 def ingest(warehouse: Warehouse, api_responses: DataFrame, pgn_files: DataFrame) -> None:
@@ -89,39 +93,52 @@ def load_memberships(warehouse: Warehouse, parsed: DataFrame) -> None:
     _insert_or_quarantine(warehouse, PLAYERS_CLUBS, pairs, PLAYERS_CLUBS.key)
 
 
-def load_games(warehouse: Warehouse, pgn_files: DataFrame, tournaments: DataFrame | None = None) -> None:
+def load_games(
+    warehouse: Warehouse, pgn_files: DataFrame, tournaments: DataFrame | None = None, record_outcomes: bool = False
+) -> list[Folder]:
     """Add the archives' new games with their turns and links; if `tournaments` is given, link only to those.
 
     No transaction spans the three tables. The new games are therefore first staged together with their
-    ids, and a load begins by finishing what the one before it staged.
+    ids, and a load begins by finishing what the one before it staged. Returns the stages that it applied.
+    With `record_outcomes`, what became of each game is kept in `game_outcomes`.
     """
-    spark, earlier = warehouse.spark, _stages(warehouse).current()
-    if earlier is not None and not earlier.is_marked(_APPLIED_MARKER):
-        _apply_stage(warehouse, earlier, _lowest_id(read_folders(spark, [earlier], _STAGED_SCHEMA)))
+    spark, earlier, applied = warehouse.spark, _stages(warehouse).current(), []
+    if earlier is not None and not earlier.holds(_APPLIED_MARKER):
+        _apply_stage(warehouse, earlier, _lowest_id(_staged_games(spark, [earlier])))
+        applied.append(earlier)
 
     with Scratch(spark) as scratch, _stages(warehouse).draft() as stage:
-        games, first_id = concurrently(
-            spark,
-            lambda: scratch.keep(archives.read_moves(archives.normalize_tags(archives.split_archives(pgn_files)))),
-            lambda: (warehouse.read(GAMES).agg(F.max("game_id")).first()[0] or 0) + 1,
+        (games, months), first_id = concurrently(
+            spark, lambda: _parse_games(pgn_files, scratch), lambda: _highest_id(warehouse, earlier) + 1
         )
         # The moves are most of the data, so they stay out of the shuffles that decide which games are new.
         verdicts = scratch.keep(resolve_players(games, warehouse.read(PLAYERS)))
-        refused = verdicts.where("reason IS NOT NULL").select(*GAME_ORIGIN, "white", "black", "reason")
-        added = new_games(verdicts.where("reason IS NULL"), warehouse.read(GAMES))
+        refused = verdicts.where("reason IS NOT NULL").select(*_REFUSAL_KEY, "white", "black", "reason")
+        added = new_games(verdicts.where("reason IS NULL"), warehouse.table(GAMES).read(months))
 
         def stage_added_games() -> None:
             numbered = with_position(added, GAME_ORIGIN, "game_id", first_id, scratch)
             staged = _linked(numbered.join(games.drop("played_at"), list(GAME_ORIGIN)), tournaments)
-            staged.select(*GAMES.columns, "url_id", *GAME_ORIGIN, "moves").write.parquet(stage.path)
+            staged.select(*GAMES.columns, "url_id", *GAME_ORIGIN, "moves").write.parquet((stage / "games").path)
 
-        concurrently(spark, stage_added_games, lambda: quarantine(refused, warehouse.location, GAMES.name, GAME_ORIGIN))
+        concurrently(spark, stage_added_games, lambda: quarantine(refused, warehouse.location, "games", _REFUSAL_KEY))
+        if record_outcomes:
+            verdicts.select(*GAME_ORIGIN, "reason").write.parquet((stage / "verdicts").path)
     _apply_stage(warehouse, stage, first_id)
+    return [*applied, stage]
+
+
+def game_outcomes(warehouse: Warehouse) -> KeyedTable:
+    """Per archived game, the `outcome` of its first load: 'added' with its `game_id`, 'duplicate', or a refusal."""
+    return KeyedTable(warehouse.location / "game_outcomes", StructType.fromDDL(_OUTCOME_SCHEMA), GAME_ORIGIN)
 
 
 def resolve_players(games: DataFrame, players: DataFrame) -> DataFrame:
     """Each parsed game's natural key, or the `reason` for refusing it. A shared username means its smallest id."""
-    ids = players.groupBy(F.lower("username")).agg(F.min("player_id"))
+    names = games.selectExpr("explode(array(white, black)) AS username").distinct()
+    # Only the players of these games are grouped, so a small batch merely scans the others.
+    playing = players.selectExpr("lower(username) AS username", "player_id").join(names, "username", "left_semi")
+    ids = playing.groupBy("username").agg(F.min("player_id"))
     for colour in ("white", "black"):
         games = lookup(games, ids.toDF(colour, f"{colour}_id"), [colour])
     reason = """CASE
@@ -129,7 +146,7 @@ def resolve_players(games: DataFrame, players: DataFrame) -> DataFrame:
         WHEN NOT readable THEN 'moves'
         WHEN white_id IS NULL OR black_id IS NULL THEN 'player'
     END"""
-    return games.select(*GAME_ORIGIN, "white", "black", *NATURAL_KEY, *named(reason=reason))
+    return games.select(*_REFUSAL_KEY, "white", "black", *NATURAL_KEY, *named(reason=reason))
 
 
 def new_games(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -140,9 +157,9 @@ def new_games(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return firsts.join(repeated, list(NATURAL_KEY), "left_anti")
 
 
-def loaded_games(warehouse: Warehouse) -> DataFrame:
-    """Every game that came from an archive, as the tables hold it, with its origin, link and number of turns."""
-    staged = read_folders(warehouse.spark, list(_stages(warehouse).complete()), _STAGED_SCHEMA)
+def loaded_games(warehouse: Warehouse, stages: Sequence[Folder] | None = None) -> DataFrame:
+    """The games of these stages, or of all, as the tables hold them, with their origin, link and number of turns."""
+    staged = _staged_games(warehouse.spark, list(_stages(warehouse).complete()) if stages is None else stages)
     origins = staged.select("game_id", *GAME_ORIGIN)
     recent = f"game_id >= {_lowest_id(origins)}L"
     turns = warehouse.read(GAME_TURNS).where(recent).groupBy("game_id").count()
@@ -177,22 +194,66 @@ def _linked(games: DataFrame, tournaments: DataFrame | None) -> DataFrame:
     return flagged.withColumn("url_id", F.expr("if(_loaded, url_id, NULL)"))
 
 
+def _parse_games(pgn_files: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int]]:
+    """The archives' games, and the months in which they were played: at most twelve for each four-digit year."""
+    records = archives.split_archives(pgn_files).withColumn("checksum", F.xxhash64(*archives.TAGS, "movetext"))
+    games = scratch.keep(archives.read_moves(archives.normalize_tags(records)))
+    return games, games.agg(F.collect_set(month_number("played_at"))).first()[0]
+
+
 def _apply_stage(warehouse: Warehouse, stage: Folder, first_id: int) -> None:
     """Append whatever the tables lack of a stage. The bound on the id lets Parquet skip all older games."""
+    spark, recent = warehouse.spark, f"game_id >= {first_id}L"
+    staged = _staged_games(spark, [stage])
+    turns = archives.explode_turns(staged, ["game_id"])
 
     def insert(spec: TableSpec, rows: DataFrame) -> None:
-        warehouse.table(spec).insert_if_absent(rows, within=f"game_id >= {first_id}L")
-
-    staged = read_folders(warehouse.spark, [stage], _STAGED_SCHEMA)
-    insert(GAMES, staged)
+        warehouse.table(spec).insert_if_absent(rows, within=recent)
+
+    def quarantine_displaced_turns() -> None:
+        # Only before the stage's own turns are written is every turn under its ids a dangling one.
+        if not stage.holds(_CHECKED_MARKER):
+            dangling = warehouse.read(GAME_TURNS).where(recent)
+            if dangling.count():
+                displaced = present_in(turns, dangling, GAME_TURNS.key).withColumn("reason", F.lit("key"))
+                quarantine(displaced, warehouse.location, GAME_TURNS.name, GAME_TURNS.key)
+            stage.mark(_CHECKED_MARKER)
+
+    def record_outcomes() -> None:
+        if stage.holds("verdicts"):
+            judged = spark.read.parquet((stage / "verdicts").path).join(staged, list(GAME_ORIGIN), "left")
+            outcome = F.expr("coalesce(reason, if(game_id IS NULL, 'duplicate', 'added'))")
+            game_outcomes(warehouse).insert_if_absent(judged.withColumn("outcome", outcome))
+
+    n_games, *_ = concurrently(spark, staged.count, lambda: insert(GAMES, staged), quarantine_displaced_turns)
     concurrently(
-        warehouse.spark,
-        lambda: insert(GAME_TURNS, archives.explode_turns(staged, ["game_id"])),
+        spark,
+        lambda: insert(GAME_TURNS, turns),
         lambda: insert(TOURNAMENT_GAMES, staged.where("url_id IS NOT NULL")),
+        record_outcomes,
     )
+    if first_id < sys.maxsize:
+        stage.mark(f"{_highest_id_marker(warehouse)}{first_id + n_games - 1}")
     stage.mark(_APPLIED_MARKER)
 
 
+def _highest_id(warehouse: Warehouse, last_stage: Folder | None) -> int:
+    """The highest game id, or 0: as the last stage noted it, unless the table was written since."""
+    marker = _highest_id_marker(warehouse)
+    if last_stage is not None and (noted := next(last_stage.names(marker), None)):
+        return int(noted.removeprefix(marker))
+    return warehouse.read(GAMES).agg(F.max("game_id")).first()[0] or 0
+
+
+def _highest_id_marker(warehouse: Warehouse) -> str:
+    games = warehouse.table(GAMES)
+    return f"_HIGHEST_ID-{games.folder.path.rpartition('/')[2]}-{games.n_appends()}-"
+
+
+def _staged_games(spark: SparkSession, stages: Sequence[Folder]) -> DataFrame:
+    return read_folders(spark, [stage / "games" for stage in stages], _STAGED_SCHEMA)
+
+
 def _stages(warehouse: Warehouse) -> Versions:
     return Versions(warehouse.location / "staged_games")
 

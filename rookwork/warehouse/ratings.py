@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def held_ratings(players: DataFrame) -> DataFrame:
     return by_class.unpivot("username", None, "time_class", "rating").where("rating != 0")
 
 
-def ranked(rated: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
-    """The best `k` ratings of each time class, with a `rank` that is never shared: ties go by username."""
-    ordered = top_per_group(rated, ["time_class"], [F.desc("rating"), "username"], k)
-    return ordered.select("time_class", "rank", "username", "rating")
+def ranked(rated: DataFrame, k: int = LEADERBOARD_SIZE, within: Sequence[str] = ()) -> DataFrame:
+    """The best `k` ratings of each time class, `within` any groups; a `rank` is never shared: ties go by username."""
+    ordered = top_per_group(rated, [*within, "time_class"], [F.desc("rating"), "username"], k)
+    return ordered.select(*within, "time_class", "rank", "username", "rating")

@@ -11,7 +11,7 @@ from rookwork.functions.chess import result_text
 from rookwork.functions.columns import named
 from rookwork.operators import scans
 from rookwork.operators.joins import absent_from, flag_present, lookup
-from rookwork.operators.relational import union_all
+from rookwork.operators.relational import drop_copies, union_all
 from rookwork.warehouse.schema import TABLES
 
 
@@ -25,17 +25,21 @@ def game_listing(games: DataFrame, players: DataFrame, url_id: str | None = None
         usernames = players.select("player_id", "username").toDF(f"{colour}_id", colour)
         listed = lookup(listed, usernames, [f"{colour}_id"], "inner")
     listed = listed.select("url_id", "game_id", "white", "black", result_text("result").alias("result_text"))
-    return scans.running(listed, ["url_id"], "game_id", game_no=scans.total("1")).selectExpr(
+    # The numbering reads its input twice. Both reads share this shuffle, and so the joins, if both use its payload.
+    listed, counted = drop_copies(listed, ["url_id", "game_id"]), scans.total("int(isnotnull(result_text))")
+    return scans.running(listed, ["url_id"], "game_id", game_no=counted).selectExpr(
         "url_id", "game_no", "game_id", "white", "black", "result_text",
         "concat('Game ', game_no, ': ', white, ' vs ', black, ' ', result_text) AS label",
     )
 
 
-def rebuild_movetext(games: DataFrame, turns: DataFrame) -> DataFrame:
-    """Each game's turns and result as PGN move text.
+def rebuild_movetext(games: DataFrame, turns: DataFrame, game_id: int | None = None) -> DataFrame:
+    """Each game's, or one game's, turns and result as PGN move text.
 
     Stretches of turns become text on their own, so even a huge game reaches its last task as a few strings.
     """
+    if game_id is not None:
+        games, turns = (rows.where(F.col("game_id") == game_id) for rows in (games, turns))
     piece = "struct(turn, concat_ws(' ', concat(turn, '.'), white_move, black_move) AS text)"
     played = (
         turns.groupBy("game_id", *named(stretch=f"shiftright(turn, {scans.BLOCK_BITS})"))

@@ -60,6 +60,11 @@ BODIES = {
 }
 KINDS = tuple(BODIES)
 
+# Two ways to read what a url names: by its ending in any case, as the loads do, or by all after its first '/pub/'.
+PATH_AT_END = r"""regexp_extract(
+    lower(url), r'/pub/((?:tournament|player|club|country)/[^/]++|player/[^/]++/(?:stats|clubs))\z')"""
+PATH_AFTER_ROOT = "lower(regexp_extract(url, '(?s)/pub/(.*)'))"
+
 _KIND = """CASE
     WHEN size(_path) NOT IN (2, 3) OR get(_path, 1) = '' THEN NULL
     WHEN size(_path) = 2 AND _path[0] IN ('tournament', 'player', 'club', 'country') THEN _path[0]
@@ -68,13 +73,13 @@ _KIND = """CASE
 END"""
 
 
-def parse_responses(responses: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+def parse_responses(responses: DataFrame, kinds: Sequence[str] | None = None, path: str = PATH_AT_END) -> DataFrame:
     """Give each response its `kind`, `resource` and `reject`, and its cleaned body in a column named after the kind.
 
     `reject` is 'url', 'status', 'body' or null. With `kinds`, only responses of those kinds are kept.
     Repeated responses stay: everything downstream takes the first per key anyway.
     """
-    paths = compute_once(responses, _path=F.expr("split(lower(regexp_extract(url, '(?s)/pub/(.*)')), '/')"))
+    paths = compute_once(responses, _path=F.expr(f"split({path}, '/')"))
     addressed = compute_once(paths, kind=F.expr(_KIND)).selectExpr("*", "if(kind IS NULL, NULL, _path[1]) AS resource")
     if kinds is not None:
         addressed = addressed.where(F.col("kind").isin(*kinds))

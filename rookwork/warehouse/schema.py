@@ -35,12 +35,16 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, the XML tags of the table and of a row, its primary key and its columns."""
+    """A table's name, the XML tags of the table and of a row, its primary key and its columns.
+
+    `by_month_of` names a timestamp column by whose month the table is laid out.
+    """
 
     name: str
     xml_tags: tuple[str, str]
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    by_month_of: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -84,7 +88,7 @@ GAMES = TableSpec("games", ("Games", "Game"), ("game_id",), (
     Field("time_class", "TimeClass", TEXT, 8),
     Field("time_control", "TimeControl", TEXT, MAX_TIME_CONTROL_LENGTH),
     Field("result", "Result", TEXT, 1),
-))
+), by_month_of="played_at")
 GAME_TURNS = TableSpec("game_turns", ("GameTurns", "Turn"), ("game_id", "turn"), (
     Field("game_id", "GameId", BIGINT, required=True, parent=GAMES),
     Field("turn", "Turn", INT, required=True),

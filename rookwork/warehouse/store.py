@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rookwork.functions.columns import quoted
-from rookwork.sources.datasets import KeyedTable, Versions
+from rookwork.sources.datasets import KeyedTable, Versions, read_folders
 from rookwork.sources.storage import Folder
 from rookwork.warehouse.ratings import create_leaderboard_views
 from rookwork.warehouse.schema import PLAYERS, TABLES, TableSpec
@@ -20,6 +20,14 @@ class Warehouse:
         self.location = location
         self.spark = location.spark
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Warehouse:
+        """The warehouse that a load left at a location. A mistyped path is an error, and not an empty warehouse."""
+        folder = Folder(spark, location)
+        if not any(folder.holds(spec.name) for spec in TABLES):
+            raise FileNotFoundError(f"There is no warehouse at {location}.")
+        return cls(folder)
+
     def create_tables(self) -> None:
         """Create those of the seven tables that are absent."""
         for spec in TABLES:
@@ -32,23 +40,24 @@ class Warehouse:
         if folder is None:
             with versions.draft() as folder:
                 folder.create()
-        return KeyedTable(folder, spec.schema, spec.key)
+        return _keyed(folder, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows that a table holds now."""
-        return self.table(spec).read()
+        """The rows that a table holds now; none if it is absent."""
+        folder = Versions(self.location / spec.name).current()
+        return _keyed(folder, spec).read() if folder else read_folders(self.spark, [], spec.schema)
 
     def adopt(self, spec: TableSpec, dump: DataFrame) -> None:
         """Copy in the rows that earlier loads left in a dump. Once that has succeeded it is not done again."""
         home = self.location / spec.name
-        if not home.is_marked(_ADOPTED_MARKER):
+        if not home.holds(_ADOPTED_MARKER):
             self.table(spec).insert_if_absent(dump)
             home.mark(_ADOPTED_MARKER)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Write the rows as the table's next version. Until that is complete, readers see the previous one."""
         with Versions(self.location / spec.name).draft() as version:
-            KeyedTable(version, spec.schema, spec.key).append(rows)
+            _keyed(version, spec).append(rows)
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Make the tables, as they are now, available to `spark.sql`; return the views' names."""
@@ -70,3 +79,7 @@ class Warehouse:
             else:
                 self.spark.catalog.createTable(name, path, "parquet", spec.schema, recursiveFileLookup="true")
         create_leaderboard_views(self.spark, f"{quoted(database)}.{PLAYERS.name}", persistent=True)
+
+
+def _keyed(folder: Folder, spec: TableSpec) -> KeyedTable:
+    return KeyedTable(folder, spec.schema, spec.key, by_month_of=spec.by_month_of)

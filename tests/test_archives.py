@@ -57,6 +57,7 @@ def test_the_first_fault_in_the_tags_is_the_reject(spark):
 MAIN_LINES = {
     "1. e4 {a (b} 1... e5 (1... c5 (1... e6)) 2. Nf3 $1 1-0": ["e4", "e5", "Nf3"],
     "1.e4!? e5?? ; a { comment\n2.O-O{; x\n}0-0 ! 0-1": ["e4", "e5", "O-O", "0-0"],
+    "1. e4$1 e5!?$2$14 2.d4 *": ["e4", "e5", "d4"],
     "1. e4 ) e5 )) (a (b) c)d4 1/2-1/2": ["e4", "e5", "d4"],
     "1. e4 " + "(x " * 3000 + ")" * 3000 + " e5 *": ["e4", "e5"],
     "1. e4 * (never closed 1-0": ["e4"],

@@ -1,4 +1,4 @@
-"""Reading raw files, scratch tables and the command line."""
+"""Reading raw files, scratch tables and the command line. The damaged lines are made up for the tests."""
 
 import json
 import re
@@ -10,7 +10,9 @@ import pytest
 from rookwork import cli
 from rookwork.plans import chess, students, trajectories
 from rookwork.session import concurrently
-from rookwork.sources import files, storage
+from rookwork.sources import files, landing, storage
+from rookwork.sources.lines import read_folder
+from rookwork.sources.tables import read_table
 from rookwork.warehouse.archives import split_archives
 from tests.chess_data import API, game
 from tests.support import assert_same_rows, final_plan, frame
@@ -28,7 +30,7 @@ def test_lines_keep_their_numbers_when_a_file_has_many_splits(spark, tmp_path, c
     write(tmp_path / "raw" / "b.txt", "\n".join(long))
     write(tmp_path / "raw" / "a.txt", "only\n")
     expected = [(1, 1, "raw", "only"), *((2, no, "raw", line) for no, line in enumerate(long, start=1))]
-    assert_same_rows(files.read_lines(spark, str(tmp_path / "raw")), expected)
+    assert_same_rows(files.read_lines(spark, str(tmp_path / "raw")).drop("path"), expected)
 
 
 def test_a_long_archive_is_landed_in_parts_without_losing_order(spark, tmp_path, configure):
@@ -41,22 +43,51 @@ def test_a_long_archive_is_landed_in_parts_without_losing_order(spark, tmp_path,
     assert {row.file_id for row in games} == {1, 2, 3}
 
 
-def test_delimited_readers(spark, tmp_path):
-    inferred = files.read_csv_with_header(spark, write(tmp_path / "gate.csv", "In,Out\r\n0.5,1\r\n"))
-    assert inferred.dtypes == [("In", "double"), ("Out", "int")]
-    songs = files.read_csv_positional(spark, write(tmp_path / "s.csv", "9,1\nbad\n3,n/a\n1,1"), ["year", "x"], limit=2)
-    assert_same_rows(songs.select("year", "x"), [(9.0, 1.0), (3.0, None)])
-    sheet = files.read_sheet_exports(spark, write(tmp_path / "sheet.csv", "1,2\nA,B\n3,4\n"), ["a", "b"])
-    assert_same_rows(sheet.select("a", "b"), [(3.0, 4.0)])
-    assert_same_rows(files.read_numeric_text(spark, write(tmp_path / "w.txt", "0  1 2\n")), [(1, 1, 1.0, 2.0)])
+def refused_lines(reading):
+    return sorted(row.line for row in reading.refused.collect())
 
 
-def test_json_records_flat_and_nested(spark, tmp_path):
-    flat = files.read_json_records(spark, write(tmp_path / "flat.json", '{"GPA": 3.5}\n{"GPA": "4"}\n{"GP'))
-    assert_same_rows(flat, [("3.5",), ("4",)])
+def test_csv_types_are_inferred_and_a_cut_line_is_refused(spark, tmp_path):
+    inferred = files.read_csv_with_header(spark, write(tmp_path / "gate.csv", "In,Out,line\r\n0.5,1,a\r\n0.2\r\n"))
+    assert inferred.rows.dtypes == [("In", "double"), ("Out", "int"), ("line", "string")]
+    assert_same_rows(inferred.rows, [(0.5, 1, "a")])
+    assert refused_lines(inferred) == ["0.2"]
+
+
+def test_numeric_readers_hand_back_the_lines_that_they_cannot_read(spark, tmp_path):
+    songs = files.read_csv_positional(spark, write(tmp_path / "s.csv", "9,1\nbad\n\n3,n/a\n1,1"), ["year", "x"])
+    assert_same_rows(songs.rows.drop("file_id"), [(1, 9.0, 1.0), (4, 3.0, None), (5, 1.0, 1.0)])
+    sheet = files.read_sheet_exports(spark, write(tmp_path / "sheet.csv", "1,2\nA,B\n3,4\n5"), ["a", "b"])
+    assert_same_rows(sheet.rows.select("a", "b"), [(3.0, 4.0)])
+    wave = files.read_numeric_text(spark, write(tmp_path / "w.txt", "0  1 2\n7\n"))
+    assert_same_rows(wave.rows, [(1, 1, 1.0, 2.0)])
+    assert list(map(refused_lines, [songs, sheet, wave])) == [["bad"], ["5"], ["7"]]
+
+
+def test_json_types_are_inferred_and_a_cut_line_is_refused(spark, tmp_path):
+    lines = '{"Age": 20, "GPA": 3.5, "Room": 7}\n{"GPA": 4, "Room": "4b"}\n{"GP'
+    flat = files.read_json_records(spark, write(tmp_path / "flat.json", lines))
+    assert flat.rows.dtypes == [("Age", "bigint"), ("GPA", "double"), ("Room", "string")]
+    assert_same_rows(flat.rows, [(20, 3.5, "7"), (None, 4.0, "4b")])
+    assert refused_lines(flat) == ['{"GP']
     document = json.dumps({"Exam 1": [{"Score": 1}, {"Score": 2}]}, indent=2)
     nested = files.read_json_records(spark, write(tmp_path / "nested.json", document), multiline=True)
-    assert_same_rows(nested.select("`Exam 1`.Score"), [([1, 2],)])
+    assert_same_rows(nested.rows.select("`Exam 1`.Score"), [([1, 2],)])
+
+
+def test_later_landings_continue_the_file_numbers_and_repeat_nothing(spark, tmp_path):
+    raw, data = tmp_path / "raw", str(tmp_path / "tables")
+    for number, name in enumerate(["may", "june"], start=1):
+        response = json.dumps({"response_id": number, "url": API, "fetched_at": "2022-01-02T03:04:05"})
+        write(raw / "api" / f"{name}.json", f"{response}\n{response[:30]}")
+        write(raw / "pgn" / f"{name}.pgn", "notes\n" + game(name))
+        write(raw / "ratings" / f"{name}.txt", name)
+        landing.land(spark, str(raw), data)
+    landing.land(spark, str(raw), data)
+    assert_same_rows(read_table(spark, data, "api_responses").select("response_id"), [(1,), (2,)])
+    assert spark.read.parquet(f"{data}/quarantine/api").count() == 2
+    assert_same_rows(chess.read_pgn_archives(spark, data).select("file_id", "white"), [(1, "may"), (2, "june")])
+    assert_same_rows(read_folder(spark, data, "ratings"), [(1, 1, "may"), (2, 1, "june")])
 
 
 def test_raw_files_go_through_the_command_line(spark, tmp_path):
