@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rookwork.sources.storage import Folder
+from rookwork.sources.storage import Folder, Scratch
 from rookwork.sources.tables import read_stream
 
 # Takes the stream, the job's location and whether to stop once the input is used up.
@@ -17,15 +16,37 @@ StreamingJob = Callable[[DataFrame, Folder, bool], StreamingQuery]
 
 
 def backfill(job: StreamingJob, log: DataFrame, table: str, order: str, location: Folder, n_batches: int = 3) -> None:
-    """Deliver a log to `<location>/inbox/<table>` in about equal slices by `order`, running the job after each.
+    """Deliver what `<location>/inbox/<table>` lacks of a log, in slices by `order`, running the job after each.
 
-    The job resumes from its saved progress every time, and can afterwards go on following the same inbox.
+    The slices are written in one pass and each is moved in whole, so a rerun delivers only what is new or was not
+    reached. The job resumes from its saved progress every time, and can afterwards go on following the same inbox.
     """
-    inbox = (location / "inbox" / table).path
+    spark, inbox = location.spark, location / "inbox" / table
+
+    def drain() -> None:
+        job(read_stream(spark, inbox.path, table), location, True).awaitTermination()
+
+    if resumed := inbox.count() > 0:
+        drain()
+        log = _undelivered(log, inbox, order)
     shares = [batch / n_batches for batch in range(1, n_batches)]
     cuts = (log.agg(F.percentile_approx(order, shares)).first()[0] if shares else None) or []
-    for low, high in pairwise([None, *sorted(set(cuts)), None]):
-        batch = log if low is None else log.where(log[order] > low)
-        batch = batch if high is None else batch.where(log[order] <= high)
-        batch.write.mode("append").parquet(inbox)
-        job(read_stream(location.spark, inbox, table), location, True).awaitTermination()
+    number = sum(((log[order] > cut).cast("int") for cut in cuts), F.lit(0))
+    with Scratch(spark, location) as scratch:
+        slices = scratch.folder / "slices"
+        log.withColumn("slice", number).write.parquet(slices.path, partitionBy="slice")
+        filled = [number for number in range(n_batches) if slices.holds(f"slice={number}")]
+        for number in filled:
+            (slices / f"slice={number}").move_to(inbox / f"slice-{inbox.count('slice-'):08d}")
+            drain()
+    if not (filled or resumed):
+        # An empty log still makes one batch, so that the job publishes its starting state.
+        log.write.mode("append").parquet(inbox.path)
+        drain()
+
+
+def _undelivered(log: DataFrame, inbox: Folder, order: str) -> DataFrame:
+    checksum = F.xxhash64(*log.columns).alias("_checksum")
+    delivered = inbox.spark.read.schema(log.schema).parquet(inbox.path, recursiveFileLookup=True)
+    missing = log.select("*", checksum).join(delivered.select(order, checksum), [order, "_checksum"], "left_anti")
+    return missing.select(*log.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rookwork.operators.relational import last_per_key
@@ -13,8 +14,10 @@ from rookwork.streaming.sinks import ChangeLog, start
 from rookwork.warehouse import loading, ratings
 from rookwork.warehouse.store import Warehouse
 
+_BUCKETS = 4096
+_LEADERS_SCHEMA = "bucket int, best array<struct<time_class string, username string, rating int>>"
 _RATING_KEY = ("username", "time_class")
-_RATINGS_SCHEMA = "username string, time_class string, rating int, file_id bigint, line_no int"
+_RATINGS_SCHEMA = "bucket int, username string, time_class string, rating int, file_id bigint, line_no int"
 
 
 def ingest_games(pgn_files: DataFrame, location: Folder, available_now: bool = False) -> StreamingQuery:
@@ -32,14 +35,26 @@ def keep_leaderboards(
 ) -> StreamingQuery:
     """Apply rating lines, in whatever order they arrive, and publish the leaderboards after each batch.
 
-    The boards are ranked from all current ratings, because a lowered rating lets the next player in.
+    A lowered rating lets the next player in, so the boards alone are not enough to go on. The players, as the first
+    batch finds them, are therefore stored by a hash bucket of their name, and each bucket's best are kept. A batch
+    ranks only the buckets that it touches again.
     """
-    current = ChangeLog(location / "ratings", _RATINGS_SCHEMA, _RATING_KEY)
+    current = ChangeLog(location / "ratings", _RATINGS_SCHEMA, ["bucket", *_RATING_KEY])
+    leaders = ChangeLog(location / "leaders", _LEADERS_SCHEMA, ["bucket"])
+    bucket = F.expr(f"int(pmod(xxhash64(lower(username)), {_BUCKETS})) AS bucket")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        current.upsert(changed, batch_id)
-        rated = ratings.held_ratings(ratings.apply_updates(players, current.read()))
-        write_report(ratings.ranked(rated), location, "leaderboards")
+        written = current.upsert(changed.select("*", bucket), batch_id)
+        if batch_id == 0:
+            written = write_report(players.select("*", bucket).orderBy("bucket"), location, "players_by_bucket")
+        touched = written.select("bucket").distinct()
+        within = F.expr(f"bucket IN ({', '.join(str(row.bucket) for row in touched.collect()) or 'NULL'})")
+        stored, updates = read_report(location, "players_by_bucket").where(within), current.read().where(within)
+        rated = ratings.held_ratings(ratings.apply_updates(stored, updates)).select("*", bucket)
+        best = ratings.ranked(rated, within=["bucket"]).groupBy("bucket")
+        best = best.agg(F.collect_list(F.struct("time_class", "username", "rating")).alias("best"))
+        leaders.upsert(touched.join(best, "bucket", "left"), batch_id)
+        write_report(ratings.ranked(leaders.read().select(F.inline("best"))), location, "leaderboards")
 
     updates = ratings.parse_updates(lines).where("reason IS NULL").drop("line", "reason")
     return start(last_per_key(updates, _RATING_KEY, LINE_KEY), location, "ratings", publish, available_now)

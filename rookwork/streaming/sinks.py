@@ -28,13 +28,14 @@ class ChangeLog:
         self._stored = StructType.fromDDL(f"{schema}, batch bigint")
         self._columns = self._stored.names[:-1]
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Record a batch's changed rows, one per key. To be called for every batch, even an empty one."""
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch's changed rows, one per key, and return what was written. Every batch must call it."""
         rows = changes.selectExpr(*self._columns, f"{batch_id}L AS batch")
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             rows = last_per_key(rows.unionByName(self._scan(self._folders(before=batch_id))), self.key, ["batch"])
         with Versions(self.folder / f"{_BATCH}{batch_id:010d}").draft() as version:
             rows.write.parquet(version.path)
+        return self._scan([version]).select(*self._columns)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as the completely written batches left it; with `before`, as that batch found it."""

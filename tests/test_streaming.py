@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rookwork.plans import events
 from rookwork.sources.tables import read_stream
 from rookwork.streaming import chess, issues, rewards, telemetry
 from rookwork.streaming.sinks import ChangeLog
@@ -12,7 +13,7 @@ from rookwork.warehouse.loading import loaded_games
 from rookwork.warehouse.schema import PLAYERS
 from rookwork.warehouse.store import Warehouse
 from tests.chess_data import game
-from tests.support import assert_same_rows, file_lines, frame
+from tests.support import assert_same_rows, file_lines, frame, land
 
 
 @pytest.fixture
@@ -62,6 +63,16 @@ def test_no_post_is_applied_twice(deliver, location):
     assert_same_rows(quarantined(location, "form_posts"), [(5, "key"), (20, "late"), (25, "late")])
 
 
+def test_a_rerun_delivers_only_the_posts_that_are_new(spark, location, tmp_path):
+    def backfill(n_posts):
+        posts = [(seq, 1, f"metadata=new&issue={seq}") for seq in range(n_posts)]
+        table = events.issue_state_stream(spark, land(tmp_path / "landed", form_posts=posts), location.path)
+        inbox = spark.read.parquet(f"{location.path}/inbox/form_posts", recursiveFileLookup=True)
+        return table.where("issue != ''").count(), inbox.count(), quarantined(location, "form_posts").count()
+
+    assert [backfill(n_posts) for n_posts in (0, 2, 2, 3)] == [(0, 0, 0), (2, 2, 0), (2, 2, 0), (3, 3, 0)]
+
+
 def test_episodes_and_trailing_means_span_batches(deliver, location):
     def step(run_id, seq, reward, done):
         return (run_id, seq, "dqn", None, 0.0, float(reward), done)
@@ -105,6 +116,8 @@ def test_a_lowered_rating_lets_the_next_player_in(spark, deliver, location):
     deliver(job, "file_lines", file_lines("ratings", ["p11,blitz,3000", "p3,daily,7"], first_id=1))
     blitz = [("blitz", 11 - n, f"P{n}", n) for n in range(1, 11)]
     assert_same_rows(chess.published_leaderboards(location), [*blitz, ("daily", 1, "P3", 7)])
+    ranked_again = spark.read.parquet(f"{location.path}/leaders/batch-0000000001/*")
+    assert ranked_again.count() == 2
 
 
 def test_no_game_is_loaded_twice(spark, deliver, location):
