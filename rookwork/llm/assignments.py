@@ -22,10 +22,12 @@ _OPERAND = re.compile(
     r"""
       [bfru]{0,2} (?P<fence>"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
     | [bfru]{0,2} (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
-    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&(){}\[\]<>])++) (?![(\[]) (?![ \t]++=)
+    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&(){}\[\]<>])++)
     """,
     re.VERBOSE,
 )
+# What makes an unquoted operand a call, an index, or the target of an assignment of its own.
+_NOT_A_VALUE = re.compile(r"[(\[]|[ \t]++=")
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\|\|)\s*+|[ \t]++\.\.?[ \t]++|(?<=["'])[ \t]++(?=["'])""")
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)", re.ASCII)
 # Values that stand in for a secret, or that switch a setting.
@@ -65,6 +67,9 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
     while target := _TARGET.search(text, place):
         name, place, parts = target[target.lastgroup], target.end(), []
         while operand := _OPERAND.match(text, place):
+            if operand["bare"] and _NOT_A_VALUE.match(text, operand.end()):
+                place += max(map(operand["bare"].rfind, "=:")) + 1
+                break
             parts.extend(_resolve(operand, known))
             joint = _CONCATENATION.match(text, operand.end())
             place = (joint or operand).end()

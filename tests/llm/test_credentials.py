@@ -26,7 +26,7 @@ def plain_report(text):
 
 def test_patterns_equal_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(8)
-    parts = ["Token", "API_key", "to\u212aen", "secret=", "=", " : ", '"', "AKIA", "ZZ9999", "0123abcd" * 2, " ", "😀", "é"]
+    parts = ["Token", "API_key", "to\u212aen", "secret=", "=", " : ", '"', "AKIA", "ZZ9999", "0123abcd" * 2, *" 😀é"]
     rows = ODD_ROWS + [(i, "".join(rng.choices(parts, k=60))) for i in range(200)]
     rows += [(300, "é token=abcdefgh " * 20_000), (301, "f" * 300_000)]
     report = queries.secret_scan(spark, land_corpus(tmp_path, rows))
@@ -57,7 +57,8 @@ def test_literals_are_scored_by_the_names_that_they_reach(source, literals):
     assert [source[start:end] for start, end, _ in credentials.score_literals(source)] == literals
 
 
-def test_doubling_a_constant_again_and_again_stays_cheap():
+def test_long_chains_of_assignments_stay_cheap():
+    assert credentials.score_literals("a=" * 200_000 + "f()") == []
     assert credentials.score_literals('a = "x1"\n' + "a = a + a\n" * 5000 + "secret = a") == [(5, 7, 1.0)]
 
 

@@ -34,7 +34,8 @@ def test_removal_equals_a_plain_count_of_windows(spark):
     rows = ODD_ROWS + [(i, prose(rng, 90) + passage[rng.randint(0, 700) :] + prose(rng, 40)) for i in range(25)]
     rows += [(30, f"<{exact}>"), (31, exact), (32, f"<{short}>"), (33, f"[{short}]"), (34, "a" * 401), (35, "b" * 400)]
     rows += [(36, "xyz" * 2000), (37, prose(rng, 100) * 2), *[(38, prose(rng, 100))] * 2, (None, passage)]
-    rows += [(39, "é" + exact[::-1]), (40, "©" + exact[::-1]), (41, prose(rng, 10_500) + passage * 2 + prose(rng, 2000))]
+    rows += [(39, "é" + exact[::-1]), (40, "©" + exact[::-1])]
+    rows += [(41, prose(rng, 10_500) + passage * 2 + prose(rng, 2000))]
     check(spark, rows, 400)
 
 
