@@ -1,13 +1,17 @@
 """Deleting runs of lines that occurred earlier in the corpus, with built-in Spark functions only.
 
-Winnowing (Schleimer et al. 2003) selects the smallest line hash of every window of `min_lines` lines as a fingerprint,
-so any two copies of such a run are sure to share one. Positions are joined on their fingerprint, and each match is
-extended backwards and forwards. Positions are never paired with each other: every extension is compared with the
-earliest position that has the same one, which an aggregate finds however common the line is.
+A run counts if it has `min_lines` lines, or fewer that are `min_bytes` long together, as a repeated paragraph is.
+Winnowing (Schleimer et al. 2003) selects the smallest line hash of every such window as a fingerprint, so any two
+copies of a run are sure to share one. Positions are joined on their fingerprint, and each match is extended backwards
+and forwards. Positions are never paired with each other: every extension is compared with the earliest position that
+has the same one, which an aggregate finds however common the line is. Overlapping extensions form the maximal runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +21,21 @@ from rookwork.operators.joins import lookup, present_in
 from rookwork.sources.storage import Scratch, materialize
 
 MIN_LINES = 3
+MIN_BYTES = 200
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES) -> DataFrame:
     """For each `key` that has any, the `runs` of line numbers from `start` up to `end` that repeat earlier lines.
 
-    A line is in a run if it is one of `min_lines` consecutive lines that also start at an earlier place, in an earlier
-    document or higher up in the same one. Lines end at LF and must be equal in full. Blank lines neither count towards
-    a run nor interrupt it. Rows that repeat both id and text are one document, not earlier and later ones.
+    A run is repeated if the same lines also start at an earlier place: in an earlier document, or higher up in the
+    same one. Lines end at LF and must be equal in full. Blank lines neither count towards a run nor interrupt it.
+    Rows that repeat both id and text are one document, not earlier and later ones.
     """
+    windows = _Windows(min_lines, min_bytes)
     with Scratch(docs.sparkSession) as scratch:
-        prints = scratch.keep(docs.select(doc_key(), "text").select("key", F.inline(_winnow(min_lines))))
+        prints = scratch.keep(docs.select(doc_key(), "text").select("key", F.inline(windows.winnow())))
         shared = prints.groupBy("fingerprint").count().where("count > 1")
-        matched = present_in(prints, shared, ["fingerprint"]).select("key", F.inline(_extend(min_lines)))
+        matched = present_in(prints, shared, ["fingerprint"]).select("key", F.inline(windows.extend()))
         place = F.struct("key", "start")
         sources = matched.groupBy("hashes").agg(F.min(place).alias("source"), F.count("*").alias("copies"))
         later = lookup(matched, sources.where("copies > 1"), ["hashes"], "inner").where(place > F.col("source"))
@@ -53,48 +59,61 @@ def remove_runs(docs: DataFrame, runs: DataFrame, **more: Column) -> DataFrame:
     return annotate(docs, runs, text=text, **more)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """The documents without their `repeated_runs`."""
-    return remove_runs(docs, repeated_runs(docs, min_lines))
+    return remove_runs(docs, repeated_runs(docs, **options))
 
 
 def _lines() -> Column:
     return F.split("text", "\n", -1)
 
 
-def _winnow(window: int) -> Column:
-    """Each selected line's hash as `fingerprint`, with the `hashes` and `numbers` of the lines around it."""
+class _Windows(NamedTuple):
+    """The windows of at most `width` lines that count as a run. Overlapping, they cover every longer run."""
+
+    min_lines: int
+    min_bytes: int
 
-    def numbered(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+    @property
+    def width(self) -> int:
+        return max(self.min_lines, 2)
 
-    def select(lines: Column) -> Column:
-        def minimum(line: Column, first: Column) -> Column:
-            hashes = F.array(*(lines[first + shift]["hash"] for shift in range(window)))
-            return F.when(first + window <= F.size(lines), first + let(hashes, _first_minimum))
+    def winnow(self) -> Column:
+        """Each selected line's hash as `fingerprint`, with the lines `around` it that a window can reach."""
 
-        def with_context(place: Column) -> Column:
-            around = F.array(*(F.get(lines, place + shift) for shift in range(1 - window, window)))
-            fields = {"fingerprint": lines[place]["hash"], "hashes": around["hash"], "numbers": around["number"]}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+        def described(line: Column, number: Column) -> Column:
+            fields = F.xxhash64(line).alias("hash"), number.alias("number"), F.octet_length(line).alias("size")
+            return F.when(line.rlike(r"\S"), F.struct(*fields))
 
-        return F.transform(F.array_distinct(F.array_compact(F.transform(lines, minimum))), with_context)
+        def select(lines: Column) -> Column:
+            def minima(line: Column, first: Column) -> Column:
+                ahead = [F.get(lines, first + shift) for shift in range(self.width)]
+                return F.array(*(first + self._selected(ahead[: last + 1]) for last in range(self.width)))
 
-    return let(F.array_compact(F.transform(_lines(), numbered)), select)
+            def with_context(place: Column) -> Column:
+                around = F.array(*(F.get(lines, place + shift) for shift in range(1 - self.width, self.width)))
+                return F.struct(lines[place]["hash"].alias("fingerprint"), around.alias("around"))
 
+            return F.transform(F.array_distinct(F.array_compact(F.flatten(F.transform(lines, minima)))), with_context)
 
-def _extend(window: int) -> Column:
-    """Every way to grow a fingerprint, some lines back and the rest forward, into a window that selected it."""
+        return let(F.array_compact(F.transform(_lines(), described)), select)
 
-    def extension(back: int) -> Column:
-        first = window - 1 - back
-        hashes = F.slice("hashes", first + 1, window)
-        start, end = F.col("numbers")[first], F.col("numbers")[first + window - 1] + 1
-        selected = start.isNotNull() & end.isNotNull() & (_first_minimum(hashes) == back)
-        return F.when(selected, F.struct(hashes.alias("hashes"), start.alias("start"), end.alias("end")))
+    def extend(self) -> Column:
+        """Every way to grow a fingerprint, some lines back and some forward, into a window that selected it."""
 
-    return F.array_compact(F.array(*map(extension, range(window))))
+        def extension(back: int, forward: int) -> Column:
+            window = [F.col("around")[self.width - 1 + shift] for shift in range(-back, forward + 1)]
+            hashes = F.array(*(line["hash"] for line in window)).alias("hashes")
+            start, end = window[0]["number"].alias("start"), (window[-1]["number"] + 1).alias("end")
+            return F.when(self._selected(window) == back, F.struct(hashes, start, end))
 
+        reaches = [(back, forward) for back in range(self.width) for forward in range(self.width - back)]
+        return F.array_compact(F.array(*(extension(*reach) for reach in reaches)))
 
-def _first_minimum(hashes: Column) -> Column:
-    return F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    def _selected(self, window: Sequence[Column]) -> Column:
+        """The place of a window's first smallest hash; null if it passes an end of the text or is too short."""
+        counts = window[0].isNotNull() & window[-1].isNotNull()
+        if len(window) < self.min_lines:
+            counts &= sum(line["size"] for line in window) >= self.min_bytes
+        hashes = F.array(*(line["hash"] for line in window))
+        return F.when(counts, F.array_position(hashes, F.array_min(hashes)).cast("int") - 1)

@@ -1,11 +1,11 @@
 """DuckDB SQL for the corpus reports that SQL can state, by the plainest method."""
 
 BENCHMARK_CONTAMINATION = r"""
-WITH docs AS (
+WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM documents ORDER BY doc_id, text
+    FROM documents
 ), items AS (
     SELECT item_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -34,13 +34,15 @@ LINE_DEDUP = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT DISTINCT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), windows AS (
-    SELECT doc_id, number AS first, lead(number, 2) OVER following_lines AS last,
-        [line, lead(line) OVER following_lines, lead(line, 2) OVER following_lines] AS run
+), ahead AS (
+    SELECT doc_id, number AS first, list(line) OVER next_three AS texts, list(number) OVER next_three AS numbers
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW following_lines AS (PARTITION BY doc_id ORDER BY number)
+    WINDOW next_three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), later AS (
-    FROM windows WHERE last IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1
+    SELECT doc_id, first, numbers[size] AS last, texts[:size] AS run
+    FROM (SELECT *, unnest(range(1, len(texts) + 1)) AS size FROM ahead)
+    WHERE size = 3 OR strlen(array_to_string(run, '')) >= 200
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1
 ), marked AS (
     SELECT doc_id, line, number, deleted.doc_id IS NOT NULL AS gone,
         lag(deleted.doc_id) OVER (PARTITION BY doc_id ORDER BY number) IS NULL AS opens

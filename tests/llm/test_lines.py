@@ -1,7 +1,8 @@
-"""Repeated runs of lines, against remembering every window."""
+"""Repeated runs of lines, against remembering every run."""
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -10,31 +11,31 @@ from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_same_rows, final_plan
 
 
-def plain_cleaning(rows, size):
+def plain_cleaning(rows, min_lines, min_bytes):
     seen = set()
     for doc_id, text in rows:
         parts, deleted = text.split("\n"), set()
         numbers = [number for number, line in enumerate(parts) if line.strip()]
-        for window in zip(*(numbers[shift:] for shift in range(size))):
-            run = tuple(parts[number] for number in window)
-            if run in seen:
-                deleted.update(range(window[0], window[-1] + 1))
+        for first, end in combinations(range(len(numbers) + 1), 2):
+            run = tuple(parts[number] for number in numbers[first:end])
+            if run in seen and (len(run) >= min_lines or len("".join(run).encode()) >= min_bytes):
+                deleted.update(range(numbers[first], numbers[end - 1] + 1))
             seen.add(run)
         yield doc_id, "\n".join(line for number, line in enumerate(parts) if number not in deleted)
 
 
-@pytest.mark.parametrize("size", [1, 3, 5])
-def test_winnowing_misses_no_repeated_run(spark, size):
-    rng = random.Random(size)
-    rows = [(i, "\n".join(rng.choices([*"abcdéf", "", " "], k=rng.randint(0, 30)))) for i in range(60)]
-    cleaned = lines.drop_repeated_lines(documents(spark, rows), size).select("doc_id", "text")
-    assert_same_rows(cleaned, plain_cleaning(rows, size))
+@pytest.mark.parametrize(("min_lines", "min_bytes"), [(1, 200), (3, 5), (5, 7)])
+def test_winnowing_misses_no_repeated_run(spark, min_lines, min_bytes):
+    rng = random.Random(min_lines)
+    rows = [(i, "\n".join(rng.choices([*"abcé😀", "whole", "", " "], k=rng.randint(0, 30)))) for i in range(60)]
+    cleaned = lines.drop_repeated_lines(documents(spark, rows), min_lines=min_lines, min_bytes=min_bytes)
+    assert_same_rows(cleaned.select("doc_id", "text"), plain_cleaning(rows, min_lines, min_bytes))
     assert not re.search("Python|Arrow", final_plan(cleaned))
 
 
 def test_the_first_copy_stays_and_odd_rows_pass(spark):
     long = "\n".join(map(str, range(40_000)))
-    first = [(1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (2, "a\nb\nx"), (3, long)]
-    later = [(4, "top\nb\n\nc\nd\nend"), (5, "a\nb\nc\nd"), (6, long + "\nnew")]
+    first = [(1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (2, "a\nb\nx"), (3, long), (0, "é" * 100 + "\n" + "z" * 199)]
+    later = [(4, "top\nb\n\nc\nd\nend"), (5, "a\nb\nc\nd"), (6, long + "\nnew"), (7, "z" * 199 + "\n" + "é" * 100)]
     cleaned = lines.drop_repeated_lines(documents(spark, later + ODD_ROWS + first)).select("doc_id", "text")
-    assert_same_rows(cleaned, [*ODD_ROWS, *first, (4, "top\nend"), (5, ""), (6, "new")])
+    assert_same_rows(cleaned, [*ODD_ROWS, *first, (4, "top\nend"), (5, ""), (6, "new"), (7, "z" * 199)])
