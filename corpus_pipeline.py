@@ -18,9 +18,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or resemble none of the languages that `lang` names.
 
     The filters are learned from all labelled documents. One with a null `lang` is judged by its text like any other;
-    if none has a label, no language is known and none stays.
+    if none has a label, there is nothing to compare with and every text with a letter stays.
     """
-    return language.filter_languages(docs, language.fit_filters(docs))
+    filters = language.fit_filters(docs)
+    return language.filter_languages(docs, filters) if filters.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
