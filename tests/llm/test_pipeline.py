@@ -5,7 +5,7 @@ import random
 import corpus_pipeline
 from rookwork.llm.corpus import read_documents
 from rookwork.sources.storage import materialize
-from tests.llm.corpora import CLASHING, CLUTTERED, cluttered, land_corpus, prose
+from tests.llm.corpora import CLASHING, CLUTTERED, cluttered, documents, land_corpus, prose
 
 RNG = random.Random(17)
 CLEAN = [(i, prose(RNG, 300, lang), lang) for i, lang in enumerate(["north", "south"] * 10)]
@@ -44,5 +44,10 @@ def test_a_whole_run_packs_the_survivors(spark, tmp_path):
     assert {piece.doc_id for piece in pieces.collect()} == SURVIVORS
 
 
+def test_without_any_label_only_texts_without_letters_are_rejected(spark):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "αβγ"), (2, "12"), (3, None)]), "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, land_corpus(tmp_path, [])).count() == 0
