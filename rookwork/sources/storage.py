@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -78,7 +80,7 @@ class Folder:
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a single-machine session that names none falls back to a temporary folder.
+    Only a single-machine session that names none falls back to a temporary folder, which goes with the process.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
@@ -142,4 +144,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 @cache
 def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="rookwork-")
+    root = tempfile.mkdtemp(prefix="rookwork-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
