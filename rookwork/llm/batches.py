@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 SHARD_BYTES = 1 << 22
 WHITE_SPACE = b" \t\n\v\f\r"
-KEY = "key struct<doc_id bigint, text_hash bigint>"
+KEY_TYPE = "struct<doc_id bigint, text_hash bigint>"
+KEY = f"key {KEY_TYPE}"
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 MULTIPLIER = 0x9E3779B97F4A7C15
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookwork.functions.columns import quoted
+from rookwork.llm.batches import KEY_TYPE
 from rookwork.operators.joins import absent_from, lookup
 
 
@@ -32,7 +33,8 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_key() -> Column:
     """The column `key`, which identifies a document and is never null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    # With exactly the type that it has when read back from a table, joins on it can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def text_bytes() -> Column:
