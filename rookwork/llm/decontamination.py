@@ -1,7 +1,7 @@
 """Finding benchmark text in a training corpus with suffix arrays.
 
 Each task builds a suffix array over the words of one shard of the corpus at a time, and binary-searches every suffix
-of every test item in it. The corpus is never shuffled. The benchmark is sent to the tasks in blocks of bounded size,
+of every test item in it. The search needs no shuffle. The benchmark is sent to the tasks in blocks of bounded size,
 and each block is one pass over the corpus.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
@@ -17,27 +17,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-
-from rookwork.llm.batches import (
-    KEY,
-    Batches,
-    Words,
-    map_batches,
-    offsets,
-    owners,
-    ranges,
-    run_starts,
-    shards,
-    split_words,
-)
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+
+from rookwork.llm.batches import Words, offsets, owners, per_text, ranges, run_starts, split_words
 from rookwork.llm.corpus import doc_key, text_bytes, without
 from rookwork.llm.spans import merged, total_length
 from rookwork.llm.suffixes import bisect, common_length, suffix_array
 from rookwork.operators.joins import lookup
-from rookwork.sources.storage import Scratch
+from rookwork.operators.relational import union_all
+from rookwork.sources.storage import Scratch, materialize
 
 WINDOW = 10
 BLOCK_BYTES = 1 << 22
@@ -56,19 +46,9 @@ def find_matches(
     words `start` to `end` equal those of `item_id` from `item_start`. `partial` lists shorter matches that are the
     longest of their item in the document's shard. A null text has no words, and an item without words matches nothing.
     """
-    scratch, texts = Scratch(docs.sparkSession), docs.select(doc_key(), text_bytes())
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    listed = f"array<struct<start int, end int, item_id {id_type}, item_start int>>"
-    schema = f"{KEY}, n_words bigint, matches {listed}, partial {listed}"
-
-    def search(block: _Items) -> DataFrame:
-        def run(batches: Batches) -> Iterator[tuple]:
-            for shard in shards(batches):
-                yield shard["key"], *_Search(shard["text"], block, window).results()
-
-        return scratch.keep(map_batches(texts, run, schema))
-
-    return reduce(_add_block, map(search, _blocks(benchmark, block_bytes))).withColumn("doc_id", F.col("key.doc_id"))
+    scratch = Scratch(docs.sparkSession)
+    found = (scratch.keep(_search(docs, block, window)) for block in _blocks(benchmark, block_bytes))
+    return reduce(_add_block, found).withColumn("doc_id", F.col("key.doc_id"))
 
 
 def contamination(found: DataFrame) -> DataFrame:
@@ -89,9 +69,17 @@ def longest_matches(found: DataFrame) -> DataFrame:
     return best.selectExpr("item_id", "-best.shortness AS n_words", "best.item_start", "best.doc_id", "best.start")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents in which `find_matches` finds no item."""
-    return without(docs, find_matches(docs, benchmark, **options).where(F.size("matches") > 0))
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The documents in which `find_matches` finds no item.
+
+    The first block of the benchmark is a filter on the scan. Only matches of further blocks have to be joined back.
+    """
+    blocks = _blocks(benchmark, block_bytes)
+    clean = docs.where(F.size(_findings(next(blocks), window)["matches"]) == 0)
+    rejected = [materialize(_search(docs, block, window).where("size(matches) > 0").select("key")) for block in blocks]
+    return without(clean, union_all(rejected)) if rejected else clean
 
 
 class _Items(NamedTuple):
@@ -118,6 +106,17 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     yield block(items)
 
 
+def _findings(block: _Items, window: int) -> Column:
+    id_type = from_arrow_type(block.ids.type).simpleString()
+    listed = f"array<struct<start int, end int, item_id {id_type}, item_start int>>"
+    schema = f"n_words bigint, matches {listed}, partial {listed}"
+    return per_text(text_bytes(), lambda texts: _Search(texts, block, window).results(), schema)
+
+
+def _search(docs: DataFrame, block: _Items, window: int) -> DataFrame:
+    return docs.select(doc_key(), _findings(block, window).alias("found")).select("key", "found.*")
+
+
 def _add_block(found: DataFrame, more: DataFrame) -> DataFrame:
     lists = ("matches", "partial")
     hits = more.where("size(matches) + size(partial) > 0").groupBy("key")

@@ -8,7 +8,7 @@ import pytest
 
 from rookwork.llm import decontamination
 from tests.llm.corpora import BENCHMARK, ODD_ROWS, documents
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, final_plan, frame, tuples
 
 RNG = random.Random(4)
 ROWS = ODD_ROWS + [(i, " ".join(RNG.choices(["a", "B,", "é", "c_d"], k=RNG.randint(0, 40)))) for i in range(40)]
@@ -56,6 +56,14 @@ def test_ten_shared_words_remove_a_document_and_nine_do_not(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 1000])
+def test_documents_go_for_an_item_of_any_block_and_one_block_needs_no_join(spark, block_bytes):
+    benchmark = frame(spark, BENCHMARK, [(1, "one id"), (2, "row twice"), (3, "without an id")])
+    kept = decontamination.decontaminate(documents(spark, ODD_ROWS), benchmark, block_bytes=block_bytes)
+    assert_same_rows(kept.select("doc_id"), zip([9001, 9002, 9003, 9005, -7]))
+    assert ("Join" in final_plan(kept)) == (block_bytes == 1)
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     docs = documents(spark, ODD_ROWS)
     assert_same_rows(decontamination.decontaminate(docs, frame(spark, BENCHMARK, [])), docs)
