@@ -48,8 +48,11 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def annotate(docs: DataFrame, results: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace columns, computed from `text` and from `results`, which has at most one row per `key`."""
-    return _by_key(docs, lambda rows: lookup(rows, results, ["key"]), columns)
+    """Add or replace columns, computed from `text` and from `results`, which has at most one row per `key`.
+
+    Results grow with the corpus, so they are hashed partition by partition, and the texts stream past them unsorted.
+    """
+    return _by_key(docs, lambda rows: lookup(rows, results.hint("shuffle_hash"), ["key"]), columns)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
