@@ -3,36 +3,29 @@
 A sequence may end where a document does, for free, or where a sentence does, at a penalty for splitting the document.
 A long sentence may also be truncated, at a higher penalty. The cuts minimise padding plus penalties, both in tokens.
 
-The corpus is divided into blocks of consecutive documents by a running total of their sizes, and each block is
-tokenised and packed exactly in one task. Blocks, and so sequences, do not depend on how the input is partitioned.
+The corpus is divided into blocks of consecutive documents, and each block is tokenised and packed exactly in one task.
+Blocks, and so sequences, do not depend on how the input is partitioned; see `rookwork.llm.ordering`.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwork.llm.batches import ranges, sliced
-from rookwork.llm.corpus import doc_key
-from rookwork.llm.spans import valid_text
+from rookwork.llm.ordering import Blocks, map_blocks
 from rookwork.llm.tokens import Encoder, default_tokenizer
-from rookwork.operators.joins import lookup
-from rookwork.operators.ranking import bigint_array
-from rookwork.sources.storage import materialize
 
 LENGTH = 1024
 BLOCK_BYTES = 1 << 22
 
 _ID_BYTES = 4
-_ROW_BYTES = 16
-_BLOCKS_PER_TASK = 32
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -59,21 +52,16 @@ def pack(
     `sequence_id`. Sequence ids rise in corpus order, with gaps. Repeated rows are each packed. `tokenizer` is the path
     of a byte-level BPE file.
     """
-    context = docs.sparkSession.sparkContext
     encoder = Encoder(tokenizer or default_tokenizer())
 
-    def pack_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")], null_placement="at_start")
-        ids, bounds = encoder.encode(block["text"].combine_chunks())
-        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        cuts = best_cuts(*_candidates(bounds, encoder.sentence_starts(ids), length, penalties), length)
-        return _pieces(block["doc_id"], ids, bounds, np.array(cuts), block["block"][0].as_py() << 32)
+    def pack_blocks(blocks: Blocks) -> Iterator[tuple]:
+        for number, block in blocks:
+            ids, bounds = encoder.encode(block["text"])
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            cuts = best_cuts(*_candidates(bounds, encoder.sentence_starts(ids), length, penalties), length)
+            yield _pieces(block["doc_id"], ids, bounds, np.array(cuts), number << 32)
 
-    blocks, n_blocks = _in_blocks(docs, block_bytes)
-    # A task packs many blocks, because the encoder gets faster as it sees more text.
-    waves = max(-(-n_blocks // (_BLOCKS_PER_TASK * context.defaultParallelism)), 1)
-    dealt = blocks.repartition(waves * context.defaultParallelism, "block")
-    return dealt.groupBy("block").applyInArrow(pack_block, _PIECES)
+    return map_blocks(docs, pack_blocks, _PIECES, block_bytes)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -124,27 +112,6 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> l
     return [places[number] for number in reversed(chain)]
 
 
-def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The texts with the number of their `block`, and how many blocks there are."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    sizes = docs.select(doc_key(), size.alias("size")).groupBy("key")
-    sizes = sizes.agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
-    ordered = materialize(sizes.orderBy("key").withColumn("slice", F.spark_partition_id()))
-    totals = dict(ordered.groupBy("slice").agg(F.sum("size")).collect())
-    origins = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0) + 1)), initial=0))
-    within = F.sum("size").over(Window.partitionBy("slice").orderBy("key")) - F.col("size")
-    placed = ordered.withColumn("origin", F.expr(f"{bigint_array(origins)}[slice]") + within)
-    text, row = valid_text().cast("binary").alias("text"), F.monotonically_increasing_id().alias("row")
-    located = lookup(docs.select(doc_key(), text, row), placed, ["key"], "inner")
-    return located.select("key.*", "text", _block(block_bytes).alias("block")), -(-origins[-1] // block_bytes)
-
-
-def _block(block_bytes: int) -> Column:
-    """The block in which a document starts. Copies of one row that fill several blocks are dealt over them."""
-    spanned = f"greatest(least(size div {block_bytes}, copies), 1)"
-    return F.expr(f"origin div {block_bytes} + pmod(xxhash64(row), {spanned})")
-
-
 def _candidates(bounds: np.ndarray, sentences: np.ndarray, length: int, penalties: Penalties) -> tuple[list, list]:
     """The places where a sequence may end, in order, and the penalty of each."""
     natural, stride = _union(bounds, sentences), min(penalties.stride, length)
@@ -156,19 +123,13 @@ def _candidates(bounds: np.ndarray, sentences: np.ndarray, length: int, penaltie
     return places.tolist(), costs.tolist()
 
 
-def _pieces(doc_ids: pa.ChunkedArray, ids: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, first_id: int) -> pa.Table:
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, first_id: int) -> tuple:
+    """The columns of `_PIECES` for a block's ids, which `bounds` divide into documents and `cuts` into sequences."""
     edges = _union(bounds, cuts)
     doc, sequence = (np.searchsorted(places, edges[:-1], "right") - 1 for places in (bounds, cuts))
-    columns = {
-        "doc_id": doc_ids.take(doc),
-        "start": edges[:-1] - bounds[doc],
-        "length": np.diff(edges),
-        "doc_tokens": np.diff(bounds)[doc],
-        "sequence_id": first_id + sequence,
-        "offset": edges[:-1] - cuts[sequence],
-        "ids": sliced(ids.astype("<u4"), _ID_BYTES * edges).cast(pa.binary()),
-    }
-    return pa.table(columns)
+    start, offset = edges[:-1] - bounds[doc], edges[:-1] - cuts[sequence]
+    content = sliced(ids.astype("<u4"), _ID_BYTES * edges).cast(pa.binary())
+    return doc_ids.take(doc), start, np.diff(edges), np.diff(bounds)[doc], first_id + sequence, offset, content
 
 
 def _union(bounds: np.ndarray, within: np.ndarray) -> np.ndarray:
