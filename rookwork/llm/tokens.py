@@ -10,15 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from rookwork.llm.batches import WHITE_SPACE, byte_set, joined, offsets, ranges, sliced
+from rookwork.llm.batches import WHITE_SPACE, byte_set, joined, offsets, ranges, shards, sliced
 
 # Bytes that begin a character which is, or may be, Unicode white space.
 _MAYBE_SPACE = WHITE_SPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 _LETTERS = byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
-_MEMO_CHUNKS = 1 << 20
-_MEMO_BYTES = 1 << 24
+_MEMO_CHUNKS = 1 << 18
+_MEMO_BYTES = 1 << 23
+_BYTES_AT_ONCE = 1 << 21
 _CHUNKS_PER_CALL = 64
 # How a byte-level vocabulary spells the space and the line feed.
 _SPACE, _LINE_FEED = "Ġ", "Ċ"
@@ -30,7 +32,7 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Gives the same ids as the tokenizer would, without added special tokens, but encodes each word only once.
+    """Gives the same ids as the tokenizer would, without added special tokens, but encodes common words only once.
 
     The tokenizer never merges across the start of a space-led word, or from a letter into a full stop or comma. Texts
     are cut into chunks at such places, and a bounded memo holds the ids of the chunks seen so far. The file is read
@@ -52,21 +54,15 @@ class Encoder:
         self._closes = np.array([token.rstrip("\"')]").endswith((".", "!", "?")) for token in tokens])
         self._opens = np.array([token.startswith(_SPACE) for token in tokens])
         self._ends_line = np.array([token.endswith(_LINE_FEED) for token in tokens])
-        self._forget()
+        self._chunks, self._ids = pa.array([], pa.large_binary()), np.empty(0, np.uint32)
+        self._firsts, self._counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as valid UTF-8 bytes, end to end, and the offsets that bound each text's."""
-        data, bounds = joined(texts)
-        cuts = self._cuts(np.frombuffer(data, np.uint8), bounds)
-        if len(self._chunks) > _MEMO_CHUNKS or self._chunks.nbytes > _MEMO_BYTES:
-            self._forget()
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, sliced(data, cuts)]).dictionary_encode()
-        self._chunks = coded.dictionary
-        self._learn(coded.dictionary[known:].to_pylist())
-        chunks = coded.indices.to_numpy()[known:]
-        counts = self._counts[chunks]
-        return self._ids[ranges(self._firsts[chunks], counts)], offsets(counts)[np.searchsorted(cuts, bounds)]
+        parts = shards([pa.record_batch([texts], ["text"])], _BYTES_AT_ONCE)
+        nothing = np.empty(0, np.uint32), np.empty(0, np.int64)
+        ids, counts = zip(nothing, *(self._encode_shard(part["text"]) for part in parts))
+        return np.concatenate(ids), offsets(np.concatenate(counts))
 
     def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
         """The places after a line break, and between closing punctuation and a space."""
@@ -82,9 +78,28 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.large_binary()), np.empty(0, np.uint32)
-        self._firsts, self._counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    def _encode_shard(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and how many each has."""
+        data, bounds = joined(texts)
+        cuts = self._cuts(np.frombuffer(data, np.uint8), bounds)
+        if len(self._chunks) > _MEMO_CHUNKS or self._chunks.nbytes > _MEMO_BYTES:
+            self._trim()
+        known = len(self._chunks)
+        coded = pa.concat_arrays([self._chunks, sliced(data, cuts)]).dictionary_encode()
+        # Arrow would keep the pages of its hash table, which the arrays that follow cannot reuse.
+        pa.default_memory_pool().release_unused()
+        self._chunks = coded.dictionary
+        self._learn(coded.dictionary[known:].to_pylist())
+        chunks = coded.indices.to_numpy()[known:]
+        counts = self._counts[chunks]
+        return self._ids[ranges(self._firsts[chunks], counts)], np.diff(offsets(counts)[np.searchsorted(cuts, bounds)])
+
+    def _trim(self) -> None:
+        """Keep the older half of a full memo, since frequent chunks tend to be seen first."""
+        fitting = np.searchsorted(np.cumsum(pc.binary_length(self._chunks).to_numpy()), _MEMO_BYTES // 2)
+        kept = min(_MEMO_CHUNKS // 2, fitting)
+        self._chunks, self._counts = self._chunks[:kept], self._counts[:kept]
+        self._ids, self._firsts = self._ids[ranges(self._firsts[:kept], self._counts)], offsets(self._counts)[:-1]
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)

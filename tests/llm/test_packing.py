@@ -25,8 +25,10 @@ def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
 
-def test_memoised_chunks_give_the_ids_of_whole_texts(plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMO_CHUNKS", 2000)
+@pytest.mark.parametrize("limits", [{"_MEMO_CHUNKS": 2000}, {"_MEMO_BYTES": 3000, "_BYTES_AT_ONCE": 1000}])
+def test_memoised_chunks_give_the_ids_of_whole_texts(plain_ids, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(tokens, name, limit)
     rng, encoder = random.Random(14), tokens.Encoder(tokens.default_tokenizer())
     parts = [*"    \n\n\t\r..,'sa1é😀漢<!\x00\x1c\x85\u00a0\u1680\u2003\u3000", "'ll", "word", "<|endoftext|>"]
     for size in (0, 1, 300, 300, 300, 300, 300):
@@ -35,6 +37,14 @@ def test_memoised_chunks_give_the_ids_of_whole_texts(plain_ids, monkeypatch):
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(plain_ids, texts))
 
 
+def test_a_chunk_longer_than_the_memo_is_encoded_whole(plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", 100)
+    encoder = tokens.Encoder(tokens.default_tokenizer())
+    for texts in (["ab" * 500], [], [""], ["short words", "ab" * 500]):
+        ids, bounds = encoder.encode(pa.array([text.encode() for text in texts], pa.binary()))
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(plain_ids, texts))
+
+
 def test_a_tokenizer_that_merges_across_chunks_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
