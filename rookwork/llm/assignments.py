@@ -8,16 +8,22 @@ from dataclasses import dataclass
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TYPES = "str|string|bytes|text|final|any"
+# The fields that name an entry of a configuration, whose `value` follows as a field of its own.
+_NAMING_FIELDS = ("name", "key")
 _TARGET = re.compile(
     rf"""
-      \( \s*+ ["'] (?P<argument>{_NAME}) ["'] \s*+ , \s*+       # define("NAME", value)
-    | < (?P<element>{_NAME}) > [ \t]*+                          # <name>value
-    | (?<![\w.-]) [.-]*+ (?P<name>{_NAME}) ["']? \]? [ \t]*+    # name, --name, "name" or ["name"]
-      (?: : [ \t]*+ &?(?i:{_TYPES}) [ \t]*+ (?==) )?            # a type annotation
+      \( \s*+ ["'] (?P<argument>{_NAME}) ["'] \s*+ , \s*+               # define("NAME", value)
+    | < (?P<element>{_NAME}) > [ \t]*+                                  # <name>value
+    | (?: \#define | ^ENV ) [ \t]++ (?P<macro>{_NAME}) [ \t]++ (?!=)    # a macro, or a container's variable
+    | (?<![\w.-]) [.-]*+ (?P<name>{_NAME}) ["']? \]?                    # name, --name, "name" or ["name"]
+      (?: \[ \d*+ \] )? [ \t]*+                                         # the size of a character array
+      (?: (?: : [ \t]*+ &?(?i:{_TYPES}) | string ) [ \t]*+ (?==) )?     # a type after the name
       (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+
     """,
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
+# Every target holds one of these, so a text without any need not be lexed.
+_MARKS = ("=", ":", "(", "<", "#define", "ENV")
 _OPERAND = re.compile(
     r"""
       [bfru]{0,2} (?P<fence>"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
@@ -61,9 +67,11 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
 
     A value is a concatenation of literals and of names assigned earlier, which may also be interpolated as `$name`,
     `${name}` or `{name}`. Assigning anything else, such as the result of a call, makes the name unknown again.
+    In an entry such as `name="user" value="ann"`, the value is also assigned to the entry's name.
     """
     known: dict[str, Constant] = {}
-    place = 0 if any(mark in text for mark in "=:(<") else len(text)
+    entry = None
+    place = 0 if any(mark in text for mark in _MARKS) else len(text)
     while target := _TARGET.search(text, place):
         name, place, parts = target[target.lastgroup], target.end(), []
         while operand := _OPERAND.match(text, place):
@@ -79,6 +87,11 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
         if parts:
             known[name] = _concatenated(parts)
             yield name, known[name]
+            if entry and name.lower() == "value":
+                known[entry] = known[name]
+                yield entry, known[entry]
+        span = known[name].span if parts and name.lower() in _NAMING_FIELDS else None
+        entry = text[slice(*span)] if span and span[0] >= target.end() else None
 
 
 def _resolve(operand: re.Match, known: dict[str, Constant]) -> Iterator[Constant]:

@@ -47,6 +47,14 @@ def test_patterns_equal_plain_regular_expressions(spark, tmp_path):
         ("define('SECRET_KEY', 'madeup77');", ["madeup77"]),
         ("<password>madeup88</password> --api-key=madeup99", ["madeup88", "madeup99"]),
         ("it's here: if ready: password = 'madeup11'", ["madeup11"]),
+        ('var dbPassword string = "madeup12"', ["madeup12"]),
+        ('static char password[] = "madeup13", api_key[16] = "madeup14";', ["madeup13", "madeup14"]),
+        ('#define BASE "madeup15"\n#define SIGNING_KEY BASE', ["madeup15"]),
+        ("FROM base\nENV DB_PASSWORD madeup16\nENV AUTH_TOKEN=madeup17\nENV MODE madeup18", ["madeup16", "madeup17"]),
+        ('- name: DB_PASSWORD\n  value: "madeup19"\n- name: HOST\n  value: "madeup20"', ["madeup19"]),
+        ('<add key="ClientSecret" value="madeup21"/>', ["madeup21"]),
+        ('[{"Name": "base", "Value": "madeup22"}, {"Name": "token", "Value": "${base}"}]', ["madeup22"]),
+        ('name = "password"\nsize = 3\nvalue = "madeup23"', []),
         ('a = "madeup42"\na = load()\npassword = a', []),
         ('password = "changeme"; token = "${FROM_ENV}"; secret = None; password = read("madeup.txt")', []),
         ('token_url = "https://example.org/1"; title = "madeup42"; password == "madeup42"', []),
@@ -59,6 +67,7 @@ def test_literals_are_scored_by_the_names_that_they_reach(source, literals):
 
 def test_long_chains_of_assignments_stay_cheap():
     assert credentials.score_literals("a=" * 200_000 + "f()") == []
+    assert credentials.score_literals(f'a = "{"Ab" * 50_000}"\n' + "name = a\nvalue = 1\n" * 5000) == []
     assert credentials.score_literals('a = "x1"\n' + "a = a + a\n" * 5000 + "secret = a") == [(5, 7, 1.0)]
 
 
