@@ -79,11 +79,12 @@ def _findings(min_score: float) -> Column:
 
 
 def _by_pattern(text: Column, kind: str) -> Column:
-    def long_enough(span: Column) -> Column:
-        return F.length(F.regexp_extract(span["value"], PATTERNS[kind], 2)) >= _MIN_ASSIGNED_CHARS
+    def confirm(value: Column) -> Column:
+        if kind != "assign":
+            return F.lit(True)
+        return F.length(F.regexp_extract(value, PATTERNS[kind], 2)) >= _MIN_ASSIGNED_CHARS
 
-    found = spans.matches(text, PATTERNS[kind])
-    found = F.filter(found, long_enough) if kind == "assign" else found
+    found = spans.matches(text, PATTERNS[kind], confirm)
     return F.transform(found, lambda span: spans.finding(span, kind, F.lit(1.0)))
 
 

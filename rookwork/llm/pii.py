@@ -22,6 +22,26 @@ SUPPORT = 0.35
 DOUBT = 0.2
 # Words that suggest that a nearby number or address belongs to no person.
 DOUBTING_WORDS = "version|release|build|order|invoice|serial|isbn|sku|tracking|dummy|sample"
+# The countries whose international bank account numbers have each length (ISO 13616).
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 class Detector(NamedTuple):
@@ -95,7 +115,12 @@ def _is_social_security_number(value: Column) -> Column:
 _DIGIT = "[0-9]"
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _ADDRESS = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_ACCOUNT = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+# Only its country's length tells an account's last group from a code or an amount that follows it.
+_LISTED_ACCOUNT = "|".join(
+    f"(?:{countries.replace(' ', '|')})(?: ?[A-Z0-9]){{{length - 2}}}" for length, countries in ACCOUNT_LENGTHS.items()
+)
+_OTHER_ACCOUNT = "(?: ?[A-Z0-9]{4}){3,8}(?: ?[A-Z0-9]{1,3})?"
+_ACCOUNT = rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_LISTED_ACCOUNT}|{_OTHER_ACCOUNT})\b"
 _LOCAL_PHONE = r"(?<![0-9+-]|[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])"
 _CARD_WORDS = "card|credit|debit|visa|mastercard|karte|carte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax|telefon|téléphone|teléfono"
@@ -151,5 +176,4 @@ def _detect(text: Column, detector: Detector) -> Column:
         score = detector.score + SUPPORT * near(detector.supporting_words) - DOUBT * near(DOUBTING_WORDS)
         return spans.finding(span, detector.kind, F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)), 2))
 
-    confirmed = F.filter(spans.matches(text, detector.pattern), lambda span: detector.confirm(span["value"]))
-    return F.transform(confirmed, scored)
+    return F.transform(spans.matches(text, detector.pattern, detector.confirm), scored)

@@ -36,21 +36,27 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as spans of code points, with `value` and the text `before` and `after`."""
+def matches(text: Column, pattern: str, confirm: Callable[[Column], Column]) -> Column:
+    """The leftmost non-overlapping matches whose value is confirmed, as spans of code points.
+
+    Each has the `CONTEXT_CHARS` of text `before` and `after` it, which may hold other matches.
+    """
 
     def locate(values: Column, gaps: Column) -> Column:
+        def prepend(context: Column, gap: Column) -> Column:
+            return F.right(F.concat_ws("", F.get(values, gap - 1), gaps[gap], context), F.lit(CONTEXT_CHARS))
+
+        def append(context: Column, gap: Column) -> Column:
+            return F.left(F.concat_ws("", context, gaps[gap], F.get(values, gap)), F.lit(CONTEXT_CHARS))
+
         def span(end: Column, i: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[i])).alias("start"),
-                end.alias("end"),
-                values[i].alias("value"),
-                F.substring(gaps[i], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(gaps[i + 1], 1, CONTEXT_CHARS).alias("after"),
-            )
+            before = _context(F.sequence(i, F.greatest(i - CONTEXT_CHARS, F.lit(0))), prepend)
+            after = _context(F.sequence(i + 1, F.least(i + CONTEXT_CHARS, F.size(values))), append)
+            fields = {"start": end - F.length(values[i]), "end": end, "before": before, "after": after}
+            return F.when(confirm(values[i]), F.struct(*(value.alias(name) for name, value in fields.items())))
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(running(steps, operator.add), span)
+        return F.array_compact(F.transform(running(steps, operator.add), span))
 
     def with_gaps(values: Column) -> Column:
         return let(F.when(F.size(values) > 0, F.split(text, pattern, -1)), lambda gaps: locate(values, gaps))
@@ -136,6 +142,15 @@ def redacted(text: Column, findings: Column) -> Column:
     return F.when(F.size(findings) > 0, rewritten).otherwise(text)
 
 
+def _context(gaps: Column, grow: Callable[[Column, Column], Column]) -> Column:
+    """Grow a context by one of the numbered gaps after another, until it is long enough."""
+
+    def step(context: Column, gap: Column) -> Column:
+        return F.when(F.length(context) < CONTEXT_CHARS, grow(context, gap)).otherwise(context)
+
+    return F.aggregate(gaps, F.lit(""), step)
+
+
 def _between(spans: Column, length: Column, read: Callable[[Column, Column], Column]) -> Column:
     """What `read(start, size)` gives for the stretches before, between and after the merged spans."""
     starts, ends = F.concat(F.array(F.lit(0)), spans["end"]), F.concat(spans["start"], F.array(length))

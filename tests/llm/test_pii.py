@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from rookwork.llm import pii, queries
+from pyspark.sql import functions as F
+
+from rookwork.llm import pii, queries, spans
 from tests.llm.corpora import ODD_ROWS, documents, land_corpus
 from tests.support import assert_same_rows, final_plan
 
@@ -51,6 +53,12 @@ def test_checksums_confirm_and_context_adjusts_the_score(spark):
         "Visa: 4111-1111-1111-1111": [("card", 1.0)],
         "version 10.0.0.1": [("ip", 0.4)],
         "GB82 WEST 1234 5698 7654 32 or GB83 WEST 1234 5698 7654 32": [("iban", 0.8)],
+        "BE68 5390 0754 7034 BIC ABCDBEBB": [("iban", 0.8)],
+        "DE89370400440532013000 250 EUR": [("iban", 0.8)],
+        "AT61 1904 3002 3457 3201 BE68 5390 0754 7034": [("iban", 0.8), ("iban", 0.8)],
+        "routing 123456781 or 123456780": [("routing", 0.55)],
+        "SSN 123-45-6789, 234-56-7890": [("ssn", 0.65), ("ssn", 0.65)],
+        "202-555-0100 or 202-555-0101 (mobile)": [("local_phone", 0.55), ("local_phone", 0.55)],
         "routing 123456780 or 123456781": [("routing", 0.55)],
         "123456780 and 123-45-6789 and (202) 555-0100": [],
         "SSN 123-45-6789 but not 666-45-6789": [("ssn", 0.65)],
@@ -60,6 +68,32 @@ def test_checksums_confirm_and_context_adjusts_the_score(spark):
     assert {row.text: [(one.kind, one.score) for one in row.personal_data] for row in found} == cases
 
 
+def account(country, length):
+    number = "7" * (length - 4)
+    check = 98 - int(number + "".join(str(int(letter, 36)) for letter in country) + "00") % 97
+    return " ".join(re.findall(".{1,4}", f"{country}{check:02}{number}"))
+
+
+def test_an_account_ends_at_the_length_of_its_country(spark):
+    lengths = [(country, length) for length, listed in pii.ACCOUNT_LENGTHS.items() for country in listed.split()]
+    texts = {f"{account(*pair)} EUR": "[IBAN] EUR" for pair in lengths} | {f"{account('ZZ', 26)}.": "[IBAN]."}
+    detectors = [detector for detector in pii.DETECTORS if detector.kind == "iban"]
+    redacted = pii.redact_personal_data(documents(spark, enumerate(texts)), detectors)
+    assert_same_rows(redacted.select("doc_id", "text"), enumerate(texts.values()))
+
+
+def test_the_context_of_a_match_is_a_slice_of_the_text(spark):
+    rng, reach = random.Random(10), spans.CONTEXT_CHARS
+    rows = [(i, "".join(rng.choices("12 a😀", [1, 1, i, i, i], k=200))) for i in range(30)]
+    expected = [
+        (doc_id, start, end, text[:start][-reach:], text[end:][:reach])
+        for doc_id, text in rows
+        for start, end in (match.span() for match in re.finditer("1", text))
+    ]
+    found = spans.matches(spans.valid_text(), "[12]", lambda value: value == "1")
+    assert_same_rows(documents(spark, rows).select("doc_id", F.inline(found)), expected)
+
+
 def test_redaction_covers_very_long_texts_with_many_findings(spark):
     texts = {
         "\ufeffé a@b.cd,\ufeff 😀 10.0.0.1": "\ufeffé [EMAIL],\ufeff 😀 [IP]",
