@@ -6,9 +6,12 @@ the columns they were given, whatever those are named, and every stage turns an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookwork import cli
 from rookwork.llm import decontamination, language, lines, packing, simhash
 from rookwork.llm.corpus import read_benchmark, read_documents
 from rookwork.sources.storage import Scratch, materialize, releasing_shuffles
@@ -62,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to `documents`, and assemble the pieces into one padded row of token ids per sequence."""
+    return packing.sequences(run(spark, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, as far as its `pieces` or its `sequences`."""
+    cli.main(argv, {"pieces": run, "sequences": training_sequences})
+
+
+if __name__ == "__main__":
+    main()
