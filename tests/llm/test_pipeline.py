@@ -44,6 +44,14 @@ def test_a_whole_run_packs_the_survivors(spark, tmp_path):
     assert {piece.doc_id for piece in pieces.collect()} == SURVIVORS
 
 
+def test_the_command_line_writes_padded_sequences(spark, tmp_path):
+    data_dir, result = land_corpus(tmp_path, CLEAN + PLANTED, [(1, QUESTION)]), str(tmp_path / "sequences")
+    corpus_pipeline.main(["sequences", "--data", data_dir, "--result", result])
+    rows = spark.read.parquet(result).collect()
+    assert {doc_id for row in rows for doc_id in row.doc_ids} == SURVIVORS
+    assert all(len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 1024) for row in rows)
+
+
 def test_without_any_label_only_texts_without_letters_are_rejected(spark):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "αβγ"), (2, "12"), (3, None)]), "")
     assert [row.doc_id for row in kept.collect()] == [1]
