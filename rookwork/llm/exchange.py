@@ -1,13 +1,18 @@
 """Exchange clustering: words move between classes to raise the likelihood of a class bigram model.
 
 The objective is that of Brown et al. (1992), and the moves are those of Kneser and Ney (1993). As in Uszkoreit and
-Brants (2008), tasks propose moves for part of the vocabulary at once, from the class counts of the previous pass. Word
-bigram counts stay on the cluster; only the class of each word and the class bigram counts leave it.
+Brants (2008), tasks propose moves for part of the vocabulary at once, from the class counts of the previous pass.
+
+Every word is a unit that moves by itself. Word bigram counts and the class of each word stay on the cluster, in blocks
+of units. Only the class bigram counts and the classes of a bounded number of frequent words leave it, to be shipped to
+all tasks. Every other word sends its class to the blocks of its neighbours, so each move sees all of a word's contexts.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,45 +21,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.llm.batches import Batches, map_batches, run_starts
-from rookwork.sources.storage import Scratch
+from rookwork.llm.batches import Batches, map_batches, run_starts, scrambled
+from rookwork.sources.storage import Scratch, materialize
+
+COUNTS = "block bigint, entries binary"
+
+_MEMBERS = "block bigint, hashes binary, classes array<int>"
+_HEADER = "<2q3B"
+_UNITS_AT_ONCE = 1 << 11
+
+
+class Layout(NamedTuple):
+    """Units are numbered through `n_blocks` blocks of `width` slots. The first `shipped` of each are frequent words."""
 
-_UNITS_PER_BLOCK = 64
-_NEIGHBOUR = np.dtype([("unit", "<i4"), ("other", "<i4"), ("follows", "?"), ("n", "<i8")])
+    n_blocks: int
+    width: int
+    shipped: int
+
+    def units(self, places: np.ndarray) -> np.ndarray:
+        """The units of the shipped words at these places, which are dealt to the blocks in turn."""
+        return places % self.n_blocks * self.width + places // self.n_blocks
+
+    def locate(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit's block and its slot there."""
+        blocks = units // self.width
+        return blocks, units - blocks * self.width
+
+    def is_shipped(self, units: np.ndarray) -> np.ndarray:
+        """Whether all tasks know each unit's class."""
+        return self.locate(units)[1] < self.shipped
+
+    def deal(self, units: np.ndarray, items: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
+        """Rows of `COUNTS`: how often each unit goes with each item, a number under 2^32, by the unit's block."""
+        units, items, counts = _add_up(units, items, counts)
+        starts = run_starts(blocks := units // self.width)
+        parts = (slice(*bounds) for bounds in pairwise([*starts, len(units)]))
+        entries = pa.array([_pack(units[part], items[part], counts[part]) for part in parts], pa.binary())
+        return pa.record_batch({"block": blocks[starts], "entries": entries})
 
 
 class Clustering(NamedTuple):
-    """The class of each unit, the class bigram counts, and the log likelihood at the start and after each pass."""
+    """The `class` of each `unit`, the class bigram counts, and the log likelihood at the start and after each pass.
 
-    classes: np.ndarray
+    `shipped` repeats the classes of the shipped words, by their place.
+    """
+
+    classes: DataFrame
+    shipped: np.ndarray
     transitions: np.ndarray
     history: list[float]
 
 
-def cluster(bigrams: DataFrame, n_units: int, n_classes: int, passes: int, seed: int = 0) -> Clustering:
-    """Cluster the units `0 .. n_units - 1` from the count `n` of each `left` unit followed by a `right` one.
+def cluster(
+    units: DataFrame, bigrams: DataFrame, layout: Layout, n_classes: int, passes: int, seed: int = 0
+) -> Clustering:
+    """Cluster every `unit`, starting from its `class`. `bigrams` are `summed` counts of the units that follow each.
 
-    Unit 0 marks the boundary of a text and has class 0 to itself. The others are dealt to the remaining classes in
-    turn. Each pass offers a move to a random share of them. Moves made together can undo each other's gain, so a pass
-    that lowers the likelihood is discarded and halves the share.
+    The unit that marks the boundary of a text has class 0 to itself. Each pass offers a move to a share of the others,
+    drawn by their `hash`. Moves made together can undo each other's gain, so a pass that lowers the likelihood is
+    discarded and halves the share.
     """
-    if n_classes < 2:
-        raise ValueError("The boundary and the words need a class each.")
-    with Scratch(bigrams.sparkSession) as scratch:
-        neighbours = scratch.keep(_neighbours(bigrams, n_units))
-        classes = np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1))
-        transitions = _count_transitions(neighbours, classes, n_classes)
-        history, share, rng = [log_likelihood(transitions)], 0.8, np.random.default_rng(seed)
+    if layout.n_blocks * layout.width > 2**31:
+        raise ValueError("Units must be numbered below 2^31.")
+    spark = units.sparkSession
+    with Scratch(spark) as scratch, ExitStack() as accepted:
+        neighbours = scratch.keep(_neighbours(bigrams, layout))
+        best = _evaluate(_members(units, layout), neighbours, layout, n_classes, accepted.enter_context(Scratch(spark)))
+        history, share, rng = [log_likelihood(best.transitions)], 0.8, np.random.default_rng(seed)
         for _ in range(passes):
-            offered = np.append(False, rng.random(n_units - 1) < share)
-            moved = _best_classes(neighbours, classes, transitions, offered)
-            counted = _count_transitions(neighbours, moved, n_classes)
-            if log_likelihood(counted) >= history[-1]:
-                classes, transitions = moved, counted
-            else:
-                share /= 2
-            history.append(log_likelihood(transitions))
-    return Clustering(classes, transitions, history)
+            with ExitStack() as trial:
+                moved = _move(best.contexts, best.transitions, layout, share, int(rng.integers(2**63)))
+                tried = _evaluate(moved, neighbours, layout, n_classes, trial.enter_context(Scratch(spark)))
+                if log_likelihood(tried.transitions) >= history[-1]:
+                    best = tried
+                    accepted.close()
+                    accepted.push(trial.pop_all())
+                else:
+                    share /= 2
+            history.append(log_likelihood(best.transitions))
+        slots = best.contexts.select("block", F.posexplode("classes").alias("slot", "class"))
+        classes = materialize(slots.selectExpr(f"block * {layout.width} + slot AS unit", "class"))
+    return Clustering(classes, best.shipped.T.ravel(), best.transitions, history)
+
+
+def summed(counts: DataFrame, layout: Layout) -> DataFrame:
+    """Rows of `COUNTS` added up to one for each block."""
+    return counts.groupBy("block").applyInArrow(lambda rows: pa.table(layout.deal(*_unpack(rows["entries"]))), COUNTS)
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -62,75 +114,221 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum())
 
 
-def move_gains(transitions: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, loops: float) -> np.ndarray:
-    """How the log likelihood changes if a word leaves its `own` class for each class.
+def move_gains(
+    transitions: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """How the log likelihood changes if a word alone leaves its `own` class for each class; many words get a row each.
 
     `before` and `after` count the other words next to it by their class, and `loops` how often it follows itself.
     """
-    rest = transitions.astype(float)
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= loops
-    terms = _n_log_n(rest)
-    rows, columns = _n_log_n(rest + after) - terms, _n_log_n(rest + before[:, None]) - terms
-    corners = _n_log_n(rest.diagonal() + before + after + loops) - terms.diagonal()
-    sizes = rest.sum(axis=1) + before
-    grown = _n_log_n(sizes + after.sum() + loops) - _n_log_n(sizes)
-    gains = rows.sum(axis=1) - rows.diagonal() + columns.sum(axis=0) - columns.diagonal() + corners - 2 * grown
-    return gains - gains[own]
+    shape, sizes, diagonal = before.shape, transitions.sum(axis=1), transitions.diagonal()
+    (own, loops), (before, after) = np.atleast_1d(own, loops), np.atleast_2d(before, after)
+    totals, every = after.sum(axis=1) + loops, np.arange(len(own))
+    distinct, which = np.unique(totals, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
+    gains[loops > 0] += _growth(diagonal, loops[loops > 0, None])
+    leaving = _growth(diagonal[own], -loops) - 2 * _growth(sizes[own], -totals)
+    for side, cells in (before, transitions), (after, transitions.T):
+        # Most counts are 1 and the others repeat, so a row of logarithms is taken once for each class and count.
+        words, others = np.divmod(np.flatnonzero(side > 0), len(sizes))
+        counts = side[words, others]
+        leaving += np.bincount(words, _growth(cells[others, own[words]], -counts), len(own))
+        gains += (side == 1).astype(float) @ _growth(cells, 1)
+        many = counts > 1
+        distinct, which = np.unique(counts[many].astype(np.int64) * len(sizes) + others[many], return_inverse=True)
+        rows = _growth(cells[distinct % len(sizes)], distinct[:, None] // len(sizes))
+        starts = run_starts(words := words[many])
+        gains[words[starts]] += np.add.reduceat(rows.T.take(which, axis=1), starts, axis=1).T
+
+    # The four cells where the old and the new class cross get several of these changes at once.
+    own_before, own_after = before[every, own], after[every, own]
+    leaving += _overlap(diagonal[own], -own_before, -own_after)
+    leaving += _overlap(diagonal[own], -own_before - own_after, -loops)
+    words, new = np.divmod(np.flatnonzero((before > 0) | (after > 0)), len(sizes))
+    old, new_before, new_after = own[words], before[words, new], after[words, new]
+    gains[words, new] += (
+        _overlap(diagonal[new], new_before, new_after)
+        + _overlap(diagonal[new], new_before + new_after, loops[words])
+        + _overlap(transitions[old, new], own_before[words], -new_after)
+        + _overlap(transitions[new, old], own_after[words], -new_before)
+    )
+    gains += leaving[:, None]
+    gains[every, own] = 0
+    return gains.reshape(shape)
+
+
+class _State(NamedTuple):
+    """Each block's members with their neighbours counted by class, the shipped classes, and the class bigram counts."""
+
+    contexts: DataFrame
+    shipped: np.ndarray
+    transitions: np.ndarray
+
+
+def _add_up(units: np.ndarray, items: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of unit and item in order, with their total counts. Without counts, each entry is one."""
+    keys = units << 32 | items
+    if counts is None:
+        keys, counts = np.unique(keys, return_counts=True)
+    else:
+        order = np.argsort(keys)
+        starts = run_starts(keys := keys[order])
+        keys, counts = keys[starts], np.add.reduceat(counts[order], starts)
+    return keys >> 32, keys & (2**32 - 1), counts
 
 
-def _neighbours(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """One row for each block of units, with their packed neighbours on both sides: at most `2 * n_units` for each."""
+def _pack(units: np.ndarray, items: np.ndarray, counts: np.ndarray) -> bytes:
+    """Entries in order of unit. Each column is cut to the bytes it needs, and bytes of equal weight lie together."""
+    columns = np.diff(units, prepend=units[0]), items, counts
+    widths = [-(-int(column.max()).bit_length() // 8) for column in columns]
+    planes = [(column >> 8 * byte).astype(np.uint8) for column, width in zip(columns, widths) for byte in range(width)]
+    header = struct.pack(_HEADER, len(units), units[0], *widths)
+    return header + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
-    def pack(block: pa.Table) -> pa.Table:
-        block = block.sort_by("unit")
-        entries = np.rec.fromarrays([block[name].to_numpy() for name in _NEIGHBOUR.names], _NEIGHBOUR)
-        return pa.table({"entries": [entries.tobytes()]})
 
-    sides = bigrams.selectExpr("stack(2, left, right, true, right, left, false) AS (unit, other, follows)", "n")
-    blocks = sides.withColumn("block", F.col("unit") % -(-n_units // _UNITS_PER_BLOCK))
-    return blocks.groupBy("block").applyInArrow(pack, "entries binary")
+def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The units, items and counts of all the packed pieces."""
+    pieces = [(piece, *struct.unpack_from(_HEADER, piece)) for piece in packed.to_pylist() if piece]
+    columns, end = np.zeros((3, sum(size for _, size, *_ in pieces)), "<i8"), 0
+    for piece, size, first, *widths in pieces:
+        data = pa.decompress(piece[struct.calcsize(_HEADER) :], size * sum(widths), "zstd", asbytes=True)
+        planes, part = iter(np.frombuffer(data, np.uint8).reshape(-1, size)), columns[:, end : (end := end + size)]
+        for column, width in zip(part, widths):
+            for byte in range(width):
+                column.view(np.uint8)[byte::8] = next(planes)
+        part[0] = first + np.cumsum(part[0])
+    return columns
 
 
-def _blocks(batches: Batches) -> Iterator[np.ndarray]:
-    return (np.frombuffer(packed.as_buffer(), _NEIGHBOUR) for batch in batches for packed in batch["entries"])
+def _members(units: DataFrame, layout: Layout) -> DataFrame:
+    """The hashes and classes of each block's slots. An empty slot has the boundary's class, which never moves."""
 
+    def pack(rows: pa.Table) -> pa.Table:
+        blocks, slots = layout.locate(rows["unit"].to_numpy())
+        hashes, classes = np.zeros(layout.width, np.int64), np.zeros(layout.width, np.int32)
+        hashes[slots], classes[slots] = rows["hash"].to_numpy(), rows["class"].to_numpy()
+        return pa.table({"block": blocks[:1], "hashes": [hashes.tobytes()], "classes": [classes]})
 
-def _count_transitions(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        totals = np.zeros(n_classes**2, np.int64)
-        for block in _blocks(batches):
-            cells = classes[block["unit"]] * n_classes + classes[block["other"]]
-            np.add.at(totals, cells, block["n"] * block["follows"])
-        yield np.flatnonzero(totals), totals[totals > 0]
+    placed = units.selectExpr(f"unit div {layout.width} AS block", "unit", "hash", "class")
+    return placed.groupBy("block").applyInArrow(pack, _MEMBERS)
+
+
+def _neighbours(bigrams: DataFrame, layout: Layout) -> DataFrame:
+    """For each block, the neighbours of its `frequent` and its `rare` units: twice their number, plus 1 if they follow.
+
+    A frequent unit lists only its frequent neighbours, which bounds its entries. The rare ones list it in turn.
+    """
 
-    counted = map_batches(neighbours, count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    def both_sides(batches: Batches) -> Iterator[list]:
+        for row in _rows(batches):
+            left, right, counts = _unpack(row["entries"])
+            for follows, (units, others) in enumerate([(right, left), (left, right)]):
+                listed = layout.is_shipped(others) | ~layout.is_shipped(units)
+                yield layout.deal(units[listed], others[listed] << 1 | follows, counts[listed]).columns
+
+    def pack(rows: pa.Table) -> pa.Table:
+        entries = _unpack(rows["entries"])
+        shipped = layout.is_shipped(entries[0])
+        frequent, rare = (_pack(*_add_up(*entries[:, part])) if part.any() else b"" for part in (shipped, ~shipped))
+        return pa.table({"block": rows["block"][:1], "frequent": [frequent], "rare": [rare]})
+
+    sides = map_batches(bigrams, both_sides, COUNTS)
+    return sides.groupBy("block").applyInArrow(pack, "block bigint, frequent binary, rare binary")
+
+
+def _rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _evaluate(members: DataFrame, neighbours: DataFrame, layout: Layout, n_classes: int, scratch: Scratch) -> _State:
+    members, shipped = scratch.keep(members), np.zeros((layout.n_blocks, layout.shipped), np.int32)
+    for block, classes in members.select("block", F.slice("classes", 1, layout.shipped)).collect():
+        shipped[block] = classes
+    contexts = scratch.keep(_contexts(members, neighbours, shipped, layout, n_classes))
+    counted = contexts.select(F.posexplode("transitions")).groupBy("pos").agg(F.sum("col").alias("n")).toArrow()
     transitions = np.zeros(n_classes**2, np.int64)
-    transitions[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    return transitions.reshape(n_classes, n_classes)
+    transitions[counted["pos"].to_numpy()] = counted["n"].to_numpy()
+    return _State(contexts, shipped, transitions.reshape(n_classes, n_classes))
 
 
-def _best_classes(
-    neighbours: DataFrame, classes: np.ndarray, transitions: np.ndarray, offered: np.ndarray
-) -> np.ndarray:
-    def best(entries: np.ndarray) -> int:
-        unit, size = entries["unit"][0], len(transitions)
-        looping = entries["other"] == unit
-        cells = entries["follows"] * size + classes[entries["other"]]
-        before, after = np.bincount(cells, entries["n"] * ~looping, 2 * size).reshape(2, size)
-        gains = move_gains(transitions, classes[unit], before, after, entries["n"][looping].sum() / 2)[1:]
-        return 1 + gains.argmax() if gains.max() > 0 else classes[unit]
+def _contexts(
+    members: DataFrame, neighbours: DataFrame, shipped: np.ndarray, layout: Layout, n_classes: int
+) -> DataFrame:
+    """The members with the `transitions` that start at them, and `entries` that count each one's neighbours.
+
+    The items are the classes before a unit, then the classes after it, then one for following itself.
+    """
+
+    def tally(units: np.ndarray, others: np.ndarray, follows: np.ndarray, classes: np.ndarray, counts: np.ndarray):
+        items = np.where(units == others, 2 * n_classes, follows * n_classes + classes)
+        return layout.deal(units, items, np.where(units == others, counts * follows, counts))
+
+    def look_up(units: np.ndarray, sides: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        others = sides >> 1
+        return tally(units, others, sides & 1, shipped[layout.locate(others)], counts)
+
+    def of_frequent(batches: Batches) -> Iterator[list]:
+        return (look_up(*_unpack(row["frequent"])).columns for row in _rows(batches))
+
+    def of_rare(listed: pa.Table, block: pa.Table) -> pa.Table:
+        units, sides, counts = _unpack(listed["rare"])
+        own, known = block["classes"][0].values.to_numpy()[layout.locate(units)[1]], layout.is_shipped(sides >> 1)
+        sent = tally(sides >> 1, units, ~sides & 1, own, counts)
+        return pa.Table.from_batches([look_up(units[known], sides[known], counts[known]), sent])
+
+    def gather(received: pa.Table, block: pa.Table) -> pa.Table:
+        units, items, counts = _add_up(*_unpack(received["entries"]))
+        entries = pa.array([_pack(units, items, counts)])
+        own = block["classes"][0].values.to_numpy()[layout.locate(units)[1]]
+        totals = np.zeros((n_classes, 2 * n_classes + 1), np.int64)
+        np.add.at(totals.ravel(), own * totals.shape[1] + items, counts)
+        transitions = totals[:, n_classes:-1] + np.diag(totals[:, -1])
+        return block.append_column("entries", entries).append_column("transitions", pa.array([transitions.ravel()]))
+
+    def with_members(rows: DataFrame):
+        return rows.groupBy("block").cogroup(members.toDF(*members.columns).groupBy("block"))
+
+    frequent = map_batches(neighbours.select("frequent"), of_frequent, COUNTS)
+    rare = with_members(neighbours.select("block", "rare")).applyInArrow(of_rare, COUNTS)
+    schema = f"{_MEMBERS}, entries binary, transitions array<bigint>"
+    return with_members(frequent.union(rare)).applyInArrow(gather, schema)
+
+
+def _move(contexts: DataFrame, transitions: np.ndarray, layout: Layout, share: float, salt: int) -> DataFrame:
+    """The members, of which a share has gone to the class that is best for each alone."""
+    size = len(transitions)
 
     def propose(batches: Batches) -> Iterator[tuple]:
-        for block in _blocks(batches):
-            groups = (block[start:end] for start, end in pairwise([*run_starts(block["unit"]), len(block)]))
-            chosen = {entries["unit"][0]: best(entries) for entries in groups if offered[entries["unit"][0]]}
-            yield list(chosen), list(chosen.values())
-
-    moves, moved = map_batches(neighbours, propose, "unit int, class int").toArrow(), classes.copy()
-    moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-    return moved
+        for row in _rows(batches):
+            classes, hashes = row["classes"][0].values.to_numpy().copy(), row["hashes"][0].as_py()
+            offered = (classes > 0) & (scrambled(np.frombuffer(hashes, np.uint64) ^ salt) < share * 2**64)
+            units, items, counts = _unpack(row["entries"])
+            wanted = offered[slots := layout.locate(units)[1]]
+            movers, items, counts = np.flatnonzero(offered), items[wanted], counts[wanted]
+            numbers = np.cumsum(offered)[slots[wanted]] - 1
+            for first in range(0, len(movers), _UNITS_AT_ONCE):
+                chosen = movers[first : first + _UNITS_AT_ONCE]
+                part = slice(*np.searchsorted(numbers, [first, first + len(chosen)]))
+                around = np.zeros((len(chosen), 2 * size + 1), np.int64)
+                around[numbers[part] - first, items[part]] = counts[part]
+                gains = move_gains(transitions, classes[chosen], around[:, :size], around[:, size:-1], around[:, -1])
+                # Rounding keeps the order of additions from deciding between equally good classes.
+                gains = gains[:, 1:].round(6)
+                classes[chosen] = np.where(gains.max(axis=1) > 0, 1 + gains.argmax(axis=1), classes[chosen])
+            yield row["block"], row["hashes"], [classes]
+
+    return map_batches(contexts.drop("transitions"), propose, _MEMBERS)
+
+
+def _growth(counts: np.ndarray, change: np.ndarray | int) -> np.ndarray:
+    return _n_log_n(counts + change) - _n_log_n(counts)
+
+
+def _overlap(counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What two changes to the same counts give together, beyond the `_growth` of each alone."""
+    both, extra = np.flatnonzero((first != 0) & (second != 0)), np.zeros(len(counts))
+    extra[both] = _growth(counts[both] + first[both], second[both]) - _growth(counts[both], second[both])
+    return extra
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

@@ -5,9 +5,10 @@
 Class transitions are smoothed towards the class frequencies by Witten-Bell interpolation. Emissions add one to the
 count of each word of the class, and of one more that stands for its unseen words.
 
-Every word has its own count, in a table that stays on the cluster. A bounded number of frequent words is sent to the
-tasks, which takes the hot keys out of the join that counts the rest. The most frequent are clustered one by one; rarer
-words have too few neighbours to go by, so those with the same ending are clustered together as one unit.
+Every training word has its own count and class, in a table that stays on the cluster. A bounded number of frequent
+words is sent to the tasks, which takes the hot keys out of the joins that look up the rest. Words with the same ending
+start in the same class, and each is then moved by its own neighbours. A word that was not seen in training has none to
+go by, and is scored in the class that holds the most words with its ending.
 
 Tokens are the words between ASCII white space with A to Z in lower case, followed by one end token.
 """
@@ -20,46 +21,46 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookwork.llm.batches import KEY, Batches, Words, map_batches, offsets, shards, split_words
+from rookwork.llm.batches import KEY, Batches, Words, joined, map_batches, offsets, owners, shards, sliced, split_words
 from rookwork.llm.corpus import doc_key, text_bytes
-from rookwork.llm.exchange import Clustering, cluster
+from rookwork.llm.exchange import COUNTS, Clustering, Layout, cluster, summed
 from rookwork.operators.joins import lookup
-from rookwork.sources.storage import materialize, releasing_shuffles
+from rookwork.sources.storage import Scratch, materialize, releasing_shuffles
 
 END = b""
 
 _ENDINGS = 4093
 _ENDING_BYTES = 3
 _MAX_SHIPPED_WORD_BYTES = 32
+_WORDS_PER_BLOCK = 1 << 15
+_TOKENS_PER_BLOCK = 1 << 20
 
 
 class Lexicon(NamedTuple):
-    """The end token and then the frequent words by falling count; the first `clustered` are units of their own."""
+    """The end token and then the frequent words by falling count."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the lexicon, or -1, and the unit that it is clustered in."""
-        words = words.cast(pa.large_binary())
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        padded = pc.binary_replace_slice(pc.binary_slice(words, -_ENDING_BYTES, 2**31), 0, 0, bytes(4))
-        endings = np.frombuffer(pc.binary_slice(padded, -4, 2**31).buffers()[2], ">u4", len(words))
-        own = (places >= 0) & (places < self.clustered)
-        return places, np.where(own, places, self.clustered + endings % _ENDINGS)
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the lexicon, or -1."""
+        return pc.index_in(words.cast(pa.large_binary()), self.words).fill_null(-1).to_numpy().astype(np.int64)
 
 
 class ClassModel(NamedTuple):
-    """A fitted model. `word_counts` has the count `n` of each training `word`; `types` counts them per class."""
+    """A fitted model. `vocabulary` has the count `n` and the `class` of each training `word`.
 
-    word_counts: DataFrame
+    `types` counts them per class. `unseen` has the class of any other word, by the number that `endings` gives it.
+    """
+
+    vocabulary: DataFrame
     lexicon: Lexicon
     clustering: Clustering
     types: np.ndarray
+    unseen: np.ndarray
 
     def transition_probabilities(self) -> np.ndarray:
         """The probability that the class of a column follows the class of a row."""
@@ -73,14 +74,14 @@ class ClassModel(NamedTuple):
         return self.clustering.transitions.sum(axis=0) + self.types + 1
 
 
-def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, passes: int = 8, clustered_words: int = 1 << 13, shipped_words: int = 1 << 18
-) -> ClassModel:
-    """Count all tokens and token pairs of the whole texts, and cluster the vocabulary in so many passes.
+def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8, shipped_words: int = 1 << 18) -> ClassModel:
+    """Count all tokens and token pairs of the whole texts, and cluster the whole vocabulary in so many passes.
 
-    A null text is just an end token. `shipped_words` bounds what is sent to the tasks, and changes no score as long
-    as it is at least `clustered_words`. Without documents, every word is unseen and all classes are equally likely.
+    A null text is just an end token. `shipped_words` bounds what is sent to the tasks, and changes no class or score.
+    Without documents, every word is unseen and all classes are equally likely.
     """
+    if n_classes < 2:
+        raise ValueError("The boundary and the words need a class each.")
 
     def count_words(batches: Batches) -> Iterator[tuple]:
         for shard in shards(batches):
@@ -88,12 +89,20 @@ def fit_class_model(
             yield tokens.vocabulary, np.bincount(tokens.ids)
 
     spark, texts = docs.sparkSession, docs.select(text_bytes())
-    with releasing_shuffles(spark):
+    with Scratch(spark) as scratch, releasing_shuffles(spark):
         partial = map_batches(texts, count_words, "word binary, n bigint")
-        word_counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
-        lexicon = _lexicon(word_counts, clustered_words, shipped_words)
-        clustering = cluster(_unit_bigrams(texts, lexicon), lexicon.clustered + _ENDINGS, n_classes, passes)
-    return ClassModel(word_counts, lexicon, clustering, _types_per_class(word_counts, lexicon, clustering))
+        word_counts = scratch.keep(partial.groupBy("word").agg(F.sum("n").alias("n")))
+        lexicon = _lexicon(word_counts, shipped_words)
+        words, layout = _number_words(word_counts, lexicon, scratch)
+        first_class = F.when(F.length("word") == 0, 0).otherwise(1 + F.col("ending") % (n_classes - 1))
+        units = words.select("unit", F.xxhash64("word").alias("hash"), first_class.alias("class"))
+        clustering = cluster(units, _bigrams(texts, words, lexicon, layout, scratch), layout, n_classes, passes)
+        vocabulary = materialize(words.join(clustering.classes, "unit").drop("unit"))
+    counted, types = vocabulary.groupBy("ending", "class").count().toArrow(), np.zeros((_ENDINGS, n_classes), np.int64)
+    types[counted["ending"].to_numpy(), counted["class"].to_numpy()] = counted["count"].to_numpy()
+    votes = np.where(types[:, 1:].any(axis=1, keepdims=True), types, types.sum(axis=0))
+    unseen = 1 + votes[:, 1:].argmax(axis=1)
+    return ClassModel(vocabulary.drop("ending"), lexicon, clustering, types.sum(axis=0), unseen)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -103,24 +112,28 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     yardstick the `unigram_score` of an add-one model without classes. A null or empty text is just an end token.
     """
     steps = np.log10(model.transition_probabilities() / model.emission_totals())
-    lexicon, classes = model.lexicon, model.clustering.classes
+    lexicon, classes, unseen = model.lexicon, model.clustering.shipped, model.unseen
 
     def score(batches: Batches) -> Iterator[tuple]:
         for shard in shards(batches):
-            yield shard["key"], *_score_frequent(_tokens(shard["text"]), lexicon, classes, steps)
+            yield shard["key"], *_score_frequent(_tokens(shard["text"]), lexicon, classes, unseen, steps)
 
-    schema = f"{KEY}, n_tokens bigint, n_known bigint, log_counts double, log_steps double, rare array<binary>"
-    partial = map_batches(docs.select(doc_key(), text_bytes()), score, schema)
+    def complete(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            yield batch["key"], batch["n_tokens"], *_add_rare(batch, steps)
+
+    sums = f"{KEY}, n_tokens bigint, n_known bigint, log_counts double, log_steps double"
+    partial = map_batches(docs.select(doc_key(), text_bytes()), score, f"{sums}, rare array<binary>, around binary")
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    rare = lookup(partial.select("row", F.explode("rare").alias("word")), model.word_counts, ["word"], "inner")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
+    found = lookup(partial.select("row", F.posexplode("rare").alias("at", "word")), model.vocabulary, ["word"], "inner")
+    found = found.repartition("row").groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
     train_tokens = int(model.clustering.transitions.sum())
-    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-    scored = partial.drop("rare").join(rare, "row", "left").select(
+    log_counts = F.col("log_counts")
+    scored = map_batches(partial.drop("rare").join(found, "row", "left"), complete, sums).select(
         "key",
         "key.doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * float(np.log10(train_tokens + model.types.sum() + 1))).alias("unigram_score"),
         (log_counts + F.col("log_steps")).alias("score"),
@@ -128,13 +141,20 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
+def endings(words: pa.Array) -> np.ndarray:
+    """For each word, a small number that depends only on its last bytes."""
+    last = pc.binary_slice(words.cast(pa.large_binary()), -_ENDING_BYTES, 2**31)
+    padded = pc.binary_slice(pc.binary_replace_slice(last, 0, 0, bytes(4)), -4, 2**31)
+    return (np.frombuffer(padded.buffers()[2], ">u4", len(words)) % _ENDINGS).astype(np.int32)
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = split_words(texts, lower=True)
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], pa.large_binary())])
     return Words(words.closed_by(len(words.vocabulary)), vocabulary, words.counts + 1)
 
 
-def _lexicon(word_counts: DataFrame, clustered_words: int, shipped_words: int) -> Lexicon:
+def _lexicon(word_counts: DataFrame, shipped_words: int) -> Lexicon:
     """The most frequent short words. A histogram of the counts' magnitudes spares sorting the long tail."""
     short = word_counts.where(F.length("word").between(1, _MAX_SHIPPED_WORD_BYTES))
     magnitude, lowest, taken = F.length(F.bin("n")), 0, 0
@@ -144,37 +164,102 @@ def _lexicon(word_counts: DataFrame, clustered_words: int, shipped_words: int) -
     top = short.where(magnitude >= lowest).orderBy(F.desc("n"), "word").limit(shipped_words).toArrow()
     n_ends = word_counts.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
     words = pa.concat_arrays([pa.array([END]), *top["word"].chunks]).cast(pa.large_binary())
-    return Lexicon(words, np.append(n_ends, top["n"].to_numpy()), 1 + min(clustered_words, len(top)))
+    return Lexicon(words, np.append(n_ends, top["n"].to_numpy()))
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def count(batches: Batches) -> Iterator[tuple]:
-        for shard in shards(batches):
-            tokens = _tokens(shard["text"])
-            units = lexicon.look_up(tokens.vocabulary)[1][tokens.ids]
-            # The shard's last token is an end, so rolling puts an end before every text.
-            yield np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
+def _number_words(word_counts: DataFrame, lexicon: Lexicon, scratch: Scratch) -> tuple[DataFrame, Layout]:
+    """The counted words with their `ending` and a `unit` each, in a number of blocks that grows with the corpus."""
 
-    pairs = map_batches(texts, count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    return pairs.selectExpr("int(shiftright(pair, 32)) AS left", f"int(pair & {2**32 - 1}) AS right", "n")
-
-
-def _types_per_class(word_counts: DataFrame, lexicon: Lexicon, clustering: Clustering) -> np.ndarray:
-    def count(batches: Batches) -> Iterator[tuple]:
+    def describe(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            yield np.unique(clustering.classes[lexicon.look_up(batch["word"])[1]], return_counts=True)
+            yield batch["word"], batch["n"], endings(batch["word"]), lexicon.look_up(batch["word"])
 
-    totals = dict(map_batches(word_counts, count, "class int, n bigint").groupBy("class").agg(F.sum("n")).collect())
-    return np.array([totals.get(number, 0) for number in range(len(clustering.transitions))])
+    n_words, n_tokens = word_counts.agg(F.count("*"), F.sum("n")).first()
+    n_blocks = 1 + max(n_words // _WORDS_PER_BLOCK, (n_tokens or 0) // _TOKENS_PER_BLOCK)
+    shipped, place = -(-len(lexicon.words) // n_blocks), F.col("place")
+    words = map_batches(word_counts, describe, "word binary, n bigint, ending int, place bigint")
+    words = words.withColumn("block", F.pmod(F.when(place >= 0, place).otherwise(F.xxhash64("word")), F.lit(n_blocks)))
+    rank = F.row_number().over(Window.partitionBy("block").orderBy("place", "word"))
+    slot = F.when(place >= 0, F.floor(place / n_blocks)).otherwise(shipped + rank - 1)
+    words = scratch.keep(words.withColumn("slot", slot))
+    layout = Layout(n_blocks, 1 + (words.agg(F.max("slot")).first()[0] or 0), shipped)
+    return words.selectExpr("word", "n", "ending", f"block * {layout.width} + slot AS unit"), layout
 
 
-def _score_frequent(tokens: Words, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray) -> tuple:
-    """The parts of each text's score that need only the lexicon, and the words whose counts it lacks."""
-    places, units = lexicon.look_up(tokens.vocabulary)
+def _bigrams(texts: DataFrame, words: DataFrame, lexicon: Lexicon, layout: Layout, scratch: Scratch) -> DataFrame:
+    """The counts of all pairs of units. Words outside the lexicon get their units by a join, once for each shard."""
+
+    def pairs(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+        for shard in shards(batches):
+            tokens = _tokens(shard["text"])
+            places = lexicon.look_up(tokens.vocabulary)
+            # Until they are looked up, the shard's rare words are numbered from -1 downwards.
+            units = np.where(places >= 0, layout.units(places), -np.cumsum(places < 0))[tokens.ids]
+            # The shard's last token is an end, so rolling puts an end before every text.
+            yield np.roll(units, 1), units, tokens.vocabulary.filter(places < 0)
+
+    def count_frequent(batches: Batches) -> Iterator[list]:
+        for left, right, _ in pairs(batches):
+            known = (left >= 0) & (right >= 0)
+            yield layout.deal(left[known], right[known]).columns
+
+    def set_aside(batches: Batches) -> Iterator[tuple]:
+        for left, right, rare in pairs(batches):
+            unknown = (left < 0) | (right < 0)
+            packed = np.stack([left[unknown], right[unknown]]).astype(np.int32).tobytes()
+            yield [packed], pa.ListArray.from_arrays([0, len(rare)], rare.cast(pa.binary()))
+
+    def count_rare(shard: pa.Table, found: pa.Table) -> pa.Table:
+        units = np.frombuffer(shard["pairs"][0].as_py(), np.int32).astype(np.int64)
+        units[units < 0] = found.sort_by("at")["unit"].to_numpy()[~units[units < 0]]
+        return pa.table(layout.deal(*units.reshape(2, -1)))
+
+    with Scratch(texts.sparkSession) as aside:
+        waiting = map_batches(texts, set_aside, "pairs binary, rare array<binary>")
+        waiting = aside.keep(waiting.withColumn("shard", F.monotonically_increasing_id()))
+        asked = waiting.select(F.col("shard").alias("asker"), F.posexplode("rare").alias("at", "word"))
+        found = aside.keep(lookup(asked, words.select("word", "unit"), ["word"], "inner").drop("word"))
+        answered = waiting.drop("rare").groupBy("shard").cogroup(found.groupBy("asker"))
+        counts = map_batches(texts, count_frequent, COUNTS).union(answered.applyInArrow(count_rare, COUNTS))
+        return scratch.keep(summed(counts, layout))
+
+
+def _score_frequent(
+    tokens: Words, lexicon: Lexicon, classes: np.ndarray, unseen: np.ndarray, steps: np.ndarray
+) -> tuple:
+    """The parts of each text's score that need only the lexicon, and the words that it lacks.
+
+    Each of those comes with three classes: the one before it, its own if it proves unseen, and the one after it. A
+    neighbour that the lexicon lacks too has -1.
+    """
+    places = lexicon.look_up(tokens.vocabulary)
     counts, bounds = np.where(places >= 0, lexicon.counts[places], 0), offsets(tokens.counts)
-    path = classes[units][tokens.ids]
-    terms = (counts > 0)[tokens.ids], np.log10(counts + 1)[tokens.ids], steps[np.roll(path, 1), path]
-    rare = np.flatnonzero((places < 0)[tokens.ids])
-    words = tokens.vocabulary.take(tokens.ids[rare]).cast(pa.binary())
-    listed = pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), words)
-    return tokens.counts, *(np.add.reduceat(term, bounds[:-1]) for term in terms), listed
+    path = np.where(places >= 0, classes[places], -1)[tokens.ids]
+    previous, rare = np.roll(path, 1), np.flatnonzero(path < 0)
+    known_steps = np.where((previous >= 0) & (path >= 0), steps[previous, path], 0)
+    terms = (counts > 0)[tokens.ids], np.log10(counts + 1)[tokens.ids], known_steps
+    words, cuts = tokens.vocabulary.take(tokens.ids[rare]), np.searchsorted(rare, bounds)
+    listed = pa.ListArray.from_arrays(cuts.astype(np.int32), words.cast(pa.binary()))
+    guesses = unseen[endings(tokens.vocabulary)[tokens.ids[rare]]]
+    around = np.column_stack([previous[rare], guesses, path[rare + 1]]).astype(np.int32)
+    packed = sliced(around.ravel(), cuts * 3 * around.itemsize).cast(pa.binary())
+    return tokens.counts, *(np.add.reduceat(term, bounds[:-1]) for term in terms), listed, packed
+
+
+def _add_rare(texts: pa.RecordBatch, steps: np.ndarray) -> tuple:
+    """The sums of `_score_frequent`, completed with the counts and classes that were `found` for the other words."""
+    packed, bounds = joined(texts["around"])
+    around = np.frombuffer(packed, np.int32)
+    (before, own, after), bounds = around.reshape(-1, 3).T.copy(), bounds // (3 * around.itemsize)
+    n_found = pc.list_value_length(texts["found"]).fill_null(0).to_numpy()
+    at, n, classes = (field.to_numpy() for field in texts["found"].flatten().flatten())
+    seen, counts = bounds[owners(n_found)] + at, np.zeros(len(own))
+    own[seen], counts[seen] = classes, n
+    # A step between two of these words is counted with the second.
+    log_steps = steps[np.where(before < 0, np.roll(own, 1), before), own] + np.where(after < 0, 0, steps[own, after])
+    rows = owners(np.diff(bounds))
+    return (
+        texts["n_known"].to_numpy() + n_found,
+        texts["log_counts"].to_numpy() + np.bincount(rows, np.log10(counts + 1), len(texts)),
+        texts["log_steps"].to_numpy() + np.bincount(rows, log_steps, len(texts)),
+    )

@@ -22,12 +22,14 @@ def tokens(text):
 
 
 def classes_of(model, words):
-    return model.clustering.classes[model.lexicon.look_up(pa.array(words))[1]].tolist()
+    known = {bytes(word): own for word, own in model.vocabulary.select("word", "class").collect()}
+    guesses = model.unseen[perplexity.endings(pa.array(words))].tolist()
+    return [known.get(word, guess) for word, guess in zip(words, guesses)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return perplexity.fit_class_model(documents(spark, TRAINING), n_classes=8, clustered_words=6, shipped_words=8)
+    return perplexity.fit_class_model(documents(spark, TRAINING), n_classes=8, shipped_words=8)
 
 
 def test_the_gain_of_a_move_equals_the_change_in_likelihood():
@@ -46,6 +48,22 @@ def test_the_gain_of_a_move_equals_the_change_in_likelihood():
     assert gains == pytest.approx(likelihoods - likelihoods[classes[0]])
 
 
+def test_gains_of_many_words_at_once_equal_the_change_of_each_alone():
+    rng = np.random.default_rng(1)
+    text, classes = rng.zipf(1.4, 300) % 40, rng.integers(0, 5, 40)
+    counts = np.zeros((40, 40), int)
+    np.add.at(counts, (np.roll(text, 1), text), 1)
+    members, others = np.eye(5, dtype=int)[classes], counts - np.diag(counts.diagonal())
+    transitions = members.T @ counts @ members
+
+    def change(word, target):
+        moved = np.eye(5)[np.where(np.arange(40) == word, target, classes)]
+        return exchange.log_likelihood(moved.T @ counts @ moved) - exchange.log_likelihood(transitions)
+
+    gains = exchange.move_gains(transitions, classes, others.T @ members, others @ members, counts.diagonal())
+    assert gains.ravel() == pytest.approx([change(*move) for move in np.ndindex(40, 5)], abs=1e-9)
+
+
 def test_exchange_separates_words_by_their_role(model):
     history = model.clustering.history
     assert history == sorted(history) and history[-1] > history[0]
@@ -54,6 +72,34 @@ def test_exchange_separates_words_by_their_role(model):
     assert model.transition_probabilities().sum(axis=1) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("stem", "shipped_words"), [("x" * 40, 100), ("x", 2)])
+def test_long_and_rare_words_with_one_ending_move_singly(spark, stem, shipped_words):
+    nouns, verbs = ([f"{role}{number}{stem}ing" for number in range(6)] for role in "nv")
+    rows = list(enumerate(f"the {noun} is {verb}" for noun in nouns for verb in verbs))
+    fitted = perplexity.fit_class_model(documents(spark, rows), n_classes=8, shipped_words=shipped_words)
+    probes = [(0, f"the {nouns[0]} is {verbs[0]}"), (1, f"the {verbs[0]} is {nouns[0]}")]
+    usual, swapped = perplexity.score_documents(documents(spark, probes), fitted).orderBy("doc_id").collect()
+    assert usual.score > swapped.score + 1
+
+
+def test_neither_shipping_nor_blocks_change_a_class(spark, model, monkeypatch):
+    monkeypatch.setattr(perplexity, "_WORDS_PER_BLOCK", 7)
+    other = perplexity.fit_class_model(documents(spark, TRAINING, partitions=5), n_classes=8, shipped_words=2)
+    assert other.clustering.history == model.clustering.history
+    assert sorted(other.vocabulary.collect()) == sorted(model.vocabulary.collect())
+
+
+def test_transitions_count_every_pair_once_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "_WORDS_PER_BLOCK", 4)
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices("abcdefghijkl", k=30))) for i in range(20)]
+    fitted = perplexity.fit_class_model(documents(spark, rows), n_classes=5, passes=2, shipped_words=5)
+    path = classes_of(fitted, [token for _, text in rows for token in tokens(text)])
+    expected = np.zeros((5, 5), int)
+    np.add.at(expected, (np.roll(path, 1), path), 1)
+    assert fitted.clustering.transitions.tolist() == expected.tolist()
+
+
 def test_scores_equal_plain_counts_for_frequent_rare_and_unseen_words(spark, model):
     stream = [token for _, text in TRAINING for token in tokens(text)]
     counts, path = Counter(stream), classes_of(model, stream)
@@ -76,6 +122,12 @@ def test_scores_equal_plain_counts_for_frequent_rare_and_unseen_words(spark, mod
     assert_same_rows(scored, [expected(*row) for row in rows])
 
 
+def test_a_model_of_no_documents_knows_no_word(spark):
+    fitted = perplexity.fit_class_model(documents(spark, []), passes=1)
+    scored = perplexity.score_documents(documents(spark, [(1, "two words")]), fitted)
+    assert_same_rows(scored.select("n_tokens", "n_known", "perplexity"), [(3, 0, 64.0)])
+
+
 def test_classes_beat_the_unigram_model_on_held_out_documents(spark, small_dir):
     held_out = queries.class_model_scores(spark, small_dir).where("held_out").collect()
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.9
