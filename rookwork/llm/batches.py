@@ -26,13 +26,13 @@ Batches = Iterable[pa.RecordBatch]
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Run `compute` over each partition's batches; it yields the columns of `schema`, a batch at a time."""
-    build = _batch_builder(schema)
+    build = batch_builder(schema)
     return rows.mapInArrow(lambda batches: map(build, compute(batches)), schema)
 
 
 def per_text(text: Column, compute: Callable[[pa.Array], Sequence], schema: str, limit: int = SHARD_BYTES) -> Column:
     """A struct for each text, whose fields `compute` returns for a shard of texts at a time."""
-    build = _batch_builder(schema)
+    build = batch_builder(schema)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = shards([pa.record_batch([texts], ["text"])], limit)
@@ -76,14 +76,19 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:
     """Split texts at the separator bytes, which include the space; `lower` folds A to Z first."""
     data, bounds = joined(texts, b" ")
-    inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_bounds(data, separators)
     letters = (data.lower() if lower else data).translate(None, separators)
     words = sliced(letters, offsets(ends - starts)).dictionary_encode()
     return Words(words.indices.to_numpy().astype(np.int64), words.dictionary, np.diff(np.searchsorted(starts, bounds)))
 
 
+def word_bounds(data: bytes, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in data that closes with a separator."""
+    inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    return edges[::2], edges[1::2]
+
+
 def joined(texts: pa.Array, terminator: bytes = b"") -> tuple[bytes, np.ndarray]:
     """The texts end to end, each followed by the terminator, and the offsets that bound them."""
     sizes = pc.binary_length(texts).to_numpy() + len(terminator)
@@ -132,6 +137,7 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 29)
 
 
-def _batch_builder(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
+def batch_builder(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
+    """A function that turns the columns of `schema` into a batch with its types."""
     shape = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns), schema=shape)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rookwork.functions.columns import quoted
 from rookwork.llm.batches import KEY_TYPE
-from rookwork.operators.joins import absent_from, lookup
+from rookwork.operators.joins import absent_from, lookup, present_in
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors that stand for documents: `vec_id` and `embedding`."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def doc_key() -> Column:
     """The column `key`, which identifies a document and is never null."""
     # With exactly the type that it has when read back from a table, joins on it can reuse a partitioning.
@@ -47,6 +52,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def seeded_digest(column: str, seed: int) -> Column:
+    """The SHA-256 in hex of `<seed>:<id>`, a repeatable random draw for each id; a null id is empty text."""
+    return F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(column).cast("string"), F.lit(""))), 256)
+
+
 def annotate(docs: DataFrame, results: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns, computed from `text` and from `results`, which has at most one row per `key`.
 
@@ -55,6 +65,11 @@ def annotate(docs: DataFrame, results: DataFrame, **columns: Column) -> DataFram
     return _by_key(docs, lambda rows: lookup(rows, results.hint("shuffle_hash"), ["key"]), columns)
 
 
+def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose `key` is among the chosen."""
+    return _by_key(docs, lambda rows: present_in(rows, chosen.select("key").distinct(), ["key"]), {})
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `key` is not among the rejected."""
     return _by_key(docs, lambda rows: absent_from(rows, rejected.select("key").distinct(), ["key"]), {})

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookwork.llm import (
+    centroids,
     credentials,
     decontamination,
+    doubling,
+    importance,
     language,
     lines,
     packing,
@@ -20,7 +23,8 @@ from rookwork.llm import (
     simhash,
     spans,
 )
-from rookwork.llm.corpus import in_fold, read_benchmark, read_documents
+from rookwork.llm.corpus import in_fold, read_benchmark, read_documents, read_embeddings
+from rookwork.operators.relational import compute_once
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +104,38 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _findings_report(found, "personal_data", ("email", "ip", "card", "phone"))
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in later copies of 20 words, with a digest of the words that remain."""
+    cleaned = doubling.remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    n_removed = spans.total_length(F.col("removed_words"))
+    return compute_once(cleaned, words=F.regexp_extract_all(spans.valid_text(), F.lit(r"\S+"), 0)).select(
+        "doc_id",
+        (F.size("words") + n_removed).alias("n_words"),
+        n_removed.alias("n_removed"),
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+        "longest_repeat",
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the quarter that is drawn for it."""
+    docs = read_documents(spark, data_dir)
+    scored = importance.weigh(docs, importance.fit_gains(docs, read_benchmark(spark, data_dir)))
+    return importance.draw(scored).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and squared distance, with the inertia and a digest of the cluster's centroid."""
+    members, clusters = centroids.cluster_vectors(read_embeddings(spark, data_dir))
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.agg(centroids.total_distance("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(described, "cluster").select(*members.columns, *described.columns[1:])
+
+
 def _findings_report(found: DataFrame, column: str, kinds: Sequence[str]) -> DataFrame:
     findings = F.col(column)
     return found.select(

@@ -56,3 +56,24 @@ WITH lines AS (
 SELECT doc_id, cleaned.text, coalesce(n_runs, 0) AS n_runs, coalesce(n_removed, 0) AS n_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
+
+PASSAGE_DEDUP = r"""
+WITH docs AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS MATERIALIZED (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 20
+), removed AS (
+    SELECT doc_id, unnest(range(place, place + 20)) AS place
+    FROM (FROM windows QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)
+"""

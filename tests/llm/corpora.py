@@ -13,6 +13,7 @@ from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
+EMBEDDINGS = "vec_id bigint, embedding array<float>"
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "key", "text_hash", "row", "count", "n", "size", "start", "end", "spans", "runs", "copy", "block", "origin",
@@ -49,8 +50,11 @@ def cluttered(rows: Iterable[Sequence]) -> list[tuple]:
 
 
 def land_corpus(folder: Path, rows: Iterable[Sequence], items: Iterable[Sequence] = (), schema: str = DOCUMENTS) -> str:
-    """Write a corpus and a benchmark into a folder, and return it as a report's `data_dir`."""
-    pq.write_table(arrow_table(schema, rows), folder / "documents.parquet")
+    """Write a corpus, a vector per document and a benchmark into a folder, and return it as a report's `data_dir`."""
+    corpus = arrow_table(schema, rows)
+    vectors = [(doc_id, [place / 7] * 64) for place, doc_id in enumerate(corpus["doc_id"].to_pylist())]
+    pq.write_table(corpus, folder / "documents.parquet")
+    pq.write_table(arrow_table(EMBEDDINGS, vectors), folder / "embeddings.parquet")
     pq.write_table(arrow_table(BENCHMARK, items), folder / "benchmark.parquet")
     return str(folder)
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rookwork.llm import credentials, language, pii, quality, queries_sql, repeats
+from rookwork.llm import credentials, doubling, importance, language, pii, quality, queries_sql, repeats
 from rookwork.llm.__main__ import reports
 from rookwork.llm.corpus import read_documents
 from tests.llm.corpora import CLASHING, CLUTTERED, ODD_ROWS, cluttered, land_corpus, prose
@@ -42,6 +42,8 @@ def test_reports_of_an_empty_corpus_are_empty(spark, tmp_path):
     [
         (quality.filter_documents, []),
         (repeats.remove_repeats, []),
+        (doubling.remove_repeated_passages, []),
+        (lambda docs: importance.resample(docs, docs, percent=50, min_words=0), []),
         (credentials.redact_secrets, []),
         (pii.redact_personal_data, []),
         (lambda docs: language.identify_language(docs, language.fit_filters(docs)), ["score"]),
