@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from contextlib import contextmanager
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +58,24 @@ class Shards:
         self._first_keys = np.cumsum([0, *(n_keys.get(shard, 0) for shard in range(self.count))])
         self.n_keys = int(self._first_keys[-1])
 
-    def total(self, work: Callable[[dict[str, Batch]], dict]) -> dict:
-        """Apply `work` to every shard's subsets, and add up the results name by name, in a tree."""
-        results = self._shards.map(partial(_numbered, self._first_keys)).map(work)
+    @contextmanager
+    def summing(self, work: Callable[..., dict]) -> Iterator[Callable[..., dict]]:
+        """A function that applies `work` to each shard's subsets and its arguments, and adds up the results by name.
+
+        A pass is short, so what it has to send matters. `work` is shipped once and stays decoded in the workers, and
+        a pass sends only its arguments. The results of many shards are merged in a tree.
+        """
+        shipped = self._shards.context.broadcast(_ByValue(partial(_apply, work, self._first_keys)))
         depth = math.ceil(math.log(self.count, _RESULTS_PER_MERGE))
-        return results.treeReduce(_add, max(depth, 1))
+
+        def total(*arguments: object) -> dict:
+            results = self._shards.mapPartitionsWithIndex(lambda _, shards: shipped.value(shards, arguments))
+            return results.treeReduce(_add, depth) if depth > 1 else reduce(_add, results.collect())
+
+        try:
+            yield total
+        finally:
+            shipped.destroy()
 
     def __enter__(self) -> Shards:
         return self
@@ -70,6 +84,16 @@ class Shards:
         self._shards.unpersist()
 
 
+class _ByValue:
+    """Arrives as the function that it holds, code included. A broadcast alone would send only the function's name."""
+
+    def __init__(self, function: Callable) -> None:
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def shard_count(n_rows: int, n_values: int) -> int:
     """Enough shards to bound their size, and to keep a few cores busy on a small input."""
     load = max(n_rows / _ROWS_PER_SHARD, n_values / _VALUES_PER_SHARD)
@@ -112,9 +136,10 @@ def _count_training_keys(subsets: dict[str, Batch]) -> int:
     return int(subsets["train"]["key_no"][-1]) + 1 if "train" in subsets else 0
 
 
-def _numbered(first_keys: np.ndarray, shard: tuple[int, dict[str, Batch]]) -> dict[str, Batch]:
-    shard_no, subsets = shard
-    return {name: rows | {"key_no": rows["key_no"] + first_keys[shard_no]} for name, rows in subsets.items()}
+def _apply(work: Callable[..., dict], first_keys: np.ndarray, shards: Iterator, arguments: tuple) -> Iterator[dict]:
+    for shard_no, subsets in shards:
+        numbered = {name: rows | {"key_no": rows["key_no"] + first_keys[shard_no]} for name, rows in subsets.items()}
+        yield work(numbered, *arguments)
 
 
 def _add(left: dict, right: dict) -> dict:

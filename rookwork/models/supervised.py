@@ -142,8 +142,9 @@ def negative_log_likelihood(outputs: np.ndarray, batch: Batch) -> tuple[Batch, n
 
 
 def _scaled_examples(rows: DataFrame, key: Sequence[str], ranges: dict[str, ColumnStats]) -> DataFrame:
+    """The networks compute in single precision, so the shards hold their inputs that way, in half the bytes."""
     scaled = minmax_scale(rows, ranges, if_constant=0.0)
-    return scaled.select(*key, "subset", "label", feature_array(list(ranges)).alias("inputs"))
+    return scaled.select(*key, "subset", "label", feature_array(list(ranges)).cast("array<float>").alias("inputs"))
 
 
 def _for_unscaled_inputs(network: Network, params: np.ndarray, ranges: dict[str, ColumnStats]) -> np.ndarray:

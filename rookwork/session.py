@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -22,11 +23,18 @@ SETTINGS = {
     # Recording the Python call site of every column expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP, every short Python task waits for a delayed acknowledgement. A socket's path must be short, and the folders
+# of a cluster's containers often are not, so there this is left to the cluster's own settings.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's settings; `master` defaults to spark-submit's."""
-    builder = SparkSession.builder.appName("rookwork").config(map={**SETTINGS, **(settings or {})})
+    local = _SINGLE_MACHINE_SETTINGS if master and master.startswith("local[") else {}
+    builder = SparkSession.builder.appName("rookwork").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
