@@ -13,7 +13,6 @@ from rookwork.operators import scans
 from rookwork.operators.episodes import (
     EPISODE_KEY,
     FINISHED,
-    FRAME,
     STEP,
     STEP_KEY,
     distinct_steps,
@@ -23,14 +22,13 @@ from rookwork.operators.episodes import (
 from rookwork.operators.features import standardize_in_group
 from rookwork.operators.joins import with_group_stats
 from rookwork.operators.scans import Scan
-from rookwork.sources.storage import materialize
 
 
 def discounted_returns(steps: DataFrame, gamma: float = 0.99, carry: Sequence[str] = ()) -> DataFrame:
     """Each step's `discounted_return` to the end of its episode, and the same `standardized` within the episode."""
-    numbered = materialize(number_episodes(distinct_steps(steps, "reward", *carry), frame=FRAME))
-    returns = scans.discounted_sum(numbered, EPISODE_KEY, "frame", "reward", gamma, "discounted_return")
-    return standardize_in_group(returns.drop("frame"), EPISODE_KEY, "discounted_return", "standardized", row_id="seq")
+    to_go = scans.discounted("coalesce(reward, 0)", gamma, until="done")
+    returns = number_episodes(distinct_steps(steps, "reward", *carry), discounted_return=to_go)
+    return standardize_in_group(returns, EPISODE_KEY, "discounted_return", "standardized", row_id="seq")
 
 
 def policy_gradient_loss(steps: DataFrame, gamma: float = 0.99) -> DataFrame:
@@ -65,9 +63,10 @@ def td_residuals(steps: DataFrame, gamma: float, reward_divisor: float = 1.0, **
 
 def gae_advantages(steps: DataFrame, gamma: float = 0.95, lam: float = 0.95, carry: Sequence[str] = ()) -> DataFrame:
     """Add the generalised `advantage` (Schulman et al. 2016) to `td_residuals`; a null residual counts as 0."""
-    residuals = materialize(td_residuals(distinct_steps(steps, "reward", "value", *carry), gamma, frame=FRAME))
-    known = residuals.selectExpr("*", "coalesce(delta, 0) AS _delta")
-    return scans.discounted_sum(known, EPISODE_KEY, "frame", "_delta", gamma * lam, "advantage").drop("_delta")
+    # A residual needs the next step's value. Leaving that to the scan lets it share one pass with the residuals.
+    final, ongoing = "if(done, coalesce(reward - value, 0), 0)", ("reward - value", f"{gamma!r}D * value")
+    advantage = scans.discounted(final, gamma * lam, until="done", link=ongoing)
+    return td_residuals(distinct_steps(steps, "reward", "value", *carry), gamma, advantage=advantage)
 
 
 def ppo_loss(steps: DataFrame, gamma: float = 0.95, lam: float = 0.95, clip: float = 0.1) -> DataFrame:

@@ -9,7 +9,6 @@ Whatever the data, a window holds at most 2^14 input rows or 2^25 summaries.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -20,8 +19,8 @@ from rookwork.functions.columns import double_literal, listed, named, quoted
 
 BLOCK_BITS = 14
 _LEVEL_BITS = (BLOCK_BITS, 25)
-# A weight this small can still be divided out of a double without loss.
-_SMALLEST_WEIGHT = 1e-100
+# A weight this small can still be divided out of a double without loss, and its cube is as good as zero.
+_SMALLEST_WEIGHT = 1e-103
 
 
 @dataclass(frozen=True)
@@ -31,6 +30,9 @@ class Scan:
     `value` is a row's contribution. In the templates, `{v}` is the column being folded, `{frame}` the
     window that the result covers, `{through}` the window up to and including the row, and `{last_by}`
     the aggregate that picks the row scanned last. Without a `summary`, blocks are summed up by window.
+
+    A fold that no single window can state first works out more terms, in `steps`. These may also use the
+    columns `{group}` that a window is partitioned by, and its `{order}`.
     """
 
     value: str
@@ -39,6 +41,7 @@ class Scan:
     result: str = "{v}"
     backward: bool = False
     exclusive: bool = False
+    steps: Sequence[dict[str, str]] = ()
 
     def before(self) -> Scan:
         """The same fold, leaving out the row itself."""
@@ -100,15 +103,51 @@ def rows_since(condition: str) -> Scan:
     return counter("-1", f"if({condition}, 0, NULL)").then("-{v}")
 
 
+def discounted(value: str, rate: float, until: str = "false", link: tuple[str, str] | None = None) -> Scan:
+    """`value` plus `rate` times the next row's result, which is 0 at the end and on a row that meets `until`.
+
+    With `link`, a row whose next row counts also adds its own first term and that row's second, unless either is null.
+
+    A stretch of rows acts like one row: it has their discounted sum, and passes on what follows at `rate` to the power
+    of their number, unless one of them closed it. Between closing rows the fold is a running sum of weighted values,
+    divided by the row's own weight. It starts anew before the weights underflow, and the last three such chunks carry.
+    """
+    if not 0 <= rate <= 1:
+        raise ValueError(f"The discount rate must lie between 0 and 1, not {rate}.")
+    span = 1 if rate == 0 else 2**62 if rate == 1 else max(1, int(math.log(_SMALLEST_WEIGHT, rate)))
+    factor, per_chunk = double_literal(rate), double_literal(rate**span)
+    seed = f"'rows', 1L, 'closed', {until}, 'sum', double({value})"
+    counts = {"depth": "coalesce(sum({v}.rows) OVER {through}, 0)", "closings": "count_if({v}.closed) OVER {through}"}
+    own, kept = "{v}.sum", ""
+    if link:
+        seed += f", 'asks', if({until}, NULL, double({link[0]})), 'offers', double({link[1]})"
+        counts["offered"] = "lag({v}.offers) OVER (PARTITION BY {group} ORDER BY {order})"
+        counts["asks"] = "first({v}.asks) OVER {through}"
+        own += f" + coalesce(({{v}}.asks + {{offered}}) * pow({factor}, {{v}}.rows - 1), 0)"
+        kept = ", 'asks', if({closings} > 0, NULL, {asks}), 'offers', {v}.offers"
+    open_rows, carried = "PARTITION BY {group}, {closings}", "0"
+    for back in (3, 2, 1):
+        chunk = f"({open_rows} ORDER BY {{chunk}} RANGE BETWEEN {back} PRECEDING AND {back} PRECEDING)"
+        carried = f"coalesce(sum({{term}}) OVER {chunk}, 0) + {per_chunk} * ({carried})"
+    steps = (
+        counts,
+        {"chunk": f"{{depth}} div {span}", "weight": f"pow({factor}, {span - 1} - {{depth}} % {span})"},
+        {"term": f"({own}) * {{weight}}"},
+        {"near": f"sum({{term}}) OVER ({open_rows}, {{chunk}} ORDER BY {{order}} ROWS UNBOUNDED PRECEDING)"},
+        {"sum": f"{{near}} / {{weight}} + ({carried}) * ({per_chunk} / {{weight}})"},
+    )
+    folded = f"named_struct('rows', {{depth}}, 'closed', {{closings}} > 0, 'sum', {{sum}}{kept})"
+    return Scan(f"named_struct({seed})", folded, None, "{v}.sum", backward=True, steps=steps)
+
+
 def running(rows: DataFrame, key: Sequence[str], order: str, dense: bool = False, **scans: Scan) -> DataFrame:
     """Add one column per scan, folded over each key's rows by `order`: integers, distinct within a key.
 
     If the order is `dense`, without gaps, every block is full and one level of summaries is enough.
     """
-    seeded = rows.select("*", *named(**{name: scan.value for name, scan in scans.items()}))
-    swept = _sweep(seeded.withColumnRenamed(order, "_order"), list(key), scans, _LEVEL_BITS[: 1 if dense else None])
+    swept = _sweep(rows, list(key), order, scans, _LEVEL_BITS[: 1 if dense else None])
     results = {name: F.expr(scan.result.format(v=quoted(name))) for name, scan in scans.items()}
-    return swept.withColumnRenamed("_order", order).withColumns(results)
+    return swept.withColumns(results)
 
 
 def trailing_mean(rows: DataFrame, key: Sequence[str], position: str, value: str, length: int, name: str) -> DataFrame:
@@ -124,64 +163,47 @@ def trailing_mean(rows: DataFrame, key: Sequence[str], position: str, value: str
 
 
 def discounted_sum(rows: DataFrame, key: Sequence[str], position: str, value: str, rate: float, name: str) -> DataFrame:
-    """Add `value` plus `rate` times the next row's result; `position` counts a key's rows without gaps.
-
-    Within a block this is a running sum of weighted values, divided by the row's own weight. Blocks are
-    short enough for the weights not to underflow. Each passes its sum to every earlier block until its
-    weight is too small for a double.
-    """
-    if not 0 <= rate <= 1:
-        raise ValueError(f"The discount rate must lie between 0 and 1, not {rate}.")
-    if rate == 0:
-        return rows.withColumn(name, F.col(value))
-    if rate == 1:
-        return running(rows, key, position, dense=True, **{name: total(quoted(value)).from_end()})
-
-    span = min(2**BLOCK_BITS, max(1, int(math.log(_SMALLEST_WEIGHT, rate))))
-    reach = math.ceil(math.log(sys.float_info.min, rate) / span)
-    place, factor = quoted(position), double_literal(rate)
-    weighted = rows.selectExpr("*", f"{place} div {span} AS _block", f"{place} % {span} AS _offset").selectExpr(
-        "*", f"{quoted(value)} * pow({factor}, _offset) AS _term"
-    )
-    passed_back = (
-        weighted.groupBy(*key, "_block")
-        .agg(*named(_sum="sum(_term)", _start="min(_offset)"))
-        .where("_start = 0")
-        .selectExpr("*", f"explode(sequence(1, {reach})) AS _back")
-        .select(*key, *named(_block="_block - _back", _term=f"_sum * pow({factor}, {span}L * _back)"))
-    )
-    window = f"PARTITION BY {listed(key)}, _block ORDER BY _offset DESC NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    return (
-        weighted.unionByName(passed_back, allowMissingColumns=True)
-        .selectExpr("*", f"sum(_term) OVER ({window}) / pow({factor}, _offset) AS {quoted(name)}")
-        .where("_offset IS NOT NULL")
-        .drop("_block", "_offset", "_term")
-    )
+    """Add `value` plus `rate` times the next row's result; `position` counts a key's rows without gaps."""
+    return running(rows, key, position, dense=True, **{name: discounted(quoted(value), rate)})
 
 
-def _sweep(rows: DataFrame, key: list[str], scans: dict[str, Scan], levels: Sequence[int], depth: int = 0) -> DataFrame:
+def _sweep(
+    rows: DataFrame, key: list[str], order: str, scans: dict[str, Scan], levels: Sequence[int], depth: int = 0
+) -> DataFrame:
     if depth == len(levels):
-        return _folded(rows, key, scans)
-    block = f"_block_{depth}"
-    blocked = rows.selectExpr("*", f"shiftright(_order, {levels[depth]}) AS {block}")
-    if depth and any(scan.summary is None for scan in scans.values()):
-        # Both uses of these summaries then read one shuffle, instead of each summing up the rows again.
+        return _folded(rows.withColumnRenamed(order, "_order"), key, scans).withColumnRenamed("_order", order)
+    block, costly = f"_block_{depth}", any(scan.steps for scan in scans.values())
+    blocked = rows.selectExpr("*", f"shiftright({quoted(order)}, {levels[depth]}) AS {block}")
+    if costly or depth and any(scan.summary is None for scan in scans.values()):
+        # The summaries and the result then read one shuffle, instead of each making its own.
         blocked = blocked.repartition(*key, block)
-    summaries = _summarized(blocked, [*key, block], scans).withColumnRenamed(block, "_order")
-    preceding = _sweep(summaries, key, {name: scan.before() for name, scan in scans.items()}, levels, depth + 1)
+    if depth == 0:
+        blocked = blocked.select("*", *named(**{name: scan.value for name, scan in scans.items()}))
+    blocked = blocked.withColumnRenamed(order, "_order")
+    summaries = _summarized(blocked, [*key, block], scans)
+    carried = _sweep(summaries, key, block, {name: scan.before() for name, scan in scans.items()}, levels, depth + 1)
     # These rows have no order of their own, which puts them first in their block from either end.
-    together = blocked.unionByName(preceding.withColumnRenamed("_order", block), allowMissingColumns=True)
-    return _folded(together, [*key, block], scans).where("_order IS NOT NULL").drop(block)
+    together = blocked.unionByName(carried.repartition(*key, block) if costly else carried, allowMissingColumns=True)
+    folded = _folded(together, [*key, block], scans).where("_order IS NOT NULL")
+    return folded.drop(block).withColumnRenamed("_order", order)
 
 
 def _folded(rows: DataFrame, group: list[str], scans: dict[str, Scan]) -> DataFrame:
-    columns = {}
-    for name, scan in scans.items():
-        ordered = f"PARTITION BY {listed(group)} ORDER BY _order {'DESC' if scan.backward else 'ASC'} NULLS FIRST"
+    columns, interim = {}, []
+    for number, (name, scan) in enumerate(scans.items()):
+        order = f"_order {'DESC' if scan.backward else 'ASC'} NULLS FIRST"
+        ordered = f"PARTITION BY {listed(group)} ORDER BY {order}"
         through = f"({ordered} ROWS UNBOUNDED PRECEDING)"
         frame = f"({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)" if scan.exclusive else through
-        columns[name] = F.expr(scan.window.format(v=quoted(name), frame=frame, through=through))
-    return rows.withColumns(columns) if columns else rows
+        terms = {"v": quoted(name), "frame": frame, "through": through, "group": listed(group), "order": order}
+        for step in scan.steps:
+            aliases = {term: f"_{term}_{number}" for term in step}
+            rows = rows.selectExpr("*", *(f"{sql.format(**terms)} AS {aliases[term]}" for term, sql in step.items()))
+            terms |= aliases
+            interim += aliases.values()
+        window = scan.window.format(**terms)
+        columns[name] = F.expr(f"lag({window}) OVER ({ordered})" if scan.steps and scan.exclusive else window)
+    return rows.withColumns(columns).drop(*interim) if columns else rows
 
 
 def _summarized(rows: DataFrame, group: list[str], scans: dict[str, Scan]) -> DataFrame:

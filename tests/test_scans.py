@@ -75,6 +75,20 @@ def test_discounted_sum_holds_for_long_groups(spark, rate):
     assert_same_rows(scans.discounted_sum(source, ["key"], "place", "value", rate, "sum").drop("value"), expected)
 
 
+@pytest.mark.parametrize("rate", [0, 0.3, 0.999])
+def test_a_discounted_scan_resets_and_links_rows_across_every_level_of_blocks(spark, rate):
+    rows, expected = scattered_rows() + [(3, n, n % 7 or None, n == 40) for n in range(3 * BLOCK)], []
+    for key in (1, 2, 3, 7, None):
+        later, offered = 0.0, None
+        for _, place, value, flag in reversed([row for row in rows if row[0] == key]):
+            linked = 0 if None in (value, offered) else value + 2 * offered
+            later, offered = 1.0 + (0 if flag else linked + rate * later), value
+            expected.append((key, place, later))
+    source = frame(spark, "key int, place bigint, value int, flag boolean", rows).repartition(5)
+    scan = scans.discounted("1", rate, until="flag", link=("value", "2 * value"))
+    assert_same_rows(scans.running(source, ["key"], "place", sum=scan).drop("value", "flag"), expected)
+
+
 def test_a_distant_value_keeps_its_relative_precision(spark):
     rows = frame(spark, "key int, place bigint, value double", [(1, n, float(n == 600)) for n in range(601)])
     first = scans.discounted_sum(rows, ["key"], "place", "value", 0.5, "sum").where("place = 0").first()
