@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookwork.functions.columns import listed, named
@@ -27,7 +27,8 @@ ROCKET_LANDING_SPEED = 800 / 130
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?)"
 _PLAIN_REPORT = r'\A\{"local":\[\{"v":\[#,#\],"r":\[#,#\],"rt":#,"thrustOn":([01])\}\]\}\z'.replace("#", _NUMBER)
 
-_SNAPSHOTS_PER_TASK = 64
+_SEATS = 64
+_SNAPSHOT_BYTES_PER_TASK = 1 << 27
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def room_rosters(messages: DataFrame) -> DataFrame:
         n_open="size(roster)",
         connections="array_join(roster.connection, ',')",
         has_global="target IS NOT NULL",
-        payload=_payload("roster"),
+        payload=_payload("array_join(roster.state, ',')"),
     )
     return _rosters(messages, decisive="has_target").select("room_id", *described)
 
@@ -89,26 +90,35 @@ def peer_snapshots(messages: DataFrame) -> DataFrame:
     """For each open connection, the JSON message with the latest state of everyone else in its room.
 
     No pairs of connections are formed. Each room's roster is built once, and is about the size of one
-    of its output rows; a snapshot is the roster with one entry cut out. A large room's snapshots are
-    shared out over many tasks.
+    of its output rows. It goes to as many tasks as the room's output fills, and to each only once.
+    A task takes its seats a segment at a time and joins what lies before and after the segment once,
+    so that a snapshot costs little more than copying its bytes.
     """
-    last_seat = f"least(first_seat + {_SNAPSHOTS_PER_TASK}, size(roster)) - 1"
-    others = "concat(slice(roster, 1, seat), slice(roster, seat + 2, size(roster)))"
-    snapshot = named(
-        n_peers="size(others)",
-        peers="array_join(others.connection, ',')",
-        has_global="target IS NOT NULL",
-        payload=_payload("others"),
-    )
-    return (
+    n_tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    output_bytes = "bigint(size(roster)) * octet_length(concat_ws(',', roster.connection, roster.state))"
+    wanted = f"least({output_bytes} div {_SNAPSHOT_BYTES_PER_TASK}, (size(roster) - 1) div {_SEATS}) + 1"
+    segments = (
         _rosters(messages, decisive="valid")
         .where("size(roster) > 0")
-        .selectExpr("*", f"explode(sequence(0, size(roster) - 1, {_SNAPSHOTS_PER_TASK})) AS first_seat")
-        .repartition("room_id", "first_seat")
-        .selectExpr("*", f"explode(sequence(first_seat, {last_seat})) AS seat")
-        .selectExpr("room_id", "target", "roster[seat].connection AS connection", f"{others} AS others")
-        .select(*CLIENT_KEY, *snapshot)
+        .selectExpr("*", f"int(least({wanted}, {n_tasks})) AS n_shares", "size(roster) - 1 AS n_peers")
+        .selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")
+        .repartitionById(n_tasks, F.expr(f"(pmod(hash(room_id), {n_tasks}) + share) % {n_tasks}"))
+        .selectExpr("*", f"explode(sequence(share * {_SEATS}, n_peers, n_shares * {_SEATS})) AS first_seat")
+    )
+    joined = compute_once(
+        segments,
+        before=_joined("slice(roster, 1, first_seat)", "first_seat > 0"),
+        segment=F.expr(f"slice(roster, first_seat + 1, {_SEATS})"),
+        after=_joined(f"slice(roster, first_seat + {_SEATS + 1}, n_peers)", f"first_seat + {_SEATS} <= n_peers"),
     )
+    others = f"concat_ws(',', before.#, slice(segment.#, 1, seat), slice(segment.#, seat + 2, {_SEATS}), after.#)"
+    snapshot = named(
+        peers=others.replace("#", "connection"),
+        has_global="target IS NOT NULL",
+        payload=_payload(others.replace("#", "state")),
+    )
+    seats = joined.selectExpr("*", "posexplode(segment.connection) AS (seat, connection)")
+    return seats.select(*CLIENT_KEY, "n_peers", *snapshot)
 
 
 def target_hits(messages: DataFrame) -> DataFrame:
@@ -162,6 +172,12 @@ def _rosters(messages: DataFrame, decisive: str) -> DataFrame:
     return parse_messages(messages).groupBy(*CLIENT_KEY).agg(*latest).groupBy("room_id").agg(*room)
 
 
-def _payload(members: str) -> str:
+def _joined(members: str, if_any: str) -> Column:
+    """The connections and the states of some members of a roster, each as one text; null if there are none."""
+    texts = ", ".join(f"array_join({members}.{field}, ',') AS {field}" for field in ("connection", "state"))
+    return F.expr(f"if({if_any}, struct({texts}), NULL)")
+
+
+def _payload(states: str) -> str:
     shared = """coalesce(concat('"global":', target, ','), '')"""
-    return f"""concat('{{', {shared}, '"local":[', array_join({members}.state, ','), ']}}')"""
+    return f"""concat('{{', {shared}, '"local":[', {states}, ']}}')"""

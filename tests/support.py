@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -36,6 +36,13 @@ def land(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
     return str(folder)
 
 
+def write(path: Path, text: str) -> str:
+    """Write a raw file, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
 def file_lines(folder: str, *files: Iterable[str], first_id: int = 1) -> list[tuple]:
     """Rows for the table `file_lines` from the lines of each file."""
     numbered = enumerate(files, start=first_id)
@@ -93,6 +100,34 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[tuple]:
+    """Run the frame; for each shuffle that ran, its column names and how many rows and bytes went in."""
+    exchanges = [node for node in _executed(rows) if node.nodeName() == "Exchange"]
+    metrics = ("shuffleRecordsWritten", "dataSize")
+    return [(list(node.schema().names()), *(node.longMetric(name).value() for name in metrics)) for node in exchanges]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run the frame; how many rows its scans could not skip."""
+    return sum(node.longMetric("numOutputRows").value() for node in _executed(rows) if "Scan" in node.nodeName())
+
+
+def _executed(rows: DataFrame) -> Iterator:
+    rows.collect()
+    return _operators(rows._jdf.queryExecution().executedPlan())
+
+
+def _operators(plan) -> Iterator:
+    """The nodes of an executed plan, with each adaptive stage opened and each reused exchange left closed."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _operators(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _operators(plan.plan())
+    for place in range(plan.children().size()):
+        yield from _operators(plan.children().apply(place))
+
+
 def _types(table: pa.Table) -> list:
     return [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
 

@@ -2,37 +2,23 @@
 
 import re
 from pathlib import Path
+from zlib import crc32
 
-from rookwork.plans import chess, trajectories
-from tests.support import final_plan
-
-
-def operators(plan):
-    """The nodes of an executed plan, with each adaptive stage opened and each reused exchange left closed."""
-    yield plan
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        yield from operators(plan.executedPlan())
-    elif plan.nodeName().endswith("QueryStage"):
-        yield from operators(plan.plan())
-    for place in range(plan.children().size()):
-        yield from operators(plan.children().apply(place))
-
+import pytest
 
-def shuffles(rows):
-    """For each shuffle that ran, its column names and how many rows and bytes went in."""
-    rows.collect()
-    nodes = operators(rows._jdf.queryExecution().executedPlan())
-    exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
-    metrics = ("shuffleRecordsWritten", "dataSize")
-    return [(list(node.schema().names()), *(node.longMetric(name).value() for name in metrics)) for node in exchanges]
+from rookwork.operators import telemetry
+from rookwork.plans import chess, trajectories
+from tests.support import final_plan, shuffles
 
 
-def test_returns_keep_one_copy_of_the_steps_and_share_their_shuffle_with_the_statistics(spark, small_dir):
+@pytest.mark.parametrize("job", [trajectories.discounted_returns, trajectories.gae_advantages])
+def test_returns_keep_no_copy_of_the_steps_and_shuffle_them_into_blocks_once(spark, small_dir, job):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
-    returns = trajectories.discounted_returns(spark, small_dir)
-    assert len(set(shared.iterdir()) - before) == 1
-    assert sum("_offset" in columns for columns, *_ in shuffles(returns)) == 1
+    moved = shuffles(job(spark, small_dir))
+    trajectories.ppo_clipped_loss(spark, small_dir)
+    assert set(shared.iterdir()) == before
+    assert sum("_block_0" in columns and n_rows > 1000 for columns, n_rows, _ in moved) == 1
 
 
 def test_exploration_shuffles_only_the_runs_of_its_agents(spark, small_dir):
@@ -57,3 +43,17 @@ def test_normalising_tags_shuffles_no_move_text(spark, small_dir):
     ((*_, tag_bytes),) = shuffles(chess.normalize_games(spark, small_dir))
     ((*_, game_bytes),) = shuffles(chess.read_pgn_archives(spark, small_dir))
     assert tag_bytes < 0.6 * game_bytes
+
+
+def test_the_roster_of_a_large_room_goes_to_each_task_once(spark):
+    # The messages are made up for the test.
+    body = """format_string('{"local":[{"n":%d}]}', id) AS body"""
+    connected = spark.range(10_000, 15_000).selectExpr("id AS seq", "1L AS room_id", "'é' || id AS connection", body)
+    snapshots = telemetry.peer_snapshots(connected.selectExpr("*", "'text' AS kind"))
+    digests = snapshots.selectExpr("connection", "n_peers", "crc32(peers)", "crc32(payload)")
+    assert [n_rows for columns, n_rows, _ in shuffles(digests) if "share" in columns] == [4]
+
+    names, states = ([shape % n for n in range(10_000, 15_000)] for shape in ("é%d".encode(), b'{"n":%d}'))
+    for seat, (connection, *figures) in zip(range(5000), sorted(digests.collect()), strict=True):
+        peers, local = (b",".join(members[:seat] + members[seat + 1 :]) for members in (names, states))
+        assert [connection.encode(), *figures] == [names[seat], 4999, crc32(peers), crc32(b'{"local":[%s]}' % local)]
