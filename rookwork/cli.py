@@ -1,4 +1,4 @@
-"""The command line: list the jobs, land raw files, or run a job."""
+"""The command line: list the jobs, land or load raw files, compact a warehouse, or run a job."""
 
 from __future__ import annotations
 
@@ -24,11 +24,17 @@ from rookwork.plans import (
 )
 from rookwork.session import build_session
 from rookwork.sources.landing import land
+from rookwork.warehouse.deliveries import load_folder
+from rookwork.warehouse.store import Warehouse
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (loads, chess, browsing, students, preparation, fitting, neural, evaluation, trajectories, molecules, events)
 _OPTION_HELP = {
+    "data": "folder of landed tables",
+    "source": "folder of raw files",
+    "manifest": "CSV file with the tournament_url of each file_name",
+    "result": "new folder for the result as Parquet; without it, a preview is printed",
     "output": "location that the job writes under",
     "warehouse": "location of the loaded warehouse",
     "landing": "folder in which the deliveries are kept",
@@ -53,21 +59,27 @@ def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
-    """Run the command that the arguments name: `land`, or one of the `offered` jobs, by default the plans."""
+    """Run the command that the arguments name: one for raw files or upkeep, or an `offered` job, by default a plan."""
     offered = offered or jobs()
     parser = _parser(offered)
     options = vars(parser.parse_args(argv))
-    command, data_dir = options.pop("command"), options.pop("data")
-    if data_dir is None and options["warehouse"] is None:
+    command, result_path = options.pop("command"), options.pop("result", None)
+    if command in offered and options["data"] is None and options["warehouse"] is None:
         parser.error("one of --data and --warehouse is required")
     spark = build_session()
     if command == "land":
-        print("Landed:", ", ".join(land(spark, options["source"], data_dir)))
-        return
-    result_path = options.pop("result")
-    result = offered[command](spark, data_dir, **options)
-    if result_path:
-        result.write.parquet(result_path)
+        print("Landed:", ", ".join(land(spark, options["source"], options["data"])))
+    elif command == "compact":
+        Warehouse.existing(spark, options["warehouse"]).compact()
+    elif command == "load_folder":
+        _hand_over(load_folder(spark, **options), result_path)
+    else:
+        _hand_over(offered[command](spark, options.pop("data"), **options), result_path)
+
+
+def _hand_over(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
         result.show(truncate=60)
 
@@ -75,15 +87,23 @@ def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None =
 def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rookwork", description="Run a Spark job over a folder of landed tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    landing = commands.add_parser("land", help="Turn raw files into landed tables.", description=inspect.getdoc(land))
-    landing.add_argument("--source", required=True, help="folder of raw files")
-    landing.add_argument("--data", required=True, help="folder for the landed tables")
-    for name, job in offered.items():
-        about = inspect.getdoc(job)
+
+    def add_command(name: str, function: Callable, required: Sequence[str] = ()) -> argparse.ArgumentParser:
+        about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        parameters = inspect.signature(job).parameters
-        command.add_argument("--data", required="warehouse" not in parameters, help="folder of landed tables")
-        command.add_argument("--result", help="new folder for the result as Parquet; without it, a preview is printed")
+        for option in required:
+            command.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
+        return command
+
+    add_command("land", land, ["source", "data"])
+    add_command("compact", Warehouse.compact, ["warehouse"])
+    loading = add_command("load_folder", load_folder, ["source", "warehouse"])
+    for option in ("manifest", "result"):
+        loading.add_argument(f"--{option}", help=_OPTION_HELP[option])
+    for name, job in offered.items():
+        command, parameters = add_command(name, job), inspect.signature(job).parameters
+        command.add_argument("--data", required="warehouse" not in parameters, help=_OPTION_HELP["data"])
+        command.add_argument("--result", help=_OPTION_HELP["result"])
         for option in list(parameters.values())[2:]:
             kind = int if option.annotation.startswith("int") else str
             flag = "--" + option.name.replace("_", "-")

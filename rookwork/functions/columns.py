@@ -31,6 +31,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
 
 
+def among_integers(expression: str, values: Iterable[int]) -> Column:
+    """Whether a SQL expression has one of the values. For thousands of them this is built much faster than `isin`."""
+    members = ", ".join(map(str, values))
+    return F.expr(f"{expression} IN ({members})" if members else "false")
+
+
 def double_literal(value: float | None) -> str:
     """SQL text for a double that keeps every bit of it, or for a null double."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

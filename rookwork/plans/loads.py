@@ -11,14 +11,12 @@ from rookwork.functions.columns import named
 from rookwork.operators.joins import flag_present
 from rookwork.operators.relational import row_counts, union_all
 from rookwork.session import concurrently
-from rookwork.sources.datasets import quarantine
-from rookwork.sources.landing import Landing
-from rookwork.sources.lines import LINE_KEY, read_folder
+from rookwork.sources.lines import read_folder
 from rookwork.sources.storage import Folder, Scratch, materialize, output_folder
 from rookwork.sources.tables import read_table, spread, summary_frame
 from rookwork.streaming.backfill import backfill
-from rookwork.streaming.chess import ingest_games
-from rookwork.warehouse import deliveries, export, loading, ratings, responses
+from rookwork.streaming.chess import ingest_games, keep_ratings, published_leaderboards
+from rookwork.warehouse import deliveries, export, leaderboards, loading, ratings, responses
 from rookwork.warehouse.dumps import DUMPED_TABLES, TABLES_FOR_GAMES, open_warehouse, read_dump
 from rookwork.warehouse.schema import CLUBS, PLAYERS, PLAYERS_CLUBS, TABLES, TOURNAMENTS, TableSpec
 from rookwork.warehouse.store import Warehouse
@@ -47,13 +45,14 @@ def load_delivery(
     """Land this folder's archives beside earlier deliveries and load them; return what became of each game.
 
     A game is 'added', a 'duplicate', or refused with a reason. `landed_id` is its file's number in the landing.
+    The folder may be delivered again with more or longer files.
     """
     warehouse = open_warehouse(spark, data_dir, output, TABLES_FOR_GAMES)
-    name, landed = Folder(spark, data_dir).uri(), Landing(output_folder(spark, landing, "landing"))
+    name, landed = Folder(spark, data_dir).uri(), deliveries.landing_of(warehouse, landing)
     archives = read_table(spark, data_dir, "pgn_files").withColumnRenamed("file_id", "position")
     deliveries.load_delivery(name, archives, landed, warehouse)
     games = deliveries.delivered_games(landed, warehouse)
-    return games.where(games["delivery"] == name).drop("delivery").withColumnRenamed("position", "file_id")
+    return games.where(games["path"] == name).drop("path", "load_no").withColumnRenamed("position", "file_id")
 
 
 def ingest_games_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,16 +96,26 @@ def update_ratings(spark: SparkSession, data_dir: str, output: str | None = None
     """Apply the rating updates in a new version of the players table; return it, marking those `changed`."""
     warehouse = open_warehouse(spark, data_dir, output, [PLAYERS])
     updates = ratings.parse_updates(read_folder(spark, data_dir, "ratings"))
-    refused = updates.where("reason IS NOT NULL").select(*LINE_KEY, "line", "reason")
     updated = materialize(ratings.apply_updates(warehouse.read(PLAYERS), updates.where("reason IS NULL")))
     concurrently(
         spark,
         lambda: warehouse.replace(PLAYERS, updated),
-        lambda: quarantine(refused, warehouse.location, "ratings", [*LINE_KEY, "line"]),
+        lambda: ratings.quarantine_updates(warehouse.location, updates),
     )
+    leaderboards.refresh(warehouse)
     return updated
 
 
+def update_ratings_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the rating updates into the players table; return the warehouse's leaderboards as last published.
+
+    From then on, every load of players publishes them anew. Run it again whenever more updates have been landed.
+    """
+    location = open_warehouse(spark, data_dir, output, [PLAYERS]).location
+    backfill(keep_ratings, read_folder(spark, data_dir, "ratings"), "file_lines", "file_id", location)
+    return published_leaderboards(location)
+
+
 def export_warehouse_xml(
     spark: SparkSession, data_dir: str, output: str | None = None, warehouse: str | None = None
 ) -> DataFrame:

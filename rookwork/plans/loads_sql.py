@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from rookwork.plans.chess_sql import (
     FIRST_RESPONSE_PER_URL,
+    LEADERBOARDS_STREAM,
     NORMALIZE_GAMES,
     NORMALIZE_PLAYERS,
     PARSE_GAME_TURNS,
@@ -136,6 +137,8 @@ UPDATE_RATINGS = f"""
     SELECT updated.*, updated IS DISTINCT FROM earlier AS changed
     FROM ({PLAYERS_AFTER_UPDATES}) updated JOIN players earlier ON earlier.player_id = updated.player_id"""
 
+UPDATE_RATINGS_STREAM = LEADERBOARDS_STREAM
+
 
 def exported_cells(players: str, games: str, turns: str) -> str:
     """The exported rows of three tables, and of those that the responses fill."""

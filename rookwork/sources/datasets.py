@@ -11,60 +11,115 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from rookwork.functions.columns import among_integers, quoted
 from rookwork.operators.joins import absent_from
 from rookwork.sources.storage import Folder
 from rookwork.sources.tables import summary_frame
 
 # Spark's own _SUCCESS marker will not do, because a cluster can switch it off.
 _COMPLETE_MARKER = "_COMPLETE"
-_MONTH = "month"
+_LOAD = "load="
+_SPARE_APPENDS = 16
+_FULL_FILE_BYTES = 1 << 27
+
+
+class Layout(NamedTuple):
+    """Where a table keeps each row: at the integer that SQL makes of its `source` column, stored as `column`.
+
+    A few places can lie `in_folders` of their own. Many share files, in order, so that a small append stays one file
+    and Parquet's statistics and dictionaries do the skipping.
+    """
+
+    column: str
+    source: str
+    template: str
+    in_folders: bool
+
+    def place(self, source: str | None = None) -> Column:
+        """The place of a row, or of the value in another `source` column."""
+        return F.expr(self.template.format(quoted(source or self.source)))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that grows by appends, in which the first write of a key wins.
+    """A table under `home` that grows by appends, in which the first write of a key wins.
 
     Each append has a `load=` folder of its own. Appending into one shared folder would let the next
-    job commit the task files that a killed job left behind, and so repeat their rows. With `by_month_of`,
-    appends are laid out by the month of that timestamp column.
+    job commit the task files that a killed job left behind, and so repeat their rows.
     """
 
-    folder: Folder
+    home: Folder
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    by_month_of: str | None = None
+    layout: Layout | None = None
+
+    def version(self) -> Folder:
+        """The folder of the current version, which is created empty if there is none."""
+        versions = Versions(self.home)
+        if (current := versions.current()) is None:
+            with versions.draft() as current:
+                current.create()
+        return current
 
-    def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        """The rows appended so far, or those with a `month_number` in `months`. Later appends do not show."""
-        stored = StructType([*self.schema, StructField(_MONTH, IntegerType())]) if self.by_month_of else self.schema
-        rows = read_folders(self.folder.spark, [self.folder] if self.n_appends() else [], stored)
-        return (rows if months is None else rows.where(rows[_MONTH].isin(list(months)))).select(*self.schema.names)
+    def read(self, places: Sequence[int] | None = None) -> DataFrame:
+        """The rows appended so far, or those at some `places` of the layout. Later writes do not show."""
+        current = Versions(self.home).current()
+        placed = [StructField(self.layout.column, IntegerType())] if self.layout else []
+        filled = [current] if current and current.count(_LOAD) else []
+        rows = read_folders(self.home.spark, filled, StructType([*self.schema, *placed]))
+        wanted = rows if places is None else rows.where(among_integers(self.layout.column, places))
+        return wanted.select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matched to the table's columns by name and cast to their types."""
-        load = self.folder / f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        rows, layout = rows.to(self.schema.toNullable()), list(self.partition_by)
-        if self.by_month_of:
-            rows = rows.withColumn(_MONTH, month_number(self.by_month_of)).hint("rebalance", _MONTH)
-            layout.append(_MONTH)
-        rows.write.partitionBy(*layout).parquet(load.path)
+        """Add rows, matched to the table's columns by name and cast to their types.
+
+        The table is compacted once its appends outnumber the full files that its rows would fill. That bounds what
+        a read has to list, and costs about one such file of rewriting per append, however large the table is.
+        """
+        folder = self.version()
+        self._write(rows, folder)
+        surplus = folder.count(_LOAD) - _SPARE_APPENDS
+        if surplus > 0 and surplus > folder.total_size() // _FULL_FILE_BYTES:
+            self.compact()
 
     def insert_if_absent(self, rows: DataFrame, within: str = "true") -> None:
         """Add those of the rows, which have distinct keys, whose key the table lacks.
 
         `within` is a condition that all their keys meet; it spares reading the rest of the table.
         """
-        self.append(absent_from(rows, self.read().where(within), self.key) if self.n_appends() else rows)
-
-    def n_appends(self) -> int:
-        """How many appends were begun."""
-        return self.folder.count("load=")
+        self.append(absent_from(rows, self.read().where(within), self.key) if self.version().count(_LOAD) else rows)
+
+    def replace(self, rows: DataFrame, *markers: str) -> None:
+        """Write the rows and any markers as the next version. Until that is complete, readers see the previous one."""
+        with Versions(self.home).draft() as version:
+            self._write(rows, version)
+            for marker in markers:
+                version.mark(marker)
+
+    def compact(self) -> None:
+        """Rewrite the rows as the next version, in few files that are ordered by key."""
+        self.replace(self.read() if self.layout else self.read().orderBy(*self.partition_by, *self.key))
+
+    def stamp(self) -> str:
+        """A name for the table's present state, which changes with every append and every version."""
+        folder = self.version()
+        return f"{folder.path.rpartition('/')[2]}-{folder.count(_LOAD)}"
+
+    def _write(self, rows: DataFrame, version: Folder) -> None:
+        load = version / f"{_LOAD}{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        rows, folders = rows.to(self.schema.toNullable()), list(self.partition_by)
+        if self.layout:
+            placed = rows.withColumn(self.layout.column, self.layout.place()).hint("rebalance", self.layout.column)
+            rows = placed.sortWithinPartitions(self.layout.column, *self.key)
+            folders += [self.layout.column] if self.layout.in_folders else []
+        rows.write.partitionBy(*folders).parquet(load.path)
 
 
 class Versions:
@@ -100,11 +155,6 @@ class Versions:
         return (name for name in self.folder.names("v") if name[1:].isdigit())
 
 
-def month_number(timestamp: str) -> Column:
-    """The year and month of a timestamp column as one integer, such as 202205."""
-    return F.year(timestamp) * 100 + F.month(timestamp)
-
-
 def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:
     """The Parquet rows in the folders, of which there may be none."""
     if not folders:
@@ -118,6 +168,11 @@ def quarantine(refused: DataFrame, location: Folder, name: str, key: Sequence[st
     table.insert_if_absent(refused.dropDuplicates(list(key)))
 
 
+def read_quarantine(location: Folder, name: str) -> DataFrame:
+    """The rows that were refused under a name, with their reason."""
+    return read_report(location / "quarantine", name)
+
+
 def write_report(rows: DataFrame, location: Folder, name: str) -> DataFrame:
     """Replace the report `<location>/<name>` by a new version, and return the rows as read back."""
     with Versions(location / name).draft() as version:
@@ -126,8 +181,8 @@ def write_report(rows: DataFrame, location: Folder, name: str) -> DataFrame:
 
 
 def read_report(location: Folder, name: str) -> DataFrame:
-    """The current version of a report."""
-    return location.spark.read.parquet(Versions(location / name).published().path)
+    """The current version of a report, or of a `KeyedTable` that has been appended to."""
+    return location.spark.read.parquet(Versions(location / name).published().path).drop(_LOAD.rstrip("="))
 
 
 def write_csv(rows: DataFrame, location: Folder, name: str) -> DataFrame:

@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rookwork.functions.columns import named, quoted
-from rookwork.operators.joins import absent_from, lookup
+from rookwork.operators.joins import lookup
 from rookwork.operators.ranking import with_position
 from rookwork.operators.relational import compute_once
 from rookwork.sources.lines import LINE_KEY, json_lines, number_fields, series_points, sheet_rows
-from rookwork.sources.storage import materialize
+from rookwork.sources.storage import Scratch, materialize
 from rookwork.sources.tables import SCHEMAS
 
 _GAME_START = "[Event "
+BETWEEN_GAMES = "\n" + _GAME_START
+
+_GAMES_PER_ROW = 1000
 _CORRUPT = "_corrupt_record"
 _PATH = "_metadata.file_path AS path"
 
@@ -29,13 +32,6 @@ class Reading(NamedTuple):
     refused: DataFrame
 
 
-class Numbering(NamedTuple):
-    """The number of the first file to read, and the `path` of each file to leave out."""
-
-    first_id: int = 1
-    skipped: DataFrame | None = None
-
-
 def read_json_records(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> Reading:
     """Flat or nested JSON objects, one per line or, with `multiline`, one per file.
 
@@ -76,63 +72,109 @@ def read_sheet_exports(spark: SparkSession, path: str, names: Sequence[str], ban
 
 def read_api_snapshots(spark: SparkSession, path: str) -> Reading:
     """Fetched responses, one JSON object per line, as rows of the table `api_responses` with their `path`."""
-    shape = StructType.fromDDL(SCHEMAS["api_responses"])
-    lines = spark.read.text(path).selectExpr(_PATH, "value AS line")
-    parsed = compute_once(lines, record=F.from_json("line", _with_corrupt_column(shape)))
-    required = " AND ".join(f"record.{name} IS NOT NULL" for name in ("response_id", "url", "fetched_at"))
-    columns = [*(f"record.{name}" for name in shape.names), "path"]
-    return _sorted_out(parsed, f"record.{_CORRUPT} IS NULL AND {required}", "json", columns)
+    return response_rows(spark.read.text(path).selectExpr(_PATH, "value AS line"))
 
 
-def read_lines(spark: SparkSession, *paths: str, numbering: Numbering = Numbering()) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Text files as rows of the table `file_lines`. Files are numbered by `path`, and `folder` is each one's parent."""
-    lines = _numbered_records(spark, paths, "\n", numbering.skipped)
-    files = with_position(lines.select("path").distinct(), ["path"], "file_id", numbering.first_id)
-    described = named(line_no="int(record_no)", folder="split_part(path, '/', -2)", line="text")
-    return lookup(lines, files, ["path"]).select("file_id", *described, "path")
+    lines = numbered_records(spark, paths, "\n").withColumnRenamed("text", "line")
+    return line_rows(lookup(lines, with_position(lines.select("path").distinct(), ["path"], "file_no"), ["path"]))
 
 
 def read_pgn(
-    spark: SparkSession,
-    path: str,
-    manifest: DataFrame | None = None,
-    games_per_row: int = 1000,
-    numbering: Numbering = Numbering(),
+    spark: SparkSession, path: str, manifest: DataFrame | None = None, games_per_row: int = _GAMES_PER_ROW
 ) -> DataFrame:
     """PGN files as rows of the table `pgn_files`, in order of `path`. A long archive becomes several rows in turn.
 
     `manifest` gives the `tournament_url` per `file_name`; a file that it does not list holds casual games.
     """
-    game = f"struct(record_no, if(record_no = 1, text, concat('{_GAME_START}', text)) AS text)"
-    parts = (
-        _numbered_records(spark, [path], "\n" + _GAME_START, numbering.skipped)
-        .groupBy("path", *named(part=f"(record_no - 1) div {games_per_row}"))
-        .agg(*named(content=rf"array_join(sort_array(collect_list({game})).text, '\n')"))
-        .selectExpr("*", "url_decode(replace(split_part(path, '/', -1), '+', '%2B')) AS file_name")
-    )
-    if manifest is None:
-        parts = parts.selectExpr("*", "string(NULL) AS tournament_url")
-    else:
-        parts = lookup(parts, manifest.select("file_name", "tournament_url"), ["file_name"])
-    numbered = with_position(parts, ["path", "part"], "file_id", numbering.first_id)
-    return numbered.select("file_id", "tournament_url", "content", "path")
+    records = numbered_records(spark, [path], BETWEEN_GAMES).withColumn("first_new", F.lit(1))
+    return archive_rows(records, manifest, games_per_row)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The `tournament_url` per `file_name`, from CSV with a header. Of several for one file the smallest counts."""
+    listed = spark.read.csv(path, "file_name string, tournament_url string", header=True, multiLine=True)
+    return listed.groupBy("file_name").agg(*named(tournament_url="min(tournament_url)"))
 
 
-def _numbered_records(
-    spark: SparkSession, paths: Sequence[str], separator: str, skipped: DataFrame | None
+def numbered_records(
+    spark: SparkSession,
+    paths: Sequence[str],
+    separator: str,
+    only: Column | str = "true",
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The `text` between separators, with its file's `path` and its `record_no` from 1 in that file.
 
     A split is read in order, so its records get consecutive serials; the sizes of the splits before it give the rest.
+    `only` is a condition on the files' metadata.
     """
-    scan = spark.read.text(list(paths), lineSep=separator)
-    origin = named(path="_metadata.file_path", split="_metadata.file_block_start")
-    records = materialize(scan.select(*origin, *named(serial="monotonically_increasing_id()", text="value")))
+    scan = spark.read.text(list(paths), lineSep=separator).where(only)
+    origin = named(path="_metadata.file_path", split="_metadata.file_block_start", file_size="_metadata.file_size")
+    read = scan.select(*origin, *named(serial="monotonically_increasing_id()", text="value"))
+    records = (scratch or Scratch(spark)).keep(read.withColumn("n_bytes", F.octet_length("text") + len(separator)))
+    totals = named(size="count(*)", last_serial="max(serial)", n_bytes="sum(n_bytes)")
+    splits = records.groupBy("path", "file_size", "split").agg(*totals)
     through = "sum(size) OVER (PARTITION BY path ORDER BY split)"
-    splits = records.groupBy("path", "split").agg(*named(size="count(*)", last_serial="max(serial)"))
-    splits = splits if skipped is None else absent_from(splits, skipped, ["path"])
     shifts = splits.selectExpr("path", "split", f"{through} - last_serial AS shift")
-    return lookup(records, shifts, ["path", "split"], "inner").selectExpr("path", "serial + shift AS record_no", "text")
+    shifted = lookup(records, shifts, ["path", "split"], "inner")
+    found = shifted.selectExpr("path", "serial + shift AS record_no", "text")
+    if separator == "\n":
+        return found
+    # A last line break closes a line, but any other separator opens a record, for which the reader gives no row.
+    files = splits.groupBy("path", "file_size").agg(*named(record_no="sum(size) + 1", n_bytes="sum(n_bytes)"))
+    return found.union(files.where("n_bytes = file_size").selectExpr("path", "record_no", "'' AS text"))
+
+
+def response_rows(lines: DataFrame) -> Reading:
+    """Each `line` of JSON, with its `path`, as a row of the table `api_responses`."""
+    shape = StructType.fromDDL(SCHEMAS["api_responses"])
+    parsed = compute_once(lines, record=F.from_json("line", _with_corrupt_column(shape)))
+    required = " AND ".join(f"record.{name} IS NOT NULL" for name in ("response_id", "url", "fetched_at"))
+    columns = [*(f"record.{name}" for name in shape.names), "path"]
+    return _sorted_out(parsed, f"record.{_CORRUPT} IS NULL AND {required}", "json", columns)
+
+
+def line_rows(lines: DataFrame) -> DataFrame:
+    """Each `line`, with its `path`, `file_no` and `record_no`, as a row of the table `file_lines`."""
+    described = named(file_id="file_no", line_no="int(record_no)", folder="split_part(path, '/', -2)")
+    return lines.select(*described, "line", "path")
+
+
+def archive_rows(
+    records: DataFrame,
+    manifest: DataFrame | None = None,
+    games_per_row: int = _GAMES_PER_ROW,
+    first_id: int = 1,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """The `numbered_records` of archives, from each one's `first_new` on, as rows of the table `pgn_files`.
+
+    `games_before` counts the games that precede a row in its file. Rows are numbered without their content, which is
+    shuffled only once.
+    """
+    games = records.selectExpr(
+        "path",
+        "record_no",
+        f"if(record_no < first_new, -1, (record_no - first_new) div {games_per_row}) AS part",
+        f"if(record_no = 1, text, concat('{_GAME_START}', text)) AS text",
+    )
+    parts = (
+        games.groupBy("path", "part")
+        .agg(*named(n_games=r"sum(regexp_count(concat('\n', replace(text, '\r', '')), r'\n\[Event '))"))
+        .selectExpr("*", "int(sum(n_games) OVER (PARTITION BY path ORDER BY part) - n_games) AS games_before")
+        .where("part >= 0")
+        .selectExpr("*", "url_decode(replace(split_part(path, '/', -1), '+', '%2B')) AS file_name")
+    )
+    if manifest is None:
+        parts = parts.selectExpr("*", "string(NULL) AS tournament_url")
+    else:
+        parts = lookup(parts, manifest.select("file_name", "tournament_url"), ["file_name"])
+    numbered = with_position(parts, ["path", "part"], "file_id", first_id, scratch)
+    content = named(content=r"array_join(sort_array(collect_list(struct(record_no, text))).text, '\n')")
+    contents = games.where("part >= 0").groupBy("path", "part").agg(*content).join(numbered, ["path", "part"])
+    return contents.select("file_id", "tournament_url", "content", "path", "games_before")
 
 
 def _sorted_out(parsed: DataFrame, sound: str, reason: str, columns: Sequence[str]) -> Reading:

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookwork.operators.joins import absent_from
-from rookwork.sources import files
-from rookwork.sources.datasets import quarantine, read_folders
+from rookwork.operators.joins import lookup
+from rookwork.sources import files, ledger
+from rookwork.sources.datasets import Versions, quarantine, read_folders
 from rookwork.sources.storage import Folder, Scratch
 from rookwork.sources.tables import DELIVERY, SCHEMAS
 
 _MANIFEST = "pgn_manifest.csv"
+_FILES, _ROWS = "files", "rows"
+# The changes to a landed file that each table can take in. Landed rows never change, but a game may be landed twice,
+# since loads skip the games that they have, and a response that was cut off was never landed.
+_ACCEPTED = {
+    "pgn_files": ("new", "grown", "continued", "rewritten"),
+    "api_responses": ("new", "grown", "continued"),
+    "file_lines": ("new", "grown"),
+}
+
+
+class ChangedFilesError(ValueError):
+    """Files have changed where they were landed before."""
 
 
 class Landing:
@@ -23,52 +35,113 @@ class Landing:
         self.location = location
 
     def read(self, table: str, *more_columns: str) -> DataFrame:
-        """The rows landed so far, with their `path` and any more columns, given as DDL."""
-        folder = self.location / f"{table}.parquet"
-        schema = ", ".join([SCHEMAS[table], "path string", *more_columns])
-        return read_folders(folder.spark, [folder] if folder.count(DELIVERY) else [], schema).drop(DELIVERY)
+        """The rows landed so far, with their `path`, any more columns given as DDL, and their `delivery` from 1."""
+        schema = ", ".join([SCHEMAS[table], "path string", *more_columns, f"{DELIVERY} int"])
+        return read_folders(self.location.spark, [self._table(table)] if self.n_deliveries(table) else [], schema)
+
+    def n_deliveries(self, table: str) -> int:
+        """How many deliveries a table has taken."""
+        return self._table(table).count(DELIVERY)
 
-    def paths(self, table: str) -> DataFrame:
-        """Each `path` that has been landed in a table."""
-        return self.read(table).select("path").distinct()
+    def ledger(self, table: str) -> DataFrame:
+        """The raw files that a table has taken in, each as it was when last landed."""
+        newest = next((version for version in self._versions(table).complete() if version.holds(_FILES)), None)
+        return read_folders(self.location.spark, [newest / _FILES] if newest else [], ledger.SCHEMA)
 
     def next_file_id(self, table: str) -> int:
         """The number for the next file of a table."""
         return (self.read(table).agg(F.max("file_id")).first()[0] or 0) + 1
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add a delivery's rows. They are written aside and then moved in, so readers see all of them or none."""
-        with Scratch(self.location.spark, self.location) as scratch:
-            draft = scratch.folder / table
-            rows.write.parquet(draft.path, partitionBy="folder" if table == "file_lines" else None)
-            draft.move_to(self.location / f"{table}.parquet" / f"{DELIVERY}=d{uuid.uuid4().hex}")
+    def append(self, table: str, rows: DataFrame, new_ledger: DataFrame | None = None) -> None:
+        """Add a delivery. Its rows are written beside the ledger and then moved in, so readers see all or none."""
+        with self._versions(table).draft() as version:
+            rows.write.parquet((version / _ROWS).path, partitionBy="folder" if table == "file_lines" else None)
+            if new_ledger is not None:
+                new_ledger.write.parquet((version / _FILES).path)
+        self.finish(table)
+
+    def finish(self, table: str) -> None:
+        """Move in the last delivery if it was written but stopped short of that. Every writer starts with this."""
+        version = self._versions(table).current()
+        if version is not None and version.holds(_ROWS):
+            (version / _ROWS).move_to(self._table(table) / f"{DELIVERY}={self.n_deliveries(table) + 1}")
+
+    def take_archives(self, folder: str, manifest: DataFrame | None = None) -> int:
+        """Land the games that are new in a folder of PGN files, as by `files.read_pgn`. No file is refused."""
+
+        def to_rows(records: DataFrame, scratch: Scratch) -> DataFrame:
+            return files.archive_rows(records, manifest, first_id=self.next_file_id("pgn_files"), scratch=scratch)
+
+        return self._take("pgn_files", [folder], files.BETWEEN_GAMES, to_rows)
+
+    def take_responses(self, folder: str) -> int:
+        """Land the responses that are new in a folder of JSON lines; return how many files were refused."""
+
+        def to_rows(records: DataFrame, _: Scratch) -> DataFrame:
+            responses, refused = files.response_rows(_new_lines(records))
+            quarantine(refused, self.location, "api", ["path", "line"])
+            return responses
+
+        return self._take("api_responses", [folder], "\n", to_rows)
+
+    def take_lines(self, folders: Sequence[str]) -> int:
+        """Land the lines that are new in folders of text files; return how many files were refused."""
+        return self._take("file_lines", folders, "\n", lambda records, _: files.line_rows(_new_lines(records)))
+
+    def _take(
+        self, table: str, folders: Sequence[str], separator: str, to_rows: Callable[[DataFrame, Scratch], DataFrame]
+    ) -> int:
+        """Read the files that differ from the ledger, and deliver the rows that their records give."""
+        self.finish(table)
+        spark, known, acceptable = self.location.spark, self.ledger(table), F.col("change").isin(*_ACCEPTED[table])
+        with Scratch(spark) as scratch:
+            changed = scratch.keep(ledger.changed_files(folders, known))
+            if changed.isEmpty():
+                return 0
+            records = files.numbered_records(spark, folders, separator, ledger.file_filter(changed), scratch)
+            compared = scratch.keep(ledger.compare(changed, records))
+            n_accepted, n_refused = compared.agg(F.count_if(acceptable), F.count_if(~acceptable)).first()
+            if n_refused:
+                refused = compared.where(~acceptable).selectExpr("path", "size", "modified", "change AS reason")
+                quarantine(refused, self.location, _FILES, ["path", "size", "modified"])
+            if n_accepted:
+                entries = ledger.numbered(compared.where(acceptable), known, scratch)
+                accepted = lookup(records, entries.select("path", "file_no", "first_new"), ["path"], "inner")
+                self.append(table, to_rows(accepted, scratch), ledger.updated(known, entries))
+        return n_refused
+
+    def _table(self, table: str) -> Folder:
+        return self.location / f"{table}.parquet"
+
+    def _versions(self, table: str) -> Versions:
+        return Versions(self.location / "ledger" / table)
 
 
 def land(spark: SparkSession, source: str, data_dir: str) -> list[str]:
-    """Add the files under `source` to the tables in `data_dir`; return the tables' names.
+    """Add what is new in the files under `source` to the tables in `data_dir`; return the tables' names.
 
     `api/` goes into `api_responses`, and its unreadable lines into `quarantine/api`. `pgn/` goes into `pgn_files`, with
-    tournaments from `pgn_manifest.csv` if that exists. Every other folder goes into `file_lines`. File numbers continue
-    from earlier landings, and a path that was landed before is skipped, so a landing can be repeated or restarted.
+    tournaments from `pgn_manifest.csv` if that exists. Every other folder goes into `file_lines`. Only new and changed
+    files are read, so a landing can be repeated or restarted. A file that has grown adds its new lines or games, and
+    a rewritten archive is landed anew. Any other file whose landed lines have changed is listed in `quarantine/files`
+    and raises an error, once all the others are landed.
     """
-    landing, landed = Landing(Folder(spark, data_dir)), {}
+    landing, n_refused = Landing(Folder(spark, data_dir)), {}
     entries = [name for name in Folder(spark, source).names() if not name.startswith((".", "_"))]
-    text_folders = [f"{source}/{name}" for name in entries if name not in ("api", "pgn", _MANIFEST)]
-
-    def continuing(table: str) -> files.Numbering:
-        return files.Numbering(landing.next_file_id(table), landing.paths(table))
-
     if "api" in entries:
-        responses, refused = files.read_api_snapshots(spark, f"{source}/api")
-        quarantine(refused, landing.location, "api", ["path", "line"])
-        landed["api_responses"] = absent_from(responses, landing.paths("api_responses"), ["path"])
+        n_refused["api_responses"] = landing.take_responses(f"{source}/api")
     if "pgn" in entries:
-        manifest = None
-        if _MANIFEST in entries:
-            manifest = spark.read.csv(f"{source}/{_MANIFEST}", "file_name string, tournament_url string", header=True)
-        landed["pgn_files"] = files.read_pgn(spark, f"{source}/pgn", manifest, numbering=continuing("pgn_files"))
-    if text_folders:
-        landed["file_lines"] = files.read_lines(spark, *text_folders, numbering=continuing("file_lines"))
-    for table, rows in landed.items():
-        landing.append(table, rows)
-    return list(landed)
+        manifest = files.read_manifest(spark, f"{source}/{_MANIFEST}") if _MANIFEST in entries else None
+        n_refused["pgn_files"] = landing.take_archives(f"{source}/pgn", manifest)
+    if text_folders := [f"{source}/{name}" for name in entries if name not in ("api", "pgn", _MANIFEST)]:
+        n_refused["file_lines"] = landing.take_lines(text_folders)
+    if total := sum(n_refused.values()):
+        raise ChangedFilesError(
+            f"{total} file(s) changed in lines that were landed before; see {data_dir}/quarantine/{_FILES}. "
+            "Restore them, or rename them to land them as new files."
+        )
+    return list(n_refused)
+
+
+def _new_lines(records: DataFrame) -> DataFrame:
+    return records.where("record_no >= first_new").withColumnRenamed("text", "line")

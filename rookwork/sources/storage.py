@@ -12,6 +12,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+SCRATCH_PREFIX = "scratch-"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +47,11 @@ class Folder:
         system, path = (self / name)._locate()
         return system.getFileStatus(path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes in all files under the folder."""
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         system, path = self._locate()
@@ -56,6 +63,12 @@ class Folder:
         with closing(system.create(path, True)) as stream:
             stream.write(text.encode())
 
+    def text(self, name: str) -> str:
+        """Read a small file of the folder."""
+        system, path = (self / name)._locate()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def mark(self, marker: str) -> None:
         """Leave an empty marker file in the folder."""
         self.put(marker, "")
@@ -99,14 +112,17 @@ class Scratch:
     """A new folder under the shared root for intermediate tables, which outlive any executor.
 
     It is removed when its `with` block ends or, if there is none, when the application does. What is to be moved
-    elsewhere must lie on the same file system, and needs a `parent` there.
+    elsewhere must lie on the same file system, and needs a `parent` there. A `resumable` one stays unless its block
+    ends without an error, so that a later run can go on from it.
     """
 
-    def __init__(self, spark: SparkSession, parent: Folder | None = None) -> None:
-        self.folder = (parent or Folder(spark, shared_root(spark))) / f"scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: Folder | None = None, resumable: bool = False) -> None:
+        self.folder = (parent or Folder(spark, shared_root(spark))) / f"{SCRATCH_PREFIX}{uuid.uuid4().hex}"
         self.folder.create()
         self._system, self._path = self.folder._locate()
-        self._system.deleteOnExit(self._path)
+        self._resumable = resumable
+        if not resumable:
+            self._system.deleteOnExit(self._path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as a scan of the written table."""
@@ -117,9 +133,10 @@ class Scratch:
     def __enter__(self) -> Scratch:
         return self
 
-    def __exit__(self, *_: object) -> None:
-        self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)
+    def __exit__(self, error: type | None, *_: object) -> None:
+        if not (error and self._resumable):
+            self._system.cancelDeleteOnExit(self._path)
+            self._system.delete(self._path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

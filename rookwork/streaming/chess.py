@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rookwork.operators.relational import last_per_key
+from rookwork.session import concurrently
+from rookwork.sources.changes import ChangeLog
 from rookwork.sources.datasets import read_report, write_report
 from rookwork.sources.lines import LINE_KEY
-from rookwork.sources.storage import Folder
-from rookwork.streaming.sinks import ChangeLog, start
-from rookwork.warehouse import loading, ratings
+from rookwork.sources.storage import Folder, Scratch
+from rookwork.streaming.sinks import start
+from rookwork.warehouse import leaderboards, loading, ratings
+from rookwork.warehouse.schema import PLAYERS
 from rookwork.warehouse.store import Warehouse
 
 _BUCKETS = 4096
@@ -30,10 +35,35 @@ def ingest_games(pgn_files: DataFrame, location: Folder, available_now: bool = F
     return start(pgn_files, location, "games", lambda batch, _: loading.load_games(warehouse, batch), available_now)
 
 
+def keep_ratings(lines: DataFrame, location: Folder, available_now: bool = False) -> StreamingQuery:
+    """Apply rating lines to the players of the warehouse at `location`, and publish its leaderboards after each batch.
+
+    Lines must reach the batches in order. Each reaches the players that the warehouse holds when it arrives, and
+    players that are loaded between batches show on the leaderboards at once.
+    """
+    return start(lines, location, "rating_updates", partial(apply_rating_lines, Warehouse(location)), available_now)
+
+
+def apply_rating_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+    """Apply one batch and set aside its refused lines. Only the buckets of the players that it names are read."""
+    players = warehouse.players()
+    with Scratch(warehouse.spark) as scratch:
+        parsed = scratch.keep(ratings.parse_updates(lines))
+        updates = parsed.where("reason IS NULL")
+        buckets = updates.agg(F.collect_set(PLAYERS.layout.place())).first()[0]
+        changed = ratings.apply_updates(players.read(buckets), updates).where("changed")
+        concurrently(
+            warehouse.spark,
+            lambda: players.store_ratings(changed, batch_id),
+            lambda: ratings.quarantine_updates(warehouse.location, parsed),
+        )
+    leaderboards.publish(warehouse, buckets)
+
+
 def keep_leaderboards(
     players: DataFrame, lines: DataFrame, location: Folder, available_now: bool = False
 ) -> StreamingQuery:
-    """Apply rating lines, in whatever order they arrive, and publish the leaderboards after each batch.
+    """Apply rating lines in any order to a fixed set of players, and publish the leaderboards after each batch.
 
     A lowered rating lets the next player in, so the boards alone are not enough to go on. The players, as the first
     batch finds them, are therefore stored by a hash bucket of their name, and each bucket's best are kept. A batch
@@ -54,7 +84,7 @@ def keep_leaderboards(
         best = ratings.ranked(rated, within=["bucket"]).groupBy("bucket")
         best = best.agg(F.collect_list(F.struct("time_class", "username", "rating")).alias("best"))
         leaders.upsert(touched.join(best, "bucket", "left"), batch_id)
-        write_report(ratings.ranked(leaders.read().select(F.inline("best"))), location, "leaderboards")
+        write_report(ratings.ranked(leaders.read().select(F.inline("best"))), location, leaderboards.REPORT)
 
     updates = ratings.parse_updates(lines).where("reason IS NULL").drop("line", "reason")
     return start(last_per_key(updates, _RATING_KEY, LINE_KEY), location, "ratings", publish, available_now)
@@ -62,4 +92,4 @@ def keep_leaderboards(
 
 def published_leaderboards(location: Folder) -> DataFrame:
     """The leaderboards as last published."""
-    return read_report(location, "leaderboards")
+    return read_report(location, leaderboards.REPORT)

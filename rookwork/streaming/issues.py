@@ -11,17 +11,18 @@ from rookwork.functions.columns import named
 from rookwork.operators import issues
 from rookwork.operators.joins import lookup
 from rookwork.session import concurrently
+from rookwork.sources.changes import STATE_BUCKETS, ChangeLog
 from rookwork.sources.datasets import quarantine
 from rookwork.sources.storage import Folder, Scratch
-from rookwork.streaming.sinks import ChangeLog, start
+from rookwork.streaming.sinks import start
 
 _ISSUES_SCHEMA = "tracker_id bigint, issue_key bigint, issue string, status string, assignee string, last_seq bigint"
 _TRACKERS_SCHEMA = "tracker_id bigint, applied_seq bigint, highest_key bigint"
 
 
 def issue_table(location: Folder) -> ChangeLog:
-    """The current issues of all trackers."""
-    return ChangeLog(location / "issues", _ISSUES_SCHEMA, issues.ISSUE_KEY)
+    """The current issues of all trackers, in buckets by tracker."""
+    return ChangeLog(location / "issues", _ISSUES_SCHEMA, issues.ISSUE_KEY, STATE_BUCKETS)
 
 
 def keep_issues(posts: DataFrame, location: Folder, available_now: bool = False) -> StreamingQuery:
@@ -32,10 +33,10 @@ def keep_issues(posts: DataFrame, location: Folder, available_now: bool = False)
 def apply_posts(location: Folder, posts: DataFrame, batch_id: int) -> None:
     """Apply one batch, setting aside rejected posts and those at or below their tracker's last applied seq.
 
-    All that a batch needs from earlier ones is two numbers per tracker, read as of before this batch.
+    All that a batch needs from earlier ones is two numbers for each of its own trackers, read as of before it.
     """
-    trackers = ChangeLog(location / "trackers", _TRACKERS_SCHEMA, ["tracker_id"])
-    known = lookup(issues.decode_posts(posts), trackers.read(before=batch_id), ["tracker_id"])
+    trackers = ChangeLog(location / "trackers", _TRACKERS_SCHEMA, ["tracker_id"], STATE_BUCKETS)
+    known = lookup(issues.decode_posts(posts), trackers.read(before=batch_id, of=posts), ["tracker_id"])
     known = known.fillna({"highest_key": issues.STARTING_ISSUES}).selectExpr(
         "*", "CASE WHEN rejected THEN 'key' WHEN seq <= applied_seq THEN 'late' END AS reason"
     )

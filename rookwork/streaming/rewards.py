@@ -16,9 +16,10 @@ from rookwork.operators import scans
 from rookwork.operators.episodes import SOLVED_REWARD, STEP_KEY, TRAILING_EPISODES, episode_totals
 from rookwork.operators.joins import lookup
 from rookwork.session import concurrently
+from rookwork.sources.changes import STATE_BUCKETS, ChangeLog
 from rookwork.sources.datasets import quarantine
 from rookwork.sources.storage import Folder, Scratch
-from rookwork.streaming.sinks import ChangeLog, start
+from rookwork.streaming.sinks import start
 
 # `open_reward` is the reward so far of the unfinished episode; `recent` are the last scores, oldest first.
 _RUNS_SCHEMA = """run_id bigint, applied_seq bigint, open_reward double, n_episodes bigint, recent array<double>,
@@ -39,13 +40,13 @@ def run_figures(location: Folder) -> DataFrame:
 
 
 def apply_steps(location: Folder, steps: DataFrame, batch_id: int) -> None:
-    """Apply one batch, setting aside the steps at or below their run's last applied seq."""
+    """Apply one batch to the state of its own runs, setting aside the steps at or below a run's last applied seq."""
     table = _run_table(location)
-    before = table.read(before=batch_id)
-    marked = lookup(steps, before.select("run_id", "applied_seq"), ["run_id"])
-    fresh = marked.where("(seq <= applied_seq) IS NOT TRUE")
-    late = marked.where("seq <= applied_seq").selectExpr(*STEP_KEY, "reward", "done", "'late' AS reason")
     with Scratch(location.spark) as scratch:
+        before = scratch.keep(table.read(before=batch_id, of=steps))
+        marked = lookup(steps, before.select("run_id", "applied_seq"), ["run_id"])
+        fresh = marked.where("(seq <= applied_seq) IS NOT TRUE")
+        late = marked.where("seq <= applied_seq").selectExpr(*STEP_KEY, "reward", "done", "'late' AS reason")
         concurrently(
             location.spark,
             lambda: table.upsert(_advance(before, scratch.keep(episode_totals(fresh))), batch_id),
@@ -54,7 +55,7 @@ def apply_steps(location: Folder, steps: DataFrame, batch_id: int) -> None:
 
 
 def _run_table(location: Folder) -> ChangeLog:
-    return ChangeLog(location / "runs", _RUNS_SCHEMA, ["run_id"])
+    return ChangeLog(location / "runs", _RUNS_SCHEMA, ["run_id"], STATE_BUCKETS)
 
 
 def _advance(before: DataFrame, episodes: DataFrame) -> DataFrame:

@@ -1,61 +1,14 @@
-"""What the streaming jobs share: a keyed Parquet sink that tolerates replays, and starting a query."""
+"""Starting a streaming job that writes its results batch by batch."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from rookwork.operators.relational import last_per_key
-from rookwork.sources.datasets import Versions, read_folders
 from rookwork.sources.storage import Folder
 
-_BATCH = "batch-"
-
-
-class ChangeLog:
-    """A keyed table kept as one folder of changed rows per micro-batch; a key's newest row counts.
-
-    A replayed batch writes a new version of its own folder, so it changes nothing. Every `snapshot_every`-th
-    batch writes the whole table instead, after which the folders before it are no longer read.
-    """
-
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], snapshot_every: int = 32) -> None:
-        self.folder, self.key, self.snapshot_every = folder, key, snapshot_every
-        self._stored = StructType.fromDDL(f"{schema}, batch bigint")
-        self._columns = self._stored.names[:-1]
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch's changed rows, one per key, and return what was written. Every batch must call it."""
-        rows = changes.selectExpr(*self._columns, f"{batch_id}L AS batch")
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            rows = last_per_key(rows.unionByName(self._scan(self._folders(before=batch_id))), self.key, ["batch"])
-        with Versions(self.folder / f"{_BATCH}{batch_id:010d}").draft() as version:
-            rows.write.parquet(version.path)
-        return self._scan([version]).select(*self._columns)
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as the completely written batches left it; with `before`, as that batch found it."""
-        folders = self._folders(before)
-        rows = self._scan(folders)
-        return (last_per_key(rows, self.key, ["batch"]) if len(folders) > 1 else rows).select(*self._columns)
-
-    def _folders(self, before: float) -> list[Folder]:
-        folders = []
-        for name in self.folder.names(_BATCH):
-            batch_id = int(name.removeprefix(_BATCH))
-            if batch_id < before and (version := Versions(self.folder / name).current()):
-                folders.append(version)
-                if batch_id % self.snapshot_every == 0:
-                    break
-        return folders
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        return read_folders(self.folder.spark, folders, self._stored)
-
 
 def start(
     stream: DataFrame, location: Folder, name: str, apply_batch: Callable[[DataFrame, int], None], available_now: bool

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rookwork.operators import telemetry
+from rookwork.sources.changes import ChangeLog
 from rookwork.sources.storage import Folder
-from rookwork.streaming.sinks import ChangeLog, start
+from rookwork.streaming.sinks import start
 
 _CLIENTS_SCHEMA = """room_id bigint, connection string, seq bigint, x double, y double, vx double, vy double,
     heading double, thrust_on int, open boolean"""

@@ -2,41 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookwork.operators.joins import lookup
+from rookwork.operators.joins import absent_from, lookup
 from rookwork.operators.ranking import with_position
+from rookwork.operators.relational import last_per_key
+from rookwork.sources.files import read_manifest
 from rookwork.sources.landing import Landing
-from rookwork.sources.storage import Scratch
+from rookwork.sources.storage import Folder, Scratch
+from rookwork.sources.tables import DELIVERY
 from rookwork.warehouse import loading
 from rookwork.warehouse.store import Warehouse
 
 _TABLE = "pgn_files"
+_LANDING_NOTE, _LOADED_MARKER = "_LANDING", "_LOADED-"
+
+
+def load_folder(spark: SparkSession, source: str, warehouse: str, manifest: str | None = None) -> DataFrame:
+    """Load what is new in a folder of PGN files into a warehouse; return what became of each game so far.
+
+    Run it again whenever files arrive or grow. Only those are read, a game that was cut off is judged again once it is
+    whole, and no game is loaded twice. `manifest` is a CSV file with the `tournament_url` of each `file_name`.
+    """
+    target = Warehouse.existing(spark, warehouse)
+    landing = landing_of(target)
+    landing.take_archives(source, read_manifest(spark, manifest) if manifest else None)
+    load_landed(landing, target)
+    games = lookup(delivered_games(landing, target), loading.turn_counts(target), ["game_id"])
+    load_no = "if(game_id IS NULL, NULL, load_no) AS load_no"
+    n_turns = "if(game_id IS NULL, NULL, coalesce(n_turns, 0)) AS n_turns"
+    return games.selectExpr("path", "game_no", "outcome", load_no, "game_id", n_turns)
 
 
 def load_delivery(name: str, archives: DataFrame, landing: Landing, warehouse: Warehouse) -> None:
-    """Land and load the delivery of that name: files with a distinct `position`, a `tournament_url` and `content`.
+    """Land and load files with a distinct `position`, a `tournament_url` and `content`, delivered under a name.
 
-    Its files are numbered on from the last landed one. A name that was landed before is not landed again, and loading
-    it again only finishes what is missing, so a delivery can be repeated or restarted.
+    They are numbered on from the last landed file. One that was landed with the same name, position and content is
+    left out, so a delivery can be repeated or restarted, and can come again with more or longer files.
     """
-    own = F.col("path") == name
-    if _landed(landing).where(own).isEmpty():
-        with Scratch(warehouse.spark) as scratch:
-            first_id = landing.next_file_id(_TABLE)
-            numbers = with_position(archives.select("position"), ["position"], "file_id", first_id, scratch)
-            numbered = archives.select("position", "tournament_url", "content").join(numbers, "position")
-            landing.append(_TABLE, numbered.withColumns({"position": F.expr("bigint(position)"), "path": F.lit(name)}))
-    loading.load_games(warehouse, _landed(landing).where(own), record_outcomes=True)
+    landing.finish(_TABLE)
+    digests = archives.selectExpr("bigint(position) AS position", "unhex(sha2(content, 256)) AS digest")
+    unseen = absent_from(digests, _landed(landing).where(F.col("path") == name), digests.columns)
+    with Scratch(warehouse.spark) as scratch:
+        numbers = with_position(unseen, ["position"], "file_id", landing.next_file_id(_TABLE), scratch)
+        if not numbers.isEmpty():
+            numbered = numbers.join(archives.select("position", "tournament_url", "content"), "position")
+            landing.append(_TABLE, numbered.withColumns({"path": F.lit(name), "games_before": F.lit(0)}))
+    load_landed(landing, warehouse)
+
+
+def landing_of(warehouse: Warehouse, location: str | None = None) -> Landing:
+    """The one landing whose file numbers the warehouse's outcomes refer to; by default it lies inside the warehouse."""
+    progress = warehouse.location / "deliveries"
+    if not progress.holds(_LANDING_NOTE):
+        progress.put(_LANDING_NOTE, Folder(warehouse.spark, location).uri() if location else "")
+    noted = Folder(warehouse.spark, progress.text(_LANDING_NOTE) or (warehouse.location / "landing").path)
+    if location and Folder(warehouse.spark, location).uri() != noted.uri():
+        raise ValueError(f"The warehouse takes its deliveries through {noted.path}, not through {location}.")
+    return Landing(noted)
+
+
+def load_landed(landing: Landing, warehouse: Warehouse) -> None:
+    """Load, one at a time and in order, the landing's deliveries that the warehouse has not finished."""
+    progress = warehouse.location / "deliveries"
+    for number in range(progress.count(_LOADED_MARKER) + 1, landing.n_deliveries(_TABLE) + 1):
+        loading.load_games(warehouse, _landed(landing).where(F.col(DELIVERY) == number), record_outcomes=True)
+        progress.mark(f"{_LOADED_MARKER}{number}")
 
 
 def delivered_games(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """Each delivered game's `outcome` and any `game_id`, with its file's `delivery`, `position` and `landed_id`."""
-    origins = _landed(landing).selectExpr("file_id", "path AS delivery", "position")
-    found = lookup(loading.game_outcomes(warehouse).read(), origins, ["file_id"], "inner")
-    return found.selectExpr("delivery", "position", "game_no", "file_id AS landed_id", "outcome", "game_id")
+    """Per `path` or delivery name, file `position` and `game_no`: the game's `outcome` and any `game_id`.
+
+    Of a game that was landed several times, the load that added it counts, or else the last. `load_no` is that
+    load, and `landed_id` the number of the game's file in it.
+    """
+    origins = _landed(landing).selectExpr("file_id", "path", "position", "games_before", f"{DELIVERY} AS load_no")
+    judged = lookup(loading.game_outcomes(warehouse).read(), origins, ["file_id"], "inner").withColumns(
+        {"game_no": F.expr("games_before + game_no"), "added": F.isnotnull("game_id"), "landed_id": F.col("file_id")}
+    )
+    decided = last_per_key(judged, ["path", "position", "game_no"], ["added", "landed_id"])
+    return decided.select("path", "position", "game_no", "landed_id", "outcome", "game_id", "load_no")
 
 
 def _landed(landing: Landing) -> DataFrame:
-    return landing.read(_TABLE, "position bigint")
+    return landing.read(_TABLE, "position bigint", "digest binary", "games_before int")

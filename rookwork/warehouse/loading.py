@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,9 +15,9 @@ from rookwork.operators.joins import flag_present, lookup, present_in
 from rookwork.operators.ranking import with_position
 from rookwork.operators.relational import first_per_key
 from rookwork.session import concurrently
-from rookwork.sources.datasets import KeyedTable, Versions, month_number, quarantine, read_folders
-from rookwork.sources.storage import Folder, Scratch
-from rookwork.warehouse import archives, responses
+from rookwork.sources.datasets import KeyedTable, Versions, quarantine, read_folders
+from rookwork.sources.storage import SCRATCH_PREFIX, Folder, Scratch
+from rookwork.warehouse import archives, leaderboards, responses
 from rookwork.warehouse.archives import GAME_ORIGIN
 from rookwork.warehouse.schema import (
     CLUBS,
@@ -37,10 +38,11 @@ NATURAL_KEY = ("white_id", "black_id", "played_at")
 
 _STAGED_SCHEMA = """game_id bigint, white_id string, black_id string, played_at timestamp_ntz, time_class string,
     time_control string, result string, url_id string, file_id bigint, game_no int, moves array<string>"""
+_ORIGIN_SCHEMA = "game_id bigint, file_id bigint, game_no int"
 _OUTCOME_SCHEMA = "file_id bigint, game_no int, outcome string, game_id bigint"
 # Separate landings may use the same file numbers, so a refused game is also known by a checksum of its record.
 _REFUSAL_KEY = (*GAME_ORIGIN, "checksum")
-_CHECKED_MARKER, _APPLIED_MARKER = "_CHECKED", "_APPLIED"
+_FIRST_ID, _CHECKED_MARKER, _APPLIED_MARKER = "_FIRST_ID", "_CHECKED", "_APPLIED"
 
 
 def ingest(warehouse: Warehouse, api_responses: DataFrame, pgn_files: DataFrame) -> None:
@@ -75,9 +77,10 @@ def load_tournaments(warehouse: Warehouse, parsed: DataFrame) -> None:
 
 
 def load_players(warehouse: Warehouse, parsed: DataFrame) -> None:
-    """Add the rostered players that the table lacks."""
+    """Add the rostered players that the table lacks, and show them on any published leaderboards."""
     judged = responses.rostered(responses.player_rows(parsed), parsed).withColumn("reason", broken_rules(PLAYERS))
     _insert_or_quarantine(warehouse, PLAYERS, judged, ["response_id"])
+    leaderboards.refresh(warehouse)
 
 
 def load_clubs(warehouse: Warehouse, parsed: DataFrame) -> None:
@@ -99,32 +102,37 @@ def load_games(
     """Add the archives' new games with their turns and links; if `tournaments` is given, link only to those.
 
     No transaction spans the three tables. The new games are therefore first staged together with their
-    ids, and a load begins by finishing what the one before it staged. Returns the stages that it applied.
-    With `record_outcomes`, what became of each game is kept in `game_outcomes`.
+    ids, and a load begins by finishing what the one before it staged. An applied stage keeps only its range
+    of ids. Returns the stages that it applied. With `record_outcomes`, what became of each game is kept in
+    `game_outcomes`.
     """
     spark, earlier, applied = warehouse.spark, _stages(warehouse).current(), []
     if earlier is not None and not earlier.holds(_APPLIED_MARKER):
-        _apply_stage(warehouse, earlier, _lowest_id(_staged_games(spark, [earlier])))
+        _apply_stage(warehouse, earlier)
         applied.append(earlier)
 
-    with Scratch(spark) as scratch, _stages(warehouse).draft() as stage:
-        (games, months), first_id = concurrently(
-            spark, lambda: _parse_games(pgn_files, scratch), lambda: _highest_id(warehouse, earlier) + 1
-        )
-        # The moves are most of the data, so they stay out of the shuffles that decide which games are new.
-        verdicts = scratch.keep(resolve_players(games, warehouse.read(PLAYERS)))
-        refused = verdicts.where("reason IS NOT NULL").select(*_REFUSAL_KEY, "white", "black", "reason")
-        added = new_games(verdicts.where("reason IS NULL"), warehouse.table(GAMES).read(months))
-
-        def stage_added_games() -> None:
-            numbered = with_position(added, GAME_ORIGIN, "game_id", first_id, scratch)
-            staged = _linked(numbered.join(games.drop("played_at"), list(GAME_ORIGIN)), tournaments)
-            staged.select(*GAMES.columns, "url_id", *GAME_ORIGIN, "moves").write.parquet((stage / "games").path)
-
-        concurrently(spark, stage_added_games, lambda: quarantine(refused, warehouse.location, "games", _REFUSAL_KEY))
-        if record_outcomes:
-            verdicts.select(*GAME_ORIGIN, "reason").write.parquet((stage / "verdicts").path)
-    _apply_stage(warehouse, stage, first_id)
+    with ExitStack() as until_applied:
+        with Scratch(spark) as scratch, _stages(warehouse).draft() as stage:
+            (games, months, name_buckets), first_id = concurrently(
+                spark, lambda: _parse_games(pgn_files, scratch), lambda: _highest_id(warehouse, earlier) + 1
+            )
+            # The moves are most of the data, so they stay out of the shuffles that decide which games are new.
+            verdicts = scratch.keep(resolve_players(games, warehouse.players().read(name_buckets)))
+            refused = verdicts.where("reason IS NOT NULL").select(*_REFUSAL_KEY, "white", "black", "reason")
+            added = new_games(verdicts.where("reason IS NULL"), warehouse.table(GAMES).read(months))
+            pending = until_applied.enter_context(Scratch(spark, stage, resumable=True)).folder
+
+            def stage_added_games() -> None:
+                numbered = with_position(added, GAME_ORIGIN, "game_id", first_id, scratch)
+                staged = _linked(numbered.join(games.drop("played_at"), list(GAME_ORIGIN)), tournaments)
+                staged.select(*GAMES.columns, "url_id", *GAME_ORIGIN, "moves").write.parquet((pending / "games").path)
+
+            set_aside = partial(quarantine, refused, warehouse.location, "games", _REFUSAL_KEY)
+            concurrently(spark, stage_added_games, set_aside)
+            if record_outcomes:
+                verdicts.select(*GAME_ORIGIN, "reason").write.parquet((pending / "verdicts").path)
+            stage.put(_FIRST_ID, str(first_id))
+        _apply_stage(warehouse, stage)
     return [*applied, stage]
 
 
@@ -158,21 +166,24 @@ def new_games(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def loaded_games(warehouse: Warehouse, stages: Sequence[Folder] | None = None) -> DataFrame:
-    """The games of these stages, or of all, as the tables hold them, with their origin, link and number of turns."""
-    staged = _staged_games(warehouse.spark, list(_stages(warehouse).complete()) if stages is None else stages)
-    origins = staged.select("game_id", *GAME_ORIGIN)
-    recent = f"game_id >= {_lowest_id(origins)}L"
-    turns = warehouse.read(GAME_TURNS).where(recent).groupBy("game_id").count()
+    """The games loaded from these stages on, or all, as the tables hold them, with origin, link and turn count."""
+    recent = _ids_from(warehouse, stages)
     return (
         warehouse.read(GAMES)
         .where(recent)
-        .join(origins, "game_id")
+        .join(_game_origins(warehouse).read().where(recent), "game_id")
         .join(warehouse.read(TOURNAMENT_GAMES).where(recent), "game_id", "left")
-        .join(turns, "game_id", "left")
-        .selectExpr(*GAMES.columns, "url_id", *GAME_ORIGIN, "int(coalesce(count, 0)) AS n_turns")
+        .join(turn_counts(warehouse, stages), "game_id", "left")
+        .selectExpr(*GAMES.columns, "url_id", *GAME_ORIGIN, "coalesce(n_turns, 0) AS n_turns")
     )
 
 
+def turn_counts(warehouse: Warehouse, stages: Sequence[Folder] | None = None) -> DataFrame:
+    """For each of the `loaded_games` that has any turns, how many the table holds."""
+    turns = warehouse.read(GAME_TURNS).where(_ids_from(warehouse, stages))
+    return turns.groupBy("game_id").agg(*named(n_turns="int(count(*))"))
+
+
 def _insert_or_quarantine(warehouse: Warehouse, spec: TableSpec, judged: DataFrame, origin: Sequence[str]) -> None:
     """Set aside the rows with a `reason`; of the others, insert each absent key's first by `origin`."""
     with Scratch(warehouse.spark) as scratch:
@@ -194,17 +205,18 @@ def _linked(games: DataFrame, tournaments: DataFrame | None) -> DataFrame:
     return flagged.withColumn("url_id", F.expr("if(_loaded, url_id, NULL)"))
 
 
-def _parse_games(pgn_files: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int]]:
-    """The archives' games, and the months in which they were played: at most twelve for each four-digit year."""
+def _parse_games(pgn_files: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int], list[int]]:
+    """The archives' games, and where the tables keep their like and their players; both layouts have few places."""
     records = archives.split_archives(pgn_files).withColumn("checksum", F.xxhash64(*archives.TAGS, "movetext"))
     games = scratch.keep(archives.read_moves(archives.normalize_tags(records)))
-    return games, games.agg(F.collect_set(month_number("played_at"))).first()[0]
+    name_buckets = F.array_union(*(F.collect_set(PLAYERS.layout.place(colour)) for colour in ("white", "black")))
+    return games, *games.agg(F.collect_set(GAMES.layout.place()), name_buckets).first()
 
 
-def _apply_stage(warehouse: Warehouse, stage: Folder, first_id: int) -> None:
+def _apply_stage(warehouse: Warehouse, stage: Folder) -> None:
     """Append whatever the tables lack of a stage. The bound on the id lets Parquet skip all older games."""
-    spark, recent = warehouse.spark, f"game_id >= {first_id}L"
-    staged = _staged_games(spark, [stage])
+    spark, recent, pending = warehouse.spark, _ids_from(warehouse, [stage]), stage / next(stage.names(SCRATCH_PREFIX))
+    staged = read_folders(spark, [pending / "games"], _STAGED_SCHEMA)
     turns = archives.explode_turns(staged, ["game_id"])
 
     def insert(spec: TableSpec, rows: DataFrame) -> None:
@@ -220,20 +232,22 @@ def _apply_stage(warehouse: Warehouse, stage: Folder, first_id: int) -> None:
             stage.mark(_CHECKED_MARKER)
 
     def record_outcomes() -> None:
-        if stage.holds("verdicts"):
-            judged = spark.read.parquet((stage / "verdicts").path).join(staged, list(GAME_ORIGIN), "left")
+        if pending.holds("verdicts"):
+            verdicts = spark.read.parquet((pending / "verdicts").path)
+            own_files = f"file_id >= {verdicts.agg(F.min('file_id')).first()[0] or 0}L"
             outcome = F.expr("coalesce(reason, if(game_id IS NULL, 'duplicate', 'added'))")
-            game_outcomes(warehouse).insert_if_absent(judged.withColumn("outcome", outcome))
+            judged = verdicts.join(staged, list(GAME_ORIGIN), "left").withColumn("outcome", outcome)
+            game_outcomes(warehouse).insert_if_absent(judged, within=own_files)
 
     n_games, *_ = concurrently(spark, staged.count, lambda: insert(GAMES, staged), quarantine_displaced_turns)
     concurrently(
         spark,
         lambda: insert(GAME_TURNS, turns),
         lambda: insert(TOURNAMENT_GAMES, staged.where("url_id IS NOT NULL")),
+        lambda: _game_origins(warehouse).insert_if_absent(staged, within=recent),
         record_outcomes,
     )
-    if first_id < sys.maxsize:
-        stage.mark(f"{_highest_id_marker(warehouse)}{first_id + n_games - 1}")
+    stage.mark(f"{_highest_id_marker(warehouse)}{int(stage.text(_FIRST_ID)) + n_games - 1}")
     stage.mark(_APPLIED_MARKER)
 
 
@@ -246,19 +260,20 @@ def _highest_id(warehouse: Warehouse, last_stage: Folder | None) -> int:
 
 
 def _highest_id_marker(warehouse: Warehouse) -> str:
-    games = warehouse.table(GAMES)
-    return f"_HIGHEST_ID-{games.folder.path.rpartition('/')[2]}-{games.n_appends()}-"
+    return f"_HIGHEST_ID-{warehouse.table(GAMES).stamp()}-"
 
 
-def _staged_games(spark: SparkSession, stages: Sequence[Folder]) -> DataFrame:
-    return read_folders(spark, [stage / "games" for stage in stages], _STAGED_SCHEMA)
+def _game_origins(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.location / "game_origins", StructType.fromDDL(_ORIGIN_SCHEMA), GAMES.key)
 
 
 def _stages(warehouse: Warehouse) -> Versions:
     return Versions(warehouse.location / "staged_games")
 
 
-def _lowest_id(games: DataFrame) -> int:
-    """The lowest game id or, without games, a bound that no game is above."""
-    lowest = games.agg(F.min("game_id")).first()[0]
-    return sys.maxsize if lowest is None else lowest
+def _ids_from(warehouse: Warehouse, stages: Sequence[Folder] | None) -> str:
+    """The condition that a game's id is one of the first of these stages, or of any stage, or later."""
+    if stages is not None:
+        return f"game_id >= {stages[0].text(_FIRST_ID)}L" if stages else "false"
+    lowest = _game_origins(warehouse).read().agg(F.min("game_id")).first()[0]
+    return "false" if lowest is None else f"game_id >= {lowest}L"

@@ -11,7 +11,9 @@ from rookwork.functions.columns import named
 from rookwork.functions.text import to_integer
 from rookwork.operators.joins import lookup
 from rookwork.operators.relational import top_per_group, union_all
+from rookwork.sources.datasets import quarantine
 from rookwork.sources.lines import LINE_KEY, text_fields
+from rookwork.sources.storage import Folder
 from rookwork.warehouse.schema import PLAYERS, TIME_CLASSES
 
 LEADERBOARD_SIZE = 10
@@ -32,6 +34,12 @@ def parse_updates(lines: DataFrame) -> DataFrame:
     return typed.select(*LINE_KEY, "line", "username", "time_class", "rating", *named(reason=reason))
 
 
+def quarantine_updates(location: Folder, parsed: DataFrame) -> None:
+    """Set aside the lines that `parse_updates` refused."""
+    refused = parsed.where("reason IS NOT NULL").select(*LINE_KEY, "line", "reason")
+    quarantine(refused, location, "ratings", [*LINE_KEY, "line"])
+
+
 def apply_updates(players: DataFrame, updates: DataFrame) -> DataFrame:
     """The players with the last accepted update per username and class applied, and whether that `changed` them."""
     last = "max_by(rating, struct(file_id, line_no))"

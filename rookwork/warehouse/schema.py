@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rookwork.operators.joins import flag_present
+from rookwork.sources.datasets import Layout
 
 # The classes of play for which a player holds a rating.
 TIME_CLASSES = ("daily", "rapid", "blitz", "bullet")
@@ -35,16 +36,13 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, the XML tags of the table and of a row, its primary key and its columns.
-
-    `by_month_of` names a timestamp column by whose month the table is laid out.
-    """
+    """A table's name, the XML tags of the table and of a row, its primary key, its columns and any layout."""
 
     name: str
     xml_tags: tuple[str, str]
     key: tuple[str, ...]
     fields: tuple[Field, ...]
-    by_month_of: str | None = None
+    layout: Layout | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -64,7 +62,7 @@ PLAYERS = TableSpec("players", ("Players", "Player"), ("player_id",), (
     Field("country", "Country", TEXT, 30),
     Field("fide", "FIDE", INT),
     *(Field(f"{time_class}_rating", f"{time_class.title()}Rating", INT) for time_class in TIME_CLASSES),
-))
+), Layout("name_bucket", "username", "int(pmod(xxhash64(lower({0})), 4096))", in_folders=False))
 CLUBS = TableSpec("clubs", ("Clubs", "Club"), ("club_id",), (
     Field("club_id", "ClubId", TEXT, 100, required=True),
     Field("name", "Name", TEXT, 100, required=True),
@@ -88,7 +86,7 @@ GAMES = TableSpec("games", ("Games", "Game"), ("game_id",), (
     Field("time_class", "TimeClass", TEXT, 8),
     Field("time_control", "TimeControl", TEXT, MAX_TIME_CONTROL_LENGTH),
     Field("result", "Result", TEXT, 1),
-), by_month_of="played_at")
+), Layout("month", "played_at", "year({0}) * 100 + month({0})", in_folders=True))
 GAME_TURNS = TableSpec("game_turns", ("GameTurns", "Turn"), ("game_id", "turn"), (
     Field("game_id", "GameId", BIGINT, required=True, parent=GAMES),
     Field("turn", "Turn", INT, required=True),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rookwork.functions.columns import quoted
-from rookwork.sources.datasets import KeyedTable, Versions, read_folders
+from rookwork.session import concurrently
+from rookwork.sources.datasets import KeyedTable
 from rookwork.sources.storage import Folder
+from rookwork.warehouse.players import PlayersTable
 from rookwork.warehouse.ratings import create_leaderboard_views
 from rookwork.warehouse.schema import PLAYERS, TABLES, TableSpec
 
@@ -31,21 +33,20 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create those of the seven tables that are absent."""
         for spec in TABLES:
-            self.table(spec)
+            self.table(spec).version()
 
     def table(self, spec: TableSpec) -> KeyedTable:
-        """The current version of a table, which is created empty if it is absent."""
-        versions = Versions(self.location / spec.name)
-        folder = versions.current()
-        if folder is None:
-            with versions.draft() as folder:
-                folder.create()
-        return _keyed(folder, spec)
+        """One of the tables, to read or write."""
+        kind = PlayersTable if spec is PLAYERS else KeyedTable
+        return kind(self.location / spec.name, spec.schema, spec.key, layout=spec.layout)
+
+    def players(self) -> PlayersTable:
+        """The players table, which also takes a stream's ratings."""
+        return self.table(PLAYERS)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds now; none if it is absent."""
-        folder = Versions(self.location / spec.name).current()
-        return _keyed(folder, spec).read() if folder else read_folders(self.spark, [], spec.schema)
+        return self.table(spec).read()
 
     def adopt(self, spec: TableSpec, dump: DataFrame) -> None:
         """Copy in the rows that earlier loads left in a dump. Once that has succeeded it is not done again."""
@@ -56,8 +57,11 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Write the rows as the table's next version. Until that is complete, readers see the previous one."""
-        with Versions(self.location / spec.name).draft() as version:
-            _keyed(version, spec).append(rows)
+        self.table(spec).replace(rows)
+
+    def compact(self) -> None:
+        """Rewrite every table in few files, as a new version. Loads do so by themselves when a table needs it."""
+        concurrently(self.spark, *(self.table(spec).compact for spec in TABLES))
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Make the tables, as they are now, available to `spark.sql`; return the views' names."""
@@ -69,17 +73,16 @@ class Warehouse:
     def register_database(self, database: str) -> None:
         """Declare the tables and the leaderboard views in the catalog, if absent, and point them at the current rows.
 
-        The tables are external, so dropping them leaves the files in place.
+        The tables are external, so dropping them leaves the files in place. Call it again after a load, which may
+        have compacted a table into a new version.
         """
+        if self.players().has_unmerged_ratings():
+            self.players().compact()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for spec in TABLES:
-            name, path = f"{quoted(database)}.{spec.name}", self.table(spec).folder.uri()
+            name, path = f"{quoted(database)}.{spec.name}", self.table(spec).version().uri()
             if self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
             else:
                 self.spark.catalog.createTable(name, path, "parquet", spec.schema, recursiveFileLookup="true")
         create_leaderboard_views(self.spark, f"{quoted(database)}.{PLAYERS.name}", persistent=True)
-
-
-def _keyed(folder: Folder, spec: TableSpec) -> KeyedTable:
-    return KeyedTable(folder, spec.schema, spec.key, by_month_of=spec.by_month_of)

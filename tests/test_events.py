@@ -8,6 +8,7 @@ from urllib.parse import unquote_plus
 import pytest
 
 from rookwork.plans import events, events_sql
+from rookwork.sources.datasets import read_quarantine
 from tests.support import assert_same_rows, damaged, land, run_sql, stored_rows
 
 ODD_BODIES = [
@@ -63,7 +64,7 @@ def test_posts_decode_as_in_the_standard_library(spark, posts_dir):
 def test_issue_tables_equal_applying_the_posts_one_by_one(spark, posts_dir, location, job):
     posts = stored_rows(posts_dir, "form_posts")
     assert_same_rows(job(spark, posts_dir, location.path), issue_tables(posts))
-    refused = spark.read.parquet(f"{location.path}/quarantine/form_posts").select("seq")
+    refused = read_quarantine(location, "form_posts").select("seq")
     assert_same_rows(refused, {(post["seq"],) for post in posts if decoded(post)[-1]})
 
 

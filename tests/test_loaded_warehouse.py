@@ -8,7 +8,7 @@ import pytest
 
 from rookwork import cli
 from rookwork.plans import browsing, chess, loads
-from rookwork.sources.datasets import KeyedTable
+from rookwork.sources.datasets import KeyedTable, read_quarantine
 from rookwork.warehouse import loading
 from rookwork.warehouse.schema import GAME_TURNS, GAMES
 from rookwork.warehouse.store import Warehouse
@@ -22,7 +22,7 @@ STORED = {
 
 
 def quarantined(location, name, *columns):
-    return location.spark.read.parquet(f"{location.path}/quarantine/{name}").select(*columns, "reason")
+    return read_quarantine(location, name).select(*columns, "reason")
 
 
 def test_separate_landings_keep_their_own_refusals_and_a_repeated_load_returns_nothing(spark, tmp_path, location):

@@ -7,6 +7,7 @@ import pytest
 from rookwork.functions.documents import blank_to_null, parse_object
 from rookwork.plans import evaluation, evaluation_sql, preparation, preparation_sql, students
 from rookwork.sources import lines
+from rookwork.sources.datasets import read_quarantine
 from tests.support import assert_same_rows, damaged, file_lines, frame, land, run_sql
 
 SCHEMA = "n int, flag boolean, point struct<xy array<double>>"
@@ -88,7 +89,7 @@ def test_students_keep_quoted_numbers_and_malformed_lines_are_set_aside_once(spa
         students.read_student_records(spark, data_dir, location.path).drop("file_id"),
         [(1, " Aé", None, 3.4, "male", 21), (2, None, "", 3.4, None, None), (3, None, None, None, None, None)],
     )
-    refused = spark.read.parquet(f"{location.path}/quarantine/students")
+    refused = read_quarantine(location, "students")
     assert_same_rows(refused.select("line_no", "reason"), [(4, "malformed")])
 
 

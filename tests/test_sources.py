@@ -11,17 +11,12 @@ from rookwork import cli
 from rookwork.plans import chess, students, trajectories
 from rookwork.session import concurrently
 from rookwork.sources import files, landing, storage
+from rookwork.sources.datasets import read_quarantine
 from rookwork.sources.lines import read_folder
 from rookwork.sources.tables import read_table
 from rookwork.warehouse.archives import split_archives
 from tests.chess_data import API, game
-from tests.support import assert_same_rows, final_plan, frame
-
-
-def write(path: Path, text: str) -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode())
-    return str(path)
+from tests.support import assert_same_rows, final_plan, frame, write
 
 
 def test_lines_keep_their_numbers_when_a_file_has_many_splits(spark, tmp_path, configure):
@@ -85,7 +80,7 @@ def test_later_landings_continue_the_file_numbers_and_repeat_nothing(spark, tmp_
         landing.land(spark, str(raw), data)
     landing.land(spark, str(raw), data)
     assert_same_rows(read_table(spark, data, "api_responses").select("response_id"), [(1,), (2,)])
-    assert spark.read.parquet(f"{data}/quarantine/api").count() == 2
+    assert read_quarantine(storage.Folder(spark, data), "api").count() == 2
     assert_same_rows(chess.read_pgn_archives(spark, data).select("file_id", "white"), [(1, "may"), (2, "june")])
     assert_same_rows(read_folder(spark, data, "ratings"), [(1, 1, "may"), (2, 1, "june")])
 

@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from rookwork.plans import events
+from rookwork.plans import events, loads
+from rookwork.sources.changes import ChangeLog
+from rookwork.sources.datasets import read_quarantine
 from rookwork.sources.tables import read_stream
 from rookwork.streaming import chess, issues, rewards, telemetry
-from rookwork.streaming.sinks import ChangeLog
+from rookwork.warehouse import leaderboards
 from rookwork.warehouse.loading import loaded_games
+from rookwork.warehouse.players import PlayersTable
 from rookwork.warehouse.schema import PLAYERS
 from rookwork.warehouse.store import Warehouse
-from tests.chess_data import game
+from tests.chess_data import game, responses
 from tests.support import assert_same_rows, file_lines, frame, land
 
 
@@ -35,7 +38,7 @@ def deliver(spark, location, tmp_path):
 
 
 def quarantined(location, name):
-    return location.spark.read.parquet(f"{location.path}/quarantine/{name}").select("seq", "reason")
+    return read_quarantine(location, name).select("seq", "reason")
 
 
 def test_a_change_log_reads_from_its_last_snapshot_and_skips_unfinished_batches(spark, location):
@@ -45,7 +48,7 @@ def test_a_change_log_reads_from_its_last_snapshot_and_skips_unfinished_batches(
     next(Path(location.path).glob("batch-*4/*/_COMPLETE")).unlink()
 
     assert_same_rows(log.read(), [(1, "d"), (2, "b"), (3, "c")])
-    assert {Path(path).parts[-3] for path in log.read().inputFiles()} == {"batch-0000000002", "batch-0000000003"}
+    assert {Path(path).parts[-5] for path in log.read().inputFiles()} == {"batch-0000000002", "batch-0000000003"}
     assert_same_rows(log.read(before=2), [(1, "a"), (2, "b")])
     assert_same_rows(log.read(before=0), [])
 
@@ -127,3 +130,75 @@ def test_no_game_is_loaded_twice(spark, deliver, location):
     deliver(chess.ingest_games, "pgn_files", [(2, None, game() + game(Date="1999.01.01", moves="1. d4 *"))])
     loaded = loaded_games(warehouse).select("game_id", "file_id", "game_no", "url_id", "n_turns")
     assert_same_rows(loaded, [(1, 1, 1, "open", 2), (2, 2, 2, None, 1)])
+
+
+@pytest.mark.parametrize(
+    ("apply", "table", "row"),
+    [
+        (rewards.apply_steps, "agent_steps", lambda key, seq: (key, seq, "dqn", None, 0.0, 1.0, True)),
+        (issues.apply_posts, "form_posts", lambda key, seq: (100 * seq + key, key, "metadata=new")),
+    ],
+)
+def test_a_batch_of_one_key_reads_one_bucket_of_the_state(spark, location, monkeypatch, apply, table, row):
+    def read(*arguments, read=ChangeLog.read, **options):
+        states.append(read(*arguments, **options))
+        return states[-1]
+
+    states = []
+    apply(location, frame(spark, table, [row(key, 1) for key in range(50)]), 0)
+    monkeypatch.setattr(ChangeLog, "read", read)
+    apply(location, frame(spark, table, [row(7, 2)]), 1)
+    assert [(state.count(), len(state.inputFiles())) for state in states] == [(1, 1)]
+
+
+def blitz_board(location):
+    boards = chess.published_leaderboards(location).where("time_class = 'blitz'").orderBy("rank")
+    return [(row.username, row.rating) for row in boards.collect()]
+
+
+def test_loaded_players_show_at_once_and_only_later_lines_reach_them(spark, deliver, location, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    warehouse = Warehouse(location)
+    warehouse.adopt(PLAYERS, frame(spark, "players", [("1", "Ann"), ("2", "bob")]))
+    deliver(chess.keep_ratings, "file_lines", file_lines("ratings", ["bob,blitz,1", "bob,blitz,100", "bob,chess,1"]))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="InterruptedError"):
+        patched.setattr(leaderboards, "publish", stop)
+        deliver(chess.keep_ratings, "file_lines", file_lines("ratings", ["ann,blitz,900"], first_id=2))
+    assert blitz_board(location) == [("bob", 100)]
+
+    fetched = responses(
+        ("tournament/open", {"players": [{"username": "ann"}]}),
+        ("player/ann", {"player_id": 3, "username": "ANN"}),
+        ("player/ann/stats", {"chess_blitz": {"last": {"rating": 500}}}),
+    )
+    loads.load_players(spark, land(tmp_path / "landed", api_responses=fetched, players=[]), location.path)
+    assert blitz_board(location) == [("Ann", 900), ("ANN", 500), ("bob", 100)]
+    warehouse.players().compact()
+    deliver(chess.keep_ratings, "file_lines", file_lines("ratings", ["bob,blitz,0"], first_id=3))
+    assert blitz_board(location) == [("Ann", 900), ("ANN", 500)]
+    deliver(chess.keep_ratings, "file_lines", file_lines("ratings", ["ann,blitz,7"], first_id=4), replayed=True)
+    assert blitz_board(location) == [("ANN", 7), ("Ann", 7)]
+    assert_same_rows(read_quarantine(location, "ratings").select("line", "reason"), [("bob,chess,1", "class")])
+
+
+def test_streamed_ratings_touch_few_buckets_and_reach_every_reader(spark, location, tmp_path, monkeypatch):
+    def apply(batch_id, line):
+        chess.apply_rating_lines(warehouse, frame(spark, "file_lines", file_lines("ratings", [line])), batch_id)
+
+    warehouse, read, asked = Warehouse(location), PlayersTable.read, []
+    rated = [{"player_id": str(n), "username": f"P{n}", "blitz_rating": n} for n in range(1, 12)]
+    warehouse.adopt(PLAYERS, frame(spark, "players", rated))
+    apply(0, "p5,blitz,50")
+    monkeypatch.setattr(PlayersTable, "read", lambda table, places=None: asked.append(places) or read(table, places))
+    apply(1, "p11,blitz,0")
+    assert list(map(len, asked)) == [1, 1] and warehouse.players().stamp() == "v00000001-1"
+    assert blitz_board(location) == [("P5", 50), *((f"P{n}", n) for n in range(10, 0, -1) if n != 5)]
+
+    data_dir = land(tmp_path / "landed", file_lines=file_lines("ratings", ["p11,blitz,60"]))
+    loads.update_ratings(spark, data_dir, location.path)
+    assert blitz_board(location)[:2] == [("P11", 60), ("P5", 50)]
+    apply(2, "p1,blitz,70")
+    warehouse.register_database("live")
+    assert [row.rating for row in spark.table("live.players_blitz_leaderboard").take(3)] == [70, 60, 50]

@@ -12,7 +12,7 @@ from rookwork.models.networks import perceptron
 from rookwork.models.shards import Shards, shard_count
 from rookwork.models.training import Objective, Schedule, fit_minibatches
 from rookwork.plans import molecules_sql, neural
-from rookwork.sources.datasets import read_report
+from rookwork.sources.datasets import read_quarantine, read_report
 from rookwork.sources.tables import CREDIT_FEATURES
 from tests.support import assert_same_rows, file_lines, frame, land, run_sql
 
@@ -65,7 +65,7 @@ def test_saved_credit_weights_reproduce_the_training_jobs_scores(spark, small_di
     scored = neural.score_credit_sheets(spark, data_dir, location.path, f"{location.path}/weights")
     score = (trained.p_default, trained.predicted)
     assert_same_rows(scored, [(1, 3, 1, *score), (1, 4, None, *score), (1, 5, 0, None, None)])
-    assert_same_rows(spark.read.parquet(f"{location.path}/quarantine/sheets").select("line"), [("1,2",)])
+    assert_same_rows(read_quarantine(location, "sheets").select("line"), [("1,2",)])
 
 
 def test_saved_song_weights_reproduce_the_training_jobs_predictions(spark, small_dir, location):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookwork.plans import chess, chess_sql, loads
-from rookwork.sources.datasets import KeyedTable, Versions
+from rookwork.sources.datasets import KeyedTable, Versions, read_quarantine, read_report
 from rookwork.sources.storage import Folder
 from rookwork.warehouse import export, loading, ratings, reports
 from rookwork.warehouse.schema import (
@@ -78,7 +78,7 @@ def ingested(spark, data_dir, tmp_path_factory):
 
 
 def refused(warehouse, name, *columns):
-    return warehouse.spark.read.parquet(f"{warehouse.location.path}/quarantine/{name}").select(*columns, "reason")
+    return read_quarantine(warehouse.location, name).select(*columns, "reason")
 
 
 def test_the_first_sound_write_wins(ingested):
@@ -147,7 +147,7 @@ def test_a_load_stopped_inside_an_append_is_finished_by_the_next(spark, location
 
 def test_task_files_of_a_killed_append_are_never_read(spark, location):
     table = Warehouse(location).table(PLAYERS)
-    abandoned = Path(table.folder.path, "load=killed", "_temporary", "0", "task_1_m_0")
+    abandoned = Path(table.version().path, "load=killed", "_temporary", "0", "task_1_m_0")
     abandoned.mkdir(parents=True)
     pq.write_table(arrow_table("players", STORED_PLAYERS), abandoned / "part-0.parquet")
     table.insert_if_absent(frame(spark, "players", STORED_PLAYERS))
@@ -169,7 +169,7 @@ def test_rating_updates_make_a_new_version_and_a_failed_one_is_ignored(spark, da
 def test_responses_are_written_by_kind(spark, data_dir, location):
     triaged = chess.triage_api_responses(spark, data_dir, location.path)
     assert_same_rows(triaged, run_sql(chess_sql.TRIAGE_API_RESPONSES, data_dir))
-    players = spark.read.parquet(f"{location.path}/accepted/player").select("response_id", "player_id")
+    players = read_report(location / "accepted", "player").select("response_id", "player_id")
     assert_same_rows(players, [(5, "3"), (6, "3"), (9, "10"), (10, "4"), (11, "6")])
 
 
