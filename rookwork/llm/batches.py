@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 SHARD_BYTES = 1 << 22
 WHITE_SPACE = b" \t\n\v\f\r"
+# Words are hashed eight bytes at a time, so this much must follow the last one.
+PADDING = b" " * 8
 KEY_TYPE = "struct<doc_id bigint, text_hash bigint>"
 KEY = f"key {KEY_TYPE}"
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
@@ -89,6 +91,18 @@ def word_bounds(data: bytes, separators: bytes = WHITE_SPACE) -> tuple[np.ndarra
     return edges[::2], edges[1::2]
 
 
+def hash_words(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """64 bits per word of data that ends in `PADDING`: the sum of its pieces, each mixed with its place in it."""
+    n_pieces = (ends - starts + 7) // 8
+    bounds = offsets(n_pieces)
+    begins = np.repeat(starts - 8 * bounds[:-1], n_pieces) + 8 * np.arange(bounds[-1])
+    to_end = (np.repeat(ends, n_pieces) - begins).view(np.uint64)
+    pieces = np.ndarray(len(data) - 7, "<u8", data, strides=1)[begins]
+    pieces <<= 8 * (8 - np.minimum(to_end, 8))
+    mixed = scrambled(scrambled(pieces) ^ scrambled(to_end + (seed << 32)))
+    return np.diff(np.cumulative_sum(mixed, include_initial=True)[bounds])
+
+
 def joined(texts: pa.Array, terminator: bytes = b"") -> tuple[bytes, np.ndarray]:
     """The texts end to end, each followed by the terminator, and the offsets that bound them."""
     sizes = pc.binary_length(texts).to_numpy() + len(terminator)
@@ -124,6 +138,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """`argsort` for non-negative integers, twice as fast: with their place in the low bits, a plain sort will do."""
+    place_bits = np.uint64((1 << len(values).bit_length()) - 1)
+    leading = values.astype(np.uint64) << 64 - int(values.max(initial=1)).bit_length() & ~place_bits
+    rough = (np.sort(leading | np.arange(len(values), dtype=np.uint64)) & place_bits).view(np.int64)
+    return rough[np.argsort(values[rough], kind="stable")]
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is one of the members."""
     return np.isin(np.arange(256), list(members))

@@ -29,14 +29,16 @@ from rookwork.llm import spans
 from rookwork.llm.batches import (
     KEY,
     MULTIPLIER,
+    PADDING,
     SHARD_BYTES,
     batch_builder,
+    hash_words,
     joined,
-    offsets,
     ranges,
     run_starts,
     scrambled,
     sliced,
+    sorting_order,
     word_bounds,
 )
 from rookwork.llm.corpus import annotate, doc_key, text_bytes
@@ -53,7 +55,6 @@ _DECIDING = np.dtype([("tag", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("sta
 _MEASURING = np.dtype([("tag", "<u8")])
 # The bits of a verdict on a window.
 _REPEATED, _LATER = np.uint8(1), np.uint8(2)
-_PIECE_BYTES = 8
 _INVERSE = pow(MULTIPLIER, -1, 2**64)
 _RUNS = f"{KEY}, start int, n_words int, origin int, n_bytes int, later boolean, text binary"
 
@@ -173,7 +174,7 @@ class _Groups:
     """Windows grouped by their fingerprint. Those with a `check` are also compared by their place in the corpus."""
 
     def __init__(self, windows: Windows) -> None:
-        self.order = _sorting_order(windows["tag"])
+        self.order = sorting_order(windows["tag"])
         self.starts = run_starts(windows["tag"][self.order])
         if "check" in windows and not np.array_equal(self.starts, run_starts(windows["check"][self.order])):
             self.order = np.lexsort((windows["check"], windows["tag"]))
@@ -198,7 +199,7 @@ class _Shard:
 
     def __init__(self, stretches: pa.Table, level: _Level) -> None:
         (self.stretches,), self.level = stretches.combine_chunks().to_batches(), level
-        self.data, self.first_bytes = joined(self.stretches["text"], b" " * _PIECE_BYTES)
+        self.data, self.first_bytes = joined(self.stretches["text"], PADDING)
         self.word_starts, self.word_ends = word_bounds(self.data)
         bounds = np.searchsorted(self.word_starts, self.first_bytes)
         self.first_words, n_windows = bounds[:-1], np.maximum(np.diff(bounds) - level.length + 1, 0)
@@ -239,7 +240,7 @@ class _Shard:
 
     def _fingerprints(self, seed: int) -> np.ndarray:
         """A polynomial in the hashes of each window's words, as the difference of two running sums."""
-        word_hashes = _word_hashes(self.data, self.word_starts, self.word_ends, seed)
+        word_hashes = hash_words(self.data, self.word_starts, self.word_ends, seed)
         powers, inverses = (np.cumprod(np.full(len(word_hashes), base, np.uint64)) for base in (MULTIPLIER, _INVERSE))
         sums = np.cumulative_sum(word_hashes * powers, include_initial=True)
         return scrambled((sums[self.places + self.level.length] - sums[self.places]) * inverses[self.places])
@@ -251,23 +252,3 @@ class _Shard:
         n_words = np.diff(starts, append=len(places)) + self.level.length - 1
         long = n_words >= min(self.level.next_length, self.level.window)
         return stretch[starts[long]], places[starts[long]], n_words[long]
-
-
-def _word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-    """Each word's pieces of eight bytes, mixed with their distance from its end and summed. The data is padded."""
-    n_pieces = (ends - starts + _PIECE_BYTES - 1) // _PIECE_BYTES
-    bounds = offsets(n_pieces)
-    begins = np.repeat(starts - _PIECE_BYTES * bounds[:-1], n_pieces) + _PIECE_BYTES * np.arange(bounds[-1])
-    to_end = (np.repeat(ends, n_pieces) - begins).view(np.uint64)
-    pieces = np.ndarray(len(data) - _PIECE_BYTES + 1, "<u8", data, strides=1)[begins]
-    pieces <<= 8 * (_PIECE_BYTES - np.minimum(to_end, _PIECE_BYTES))
-    mixed = scrambled(scrambled(pieces) ^ scrambled(to_end + (seed << 32)))
-    return np.diff(np.cumulative_sum(mixed, include_initial=True)[bounds])
-
-
-def _sorting_order(tags: np.ndarray) -> np.ndarray:
-    """Twice as fast as `argsort`: plain values with their place in the low bits sort almost all of the way."""
-    place_bits = np.uint64((1 << len(tags).bit_length()) - 1)
-    leading = tags.astype(np.uint64) << 64 - 8 * tags.itemsize & ~place_bits
-    rough = (np.sort(leading | np.arange(len(tags), dtype=np.uint64)) & place_bits).view(np.int64)
-    return rough[np.argsort(tags[rough], kind="stable")]

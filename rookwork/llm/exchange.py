@@ -3,16 +3,19 @@
 The objective is that of Brown et al. (1992), and the moves are those of Kneser and Ney (1993). As in Uszkoreit and
 Brants (2008), tasks propose moves for part of the vocabulary at once, from the class counts of the previous pass.
 
+A rare word has too few neighbours to go by, so a move is also judged by where the other words with the same ending are
+(Clark 2003). Without that, rare words fit their few contexts so closely that new texts score worse.
+
 Every word is a unit that moves by itself. Word bigram counts and the class of each word stay on the cluster, in blocks
-of units. Only the class bigram counts and the classes of a bounded number of frequent words leave it, to be shipped to
-all tasks. Every other word sends its class to the blocks of its neighbours, so each move sees all of a word's contexts.
+of units, each with its neighbours counted by class. After a pass, only the words that moved change those counts. The
+classes of a bounded number of frequent words are shipped to all tasks; any other word that moved tells its neighbours.
 """
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,49 +24,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.llm.batches import Batches, map_batches, run_starts, scrambled
+from rookwork.llm.batches import Batches, map_batches, owners, run_starts, scrambled, sorting_order
+from rookwork.llm.tallies import MESSAGES, Tally, received, relayed, united, unpacked
 from rookwork.sources.storage import Scratch, materialize
 
-COUNTS = "block bigint, entries binary"
+# Frequent words are numbered from 0. The unit of any other word is a hash with this bit as its highest.
+HASHED = 1 << 61
+N_ENDINGS = 4093
 
-_MEMBERS = "block bigint, hashes binary, classes array<int>"
-_HEADER = "<2q3B"
-_UNITS_AT_ONCE = 1 << 11
+# `was` is the class that the word's neighbours still count it in, at first none.
+_MEMBER = np.dtype([("unit", "<i8"), ("hash", "<u8"), ("ending", "<i2"), ("class", "<i2"), ("was", "<i2")])
+_BLOCKS = "block bigint, members binary, shipped binary, contexts binary"
+_UNITS_AT_ONCE = 1 << 10
+_TABULATED_COUNTS = 64
+# Anything less may be rounding.
+_LEAST_GAIN = 1e-3
 
 
 class Layout(NamedTuple):
-    """Units are numbered through `n_blocks` blocks of `width` slots. The first `shipped` of each are frequent words."""
+    """Units lie in `n_blocks` blocks by their remainder, in order within each. The first `n_shipped` are frequent."""
 
     n_blocks: int
-    width: int
-    shipped: int
+    n_shipped: int
 
-    def units(self, places: np.ndarray) -> np.ndarray:
-        """The units of the shipped words at these places, which are dealt to the blocks in turn."""
-        return places % self.n_blocks * self.width + places // self.n_blocks
+    def by_unit(self, tally: Tally) -> pa.RecordBatch:
+        """Messages that take each entry to its unit's block."""
+        return tally.sent_to(tally.units % self.n_blocks)
 
-    def locate(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each unit's block and its slot there."""
-        blocks = units // self.width
-        return blocks, units - blocks * self.width
+    def by_pair(self, neighbours: Tally) -> pa.RecordBatch:
+        """Like `by_unit`, except that the entries of a frequent unit are spread over all blocks to be summed."""
+        spread = np.where(neighbours.units < HASHED, neighbours.items >> 1, 0)
+        return neighbours.sent_to((neighbours.units + spread) % self.n_blocks)
 
-    def is_shipped(self, units: np.ndarray) -> np.ndarray:
-        """Whether all tasks know each unit's class."""
-        return self.locate(units)[1] < self.shipped
+    def bigrams(self, left: np.ndarray, right: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Messages that count pairs of consecutive units, as neighbours: twice their number, plus 1 if they follow.
 
-    def deal(self, units: np.ndarray, items: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
-        """Rows of `COUNTS`: how often each unit goes with each item, a number under 2^32, by the unit's block."""
-        units, items, counts = _add_up(units, items, counts)
-        starts = run_starts(blocks := units // self.width)
-        parts = (slice(*bounds) for bounds in pairwise([*starts, len(units)]))
-        entries = pa.array([_pack(units[part], items[part], counts[part]) for part in parts], pa.binary())
-        return pa.record_batch({"block": blocks[starts], "entries": entries})
+        A pair of frequent words is sent for its first word, in few bytes, and any other pair for each rare word in it.
+        """
+        frequent, first, second = map(np.flatnonzero, (left | right < HASHED, left >= HASHED, right >= HASHED))
+        rare = np.append(left[first], right[second]), np.append(right[first] << 1 | 1, left[second] << 1)
+        for units, sides in (left[frequent], right[frequent] << 1 | 1), rare:
+            yield self.by_pair(Tally(units, sides, np.ones_like(units)).summed())
 
 
 class Clustering(NamedTuple):
-    """The `class` of each `unit`, the class bigram counts, and the log likelihood at the start and after each pass.
+    """The `class` of each word's `hash`, the class bigram counts, and the log likelihood at first and after each pass.
 
-    `shipped` repeats the classes of the shipped words, by their place.
+    `shipped` repeats the classes of the frequent words.
     """
 
     classes: DataFrame
@@ -75,22 +82,25 @@ class Clustering(NamedTuple):
 def cluster(
     units: DataFrame, bigrams: DataFrame, layout: Layout, n_classes: int, passes: int, seed: int = 0
 ) -> Clustering:
-    """Cluster every `unit`, starting from its `class`. `bigrams` are `summed` counts of the units that follow each.
+    """Cluster every `unit`, which has a `hash` and an `ending`. `bigrams` are messages of `Layout.bigrams`.
 
-    The unit that marks the boundary of a text has class 0 to itself. Each pass offers a move to a share of the others,
-    drawn by their `hash`. Moves made together can undo each other's gain, so a pass that lowers the likelihood is
-    discarded and halves the share.
+    Unit 0 marks the boundary of a text and has class 0 to itself. The others start in a class by their ending, so the
+    first pass takes no account of endings. Each pass offers a move to a share of them, drawn by their hash. A word
+    stays unless it gains, and of equally good classes it takes the first. Moves made together can undo each other's
+    gain, so a pass that lowers the likelihood is discarded and halves the share.
     """
-    if layout.n_blocks * layout.width > 2**31:
-        raise ValueError("Units must be numbered below 2^31.")
+
+    def listed(batches: Batches) -> Iterator[tuple]:
+        return ((members["hash"], members["class"]) for members in map(_members, _rows(batches)))
+
     spark = units.sparkSession
     with Scratch(spark) as scratch, ExitStack() as accepted:
-        neighbours = scratch.keep(_neighbours(bigrams, layout))
-        best = _evaluate(_members(units, layout), neighbours, layout, n_classes, accepted.enter_context(Scratch(spark)))
+        neighbours, first = _neighbours(bigrams, layout, scratch), _first_blocks(units, layout, n_classes)
+        best = _evaluate(first, neighbours, layout, n_classes, accepted.enter_context(Scratch(spark)))
         history, share, rng = [log_likelihood(best.transitions)], 0.8, np.random.default_rng(seed)
-        for _ in range(passes):
+        for number in range(passes):
             with ExitStack() as trial:
-                moved = _move(best.contexts, best.transitions, layout, share, int(rng.integers(2**63)))
+                moved = _move(best, number > 0, share, int(rng.integers(2**63)))
                 tried = _evaluate(moved, neighbours, layout, n_classes, trial.enter_context(Scratch(spark)))
                 if log_likelihood(tried.transitions) >= history[-1]:
                     best = tried
@@ -99,14 +109,8 @@ def cluster(
                 else:
                     share /= 2
             history.append(log_likelihood(best.transitions))
-        slots = best.contexts.select("block", F.posexplode("classes").alias("slot", "class"))
-        classes = materialize(slots.selectExpr(f"block * {layout.width} + slot AS unit", "class"))
-    return Clustering(classes, best.shipped.T.ravel(), best.transitions, history)
-
-
-def summed(counts: DataFrame, layout: Layout) -> DataFrame:
-    """Rows of `COUNTS` added up to one for each block."""
-    return counts.groupBy("block").applyInArrow(lambda rows: pa.table(layout.deal(*_unpack(rows["entries"]))), COUNTS)
+        classes = materialize(map_batches(best.blocks.select("members"), listed, "hash bigint, class int"))
+    return Clustering(classes, best.shipped, best.transitions, history)
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -114,210 +118,263 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum())
 
 
-def move_gains(
-    transitions: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray
-) -> np.ndarray:
-    """How the log likelihood changes if a word alone leaves its `own` class for each class; many words get a row each.
+class Gains:
+    """What moves would do to the log likelihood of some class bigram counts.
 
-    `before` and `after` count the other words next to it by their class, and `loops` how often it follows itself.
+    A word's contexts count its neighbours by item: the classes before it, then the classes after it, then one for
+    following itself. Each item adds its count to one of the `cells` in its row, according to the word's class.
     """
-    shape, sizes, diagonal = before.shape, transitions.sum(axis=1), transitions.diagonal()
-    (own, loops), (before, after) = np.atleast_1d(own, loops), np.atleast_2d(before, after)
-    totals, every = after.sum(axis=1) + loops, np.arange(len(own))
-    distinct, which = np.unique(totals, return_inverse=True)
-    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
-    gains[loops > 0] += _growth(diagonal, loops[loops > 0, None])
-    leaving = _growth(diagonal[own], -loops) - 2 * _growth(sizes[own], -totals)
-    for side, cells in (before, transitions), (after, transitions.T):
-        # Most counts are 1 and the others repeat, so a row of logarithms is taken once for each class and count.
-        words, others = np.divmod(np.flatnonzero(side > 0), len(sizes))
-        counts = side[words, others]
-        leaving += np.bincount(words, _growth(cells[others, own[words]], -counts), len(own))
-        gains += (side == 1).astype(float) @ _growth(cells, 1)
-        many = counts > 1
-        distinct, which = np.unique(counts[many].astype(np.int64) * len(sizes) + others[many], return_inverse=True)
-        rows = _growth(cells[distinct % len(sizes)], distinct[:, None] // len(sizes))
-        starts = run_starts(words := words[many])
-        gains[words[starts]] += np.add.reduceat(rows.T.take(which, axis=1), starts, axis=1).T
-
-    # The four cells where the old and the new class cross get several of these changes at once.
-    own_before, own_after = before[every, own], after[every, own]
-    leaving += _overlap(diagonal[own], -own_before, -own_after)
-    leaving += _overlap(diagonal[own], -own_before - own_after, -loops)
-    words, new = np.divmod(np.flatnonzero((before > 0) | (after > 0)), len(sizes))
-    old, new_before, new_after = own[words], before[words, new], after[words, new]
-    gains[words, new] += (
-        _overlap(diagonal[new], new_before, new_after)
-        + _overlap(diagonal[new], new_before + new_after, loops[words])
-        + _overlap(transitions[old, new], own_before[words], -new_after)
-        + _overlap(transitions[new, old], own_after[words], -new_before)
-    )
-    gains += leaving[:, None]
-    gains[every, own] = 0
-    return gains.reshape(shape)
+
+    def __init__(self, transitions: np.ndarray, precision: type = np.float64) -> None:
+        self.cells = np.vstack([transitions, transitions.T, transitions.diagonal(), transitions.sum(axis=1)])
+        # The last row, of class sizes, counts twice and against the others.
+        self.weights = np.append(np.ones(len(self.cells) - 1), -2)
+        # Nearly all counts are small, so their logarithms are taken once.
+        counts, items = np.divmod(np.arange(_TABULATED_COUNTS * len(self.cells)), len(self.cells))
+        self.joining, self.leaving = (self._rows(items, sign * counts).astype(precision) for sign in (1, -1))
+
+    def of(self, own: np.ndarray, items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The change if a word alone leaves its `own` class for each class. Each word has a row of distinct items."""
+        size, words = self.cells.shape[1], np.arange(len(own))
+        crossed, crossing, crossing_own = self._crossings(own, items, counts)
+        counts = np.column_stack([counts, (counts * (items >= size)).sum(axis=1)])
+        items = np.column_stack([items, np.full(len(own), len(self.cells) - 1)])
+        tabulated = np.where(counts < _TABULATED_COUNTS, counts, 0) * len(self.cells) + items
+        gains = self.joining.take(tabulated[:, 0], axis=0)
+        for column in tabulated.T[1:]:
+            gains += self.joining.take(column, axis=0)
+        leaving = self.leaving.take(tabulated * size + own[:, None]).sum(axis=1) + crossing_own
+        if (large := counts >= _TABULATED_COUNTS).any():
+            word, item, count = np.nonzero(large)[0], items[large], counts[large]
+            gains[word[run_starts(word)]] += np.add.reduceat(self._rows(item, count), run_starts(word))
+            np.add.at(leaving, word, self.weights[item] * _growth(self.cells[item, own[word]], -count))
+        np.add.at(gains.ravel(), crossed, crossing.astype(gains.dtype))
+        gains += leaving.astype(gains.dtype)[:, None]
+        gains[words, own] = 0
+        return gains
+
+    def _rows(self, items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self.weights[items, None] * (_n_log_n(self.cells[items] + counts[:, None]) - self._levels[items])
+
+    @cached_property
+    def _levels(self) -> np.ndarray:
+        return _n_log_n(self.cells)
+
+    def _crossings(self, own: np.ndarray, items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The four cells where the old and the new class cross get several changes at once.
+
+        Returns the flat places of the moves that this concerns, what it adds to them, and what it adds to any move.
+        """
+        size, words = self.cells.shape[1], np.arange(len(own))
+        around, diagonal = np.zeros((len(own), 2 * size + 1), np.min_scalar_type(-1 - counts.max())), self.cells[-2]
+        around[words[:, None], items] = counts
+        before, after, loops = (around[words, item].astype(np.int64) for item in (own, size + own, 2 * size))
+        leaving = _overlap(diagonal[own], -before, -after) + _overlap(diagonal[own], -before - after, -loops)
+
+        precedes = items < size
+        also_new = loops[:, None] + precedes * around.take(words[:, None] * around.shape[1] + precedes * size + items)
+        also_own = np.where(precedes, after[:, None], before[:, None])
+        concerned = np.flatnonzero((also_new | also_own != 0) & (items < 2 * size))
+        word, item, count = concerned // items.shape[1], items.take(concerned), counts.take(concerned)
+        within = _overlap(diagonal[item % size], count, also_new.take(concerned))
+        between = _overlap(self.cells[item, own[word]], also_own.take(concerned), -count)
+        return word * size + item % size, within + between, leaving
 
 
 class _State(NamedTuple):
-    """Each block's members with their neighbours counted by class, the shipped classes, and the class bigram counts."""
+    """The blocks, the classes of the frequent words, the class bigram counts, and each ending's words by class.
 
-    contexts: DataFrame
+    A block's `contexts` count each member's neighbours, by its place in the block and the items of `Gains`.
+    """
+
+    blocks: DataFrame
     shipped: np.ndarray
     transitions: np.ndarray
+    endings: np.ndarray
 
 
-def _add_up(units: np.ndarray, items: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of unit and item in order, with their total counts. Without counts, each entry is one."""
-    keys = units << 32 | items
-    if counts is None:
-        keys, counts = np.unique(keys, return_counts=True)
-    else:
-        order = np.argsort(keys)
-        starts = run_starts(keys := keys[order])
-        keys, counts = keys[starts], np.add.reduceat(counts[order], starts)
-    return keys >> 32, keys & (2**32 - 1), counts
-
-
-def _pack(units: np.ndarray, items: np.ndarray, counts: np.ndarray) -> bytes:
-    """Entries in order of unit. Each column is cut to the bytes it needs, and bytes of equal weight lie together."""
-    columns = np.diff(units, prepend=units[0]), items, counts
-    widths = [-(-int(column.max()).bit_length() // 8) for column in columns]
-    planes = [(column >> 8 * byte).astype(np.uint8) for column, width in zip(columns, widths) for byte in range(width)]
-    header = struct.pack(_HEADER, len(units), units[0], *widths)
-    return header + pa.compress(b"".join(planes), "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The units, items and counts of all the packed pieces."""
-    pieces = [(piece, *struct.unpack_from(_HEADER, piece)) for piece in packed.to_pylist() if piece]
-    columns, end = np.zeros((3, sum(size for _, size, *_ in pieces)), "<i8"), 0
-    for piece, size, first, *widths in pieces:
-        data = pa.decompress(piece[struct.calcsize(_HEADER) :], size * sum(widths), "zstd", asbytes=True)
-        planes, part = iter(np.frombuffer(data, np.uint8).reshape(-1, size)), columns[:, end : (end := end + size)]
-        for column, width in zip(part, widths):
-            for byte in range(width):
-                column.view(np.uint8)[byte::8] = next(planes)
-        part[0] = first + np.cumsum(part[0])
-    return columns
-
-
-def _members(units: DataFrame, layout: Layout) -> DataFrame:
-    """The hashes and classes of each block's slots. An empty slot has the boundary's class, which never moves."""
-
-    def pack(rows: pa.Table) -> pa.Table:
-        blocks, slots = layout.locate(rows["unit"].to_numpy())
-        hashes, classes = np.zeros(layout.width, np.int64), np.zeros(layout.width, np.int32)
-        hashes[slots], classes[slots] = rows["hash"].to_numpy(), rows["class"].to_numpy()
-        return pa.table({"block": blocks[:1], "hashes": [hashes.tobytes()], "classes": [classes]})
+def _rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
-    placed = units.selectExpr(f"unit div {layout.width} AS block", "unit", "hash", "class")
-    return placed.groupBy("block").applyInArrow(pack, _MEMBERS)
 
+def _members(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(block["members"][0].as_py(), _MEMBER)
 
-def _neighbours(bigrams: DataFrame, layout: Layout) -> DataFrame:
-    """For each block, the neighbours of its `frequent` and its `rare` units: twice their number, plus 1 if they follow.
 
-    A frequent unit lists only its frequent neighbours, which bounds its entries. The rare ones list it in turn.
-    """
+def _block(number: pa.Array, members: np.ndarray, contexts: pa.Array) -> pa.Table:
+    """A row of `_BLOCKS`. `shipped` has the new and the old class, plus one, of any frequent words."""
+    frequent = members[members["unit"] < HASHED]
+    moves = Tally(frequent["unit"], frequent["class"] + 1, frequent["was"] + 1)
+    shipped = pa.array([moves.packed() if len(frequent) else None], pa.binary())
+    return pa.table({"block": number, "members": [members.tobytes()], "shipped": shipped, "contexts": contexts})
 
-    def both_sides(batches: Batches) -> Iterator[list]:
-        for row in _rows(batches):
-            left, right, counts = _unpack(row["entries"])
-            for follows, (units, others) in enumerate([(right, left), (left, right)]):
-                listed = layout.is_shipped(others) | ~layout.is_shipped(units)
-                yield layout.deal(units[listed], others[listed] << 1 | follows, counts[listed]).columns
 
+def _first_blocks(units: DataFrame, layout: Layout, n_classes: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
-        entries = _unpack(rows["entries"])
-        shipped = layout.is_shipped(entries[0])
-        frequent, rare = (_pack(*_add_up(*entries[:, part])) if part.any() else b"" for part in (shipped, ~shipped))
-        return pa.table({"block": rows["block"][:1], "frequent": [frequent], "rare": [rare]})
+        rows = rows.sort_by([("unit", "ascending"), ("ending", "ascending")])
+        unit, hashes, ending = (rows[name].to_numpy() for name in ("unit", "hash", "ending"))
+        classes = np.where(unit == 0, 0, 1 + ending % (n_classes - 1))
+        members = np.rec.fromarrays([unit, hashes, ending, classes, np.full(len(unit), -1)], _MEMBER)
+        return _block(rows["block"][:1], members[run_starts(unit)], pa.array([united().packed()]))
 
-    sides = map_batches(bigrams, both_sides, COUNTS)
-    return sides.groupBy("block").applyInArrow(pack, "block bigint, frequent binary, rare binary")
+    return units.withColumn("block", F.col("unit") % layout.n_blocks).groupBy("block").applyInArrow(pack, _BLOCKS)
 
 
-def _rows(batches: Batches) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+class _Neighbours(NamedTuple):
+    """For each block, the `entries` that list the neighbours of its frequent and of its rare units.
+
+    A frequent unit lists only its frequent neighbours, which bounds its entries; the rare ones list it in turn. The
+    block's own units go by their place among its frequent or its rare ones, and `rare` is ordered by neighbour.
+    """
 
+    frequent: DataFrame
+    rare: DataFrame
 
-def _evaluate(members: DataFrame, neighbours: DataFrame, layout: Layout, n_classes: int, scratch: Scratch) -> _State:
-    members, shipped = scratch.keep(members), np.zeros((layout.n_blocks, layout.shipped), np.int32)
-    for block, classes in members.select("block", F.slice("classes", 1, layout.shipped)).collect():
-        shipped[block] = classes
-    contexts = scratch.keep(_contexts(members, neighbours, shipped, layout, n_classes))
-    counted = contexts.select(F.posexplode("transitions")).groupBy("pos").agg(F.sum("col").alias("n")).toArrow()
-    transitions = np.zeros(n_classes**2, np.int64)
-    transitions[counted["pos"].to_numpy()] = counted["n"].to_numpy()
-    return _State(contexts, shipped, transitions.reshape(n_classes, n_classes))
 
+def _neighbours(bigrams: DataFrame, layout: Layout, scratch: Scratch) -> _Neighbours:
+    def add_up(messages: pa.Table) -> pa.Table:
+        entries = received(messages)
+        pairs, rare = entries.where(entries.units < HASHED), entries.where(entries.units >= HASHED)
+        units, sides, counts = rare.where(sorting_order(rare.units))
+        placed = Tally(sides, owners(np.diff(run_starts(units), append=len(units))), counts)
+        near, far = placed.where(sides < HASHED).summed(), placed.where(sides >= HASHED)
+        stored = {"pairs": pairs.summed(), "entries": united(near, far.where(sorting_order(far.units)))}
+        return pa.table({"block": messages["block"][:1]} | {name: [part.packed()] for name, part in stored.items()})
 
-def _contexts(
-    members: DataFrame, neighbours: DataFrame, shipped: np.ndarray, layout: Layout, n_classes: int
+    def both_sides(batches: Batches) -> Iterator[list]:
+        for row in _rows(batches):
+            pairs = unpacked(row["pairs"])
+            yield layout.by_unit(united(pairs, Tally(pairs.items >> 1, pairs.units << 1, pairs.counts))).columns
+
+    def pack(messages: pa.Table) -> pa.Table:
+        units, sides, counts = received(messages)
+        placed = Tally(units // layout.n_blocks, sides, counts).summed()
+        return pa.table({"block": messages["block"][:1], "entries": [placed.packed()]})
+
+    gathered = relayed(bigrams, layout.n_blocks, layout.by_pair).groupBy("block")
+    summed = scratch.keep(gathered.applyInArrow(add_up, "block bigint, pairs binary, entries binary"))
+    sides = map_batches(summed.select("pairs"), both_sides, MESSAGES).groupBy("block")
+    return _Neighbours(scratch.keep(sides.applyInArrow(pack, "block bigint, entries binary")), summed.drop("pairs"))
+
+
+def _evaluate(moved: DataFrame, neighbours: _Neighbours, layout: Layout, n_classes: int, scratch: Scratch) -> _State:
+    """Bring the contexts of blocks up to date with their members' classes, and add up what all tasks need to know."""
+
+    def add_up(batches: Batches) -> Iterator[tuple]:
+        totals = np.zeros((n_classes + N_ENDINGS) * n_classes, np.int64)
+        for block in _rows(batches):
+            members, contexts = _members(block), unpacked(block["contexts"])
+            places, items, counts = contexts.where(contexts.items >= n_classes)
+            own = members["class"].astype(np.int64)[places]
+            np.add.at(totals, own * n_classes + np.where(items == 2 * n_classes, own, items - n_classes), counts)
+            np.add.at(totals, (n_classes + members["ending"].astype(np.int64)) * n_classes + members["class"], 1)
+        yield np.flatnonzero(totals), totals[totals > 0]
+
+    moved, (now, was) = scratch.keep(moved), np.zeros((2, layout.n_shipped), np.int16)
+    for row in _rows(moved.select("shipped").dropna().toArrow().to_batches()):
+        units, new, old = unpacked(row["shipped"])
+        now[units], was[units] = new - 1, old - 1
+    blocks = scratch.keep(_updated(moved, neighbours, now, was, layout, n_classes))
+    partial = map_batches(blocks.select("members", "contexts"), add_up, "cell bigint, n bigint")
+    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros((n_classes + N_ENDINGS, n_classes), np.int64)
+    totals.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return _State(blocks, now, totals[:n_classes], totals[n_classes:])
+
+
+def _updated(
+    blocks: DataFrame, neighbours: _Neighbours, now: np.ndarray, was: np.ndarray, layout: Layout, n_classes: int
 ) -> DataFrame:
-    """The members with the `transitions` that start at them, and `entries` that count each one's neighbours.
+    """The blocks with their contexts changed by the words that moved. `now` and `was` are the frequent words' classes.
 
-    The items are the classes before a unit, then the classes after it, then one for following itself.
+    A change for a frequent word goes to its unit. One for a member of the sender's own block goes to the unit that a
+    frequent word in its place would have, which is shorter than its hash.
     """
 
-    def tally(units: np.ndarray, others: np.ndarray, follows: np.ndarray, classes: np.ndarray, counts: np.ndarray):
-        items = np.where(units == others, 2 * n_classes, follows * n_classes + classes)
-        return layout.deal(units, items, np.where(units == others, counts * follows, counts))
+    def changes(seen: Tally, new: np.ndarray, old: np.ndarray, itself: np.ndarray | bool) -> Tally:
+        """What units have to add and take away, who have `seen` a word on a side that went from `old` to `new`."""
+        counts = np.where(itself, seen.counts * seen.items, seen.counts)
+        added, taken = (np.where(itself, 2 * n_classes, seen.items * n_classes + classes) for classes in (new, old))
+        return united(Tally(seen.units, added, counts), Tally(seen.units, taken, -counts).where(old >= 0)).summed()
 
-    def look_up(units: np.ndarray, sides: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        others = sides >> 1
-        return tally(units, others, sides & 1, shipped[layout.locate(others)], counts)
+    def to_own(block: pa.Table, by_place: Tally) -> pa.RecordBatch:
+        return layout.by_unit(by_place._replace(units=by_place.units * layout.n_blocks + block["block"][0].as_py()))
 
     def of_frequent(batches: Batches) -> Iterator[list]:
-        return (look_up(*_unpack(row["frequent"])).columns for row in _rows(batches))
+        has_moved = np.repeat(now != was, 2)
+        for row in _rows(batches):
+            listed = unpacked(row["entries"])
+            places, sides, counts = listed.where(np.flatnonzero(has_moved[listed.items]))
+            others, own = sides >> 1, places * layout.n_blocks + row["block"][0].as_py()
+            seen = Tally(places, sides & 1, counts)
+            yield to_own(row, changes(seen, now[others], was[others], others == own)).columns
 
     def of_rare(listed: pa.Table, block: pa.Table) -> pa.Table:
-        units, sides, counts = _unpack(listed["rare"])
-        own, known = block["classes"][0].values.to_numpy()[layout.locate(units)[1]], layout.is_shipped(sides >> 1)
-        sent = tally(sides >> 1, units, ~sides & 1, own, counts)
-        return pa.Table.from_batches([look_up(units[known], sides[known], counts[known]), sent])
-
-    def gather(received: pa.Table, block: pa.Table) -> pa.Table:
-        units, items, counts = _add_up(*_unpack(received["entries"]))
-        entries = pa.array([_pack(units, items, counts)])
-        own = block["classes"][0].values.to_numpy()[layout.locate(units)[1]]
-        totals = np.zeros((n_classes, 2 * n_classes + 1), np.int64)
-        np.add.at(totals.ravel(), own * totals.shape[1] + items, counts)
-        transitions = totals[:, n_classes:-1] + np.diag(totals[:, -1])
-        return block.append_column("entries", entries).append_column("transitions", pa.array([transitions.ravel()]))
-
-    def with_members(rows: DataFrame):
-        return rows.groupBy("block").cogroup(members.toDF(*members.columns).groupBy("block"))
-
-    frequent = map_batches(neighbours.select("frequent"), of_frequent, COUNTS)
-    rare = with_members(neighbours.select("block", "rare")).applyInArrow(of_rare, COUNTS)
-    schema = f"{_MEMBERS}, entries binary, transitions array<bigint>"
-    return with_members(frequent.union(rare)).applyInArrow(gather, schema)
-
-
-def _move(contexts: DataFrame, transitions: np.ndarray, layout: Layout, share: float, salt: int) -> DataFrame:
-    """The members, of which a share has gone to the class that is best for each alone."""
-    size = len(transitions)
-
-    def propose(batches: Batches) -> Iterator[tuple]:
-        for row in _rows(batches):
-            classes, hashes = row["classes"][0].values.to_numpy().copy(), row["hashes"][0].as_py()
-            offered = (classes > 0) & (scrambled(np.frombuffer(hashes, np.uint64) ^ salt) < share * 2**64)
-            units, items, counts = _unpack(row["entries"])
-            wanted = offered[slots := layout.locate(units)[1]]
-            movers, items, counts = np.flatnonzero(offered), items[wanted], counts[wanted]
-            numbers = np.cumsum(offered)[slots[wanted]] - 1
-            for first in range(0, len(movers), _UNITS_AT_ONCE):
-                chosen = movers[first : first + _UNITS_AT_ONCE]
-                part = slice(*np.searchsorted(numbers, [first, first + len(chosen)]))
-                around = np.zeros((len(chosen), 2 * size + 1), np.int64)
-                around[numbers[part] - first, items[part]] = counts[part]
-                gains = move_gains(transitions, classes[chosen], around[:, :size], around[:, size:-1], around[:, -1])
-                # Rounding keeps the order of additions from deciding between equally good classes.
-                gains = gains[:, 1:].round(6)
-                classes[chosen] = np.where(gains.max(axis=1) > 0, 1 + gains.argmax(axis=1), classes[chosen])
-            yield row["block"], row["hashes"], [classes]
-
-    return map_batches(contexts.drop("transitions"), propose, _MEMBERS)
+        members, (sides, places, counts) = _members(block), unpacked(listed["entries"])
+        others, places = sides >> 1, places + np.searchsorted(members["unit"], HASHED)
+        heard = np.flatnonzero((now != was)[others[: np.searchsorted(others, HASHED)]])
+        own = changes(Tally(places, sides & 1, counts).where(heard), now[others[heard]], was[others[heard]], False)
+
+        telling = np.flatnonzero((members["class"] != members["was"])[places])
+        movers, others = members[places[telling]], others[telling]
+        starts = run_starts(others)
+        seen = Tally(owners(np.diff(starts, append=len(others))), ~sides[telling] & 1, counts[telling])
+        told = changes(seen, movers["class"], movers["was"], movers["unit"] == others)
+        told = told._replace(units=others[starts][told.units])
+        apart = [layout.by_unit(told.where(kind)) for kind in (told.units < HASHED, told.units >= HASHED)]
+        return pa.Table.from_batches([to_own(block, own), *apart])
+
+    def gather(messages: pa.Table, block: pa.Table) -> pa.Table:
+        changed = received(messages)
+        places, hashed = changed.units // layout.n_blocks, changed.units >= HASHED
+        places[hashed] = np.searchsorted(_members(block)["unit"], changed.units[hashed])
+        contexts = united(unpacked(block["contexts"]), changed._replace(units=places)).summed()
+        return block.drop_columns("contexts").append_column("contexts", pa.array([contexts.packed()]))
+
+    def with_blocks(rows: DataFrame):
+        return rows.groupBy("block").cogroup(blocks.toDF(*blocks.columns).groupBy("block"))
+
+    frequent = map_batches(neighbours.frequent, of_frequent, MESSAGES)
+    rare = with_blocks(neighbours.rare).applyInArrow(of_rare, MESSAGES)
+    messages = frequent.union(relayed(rare, layout.n_blocks, layout.by_unit))
+    return with_blocks(messages).applyInArrow(gather, _BLOCKS)
+
+
+def _move(state: _State, by_endings: bool, share: float, salt: int) -> DataFrame:
+    """The blocks, in which a share of the members has gone to the class that is best for each alone."""
+    transitions, alike = state.transitions, (state.endings * by_endings).astype(np.float32)
+
+    def propose(batches: Batches) -> Iterator[list]:
+        moves, joining = Gains(transitions, np.float32), np.log(alike + 1)
+        for block in _rows(batches):
+            members, contexts = _members(block).copy(), unpacked(block["contexts"])
+            members["was"] = members["class"]
+            offered = (members["class"] > 0) & (scrambled(members["hash"] ^ salt) < share * 2**64)
+            for chosen, items, counts in _rectangles(contexts, offered):
+                own, ending = members["class"][chosen].astype(np.int64), members["ending"][chosen]
+                gains = moves.of(own, items, counts)
+                gains += joining.take(ending, axis=0)
+                gains[np.arange(len(own)), own] = gains[:, 0] = np.log(alike[ending, own].clip(1)) + _LEAST_GAIN
+                best = gains.argmax(axis=1)
+                members["class"][chosen] = np.where(best > 0, best, own)
+            yield _block(block["block"], members, block["contexts"]).to_batches()[0].columns
+
+    return map_batches(state.blocks.drop("shipped"), propose, _BLOCKS)
+
+
+def _rectangles(contexts: Tally, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The wanted members, some with about equally many contexts at a time, and a row of items and of counts for each.
+
+    A row that is too short starts with more copies of its first item, with the count 0.
+    """
+    sizes = np.bincount(contexts.units, minlength=len(wanted))
+    ends, widths = np.cumsum(sizes), np.where(sizes < 8, sizes, sizes | 7).astype(np.uint16)
+    members = np.flatnonzero(wanted)[np.argsort(widths[wanted], kind="stable")]
+    for start, end in pairwise([*run_starts(widths[members]), len(members)]):
+        back = np.arange(int(widths[members[start]]), 0, -1)
+        for chosen in np.array_split(members[start:end], -((start - end) // _UNITS_AT_ONCE)):
+            entries = ends[chosen, None] - np.minimum(back, sizes[chosen, None])
+            yield chosen, contexts.items[entries], contexts.counts[entries] * (back <= sizes[chosen, None])
 
 
 def _growth(counts: np.ndarray, change: np.ndarray | int) -> np.ndarray:

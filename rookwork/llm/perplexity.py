@@ -2,8 +2,9 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | class of word)
 
-Class transitions are smoothed towards the class frequencies by Witten-Bell interpolation. Emissions add one to the
-count of each word of the class, and of one more that stands for its unseen words.
+Class transitions are smoothed towards the class frequencies by Witten-Bell interpolation, and further by the share of
+words that a new text is expected to bring, whose classes are only guessed. Emissions add one to the count of each word
+of the class, and of one more that stands for its unseen words.
 
 Every training word has its own count and class, in a table that stays on the cluster. A bounded number of frequent
 words is sent to the tasks, which takes the hot keys out of the joins that look up the rest. Words with the same ending
@@ -16,44 +17,70 @@ Tokens are the words between ASCII white space with A to Z in lower case, follow
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.llm.batches import KEY, Batches, Words, joined, map_batches, offsets, owners, shards, sliced, split_words
+from rookwork.llm.batches import (
+    KEY,
+    PADDING,
+    Batches,
+    hash_words,
+    joined,
+    map_batches,
+    offsets,
+    owners,
+    shards,
+    sliced,
+    split_words,
+    word_bounds,
+)
 from rookwork.llm.corpus import doc_key, text_bytes
-from rookwork.llm.exchange import COUNTS, Clustering, Layout, cluster, summed
-from rookwork.operators.joins import lookup
+from rookwork.llm.exchange import HASHED, N_ENDINGS, Clustering, Layout, cluster
+from rookwork.llm.tallies import MESSAGES
 from rookwork.sources.storage import Scratch, materialize, releasing_shuffles
 
 END = b""
 
-_ENDINGS = 4093
 _ENDING_BYTES = 3
-_MAX_SHIPPED_WORD_BYTES = 32
 _WORDS_PER_BLOCK = 1 << 15
 _TOKENS_PER_BLOCK = 1 << 20
 
 
-class Lexicon(NamedTuple):
-    """The end token and then the frequent words by falling count."""
+class Lexicon:
+    """The distinct hashes of the end token and then of the frequent words by falling count."""
 
-    words: pa.Array
-    counts: np.ndarray
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        self.hashes, self.counts = hashes, counts
 
-    def look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in the lexicon, or -1."""
-        return pc.index_in(words.cast(pa.large_binary()), self.words).fill_null(-1).to_numpy().astype(np.int64)
+    def units(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place in the lexicon or, if it has none, its hash."""
+        slots, displaced = self._index
+        units = slots.take(hashes & len(slots) - 1).astype(np.int64)
+        missed = np.flatnonzero(self.hashes.take(units) != hashes)
+        places = pc.index_in(hashes[missed], pa.array(self.hashes[displaced])).fill_null(-1).to_numpy()
+        units[missed] = np.where(places >= 0, np.append(displaced, 0)[places], hashes[missed])
+        return units
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the most frequent word for each value of a hash's last bits, and the places of the others."""
+        slots = np.full(2 << len(self.hashes).bit_length(), len(self.hashes) - 1, np.int32)
+        places, own_slots = np.arange(len(self.hashes), dtype=np.int32), self.hashes & len(slots) - 1
+        np.minimum.at(slots, own_slots, places)
+        return slots, np.flatnonzero(slots[own_slots] != places)
 
 
 class ClassModel(NamedTuple):
     """A fitted model. `vocabulary` has the count `n` and the `class` of each training `word`.
 
     `types` counts them per class. `unseen` has the class of any other word, by the number that `endings` gives it.
+    `novel_share` is the share of the training tokens that occur once, an estimate of the unseen share of a new text.
     """
 
     vocabulary: DataFrame
@@ -61,13 +88,15 @@ class ClassModel(NamedTuple):
     clustering: Clustering
     types: np.ndarray
     unseen: np.ndarray
+    novel_share: float
 
     def transition_probabilities(self) -> np.ndarray:
         """The probability that the class of a column follows the class of a row."""
         counts = self.clustering.transitions
         frequencies = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
         novelty = np.count_nonzero(counts, axis=1, keepdims=True) + 1
-        return (counts + novelty * frequencies) / (counts.sum(axis=1, keepdims=True) + novelty)
+        smoothed = (counts + novelty * frequencies) / (counts.sum(axis=1, keepdims=True) + novelty)
+        return (1 - self.novel_share) * smoothed + self.novel_share * frequencies
 
     def emission_totals(self) -> np.ndarray:
         """For each class, what a word's count plus one is divided by."""
@@ -80,29 +109,22 @@ def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8, shipp
     A null text is just an end token. `shipped_words` bounds what is sent to the tasks, and changes no class or score.
     Without documents, every word is unseen and all classes are equally likely.
     """
-    if n_classes < 2:
-        raise ValueError("The boundary and the words need a class each.")
-
-    def count_words(batches: Batches) -> Iterator[tuple]:
-        for shard in shards(batches):
-            tokens = _tokens(shard["text"])
-            yield tokens.vocabulary, np.bincount(tokens.ids)
+    if not 2 <= n_classes < 2**15:
+        raise ValueError("The boundary and the words need a class each, and classes are numbered in 16 bits.")
 
     spark, texts = docs.sparkSession, docs.select(text_bytes())
     with Scratch(spark) as scratch, releasing_shuffles(spark):
-        partial = map_batches(texts, count_words, "word binary, n bigint")
-        word_counts = scratch.keep(partial.groupBy("word").agg(F.sum("n").alias("n")))
-        lexicon = _lexicon(word_counts, shipped_words)
-        words, layout = _number_words(word_counts, lexicon, scratch)
-        first_class = F.when(F.length("word") == 0, 0).otherwise(1 + F.col("ending") % (n_classes - 1))
-        units = words.select("unit", F.xxhash64("word").alias("hash"), first_class.alias("class"))
-        clustering = cluster(units, _bigrams(texts, words, lexicon, layout, scratch), layout, n_classes, passes)
-        vocabulary = materialize(words.join(clustering.classes, "unit").drop("unit"))
-    counted, types = vocabulary.groupBy("ending", "class").count().toArrow(), np.zeros((_ENDINGS, n_classes), np.int64)
+        words = scratch.keep(_counted_words(texts))
+        n_words, n_tokens, n_single = words.selectExpr("count(*)", "coalesce(sum(n), 0)", "count_if(n = 1)").first()
+        lexicon = _lexicon(words, shipped_words)
+        layout = Layout(1 + max(n_words // _WORDS_PER_BLOCK, n_tokens // _TOKENS_PER_BLOCK), len(lexicon.hashes))
+        clustering = cluster(_units(words, lexicon), _bigrams(texts, lexicon, layout), layout, n_classes, passes)
+        vocabulary = materialize(words.join(clustering.classes, "hash").drop("hash"))
+    counted, types = vocabulary.groupBy("ending", "class").count().toArrow(), np.zeros((N_ENDINGS, n_classes), np.int64)
     types[counted["ending"].to_numpy(), counted["class"].to_numpy()] = counted["count"].to_numpy()
     votes = np.where(types[:, 1:].any(axis=1, keepdims=True), types, types.sum(axis=0))
-    unseen = 1 + votes[:, 1:].argmax(axis=1)
-    return ClassModel(vocabulary.drop("ending"), lexicon, clustering, types.sum(axis=0), unseen)
+    unseen, novel_share = 1 + votes[:, 1:].argmax(axis=1), n_single / max(n_tokens, 1)
+    return ClassModel(vocabulary.drop("ending"), lexicon, clustering, types.sum(axis=0), unseen, novel_share)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -116,7 +138,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     def score(batches: Batches) -> Iterator[tuple]:
         for shard in shards(batches):
-            yield shard["key"], *_score_frequent(_tokens(shard["text"]), lexicon, classes, unseen, steps)
+            yield shard["key"], *_score_frequent(_Tokens(shard["text"]), lexicon, classes, unseen, steps)
 
     def complete(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
@@ -125,7 +147,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     sums = f"{KEY}, n_tokens bigint, n_known bigint, log_counts double, log_steps double"
     partial = map_batches(docs.select(doc_key(), text_bytes()), score, f"{sums}, rare array<binary>, around binary")
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    found = lookup(partial.select("row", F.posexplode("rare").alias("at", "word")), model.vocabulary, ["word"], "inner")
+    # The vocabulary has each word once, so its partitions are even, and the far more numerous tokens need no sorting.
+    asked = partial.select("row", F.posexplode("rare").alias("at", "word"))
+    found = asked.join(model.vocabulary.hint("shuffle_hash"), "word")
     found = found.repartition("row").groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
     train_tokens = int(model.clustering.transitions.sum())
     log_counts = F.col("log_counts")
@@ -145,103 +169,99 @@ def endings(words: pa.Array) -> np.ndarray:
     """For each word, a small number that depends only on its last bytes."""
     last = pc.binary_slice(words.cast(pa.large_binary()), -_ENDING_BYTES, 2**31)
     padded = pc.binary_slice(pc.binary_replace_slice(last, 0, 0, bytes(4)), -4, 2**31)
-    return (np.frombuffer(padded.buffers()[2], ">u4", len(words)) % _ENDINGS).astype(np.int32)
+    return (np.frombuffer(padded.buffers()[2], ">u4", len(words)) % N_ENDINGS).astype(np.int32)
 
 
-def _tokens(texts: pa.Array) -> Words:
-    words = split_words(texts, lower=True)
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], pa.large_binary())])
-    return Words(words.closed_by(len(words.vocabulary)), vocabulary, words.counts + 1)
+class _Tokens:
+    """The tokens of a shard's texts, end to end. Text `i` has `counts[i]` of them, the last one empty."""
 
+    def __init__(self, texts: pa.Array) -> None:
+        data, bounds = joined(texts, PADDING)
+        self.data, (starts, ends) = data.lower(), word_bounds(data)
+        cuts = np.searchsorted(starts, bounds)
+        self.starts, self.ends = (np.insert(edges, cuts[1:], bounds[1:]) for edges in (starts, ends))
+        self.counts, self.hashes = np.diff(cuts) + 1, _hashes(self.data, self.starts, self.ends)
 
-def _lexicon(word_counts: DataFrame, shipped_words: int) -> Lexicon:
-    """The most frequent short words. A histogram of the counts' magnitudes spares sorting the long tail."""
-    short = word_counts.where(F.length("word").between(1, _MAX_SHIPPED_WORD_BYTES))
-    magnitude, lowest, taken = F.length(F.bin("n")), 0, 0
-    for lowest, size in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
-        if (taken := taken + size) >= shipped_words:
-            break
-    top = short.where(magnitude >= lowest).orderBy(F.desc("n"), "word").limit(shipped_words).toArrow()
-    n_ends = word_counts.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
-    words = pa.concat_arrays([pa.array([END]), *top["word"].chunks]).cast(pa.large_binary())
-    return Lexicon(words, np.append(n_ends, top["n"].to_numpy()))
+    def words(self, places: np.ndarray) -> pa.Array:
+        """The tokens at some places, in order."""
+        edges = np.append(np.column_stack([self.starts[places], self.ends[places]]), len(self.data))
+        return sliced(self.data, edges).take(2 * np.arange(len(places)))
 
 
-def _number_words(word_counts: DataFrame, lexicon: Lexicon, scratch: Scratch) -> tuple[DataFrame, Layout]:
-    """The counted words with their `ending` and a `unit` each, in a number of blocks that grows with the corpus."""
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (hash_words(data, starts, ends) >> 3 | HASHED).view(np.int64)
+
+
+def _counted_words(texts: DataFrame) -> DataFrame:
+    """Each distinct token as `word`, with its count `n`, its `hash` and its `ending`."""
+
+    def count(batches: Batches) -> Iterator[tuple]:
+        for shard in shards(batches):
+            words = split_words(shard["text"], lower=True)
+            yield words.vocabulary, np.bincount(words.ids)
+            yield [END], [len(shard)]
 
     def describe(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            yield batch["word"], batch["n"], endings(batch["word"]), lexicon.look_up(batch["word"])
+            data, bounds = joined(batch["word"], PADDING)
+            yield *batch.columns, _hashes(data, bounds[:-1], bounds[1:] - len(PADDING)), endings(batch["word"])
 
-    n_words, n_tokens = word_counts.agg(F.count("*"), F.sum("n")).first()
-    n_blocks = 1 + max(n_words // _WORDS_PER_BLOCK, (n_tokens or 0) // _TOKENS_PER_BLOCK)
-    shipped, place = -(-len(lexicon.words) // n_blocks), F.col("place")
-    words = map_batches(word_counts, describe, "word binary, n bigint, ending int, place bigint")
-    words = words.withColumn("block", F.pmod(F.when(place >= 0, place).otherwise(F.xxhash64("word")), F.lit(n_blocks)))
-    rank = F.row_number().over(Window.partitionBy("block").orderBy("place", "word"))
-    slot = F.when(place >= 0, F.floor(place / n_blocks)).otherwise(shipped + rank - 1)
-    words = scratch.keep(words.withColumn("slot", slot))
-    layout = Layout(n_blocks, 1 + (words.agg(F.max("slot")).first()[0] or 0), shipped)
-    return words.selectExpr("word", "n", "ending", f"block * {layout.width} + slot AS unit"), layout
+    counted = map_batches(texts, count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_batches(counted, describe, "word binary, n bigint, hash bigint, ending int")
 
 
-def _bigrams(texts: DataFrame, words: DataFrame, lexicon: Lexicon, layout: Layout, scratch: Scratch) -> DataFrame:
-    """The counts of all pairs of units. Words outside the lexicon get their units by a join, once for each shard."""
+def _lexicon(words: DataFrame, shipped_words: int) -> Lexicon:
+    """The most frequent words. A histogram of the counts' magnitudes spares sorting the long tail."""
+    proper, magnitude, lowest, taken = words.where(F.length("word") > 0), F.length(F.bin("n")), 0, 0
+    for lowest, size in sorted(proper.groupBy(magnitude).count().collect(), reverse=True):
+        if (taken := taken + size) >= shipped_words:
+            break
+    ranked = proper.where(magnitude >= lowest).select("hash", "n").orderBy(F.desc("n"), "hash")
+    top = ranked.limit(shipped_words).toArrow()
+    n_ends = words.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
+    hashes, counts = np.append(HASHED, top["hash"].to_numpy()), np.append(n_ends, top["n"].to_numpy())
+    distinct = np.sort(np.unique(hashes, return_index=True)[1])
+    return Lexicon(hashes[distinct], counts[distinct])
+
+
+def _units(words: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each word's `unit`, `hash` and `ending`. Only words with as high a count as one in the lexicon are looked up."""
+
+    def look_up(batches: Batches) -> Iterator[tuple]:
+        return ((lexicon.units(batch["hash"].to_numpy()), *batch.columns) for batch in batches)
 
-    def pairs(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    frequent = (F.col("n") >= int(lexicon.counts[-1])) | (F.length("word") == 0)
+    found = map_batches(words.where(frequent).select("hash", "ending"), look_up, "unit bigint, hash bigint, ending int")
+    return found.union(words.where(~frequent).select("hash", "hash", "ending"))
+
+
+def _bigrams(texts: DataFrame, lexicon: Lexicon, layout: Layout) -> DataFrame:
+    """The counts of all pairs of units. A word outside the lexicon goes by its hash, and needs no lookup."""
+
+    def count(batches: Batches) -> Iterator[list]:
         for shard in shards(batches):
-            tokens = _tokens(shard["text"])
-            places = lexicon.look_up(tokens.vocabulary)
-            # Until they are looked up, the shard's rare words are numbered from -1 downwards.
-            units = np.where(places >= 0, layout.units(places), -np.cumsum(places < 0))[tokens.ids]
+            units = lexicon.units(_Tokens(shard["text"]).hashes)
             # The shard's last token is an end, so rolling puts an end before every text.
-            yield np.roll(units, 1), units, tokens.vocabulary.filter(places < 0)
-
-    def count_frequent(batches: Batches) -> Iterator[list]:
-        for left, right, _ in pairs(batches):
-            known = (left >= 0) & (right >= 0)
-            yield layout.deal(left[known], right[known]).columns
-
-    def set_aside(batches: Batches) -> Iterator[tuple]:
-        for left, right, rare in pairs(batches):
-            unknown = (left < 0) | (right < 0)
-            packed = np.stack([left[unknown], right[unknown]]).astype(np.int32).tobytes()
-            yield [packed], pa.ListArray.from_arrays([0, len(rare)], rare.cast(pa.binary()))
-
-    def count_rare(shard: pa.Table, found: pa.Table) -> pa.Table:
-        units = np.frombuffer(shard["pairs"][0].as_py(), np.int32).astype(np.int64)
-        units[units < 0] = found.sort_by("at")["unit"].to_numpy()[~units[units < 0]]
-        return pa.table(layout.deal(*units.reshape(2, -1)))
-
-    with Scratch(texts.sparkSession) as aside:
-        waiting = map_batches(texts, set_aside, "pairs binary, rare array<binary>")
-        waiting = aside.keep(waiting.withColumn("shard", F.monotonically_increasing_id()))
-        asked = waiting.select(F.col("shard").alias("asker"), F.posexplode("rare").alias("at", "word"))
-        found = aside.keep(lookup(asked, words.select("word", "unit"), ["word"], "inner").drop("word"))
-        answered = waiting.drop("rare").groupBy("shard").cogroup(found.groupBy("asker"))
-        counts = map_batches(texts, count_frequent, COUNTS).union(answered.applyInArrow(count_rare, COUNTS))
-        return scratch.keep(summed(counts, layout))
+            yield from (messages.columns for messages in layout.bigrams(np.roll(units, 1), units))
+
+    return map_batches(texts, count, MESSAGES)
 
 
 def _score_frequent(
-    tokens: Words, lexicon: Lexicon, classes: np.ndarray, unseen: np.ndarray, steps: np.ndarray
+    tokens: _Tokens, lexicon: Lexicon, classes: np.ndarray, unseen: np.ndarray, steps: np.ndarray
 ) -> tuple:
     """The parts of each text's score that need only the lexicon, and the words that it lacks.
 
     Each of those comes with three classes: the one before it, its own if it proves unseen, and the one after it. A
     neighbour that the lexicon lacks too has -1.
     """
-    places = lexicon.look_up(tokens.vocabulary)
-    counts, bounds = np.where(places >= 0, lexicon.counts[places], 0), offsets(tokens.counts)
-    path = np.where(places >= 0, classes[places], -1)[tokens.ids]
+    places, bounds = np.minimum(lexicon.units(tokens.hashes), len(classes)), offsets(tokens.counts)
+    counts, path = np.append(lexicon.counts, 0), np.append(classes, -1)[places]
     previous, rare = np.roll(path, 1), np.flatnonzero(path < 0)
-    known_steps = np.where((previous >= 0) & (path >= 0), steps[previous, path], 0)
-    terms = (counts > 0)[tokens.ids], np.log10(counts + 1)[tokens.ids], known_steps
-    words, cuts = tokens.vocabulary.take(tokens.ids[rare]), np.searchsorted(rare, bounds)
+    terms = (counts > 0)[places], np.log10(counts + 1)[places], np.pad(steps, (0, 1))[previous, path]
+    words, cuts = tokens.words(rare), np.searchsorted(rare, bounds)
     listed = pa.ListArray.from_arrays(cuts.astype(np.int32), words.cast(pa.binary()))
-    guesses = unseen[endings(tokens.vocabulary)[tokens.ids[rare]]]
-    around = np.column_stack([previous[rare], guesses, path[rare + 1]]).astype(np.int32)
+    around = np.column_stack([previous[rare], unseen[endings(words)], path[rare + 1]]).astype(np.int32)
     packed = sliced(around.ravel(), cuts * 3 * around.itemsize).cast(pa.binary())
     return tokens.counts, *(np.add.reduceat(term, bounds[:-1]) for term in terms), listed, packed
 

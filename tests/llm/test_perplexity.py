@@ -2,15 +2,16 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rookwork.llm import exchange, perplexity, queries
+from rookwork.llm import exchange, perplexity, queries, tallies
 from tests.llm.corpora import ODD_ROWS, documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stored_rows
 
 RNG = random.Random(13)
 ROLES = (["The", "a", "one"], ["cat", "dog", "élk", "x" * 40], ["ran", "sat", "ate", "hid"])
@@ -27,6 +28,12 @@ def classes_of(model, words):
     return [known.get(word, guess) for word, guess in zip(words, guesses)]
 
 
+def move_gains(transitions, own, before, after, loops):
+    counts = np.column_stack([*np.atleast_2d(before, after), np.atleast_1d(loops)]).astype(int)
+    items = np.tile(np.arange(counts.shape[1]), (len(counts), 1))
+    return exchange.Gains(transitions).of(np.atleast_1d(own), items, counts).reshape(before.shape)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return perplexity.fit_class_model(documents(spark, TRAINING), n_classes=8, shipped_words=8)
@@ -43,7 +50,7 @@ def test_the_gain_of_a_move_equals_the_change_in_likelihood():
         return members.T @ counts @ members
 
     before, after = (np.bincount(classes[1:], side[1:], 4) for side in (counts[:, 0], counts[0]))
-    gains = exchange.move_gains(transitions(classes[0]), classes[0], before, after, counts[0, 0])
+    gains = move_gains(transitions(classes[0]), classes[0], before, after, counts[0, 0])
     likelihoods = np.array([exchange.log_likelihood(transitions(target)) for target in range(4)])
     assert gains == pytest.approx(likelihoods - likelihoods[classes[0]])
 
@@ -60,7 +67,7 @@ def test_gains_of_many_words_at_once_equal_the_change_of_each_alone():
         moved = np.eye(5)[np.where(np.arange(40) == word, target, classes)]
         return exchange.log_likelihood(moved.T @ counts @ moved) - exchange.log_likelihood(transitions)
 
-    gains = exchange.move_gains(transitions, classes, others.T @ members, others @ members, counts.diagonal())
+    gains = move_gains(transitions, classes, others.T @ members, others @ members, counts.diagonal())
     assert gains.ravel() == pytest.approx([change(*move) for move in np.ndindex(40, 5)], abs=1e-9)
 
 
@@ -82,7 +89,8 @@ def test_long_and_rare_words_with_one_ending_move_singly(spark, stem, shipped_wo
     assert usual.score > swapped.score + 1
 
 
-def test_neither_shipping_nor_blocks_change_a_class(spark, model, monkeypatch):
+def test_neither_shipping_nor_blocks_nor_relays_change_a_class(spark, model, monkeypatch):
+    monkeypatch.setattr(tallies, "_SENDERS_PER_RELAY", 3)
     monkeypatch.setattr(perplexity, "_WORDS_PER_BLOCK", 7)
     other = perplexity.fit_class_model(documents(spark, TRAINING, partitions=5), n_classes=8, shipped_words=2)
     assert other.clustering.history == model.clustering.history
@@ -107,7 +115,8 @@ def test_scores_equal_plain_counts_for_frequent_rare_and_unseen_words(spark, mod
 
     def probability(word, before, own):
         novelty = 1 + sum(left == before for left, _ in pairs)
-        step = (pairs[before, own] + novelty * (sizes[own] + 1) / (len(stream) + 8)) / (sizes[before] + novelty)
+        usual, single = (sizes[own] + 1) / (len(stream) + 8), list(counts.values()).count(1) / len(stream)
+        step = (1 - single) * (pairs[before, own] + novelty * usual) / (sizes[before] + novelty) + single * usual
         return step * (counts[word] + 1) / (sizes[own] + types[own] + 1)
 
     def expected(doc_id, text):
@@ -129,5 +138,16 @@ def test_a_model_of_no_documents_knows_no_word(spark):
 
 
 def test_classes_beat_the_unigram_model_on_held_out_documents(spark, small_dir):
-    held_out = queries.class_model_scores(spark, small_dir).where("held_out").collect()
+    report = queries.class_model_scores(spark, small_dir).collect()
+    held_out = [row for row in report if row.held_out]
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.9
+    assert 10 ** (-sum(row.score for row in held_out) / sum(row.n_tokens for row in held_out)) < 5100
+
+    texts = {row["doc_id"]: tokens(row["text"]) for row in stored_rows(small_dir, "documents")}
+    apart = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
+    counts = Counter(word for doc_id, words in texts.items() if not apart[doc_id] for word in words)
+    total, expected = counts.total(), []
+    for doc_id, words in texts.items():
+        unigram = sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in words)
+        expected.append((doc_id, apart[doc_id], len(words), sum(word in counts for word in words), total, unigram))
+    assert_same_rows([row[:6] for row in report], expected)
