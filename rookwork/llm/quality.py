@@ -4,6 +4,10 @@ Each rule is a ratio of counts in a text. Its distribution is summarised per lan
 and a document fails the rule if it lies far outside the quartiles of its own group. A source of code may thus hold
 symbols, and German long words, that would mark a document as junk elsewhere.
 
+Far is measured in the group's spread, its interquartile range. Where most documents have a count of zero, that range is
+zero too, so the spread is at least the step that one occurrence makes in the group's shortest tenth of documents. The
+steps are sketched like the ratios, and no threshold is a constant.
+
 The sketch is a DDSketch (Masson et al. 2019): counts in buckets whose bounds grow geometrically. Sketches merge by
 adding counts, so Spark builds them on the mappers, and the result does not depend on the order of the rows.
 """
@@ -26,31 +30,37 @@ from rookwork.sources.storage import Scratch
 
 
 class Rule(NamedTuple):
-    """A ratio of two signals. Quartiles closer than `min_spread` count as that far apart."""
+    """A ratio of two signals. One more occurrence of what `part` counts adds `per_occurrence` to it."""
 
     name: str
     part: str
     whole: str
-    min_spread: float
+    per_occurrence: int = 1
     two_sided: bool = False
 
     def value(self) -> Column:
         """The ratio; null for a text without words."""
         return F.try_divide(self.part, self.whole)
 
+    def step(self) -> Column:
+        """What one more occurrence would add to the ratio."""
+        return F.try_divide(F.lit(self.per_occurrence), self.whole)
+
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.5, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.02),
-    Rule("capitals", "n_capitals", "word_chars", 0.05),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.1),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.08),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("repeated_lines", "n_dup_lines", "n_lines"),
+    # A repeat is two windows of three words.
+    Rule("repeated_words", "n_repeat_words", "n_words", per_occurrence=6),
 )
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 GROUP = ("lang", "source")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+_STEP = " step"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -63,11 +73,12 @@ _ZERO_BUCKET = -(10**6)
 def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_docs: int = 30) -> DataFrame:
     """Every document's signals and verdict, by thresholds learned from all the documents.
 
-    A null `lang` or `source` is a group like any other. A null or empty text has no words and is not kept.
+    A null or missing `lang` or `source` is a group like any other. A null or empty text has no words and is not kept.
+    A value equal to its threshold passes.
     """
     scratch = Scratch(docs.sparkSession)
     measured = scratch.keep(signals(docs))
-    return judge(measured, thresholds(scratch.keep(sketch(measured, rules)), rules, reach, min_docs), rules)
+    return judge(measured, thresholds(scratch.keep(sketch(measured, rules)), reach, min_docs), rules)
 
 
 def filter_documents(docs: DataFrame, **options) -> DataFrame:
@@ -82,12 +93,14 @@ def signals(docs: DataFrame) -> DataFrame:
     in a window of three which the text has at least twice.
     """
     counts = per_text(text_bytes(), _count_signals, ", ".join(f"{name} bigint" for name in SIGNALS))
-    return docs.select(doc_key(), *GROUP, counts.alias("counts")).select("key", "key.doc_id", *GROUP, "counts.*")
+    group = [name if name in map(str.lower, docs.columns) else F.lit(None).cast("string").alias(name) for name in GROUP]
+    return docs.select(doc_key(), *group, counts.alias("counts")).select("key", "key.doc_id", *GROUP, "counts.*")
 
 
 def sketch(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The quantile sketches of the signals: how many documents `n` of a group have a `rule` in a `bucket`."""
-    values = F.explode(F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.value()))))
+    """The quantile sketches: how many documents `n` of a group have a `rule`, or its step, in a `bucket`."""
+    series = {rule.name: rule.value() for rule in rules} | {rule.name + _STEP: rule.step() for rule in rules}
+    values = F.explode(F.create_map(*(part for name, value in series.items() for part in (F.lit(name), value))))
     bucket = F.coalesce(F.ceil(F.log("value") / math.log(_GROWTH)), F.lit(_ZERO_BUCKET))
     known = measured.select(*GROUP, values.alias("rule", "value")).where(F.isnotnull("value"))
     return known.groupBy(*GROUP, "rule", bucket.alias("bucket")).agg(F.count("*").alias("n"))
@@ -99,27 +112,34 @@ def merge(sketches: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
 
 
 def quartiles(sketches: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
-    """The first and third quartile `q1` and `q3` of each group and rule, and its number of documents `n_docs`."""
+    """Per group and rule, the quartiles `q1` and `q3`, where its `top_tenth` begins, and its number `n_docs`."""
     whole = Window.partitionBy(*by, "rule")
     share = F.sum("n").over(whole.orderBy("bucket")) / F.sum("n").over(whole)
     value = 2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1)
-    bounds = [F.min(F.when(F.col("share") >= rank / 4, value)).alias(f"q{rank}") for rank in (1, 3)]
+    ranks = {"q1": 0.25, "q3": 0.75, "top_tenth": 0.9}
+    bounds = [F.min(F.when(F.col("share") >= rank, value)).alias(name) for name, rank in ranks.items()]
     return merge(sketches, by).withColumn("share", share).groupBy(*by, "rule").agg(*bounds, F.sum("n").alias("n_docs"))
 
 
-def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_docs: int = 30) -> DataFrame:
-    """Per group, a map `bounds` from rule to the values `reach` interquartile ranges outside its quartiles.
+def thresholds(sketches: DataFrame, reach: float = 3.0, min_docs: int = 30) -> DataFrame:
+    """Per group, a map `bounds` from rule to the values `reach` spreads outside its quartiles.
 
-    A group with fewer than `min_docs` documents takes the quartiles of its language or, failing that, of the corpus.
+    A group with fewer than `min_docs` documents fills the missing ones with its language's bounds, in a weighted mean,
+    and a language does the same with those of the corpus. No group's spread counts as less than its language's.
     """
-    groups, levels = sketches.select(*GROUP, "rule").distinct(), {"own": GROUP, "language": GROUP[:1], "corpus": ()}
-    for level, by in levels.items():
-        found = quartiles(sketches, by).where(F.col("n_docs") >= (min_docs if by else 0))
-        groups = lookup(groups, found.select(*by, "rule", F.struct("q1", "q3").alias(level)), [*by, "rule"])
-    chosen = F.coalesce(*levels)
-    floors = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, rule.min_spread)))
-    margin = reach * F.greatest(chosen["q3"] - chosen["q1"], floors[F.col("rule")])
-    bounds = F.struct((chosen["q1"] - margin).alias("low"), (chosen["q3"] + margin).alias("high"))
+    groups = sketches.where(~F.col("rule").endswith(_STEP)).select(*GROUP, "rule").distinct()
+    for level, by in {"own": GROUP, "language": GROUP[:1], "corpus": ()}.items():
+        groups = lookup(groups, _ranges(sketches, by, level), [*by, "rule"])
+    spreads = {"language": F.col("language.spread"), "own": F.greatest("own.spread", "language.spread")}
+
+    def bound(quartile: str, side: int) -> Column:
+        blended = F.col(f"corpus.{quartile}") + side * reach * F.col("corpus.spread")
+        for level, spread in spreads.items():
+            weight = F.col(f"{level}.n_docs") / F.greatest(f"{level}.n_docs", F.lit(min_docs))
+            blended = weight * (F.col(f"{level}.{quartile}") + side * reach * spread) + (1 - weight) * blended
+        return blended
+
+    bounds = F.struct(bound("q1", -1).alias("low"), bound("q3", 1).alias("high"))
     return groups.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(F.struct("rule", bounds))).alias("bounds"))
 
 
@@ -142,6 +162,15 @@ def judge(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
 
 
+def _ranges(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Per group and rule, a struct of its quartiles, its number of documents and its `spread`."""
+    of_step = F.col("rule").endswith(_STEP)
+    own = (F.max(F.when(~of_step, F.col(figure))).alias(figure) for figure in ("q1", "q3", "n_docs"))
+    spread = F.max(F.when(of_step, F.col("top_tenth")).otherwise(F.col("q3") - F.col("q1"))).alias("spread")
+    rule = F.replace("rule", F.lit(_STEP)).alias("rule")
+    return quartiles(sketches, by).groupBy(*by, rule).agg(F.struct(*own, spread).alias(name))
+
+
 def _count_signals(texts: pa.Array) -> list[Sequence[int]]:
     words, values = split_words(texts), texts.to_pylist()
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in values]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from rookwork.llm import quality, queries
+from rookwork.llm.corpus import read_documents
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, stored_rows
 
@@ -64,3 +65,33 @@ def test_verdicts_agree_with_the_quality_labels(spark, large_dir):
     labelled = [(label["quality"], verdicts[label["doc_id"]]) for label in stored_rows(large_dir, "labels")]
     assert np.mean([row.kept for good, row in labelled if good and not row.base_failed]) > 0.98
     assert np.mean([row.kept for good, row in labelled if not good]) < 0.2
+
+
+def test_thresholds_follow_each_groups_data_and_verdicts_equal_those_of_exact_quantiles(spark, large_dir):
+    assessed = quality.assess(read_documents(spark, large_dir), min_docs=1)
+    limits = quality.thresholds(quality.sketch(assessed), min_docs=1).collect()
+    for name in ("symbols", "repeated_lines"):
+        assert len({row.bounds[name].high for row in limits}) > 1
+
+    def exact(rows, rule):
+        q1, q3 = np.quantile(rows[rule.part] / rows[rule.whole], [0.25, 0.75], method="inverted_cdf")
+        return q1, q3, max(q3 - q1, np.quantile(rule.per_occurrence / rows[rule.whole], 0.9, method="inverted_cdf"))
+
+    docs, n_decided = assessed.where("n_words > 0").drop("key").toPandas(), 0
+    for (lang, _), rows in docs.groupby(["lang", "source"]):
+        excess = []
+        for rule in quality.RULES:
+            (q1, q3, spread), parent = exact(rows, rule), exact(docs[docs.lang == lang], rule)
+            values, spread = rows[rule.part] / rows[rule.whole], max(spread, parent[2])
+            outside = np.maximum(values - q3, (q1 - values) * rule.two_sided) - 3 * spread
+            # Each of the seven quantiles in a threshold may be off by one percent.
+            excess.append(outside / (0.07 * max(q3, parent[1], spread)))
+        decided = (np.abs(worst := np.max(excess, axis=0)) > 1) | rows.base_failed
+        assert (rows.kept == ((worst <= 0) & ~rows.base_failed))[decided].all()
+        n_decided += decided.sum()
+    assert n_decided > 0.95 * len(docs)
+
+
+def test_a_corpus_without_languages_and_sources_is_one_group(spark):
+    docs = documents(spark, [(1, prose(random.Random(4), 80)), (2, "short")]).select("doc_id", "text")
+    assert_same_rows(quality.filter_documents(docs).select("doc_id"), [(1,)])
