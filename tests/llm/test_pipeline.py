@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from rookwork.llm.corpus import read_documents
 from rookwork.sources.storage import materialize
-from tests.llm.corpora import CLASHING, CLUTTERED, cluttered, documents, land_corpus, prose
+from tests.llm.corpora import CLASHING, CLUTTERED, ODD_ROWS, cluttered, documents, land_corpus, prose
+from tests.support import assert_same_rows
 
 RNG = random.Random(17)
 CLEAN = [(i, prose(RNG, 300, lang), lang) for i, lang in enumerate(["north", "south"] * 10)]
@@ -59,3 +62,22 @@ def test_without_any_label_only_texts_without_letters_are_rejected(spark):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, land_corpus(tmp_path, [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("line_dedup", [9001, 9002, 9003]),
+        ("simhash_dedup", [9002, 9003, 9004]),
+        ("decontamination", []),
+        ("packing", []),
+    ],
+)
+def test_each_later_stage_alone_takes_null_empty_repeated_and_very_long_texts(spark, tmp_path, name, dropped):
+    rows = [*ODD_ROWS, (1, prose(random.Random(18), 100_000))]
+    data_dir = land_corpus(tmp_path, cluttered(rows), [(1, "a question that no text quotes")], CLUTTERED)
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_documents(spark, data_dir), data_dir)
+    expected = [row[:1] for row in rows]
+    for doc_id in dropped:
+        expected.remove((doc_id,))
+    assert_same_rows((result.where("start = 0") if name == "packing" else result).select("doc_id"), expected)
