@@ -25,6 +25,7 @@ from rookwork.llm import (
 )
 from rookwork.llm.corpus import in_fold, read_benchmark, read_documents, read_embeddings
 from rookwork.operators.relational import compute_once
+from rookwork.sources.storage import materialize, releasing_shuffles
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +68,25 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long repeated byte strings, with a digest of what remains."""
+    """How much of each document lies in repeated strings of 400 bytes, with a digest of what remains.
+
+    A passage of 50 words is often shorter than that, so what remains is swept again at half the length. `text` is the
+    result of both sweeps, `n_removed_short` what the second took, and `removed` whether either took anything.
+    """
     n_removed = spans.total_length(F.col("removed_spans"))
-    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+    swept = repeats.remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.length("kept_bytes") + n_removed).alias("n_bytes"),
         n_removed.alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "text",
     )
+    with releasing_shuffles(spark):
+        swept = materialize(swept)
+    cleaned = repeats.remove_repeats(swept, length=repeats.LENGTH // 2)
+    removed = F.col("n_removed") + n_removed > 0
+    return cleaned.select(*swept.columns, n_removed.alias("n_removed_short"), removed.alias("removed"))
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ from rookwork.sources.storage import Scratch, materialize, releasing_shuffles
 LENGTH = 400
 MAX_ANCHOR_BYTES = 1 << 22
 
+_FAIR_SHARES = 4
+_NEGLIGIBLE_BYTES = 1 << 18
 _WINDOWS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 10
 _SEGMENT_WINDOWS = 1 << 10
@@ -87,14 +89,22 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
 
 
 def _bounded_segments(pieces: DataFrame, scratch: Scratch, length: int, max_anchor_bytes: int) -> Iterator[DataFrame]:
-    """Segments that hold every repeated window, equal windows under one anchor, and no anchor with too much text."""
+    """Segments that hold every repeated window, equal windows under one anchor, and no anchor with too much text.
+
+    That is more than fits in memory, or than a few times a task's fair share.
+    """
+    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for slack in sorted({length * 5 // 6, length // 8, length // 64} - {0}, reverse=True):
         segments = _shared_segments(pieces, scratch, length, gram=length - slack)
         distinct = segments.select("anchor", "digest", "size").distinct()
-        crowded = scratch.keep(distinct.groupBy("anchor").sum("size").where(F.col("sum(size)") > max_anchor_bytes))
-        yield absent_from(segments, crowded, ["anchor"])
-        if crowded.count() == 0:
+        loads = scratch.keep(distinct.groupBy("anchor").agg(F.sum("size").alias("load")))
+        total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
+        limit = min(max(_FAIR_SHARES * total // n_tasks, _NEGLIGIBLE_BYTES), max_anchor_bytes)
+        if heaviest <= limit:
+            yield segments
             return
+        crowded = scratch.keep(loads.where(F.col("load") > limit))
+        yield absent_from(segments, crowded, ["anchor"])
         pieces = present_in(segments, crowded, ["anchor"]).select(*_PIECE, "text")
     yield _shared_segments(pieces, scratch, length, gram=length)
 

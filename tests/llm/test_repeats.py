@@ -1,13 +1,14 @@
 """Repeated byte strings, against counting every window."""
 
+import hashlib
 import random
 from collections import Counter
 from itertools import compress, groupby
 
 import pytest
 
-from rookwork.llm import repeats
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from rookwork.llm import queries, repeats
+from tests.llm.corpora import ODD_ROWS, documents, land_corpus, prose
 from tests.support import assert_same_rows
 
 
@@ -45,3 +46,17 @@ def test_crowded_anchors_are_cut_finer_without_losing_a_repeat(spark, length, ma
     common = prose(rng, 30)[:58]
     rows = [(i, "".join(rng.choices("ab", k=70)) + common + "".join(rng.choices("abcdefgh", k=70))) for i in range(80)]
     check(spark, rows, length, max_anchor_bytes=max_anchor_bytes)
+
+
+def test_the_report_equals_a_plain_count_and_also_cuts_passages_of_fifty_short_words(spark, tmp_path):
+    rng = random.Random(29)
+    long, short = prose(rng, 100, "south"), " ".join(f"{number:04}" for number in range(51))
+    rows = ODD_ROWS + [(i, f"{prose(rng, 80)} {i}{shared}{i} end") for i, shared in enumerate([long, short, ""] * 2)]
+    first = list(plain_removal(rows, 400))
+    second = plain_removal([(doc_id, kept.decode()) for doc_id, kept, _ in first], 200)
+    expected = []
+    for (doc_id, text), (_, kept, spans), (_, left, _) in zip(rows, first, second):
+        size, digest = len((text or "").encode()), hashlib.sha256(kept).hexdigest()
+        swept_again = left.decode(), len(kept) - len(left), doc_id in (0, 1, 3, 4)
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, *swept_again))
+    assert_same_rows(queries.substring_dedup(spark, land_corpus(tmp_path, rows)), expected)
