@@ -1,6 +1,9 @@
-"""Language identification, by accuracy on held-out documents."""
+"""Language identification, against exact sets of n-grams and by accuracy on held-out documents."""
 
 import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,9 +26,38 @@ def test_held_out_documents_get_their_language(spark, small_dir):
     labels = {row["doc_id"]: row["lang"] for row in stored_rows(small_dir, "documents")}
     found = queries.language_id(spark, small_dir).collect()
     assert len(found) == len(labels) and all(0 <= row.score <= 1 for row in found)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) > 0.97
 
 
+def plain_grams(text):
+    spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    grams = (spaced[start : start + n] for n in language.ORDERS for start in range(len(spaced) - n + 1))
+    return [gram for gram in grams if gram != " "]
+
+
+def test_scores_equal_those_of_exact_sets_of_grams(spark, filters):
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for _, text, lang in TRAINING:
+        counts.get(lang, Counter()).update(plain_grams(text or ""))
+    shares = {lang: Counter({gram: n / own.total() for gram, n in own.items()}) for lang, own in counts.items()}
+    highest = shares["north"] | shares["south"] | shares["east"]
+    typical = {lang: {gram for gram in own if 4 * own[gram] >= highest[gram]} for lang, own in shares.items()}
+
+    rng, rows, expected = random.Random(19), [], []
+    for doc_id in range(30):
+        rows.append((doc_id, " x1y ".join(prose(rng, rng.randint(0, 30), lang) for lang in SYLLABLES)))
+        scores = {lang: np.mean([gram in own for gram in plain_grams(rows[-1][1])]) for lang, own in typical.items()}
+        expected.append((doc_id, max(scores, key=scores.get), float(max(scores.values()))))
+    found = language.identify_language(documents(spark, rows), filters).select("doc_id", "lang_pred", "score")
+    assert_same_rows(found, expected, tolerance=1e-4)
+
+
+def test_a_tie_goes_to_the_language_with_the_most_training_text(spark):
+    twins = documents(spark, [(1, "same words", "a"), (2, "same words", "b"), (3, "same words", "b")])
+    assert {row.lang_pred for row in language.identify_language(twins, language.fit_filters(twins)).collect()} == {"b"}
+
+
 def test_only_the_whole_text_decides(spark, filters):
     texts = {prose(RNG, 6, lang).upper(): lang for lang in SYLLABLES} | {None: "und", "": "und", "12 ?! 😀": "und"}
     texts[prose(RNG, 30_000, "north") + prose(RNG, 40_000, "east")] = "east"

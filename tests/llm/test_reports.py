@@ -28,7 +28,8 @@ def test_report_matches_its_sql(spark, small_dir, name):
 def test_reports_cover_every_odd_row_beside_clashing_columns(spark, tmp_path):
     data_dir = land_corpus(tmp_path, cluttered(ROWS), [(None, None), (1, "one id")], CLUTTERED)
     for name, result in run_reports(spark, data_dir).items():
-        ids = [(row["doc_id"],) for row in result.to_pylist() if row.get("start", 0) == 0]
+        column = "vec_id" if name == "centroid_clusters" else "doc_id"
+        ids = [(row[column],) for row in result.to_pylist() if row.get("start", 0) == 0]
         assert tuples(ids) == tuples(row[:1] for row in ROWS), name
 
 
