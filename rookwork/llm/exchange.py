@@ -32,8 +32,8 @@ from rookwork.sources.storage import Scratch, materialize
 HASHED = 1 << 61
 N_ENDINGS = 4093
 
-# `was` is the class that the word's neighbours still count it in, at first none.
-_MEMBER = np.dtype([("unit", "<i8"), ("hash", "<u8"), ("ending", "<i2"), ("class", "<i2"), ("was", "<i2")])
+# `draw` is a part of the word's hash. `was` is the class that the word's neighbours still count it in, at first none.
+_MEMBER = np.dtype([("unit", "<i8"), ("draw", "<u2"), ("ending", "<i2"), ("class", "<i2"), ("was", "<i2")])
 _BLOCKS = "block bigint, members binary, shipped binary, contexts binary"
 _UNITS_AT_ONCE = 1 << 10
 _TABULATED_COUNTS = 64
@@ -68,7 +68,7 @@ class Layout(NamedTuple):
 
 
 class Clustering(NamedTuple):
-    """The `class` of each word's `hash`, the class bigram counts, and the log likelihood at first and after each pass.
+    """The `class` of each `unit`, the class bigram counts, and the log likelihood at first and after each pass.
 
     `shipped` repeats the classes of the frequent words.
     """
@@ -91,7 +91,7 @@ def cluster(
     """
 
     def listed(batches: Batches) -> Iterator[tuple]:
-        return ((members["hash"], members["class"]) for members in map(_members, _rows(batches)))
+        return ((members["unit"], members["class"]) for members in map(_members, _rows(batches)))
 
     spark = units.sparkSession
     with Scratch(spark) as scratch, ExitStack() as accepted:
@@ -109,7 +109,7 @@ def cluster(
                 else:
                     share /= 2
             history.append(log_likelihood(best.transitions))
-        classes = materialize(map_batches(best.blocks.select("members"), listed, "hash bigint, class int"))
+        classes = materialize(map_batches(best.blocks.select("members"), listed, "unit bigint, class int"))
     return Clustering(classes, best.shipped, best.transitions, history)
 
 
@@ -212,12 +212,13 @@ def _block(number: pa.Array, members: np.ndarray, contexts: pa.Array) -> pa.Tabl
 def _first_blocks(units: DataFrame, layout: Layout, n_classes: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("unit", "ascending"), ("ending", "ascending")])
-        unit, hashes, ending = (rows[name].to_numpy() for name in ("unit", "hash", "ending"))
+        unit, draw, ending = (rows[name].to_numpy() for name in ("unit", "draw", "ending"))
         classes = np.where(unit == 0, 0, 1 + ending % (n_classes - 1))
-        members = np.rec.fromarrays([unit, hashes, ending, classes, np.full(len(unit), -1)], _MEMBER)
+        members = np.rec.fromarrays([unit, draw, ending, classes, np.full(len(unit), -1)], _MEMBER)
         return _block(rows["block"][:1], members[run_starts(unit)], pa.array([united().packed()]))
 
-    return units.withColumn("block", F.col("unit") % layout.n_blocks).groupBy("block").applyInArrow(pack, _BLOCKS)
+    placed = units.selectExpr(f"unit % {layout.n_blocks} AS block", "unit", "int(hash % 65521) AS draw", "ending")
+    return placed.groupBy("block").applyInArrow(pack, _BLOCKS)
 
 
 class _Neighbours(NamedTuple):
@@ -263,11 +264,8 @@ def _evaluate(moved: DataFrame, neighbours: _Neighbours, layout: Layout, n_class
     def add_up(batches: Batches) -> Iterator[tuple]:
         totals = np.zeros((n_classes + N_ENDINGS) * n_classes, np.int64)
         for block in _rows(batches):
-            members, contexts = _members(block), unpacked(block["contexts"])
-            places, items, counts = contexts.where(contexts.items >= n_classes)
-            own = members["class"].astype(np.int64)[places]
-            np.add.at(totals, own * n_classes + np.where(items == 2 * n_classes, own, items - n_classes), counts)
-            np.add.at(totals, (n_classes + members["ending"].astype(np.int64)) * n_classes + members["class"], 1)
+            rows, classes, counts = unpacked(block["totals"])
+            totals[rows * n_classes + classes] += counts
         yield np.flatnonzero(totals), totals[totals > 0]
 
     moved, (now, was) = scratch.keep(moved), np.zeros((2, layout.n_shipped), np.int16)
@@ -275,7 +273,7 @@ def _evaluate(moved: DataFrame, neighbours: _Neighbours, layout: Layout, n_class
         units, new, old = unpacked(row["shipped"])
         now[units], was[units] = new - 1, old - 1
     blocks = scratch.keep(_updated(moved, neighbours, now, was, layout, n_classes))
-    partial = map_batches(blocks.select("members", "contexts"), add_up, "cell bigint, n bigint")
+    partial = map_batches(blocks.select("totals"), add_up, "cell bigint, n bigint")
     cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros((n_classes + N_ENDINGS, n_classes), np.int64)
     totals.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
@@ -316,7 +314,7 @@ def _updated(
         own = changes(Tally(places, sides & 1, counts).where(heard), now[others[heard]], was[others[heard]], False)
 
         telling = np.flatnonzero((members["class"] != members["was"])[places])
-        movers, others = members[places[telling]], others[telling]
+        movers, others = members.take(places[telling]), others[telling]
         starts = run_starts(others)
         seen = Tally(owners(np.diff(starts, append=len(others))), ~sides[telling] & 1, counts[telling])
         told = changes(seen, movers["class"], movers["was"], movers["unit"] == others)
@@ -329,7 +327,8 @@ def _updated(
         places, hashed = changed.units // layout.n_blocks, changed.units >= HASHED
         places[hashed] = np.searchsorted(_members(block)["unit"], changed.units[hashed])
         contexts = united(unpacked(block["contexts"]), changed._replace(units=places)).summed()
-        return block.drop_columns("contexts").append_column("contexts", pa.array([contexts.packed()]))
+        updated = block.drop_columns("contexts").append_column("contexts", pa.array([contexts.packed()]))
+        return updated.append_column("totals", pa.array([_totals(_members(block), contexts, n_classes).packed()]))
 
     def with_blocks(rows: DataFrame):
         return rows.groupBy("block").cogroup(blocks.toDF(*blocks.columns).groupBy("block"))
@@ -337,7 +336,15 @@ def _updated(
     frequent = map_batches(neighbours.frequent, of_frequent, MESSAGES)
     rare = with_blocks(neighbours.rare).applyInArrow(of_rare, MESSAGES)
     messages = frequent.union(relayed(rare, layout.n_blocks, layout.by_unit))
-    return with_blocks(messages).applyInArrow(gather, _BLOCKS)
+    return with_blocks(messages).applyInArrow(gather, f"{_BLOCKS}, totals binary")
+
+
+def _totals(members: np.ndarray, contexts: Tally, n_classes: int) -> Tally:
+    """A block's share of the class bigram counts and, in the rows below those, of each ending's words by class."""
+    classes, endings = (members[name].astype(np.int64) for name in ("class", "ending"))
+    own, items, counts = contexts._replace(units=classes[contexts.units]).summed()
+    following = Tally(own, np.where(items == 2 * n_classes, own, items - n_classes), counts).where(items >= n_classes)
+    return united(following, Tally(n_classes + endings, classes, np.ones_like(classes))).summed()
 
 
 def _move(state: _State, by_endings: bool, share: float, salt: int) -> DataFrame:
@@ -349,7 +356,7 @@ def _move(state: _State, by_endings: bool, share: float, salt: int) -> DataFrame
         for block in _rows(batches):
             members, contexts = _members(block).copy(), unpacked(block["contexts"])
             members["was"] = members["class"]
-            offered = (members["class"] > 0) & (scrambled(members["hash"] ^ salt) < share * 2**64)
+            offered = (members["class"] > 0) & (scrambled(members["draw"] ^ np.uint64(salt)) < share * 2**64)
             for chosen, items, counts in _rectangles(contexts, offered):
                 own, ending = members["class"][chosen].astype(np.int64), members["ending"][chosen]
                 gains = moves.of(own, items, counts)
@@ -359,7 +366,7 @@ def _move(state: _State, by_endings: bool, share: float, salt: int) -> DataFrame
                 members["class"][chosen] = np.where(best > 0, best, own)
             yield _block(block["block"], members, block["contexts"]).to_batches()[0].columns
 
-    return map_batches(state.blocks.drop("shipped"), propose, _BLOCKS)
+    return map_batches(state.blocks.drop("shipped", "totals"), propose, _BLOCKS)
 
 
 def _rectangles(contexts: Tally, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -47,6 +47,7 @@ from rookwork.sources.storage import Scratch, materialize, releasing_shuffles
 
 END = b""
 
+_WORDS = "word binary, n bigint, hash bigint, ending int"
 _ENDING_BYTES = 3
 _WORDS_PER_BLOCK = 1 << 15
 _TOKENS_PER_BLOCK = 1 << 20
@@ -118,8 +119,9 @@ def fit_class_model(docs: DataFrame, n_classes: int = 64, passes: int = 8, shipp
         n_words, n_tokens, n_single = words.selectExpr("count(*)", "coalesce(sum(n), 0)", "count_if(n = 1)").first()
         lexicon = _lexicon(words, shipped_words)
         layout = Layout(1 + max(n_words // _WORDS_PER_BLOCK, n_tokens // _TOKENS_PER_BLOCK), len(lexicon.hashes))
-        clustering = cluster(_units(words, lexicon), _bigrams(texts, lexicon, layout), layout, n_classes, passes)
-        vocabulary = materialize(words.join(clustering.classes, "hash").drop("hash"))
+        units = _units(words, lexicon)
+        clustering = cluster(units, _bigrams(texts, lexicon, layout), layout, n_classes, passes)
+        vocabulary = materialize(units.join(clustering.classes, "unit").drop("unit", "hash"))
     counted, types = vocabulary.groupBy("ending", "class").count().toArrow(), np.zeros((N_ENDINGS, n_classes), np.int64)
     types[counted["ending"].to_numpy(), counted["class"].to_numpy()] = counted["count"].to_numpy()
     votes = np.where(types[:, 1:].any(axis=1, keepdims=True), types, types.sum(axis=0))
@@ -207,7 +209,7 @@ def _counted_words(texts: DataFrame) -> DataFrame:
             yield *batch.columns, _hashes(data, bounds[:-1], bounds[1:] - len(PADDING)), endings(batch["word"])
 
     counted = map_batches(texts, count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return map_batches(counted, describe, "word binary, n bigint, hash bigint, ending int")
+    return map_batches(counted, describe, _WORDS)
 
 
 def _lexicon(words: DataFrame, shipped_words: int) -> Lexicon:
@@ -225,14 +227,14 @@ def _lexicon(words: DataFrame, shipped_words: int) -> Lexicon:
 
 
 def _units(words: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each word's `unit`, `hash` and `ending`. Only words with as high a count as one in the lexicon are looked up."""
+    """The words with their `unit`. Only those with as high a count as a word in the lexicon are looked up."""
 
     def look_up(batches: Batches) -> Iterator[tuple]:
-        return ((lexicon.units(batch["hash"].to_numpy()), *batch.columns) for batch in batches)
+        return ((*batch.columns, lexicon.units(batch["hash"].to_numpy())) for batch in batches)
 
-    frequent = (F.col("n") >= int(lexicon.counts[-1])) | (F.length("word") == 0)
-    found = map_batches(words.where(frequent).select("hash", "ending"), look_up, "unit bigint, hash bigint, ending int")
-    return found.union(words.where(~frequent).select("hash", "hash", "ending"))
+    frequent = (F.col("n") >= int(lexicon.counts[-1])) | (F.col("hash") == HASHED)
+    found = map_batches(words.where(frequent), look_up, f"{_WORDS}, unit bigint")
+    return found.union(words.where(~frequent).withColumn("unit", F.col("hash")))
 
 
 def _bigrams(texts: DataFrame, lexicon: Lexicon, layout: Layout) -> DataFrame:

@@ -75,7 +75,10 @@ class Tally(NamedTuple):
         """The stored form of entries in order of unit: bytes of equal weight lie together, and are compressed."""
         columns = np.diff(self.units, prepend=0), self.items, self.counts
         widths = [-(-int(column.max(initial=0)).bit_length() // 8) for column in columns]
-        planes = [(part >> 8 * byte).astype(np.uint8) for part, size in zip(columns, widths) for byte in range(size)]
+        planes = []
+        for column, width in zip(columns, widths):
+            narrow = column.astype(np.min_scalar_type(256**width - 1))
+            planes += [(narrow >> 8 * byte).astype(np.uint8) for byte in reversed(range(width))]
         return struct.pack(_HEADER, len(self.units), *widths) + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
@@ -100,11 +103,14 @@ def unpacked(stored: pa.Array | pa.ChunkedArray) -> Tally:
         return united()
     size, *widths = struct.unpack_from(_HEADER, piece := stored[0].as_py())
     data = pa.decompress(piece[struct.calcsize(_HEADER) :], size * sum(widths), "zstd", asbytes=True)
-    planes, columns = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), size)), np.zeros((3, size), "<i8")
-    for column, width in zip(columns, widths):
-        for byte in range(width):
-            column.view(np.uint8)[byte::8] = next(planes)
-    return Tally(np.cumsum(columns[0]), columns[1], columns[2])
+    planes, columns = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), size)), []
+    for width in widths:
+        column = np.zeros(size, np.min_scalar_type(256**width - 1))
+        for _ in range(width):
+            column <<= 8
+            column |= next(planes)
+        columns.append(column.astype(np.int64))
+    return Tally(np.cumsum(columns[0], out=columns[0]), *columns[1:])
 
 
 def relayed(messages: DataFrame, n_senders: int, send: Callable[[Tally], pa.RecordBatch]) -> DataFrame:
