@@ -9,10 +9,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookwork.functions.columns import double_literal, named, quoted
-from rookwork.operators.joins import lookup, with_group_stats
+from rookwork.functions.columns import double_literal, listed, named, quoted
+from rookwork.operators.joins import lookup
 from rookwork.operators.profiling import ColumnStats
 from rookwork.operators.ranking import with_position
+from rookwork.operators.scans import BLOCK_BITS
 
 # A deviation this small a share of the mean is rounding noise between values that are equal.
 _ROUNDING_NOISE = 1e-13
@@ -39,19 +40,26 @@ def standardize(rows: DataFrame, stats: dict[str, ColumnStats], if_constant: flo
     return _rescale(rows, {name: (s.mean, s.population_deviation) for name, s in stats.items()}, if_constant)
 
 
-def standardize_in_group(rows: DataFrame, group: Sequence[str], column: str, name: str, row_id: str = "*") -> DataFrame:
+def standardize_in_group(rows: DataFrame, group: Sequence[str], column: str, name: str, row_id: str) -> DataFrame:
     """Add the column less its group's mean, over the group's sample deviation.
 
-    The only row of a group keeps its value; in a larger group of equal values the result is null. Counting
-    the rows by their `row_id` lets the statistics read the same columns as the result, and so share its shuffles.
+    The only row of a group keeps its value; in a larger group of equal values the result is null. Groups are cut into
+    parts by their integer `row_id`, and the rows are computed and shuffled once, for the statistics and the join alike.
     """
-    value = quoted(column)
-    stats = named(_n=f"count({row_id})", _mean=f"avg({value})", _deviation=f"stddev_samp({value})")
+    value, whole = quoted(column), f"OVER (PARTITION BY {listed(group)})"
+    # A struct is never null, so the join adds no filter to one side that would keep it from sharing the shuffle.
+    part = f"struct({listed(group)}, shiftright({quoted(row_id)}, {BLOCK_BITS}) AS block) AS _part"
+    parted = rows.selectExpr("*", part).repartition("_part")
+    moments = named(n=f"count({quoted(row_id)})", mean=f"avg({value})", spread=f"var_pop({value})")
+    totals = named(_n=f"sum(n) {whole}", _mean=f"sum(n * mean) {whole} / sum(n) {whole}")
+    pooled = parted.groupBy("_part", *group).agg(*moments).select("*", *totals)
+    squares = f"sum(n * (spread + (mean - _mean) * (mean - _mean))) {whole}"
+    stats = pooled.selectExpr("_part", "_n", "_mean", f"sqrt(try_divide({squares}, _n - 1)) AS _deviation")
     standardized = F.expr(f"""CASE
         WHEN _n = 1 THEN {value}
         WHEN _deviation > {_ROUNDING_NOISE!r}D * abs(_mean) THEN ({value} - _mean) / _deviation
     END""")
-    return with_group_stats(rows, group, *stats).withColumn(name, standardized).drop("_n", "_mean", "_deviation")
+    return parted.join(stats, "_part", "left").withColumn(name, standardized).select(*rows.columns, name)
 
 
 def index_labels(rows: DataFrame, column: str, name: str = "label_index") -> DataFrame:

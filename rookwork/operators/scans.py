@@ -31,8 +31,8 @@ class Scan:
     window that the result covers, `{through}` the window up to and including the row, and `{last_by}`
     the aggregate that picks the row scanned last. Without a `summary`, blocks are summed up by window.
 
-    A fold that no single window can state first works out more terms, in `steps`. These may also use the
-    columns `{group}` that a window is partitioned by, and its `{order}`.
+    A fold that no single window can state first works out more terms, in `steps` and `summary_steps`. These may
+    also use the columns `{group}` that a window is partitioned by, and its `{order}`.
     """
 
     value: str
@@ -42,6 +42,7 @@ class Scan:
     backward: bool = False
     exclusive: bool = False
     steps: Sequence[dict[str, str]] = ()
+    summary_steps: Sequence[dict[str, str]] = ()
 
     def before(self) -> Scan:
         """The same fold, leaving out the row itself."""
@@ -116,28 +117,47 @@ def discounted(value: str, rate: float, until: str = "false", link: tuple[str, s
         raise ValueError(f"The discount rate must lie between 0 and 1, not {rate}.")
     span = 1 if rate == 0 else 2**62 if rate == 1 else max(1, int(math.log(_SMALLEST_WEIGHT, rate)))
     factor, per_chunk = double_literal(rate), double_literal(rate**span)
-    seed = f"'rows', 1L, 'closed', {until}, 'sum', double({value})"
+    fields = {"rows": "1L", "closed": until, "sum": f"double({value})"}
+    folded = {"rows": "{depth}", "closed": "{closings} > 0", "sum": "{sum}"}
     counts = {"depth": "coalesce(sum({v}.rows) OVER {through}, 0)", "closings": "count_if({v}.closed) OVER {through}"}
-    own, kept = "{v}.sum", ""
+    linked = f"coalesce(({{v}}.asks + {{offered}}) * pow({factor}, {{v}}.rows - 1), 0)"
+    own = f"({{v}}.sum + {linked})" if link else "{v}.sum"
+
+    # A summary needs only the result of its first row, where far values may simply underflow.
+    onward = "PARTITION BY {group} ORDER BY _order"
+    passed = {
+        "passed": f"sum({{v}}.rows) OVER ({onward} ROWS UNBOUNDED PRECEDING) - {{v}}.rows",
+        "open": f"count_if({{v}}.closed) OVER ({onward} ROWS UNBOUNDED PRECEDING) = int({{v}}.closed)",
+    }
+    reaching = f"sum(if({{open}}, {own} * pow({factor}, {{passed}}), 0))"
+    summary = {"rows": "sum({v}.rows)", "closed": "bool_or({v}.closed)", "sum": reaching}
     if link:
-        seed += f", 'asks', if({until}, NULL, double({link[0]})), 'offers', double({link[1]})"
-        counts["offered"] = "lag({v}.offers) OVER (PARTITION BY {group} ORDER BY {order})"
+        fields |= {"asks": f"if({until}, NULL, double({link[0]}))", "offers": f"double({link[1]})"}
+        folded |= {"asks": "if({closings} > 0, NULL, {asks})", "offers": "{v}.offers"}
         counts["asks"] = "first({v}.asks) OVER {through}"
-        own += f" + coalesce(({{v}}.asks + {{offered}}) * pow({factor}, {{v}}.rows - 1), 0)"
-        kept = ", 'asks', if({closings} > 0, NULL, {asks}), 'offers', {v}.offers"
-    open_rows, carried = "PARTITION BY {group}, {closings}", "0"
-    for back in (3, 2, 1):
-        chunk = f"({open_rows} ORDER BY {{chunk}} RANGE BETWEEN {back} PRECEDING AND {back} PRECEDING)"
-        carried = f"coalesce(sum({{term}}) OVER {chunk}, 0) + {per_chunk} * ({carried})"
+        counts["offered"] = "lag({v}.offers) OVER (PARTITION BY {group} ORDER BY {order})"
+        passed["offered"] = f"lead({{v}}.offers) OVER ({onward})"
+        summary["asks"] = "if(bool_or({v}.closed), NULL, max_by({v}.asks, _order))"
+        summary["offers"] = "min_by({v}.offers, _order)"
+
+    open_rows = "PARTITION BY {group}, {closings}"
+    # The three chunks are told apart by their remainders, so that their sums can share one frame.
+    earlier = f"({open_rows} ORDER BY {{chunk}} RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING)"
+    decays = f"array(1D, {per_chunk}, {per_chunk} * {per_chunk})"
+    carried = " + ".join(
+        f"{decays}[int(({{chunk}} + {2 - rest}) % 3)]"
+        f" * coalesce(sum(if({{chunk}} % 3 = {rest}, {{term}}, 0)) OVER {earlier}, 0)"
+        for rest in range(3)
+    )
+    weight = f"pow({factor}, {span - 1} - {{depth}} % {span})"
+    near = f"sum({{term}}) OVER ({open_rows}, {{chunk}} ORDER BY {{order}} ROWS UNBOUNDED PRECEDING)"
     steps = (
         counts,
-        {"chunk": f"{{depth}} div {span}", "weight": f"pow({factor}, {span - 1} - {{depth}} % {span})"},
-        {"term": f"({own}) * {{weight}}"},
-        {"near": f"sum({{term}}) OVER ({open_rows}, {{chunk}} ORDER BY {{order}} ROWS UNBOUNDED PRECEDING)"},
-        {"sum": f"{{near}} / {{weight}} + ({carried}) * ({per_chunk} / {{weight}})"},
+        {"chunk": f"{{depth}} div {span}", "weight": weight, "term": f"({own}) * {weight}"},
+        {"sum": f"{near} / {{weight}} + ({carried}) * ({per_chunk} / {{weight}})"},
     )
-    folded = f"named_struct('rows', {{depth}}, 'closed', {{closings}} > 0, 'sum', {{sum}}{kept})"
-    return Scan(f"named_struct({seed})", folded, None, "{v}.sum", backward=True, steps=steps)
+    templates = map(_struct, (fields, folded, summary))
+    return Scan(*templates, "{v}.sum", backward=True, steps=steps, summary_steps=[passed])
 
 
 def running(rows: DataFrame, key: Sequence[str], order: str, dense: bool = False, **scans: Scan) -> DataFrame:
@@ -189,29 +209,40 @@ def _sweep(
 
 
 def _folded(rows: DataFrame, group: list[str], scans: dict[str, Scan]) -> DataFrame:
-    columns, interim = {}, []
-    for number, (name, scan) in enumerate(scans.items()):
+    columns = {name: quoted(name) for name in rows.columns}
+    for name, scan in scans.items():
         order = f"_order {'DESC' if scan.backward else 'ASC'} NULLS FIRST"
         ordered = f"PARTITION BY {listed(group)} ORDER BY {order}"
         through = f"({ordered} ROWS UNBOUNDED PRECEDING)"
         frame = f"({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)" if scan.exclusive else through
-        terms = {"v": quoted(name), "frame": frame, "through": through, "group": listed(group), "order": order}
-        for step in scan.steps:
-            aliases = {term: f"_{term}_{number}" for term in step}
-            rows = rows.selectExpr("*", *(f"{sql.format(**terms)} AS {aliases[term]}" for term, sql in step.items()))
-            terms |= aliases
-            interim += aliases.values()
+        windows = {"frame": frame, "through": through, "group": listed(group), "order": order}
+        rows, terms = _with_terms(rows, name, scan.steps, **windows)
         window = scan.window.format(**terms)
-        columns[name] = F.expr(f"lag({window}) OVER ({ordered})" if scan.steps and scan.exclusive else window)
-    return rows.withColumns(columns).drop(*interim) if columns else rows
+        window = f"lag({window}) OVER ({ordered})" if scan.steps and scan.exclusive else window
+        columns[name] = f"{window} AS {quoted(name)}"
+    return rows.selectExpr(*columns.values())
 
 
 def _summarized(rows: DataFrame, group: list[str], scans: dict[str, Scan]) -> DataFrame:
-    by_window = {name: replace(scan, exclusive=False) for name, scan in scans.items() if scan.summary is None}
-    summaries = {
-        name: (scan.summary or "{last_by}({v}, _order)").format(
-            v=quoted(name), last_by="min_by" if scan.backward else "max_by"
-        )
-        for name, scan in scans.items()
-    }
-    return _folded(rows, group, by_window).groupBy(*group).agg(*named(**summaries))
+    if by_window := {name: replace(scan, exclusive=False) for name, scan in scans.items() if scan.summary is None}:
+        rows = _folded(rows, group, by_window)
+    summaries = {}
+    for name, scan in scans.items():
+        last_by = "min_by" if scan.backward else "max_by"
+        rows, terms = _with_terms(rows, name, scan.summary_steps, group=listed(group), last_by=last_by)
+        summaries[name] = (scan.summary or "{last_by}({v}, _order)").format(**terms)
+    return rows.groupBy(*group).agg(*named(**summaries))
+
+
+def _with_terms(rows: DataFrame, name: str, steps: Sequence[dict[str, str]], **terms: str) -> tuple[DataFrame, dict]:
+    """The rows with a column for each term of a scan's steps, and all that its templates can refer to."""
+    terms["v"] = quoted(name)
+    for step in steps:
+        aliases = {term: quoted(f"_{term}_of_{name}") for term in step}
+        rows = rows.selectExpr("*", *(f"{sql.format(**terms)} AS {aliases[term]}" for term, sql in step.items()))
+        terms |= aliases
+    return rows, terms
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return "struct(" + ", ".join(f"{sql} AS {quoted(name)}" for name, sql in fields.items()) + ")"

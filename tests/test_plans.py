@@ -19,6 +19,7 @@ def test_returns_keep_no_copy_of_the_steps_and_shuffle_them_into_blocks_once(spa
     trajectories.ppo_clipped_loss(spark, small_dir)
     assert set(shared.iterdir()) == before
     assert sum("_block_0" in columns and n_rows > 1000 for columns, n_rows, _ in moved) == 1
+    assert sum(n_rows > 1000 for _, n_rows, _ in moved) <= 3
 
 
 def test_exploration_shuffles_only_the_runs_of_its_agents(spark, small_dir):
