@@ -31,6 +31,9 @@ def test_patterns_equal_plain_regular_expressions(spark, tmp_path):
     rows += [(300, "é token=abcdefgh " * 20_000), (301, "f" * 300_000)]
     report = queries.secret_scan(spark, land_corpus(tmp_path, rows))
     assert_same_rows(report.drop("spans"), [(doc_id, *plain_report(text or "")) for doc_id, text in rows])
+    for row in report.collect():
+        by_pattern = ",".join(span for span in row.spans.split(",") if not span.startswith("literal:"))
+        assert hashlib.sha256(by_pattern.encode()).hexdigest() == row.base_sha256
 
 
 @pytest.mark.parametrize(

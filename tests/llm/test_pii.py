@@ -105,3 +105,9 @@ def test_redaction_covers_very_long_texts_with_many_findings(spark):
     texts |= {text: text for text in ("7" * 300_000 + "@", "1 " * 150_000, "")}
     redacted = pii.redact_personal_data(documents(spark, enumerate(texts))).select("doc_id", "text")
     assert_same_rows(redacted, enumerate(texts.values()))
+
+
+def test_the_report_lists_added_kinds_between_the_common_ones_even_beside_doubting_words(spark, tmp_path):
+    rows = [(1, "😀 version 10.0.0.1, ssn 123-45-6789, a@b.test"), (2, None)]
+    report = queries.personal_data_scan(spark, land_corpus(tmp_path, rows))
+    assert_same_rows(report.select("doc_id", "spans"), [(1, "ip:10:18,ssn:24:35,email:37:45"), (2, "")])

@@ -6,10 +6,10 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from rookwork.llm import simhash
+from rookwork.llm import queries, simhash
 from rookwork.llm.components import connected_components
 from rookwork.sources.storage import Scratch
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, land_corpus, prose
 from tests.support import assert_same_rows, frame
 
 
@@ -68,3 +68,9 @@ def test_components_follow_long_chains(spark):
     links = [(node + 1, node) for node in range(40)] + [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     found = connected_components(frame(spark, "node bigint, root bigint", links), Scratch(spark))
     assert_same_rows(found, [(node, 0) for node in range(1, 41)] + [(node, 100) for node in range(101, 160)])
+
+
+def test_the_report_writes_fingerprints_as_sixteen_unsigned_hex_digits(spark, tmp_path):
+    rows = [(0, None), *((i, f"word {i}") for i in range(1, 60))]
+    report = queries.simhash_groups(spark, land_corpus(tmp_path, rows))
+    assert_same_rows(report, [(i, f"{plain_fingerprint(text) % 2**64:016x}", i) for i, text in rows])
