@@ -23,7 +23,8 @@ def load_folder(spark: SparkSession, source: str, warehouse: str, manifest: str
     """Load what is new in a folder of PGN files into a warehouse; return what became of each game so far.
 
     Run it again whenever files arrive or grow. Only those are read, a game that was cut off is judged again once it is
-    whole, and no game is loaded twice. `manifest` is a CSV file with the `tournament_url` of each `file_name`.
+    whole, and no game is loaded twice. Other refusals stand, so load the players first.
+    `manifest` is a CSV file with the `tournament_url` of each `file_name`.
     """
     target = Warehouse.existing(spark, warehouse)
     landing = landing_of(target)
