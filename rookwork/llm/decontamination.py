@@ -1,17 +1,17 @@
 """Finding benchmark text in a training corpus with suffix arrays.
 
 Each task builds a suffix array over the words of one shard of the corpus at a time, and binary-searches every suffix
-of every test item in it. The search needs no shuffle. The benchmark is sent to the tasks in blocks of bounded size,
-and each block is one pass over the corpus.
+of every test item in it, a block of items at a time. The search needs no shuffle. Up to 128 MB of benchmark are sent to
+the tasks, so the corpus is scanned and indexed once; what a larger benchmark has beyond that takes further passes.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from rookwork.llm.batches import Words, offsets, owners, per_text, ranges, run_starts, split_words
+from rookwork.llm.batches import (
+    Batches,
+    Words,
+    map_batches,
+    offsets,
+    owners,
+    per_text,
+    ranges,
+    run_starts,
+    shards,
+    split_words,
+)
 from rookwork.llm.corpus import doc_key, text_bytes, without
 from rookwork.llm.spans import merged, total_length
 from rookwork.llm.suffixes import bisect, common_length, suffix_array
@@ -31,6 +42,7 @@ from rookwork.sources.storage import Scratch, materialize
 
 WINDOW = 10
 BLOCK_BYTES = 1 << 22
+PASS_BYTES = 1 << 27
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _MATCH_FIELDS = ("start", "end", "item_id", "item_start")
@@ -38,17 +50,22 @@ _OCCURRENCES_AT_ONCE = 1 << 20
 
 
 def find_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    block_bytes: int = BLOCK_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Each document's `n_words`, and where it repeats the benchmark's items word for word.
 
     `matches` lists the maximal matches of at least `window` words, or of a whole item that has fewer: the document's
-    words `start` to `end` equal those of `item_id` from `item_start`. `partial` lists shorter matches that are the
-    longest of their item in the document's shard. A null text has no words, and an item without words matches nothing.
+    words `start` to `end` equal those of `item_id` from `item_start`. A null text has no words, and an item without
+    words matches nothing. A task holds `pass_bytes` of items and searches `block_bytes` at once; neither changes the
+    result.
     """
     scratch = Scratch(docs.sparkSession)
-    found = (scratch.keep(_search(docs, block, window)) for block in _blocks(benchmark, block_bytes))
-    return reduce(_add_block, found).withColumn("doc_id", F.col("key.doc_id"))
+    found = (scratch.keep(_search(docs, blocks, window)) for blocks in _passes(benchmark, block_bytes, pass_bytes))
+    return reduce(_add_pass, found).withColumn("doc_id", F.col("key.doc_id"))
 
 
 def contamination(found: DataFrame) -> DataFrame:
@@ -61,24 +78,48 @@ def contamination(found: DataFrame) -> DataFrame:
     return found.withColumns({"n_hit": n_hit, "items": items, "contaminated": F.size("matches") > 0})
 
 
-def longest_matches(found: DataFrame) -> DataFrame:
-    """From the result of `find_matches`, each item's longest verbatim match in the corpus and one place that has it."""
-    spans = found.select("doc_id", F.inline(F.concat("matches", "partial")))
-    ranked = F.struct((F.col("start") - F.col("end")).alias("shortness"), "doc_id", "start", "item_start")
-    best = spans.groupBy("item_id").agg(F.min(ranked).alias("best"))
-    return best.selectExpr("item_id", "-best.shortness AS n_words", "best.item_start", "best.doc_id", "best.start")
+def longest_matches(
+    docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
+    """Each item's longest verbatim match, however short: `n_words` from `item_start`, and a `doc_id` and `start`.
+
+    Of several places that tie, any one is given. An item that shares no word with the corpus has no row. A task
+    reports an item again only when a later shard has a longer match.
+    """
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    schema = f"item_id {id_type}, n_words int, item_start int, doc_id bigint, start int"
+
+    def one_pass(blocks: Sequence[_Items]) -> DataFrame:
+        def records(batches: Batches) -> Iterator[tuple]:
+            so_far = [np.zeros(len(block.ids), np.int64) for block in blocks]
+            for shard in shards(batches):
+                index = _Index(shard["text"])
+                for block, lengths in zip(blocks, so_far):
+                    found = _Search(index, block, WINDOW).longest()
+                    doc, start, length, item, item_start = np.stack(found)[:, found.length > lengths[found.item]]
+                    lengths[item] = length
+                    yield block.ids.take(item), length, item_start, shard["doc_id"].take(doc), start
+
+        return map_batches(docs.select("doc_id", text_bytes()), records, schema)
+
+    found = union_all([materialize(one_pass(blocks)) for blocks in _passes(benchmark, block_bytes, pass_bytes)])
+    return found.groupBy("item_id").agg(F.max(F.struct(*found.columns[1:])).alias("best")).select("item_id", "best.*")
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    block_bytes: int = BLOCK_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """The documents in which `find_matches` finds no item.
 
-    The first block of the benchmark is a filter on the scan. Only matches of further blocks have to be joined back.
+    The first pass is a filter on the scan. Only matches of further passes have to be joined back.
     """
-    blocks = _blocks(benchmark, block_bytes)
-    clean = docs.where(F.size(_findings(next(blocks), window)["matches"]) == 0)
-    rejected = [materialize(_search(docs, block, window).where("size(matches) > 0").select("key")) for block in blocks]
+    passes = _passes(benchmark, block_bytes, pass_bytes)
+    clean = docs.where(F.size(_findings(next(passes), window)["matches"]) == 0)
+    rejected = [materialize(_search(docs, more, window).where("size(matches) > 0").select("key")) for more in passes]
     return without(clean, union_all(rejected)) if rejected else clean
 
 
@@ -87,6 +128,23 @@ class _Items(NamedTuple):
     words: Words
 
 
+class _Matches(NamedTuple):
+    """`length` words of a shard's document `doc` from `start` equal those of a block's `item` from `item_start`."""
+
+    doc: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    item: np.ndarray
+    item_start: np.ndarray
+
+
+def _passes(benchmark: DataFrame, block_bytes: int, pass_bytes: int) -> Iterator[list[_Items]]:
+    """The blocks that each pass over the corpus searches for; at least one pass."""
+    blocks = _blocks(benchmark, block_bytes)
+    while some := list(islice(blocks, max(pass_bytes // block_bytes, 1))):
+        yield some
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     """The items in blocks that hold at most `block_bytes`, or a single longer item; at least one block."""
     id_type = to_arrow_type(benchmark.schema["item_id"].dataType)
@@ -106,56 +164,72 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     yield block(items)
 
 
-def _findings(block: _Items, window: int) -> Column:
-    id_type = from_arrow_type(block.ids.type).simpleString()
+def _findings(blocks: Sequence[_Items], window: int) -> Column:
+    def search(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        index = _Index(texts)
+        found = [_Search(index, block, window).maximal() for block in blocks]
+        item_ids = pa.concat_arrays([block.ids.take(matches.item) for block, matches in zip(blocks, found)])
+        doc, start, length, _, item_start = map(np.concatenate, zip(*found))
+        matches = pa.StructArray.from_arrays([start, start + length, item_ids, item_start], _MATCH_FIELDS)
+        bounds = offsets(np.bincount(doc, minlength=len(texts))).astype(np.int32)
+        return index.counts, pa.ListArray.from_arrays(bounds, matches.take(np.lexsort((length, start, doc))))
+
+    id_type = from_arrow_type(blocks[0].ids.type).simpleString()
     listed = f"array<struct<start int, end int, item_id {id_type}, item_start int>>"
-    schema = f"n_words bigint, matches {listed}, partial {listed}"
-    return per_text(text_bytes(), lambda texts: _Search(texts, block, window).results(), schema)
+    return per_text(text_bytes(), search, f"n_words bigint, matches {listed}")
 
 
-def _search(docs: DataFrame, block: _Items, window: int) -> DataFrame:
-    return docs.select(doc_key(), _findings(block, window).alias("found")).select("key", "found.*")
+def _search(docs: DataFrame, blocks: Sequence[_Items], window: int) -> DataFrame:
+    return docs.select(doc_key(), _findings(blocks, window).alias("found")).select("key", "found.*")
 
 
-def _add_block(found: DataFrame, more: DataFrame) -> DataFrame:
-    lists = ("matches", "partial")
-    hits = more.where("size(matches) + size(partial) > 0").groupBy("key")
-    hits = hits.agg(*(F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in lists))
-    both = {name: F.coalesce(F.sort_array(F.concat(name, f"more_{name}")), name) for name in lists}
-    return lookup(found, hits, ["key"]).withColumns(both).select(*found.columns)
+def _add_pass(found: DataFrame, more: DataFrame) -> DataFrame:
+    hits = more.where("size(matches) > 0").groupBy("key").agg(F.first("matches").alias("more"))
+    both = F.coalesce(F.sort_array(F.concat("matches", "more")), "matches")
+    return lookup(found, hits, ["key"]).withColumn("matches", both).select(*found.columns)
 
 
-class _Search:
-    """All suffixes of a block of items, searched in the suffix array of one shard."""
+class _Index:
+    """The suffix array over the words of one shard, in which each document ends in a symbol of its own."""
 
-    def __init__(self, texts: pa.Array, items: _Items, window: int) -> None:
+    def __init__(self, texts: pa.Array) -> None:
         words = split_words(texts, _SEPARATORS, lower=True)
-        self.counts, self.item_ids = words.counts, items.ids
-        self.doc_starts, self.item_starts = offsets(words.counts + 1), offsets(items.words.counts + 1)
-        # Each document ends in a symbol of its own. An item's end, and a word that the shard lacks, is -1.
+        self.vocabulary, self.counts, self.doc_starts = words.vocabulary, words.counts, offsets(words.counts + 1)
         self.text = words.closed_by(len(words.vocabulary) + np.arange(len(texts)))
-        known = pc.index_in(items.words.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
-        self.pattern = np.append(known, -1)[items.words.closed_by(-1)]
         self.order = suffix_array(self.text)
 
-        self.starts = np.flatnonzero(self.pattern >= 0)
-        self.item = owners(items.words.counts + 1)[self.starts]
-        self.needed = np.minimum(items.words.counts[self.item], window)
-        self.depth = np.minimum(self.item_starts[self.item + 1] - 1 - self.starts, window)
-        self.rank = bisect(self.text, self.order, self.pattern, self.starts, self.depth)
 
-    def results(self) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """For each document its number of words, its maximal matches, and its partial ones."""
+class _Search:
+    """All suffixes of a block of items, searched in the index of one shard."""
+
+    def __init__(self, index: _Index, items: _Items, window: int) -> None:
+        self.text, self.order, self.doc_starts = index.text, index.order, index.doc_starts
+        self.item_starts = offsets(items.words.counts + 1)
+        # An item's end, and a word that the shard lacks, is -1.
+        known = pc.index_in(items.words.vocabulary, index.vocabulary).fill_null(-1).to_numpy()
+        self.pattern = np.append(known, -1)[items.words.closed_by(-1)]
+
+        self.starts = np.flatnonzero(self.pattern >= 0)
+        item = owners(items.words.counts + 1)[self.starts]
+        self.needed = np.minimum(items.words.counts[item], window)
+        depth = np.minimum(self.item_starts[item + 1] - 1 - self.starts, window)
+        self.rank = bisect(self.text, self.order, self.pattern, self.starts, depth)
         neighbours = [self.order[np.clip(self.rank + side, 0, len(self.order) - 1)] for side in (-1, 0)]
-        below, above = (common_length(self.text, here, self.pattern, self.starts, self.depth) for here in neighbours)
-        length, place = np.maximum(below, above), np.where(below > above, *neighbours)
-        by_length = np.lexsort((-length, self.item))
-        best = by_length[run_starts(self.item[by_length])]
-        best = best[length[best] < self.needed[best]]
-        whole = self._maximal_matches(np.flatnonzero(length == self.needed))
-        return self.counts, self._listed(*whole), self._listed(place[best], self.starts[best], length[best])
-
-    def _maximal_matches(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        below, above = (common_length(self.text, here, self.pattern, self.starts, depth) for here in neighbours)
+        self.length, self.place = np.maximum(below, above), np.where(below > above, *neighbours)
+
+    def maximal(self) -> _Matches:
+        """Every match of at least a window that cannot be extended."""
+        return self._located(*self._chained(np.flatnonzero(self.length == self.needed)))
+
+    def longest(self) -> _Matches:
+        """One longest match of each item that shares a word with the shard."""
+        chained = self._chained(np.flatnonzero(self.length == self.needed))
+        found = self._located(*map(np.concatenate, zip(chained, (self.place, self.starts, self.length))))
+        by_length = np.lexsort((-found.length, found.item))
+        return _Matches(*np.stack(found)[:, by_length[run_starts(found.item[by_length])]])
+
+    def _chained(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chain all occurrences of the found windows; return places in text and pattern, and lengths.
 
         A match runs from an occurrence that cannot be extended to the left, to the next one on its diagonal that
@@ -173,11 +247,7 @@ class _Search:
         (there, diagonal), (end, _) = (ends[:, np.lexsort(ends)] for ends in map(np.hstack, (opening, closing)))
         return there + diagonal, there, end - there
 
-    def _listed(self, here: np.ndarray, there: np.ndarray, length: np.ndarray) -> pa.Array:
-        order = np.lexsort((there, length, here))
-        here, there, length = here[order], there[order], length[order]
-        start = here - self.doc_starts[np.searchsorted(self.doc_starts, here, "right") - 1]
+    def _located(self, here: np.ndarray, there: np.ndarray, length: np.ndarray) -> _Matches:
+        doc = np.searchsorted(self.doc_starts, here, "right") - 1
         item = np.searchsorted(self.item_starts, there, "right") - 1
-        fields = [start, start + length, self.item_ids.take(item), there - self.item_starts[item]]
-        bounds = np.searchsorted(here, self.doc_starts).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, _MATCH_FIELDS))
+        return _Matches(doc, here - self.doc_starts[doc], length, item, there - self.item_starts[item])

@@ -15,6 +15,7 @@ ROWS = ODD_ROWS + [(i, " ".join(RNG.choices(["a", "B,", "é", "c_d"], k=RNG.rand
 ROWS += [(50, "a " * 30)]
 ITEMS = [(i, "-".join(RNG.choices(["A", "b", "é", "c", "d"], k=RNG.randint(3, 12)))) for i in range(14)]
 ITEMS += [(20, "a " * 9), (21, "TWO texts"), (21, "TWO texts"), (22, "..."), (23, None), (24, "id with"), (None, "one")]
+ITEMS += [(25, "b " + "a " * 25)]
 
 
 def words(text):
@@ -28,9 +29,10 @@ def maximal_matches(doc, item):
                 yield here, len(commonprefix([doc[here:], item[there:]])), there
 
 
-@pytest.mark.parametrize("block_bytes", [100, 1 << 20])
-def test_matches_equal_a_plain_search_however_the_benchmark_is_divided(spark, block_bytes):
-    found = decontamination.find_matches(documents(spark, ROWS), frame(spark, BENCHMARK, ITEMS), 4, block_bytes)
+@pytest.mark.parametrize("sizes", [(30, 1 << 20), (50, 150), (1 << 20, 1 << 20)])
+def test_matches_equal_a_plain_search_however_the_benchmark_is_divided(spark, sizes):
+    docs, benchmark = documents(spark, ROWS), frame(spark, BENCHMARK, ITEMS)
+    found = decontamination.find_matches(docs, benchmark, 4, *sizes)
     expected, longest = [], {}
     for doc_id, text in ROWS:
         spans = set()
@@ -45,7 +47,11 @@ def test_matches_equal_a_plain_search_however_the_benchmark_is_divided(spark, bl
     report = decontamination.contamination(found).collect()
     actual = [(r.doc_id, r.n_words, tuples(set(r.matches)), r.n_hit, r["items"], r.contaminated) for r in report]
     assert_same_rows(actual, expected)
-    assert_same_rows(decontamination.longest_matches(found).select("item_id", "n_words"), longest.items())
+    best = decontamination.longest_matches(docs, benchmark, *sizes).collect()
+    assert_same_rows([(row.item_id, row.n_words) for row in best], longest.items())
+    for row in best:
+        quoted = words(dict(ITEMS)[row.item_id])[row.item_start :][: row.n_words]
+        assert quoted in [words(text)[row.start :][: row.n_words] for doc_id, text in ROWS if doc_id == row.doc_id]
 
 
 def test_ten_shared_words_remove_a_document_and_nine_do_not(spark):
@@ -56,12 +62,14 @@ def test_ten_shared_words_remove_a_document_and_nine_do_not(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4]
 
 
-@pytest.mark.parametrize("block_bytes", [1, 1000])
-def test_documents_go_for_an_item_of_any_block_and_one_block_needs_no_join(spark, block_bytes):
-    benchmark = frame(spark, BENCHMARK, [(1, "one id"), (2, "row twice"), (3, "without an id")])
-    kept = decontamination.decontaminate(documents(spark, ODD_ROWS), benchmark, block_bytes=block_bytes)
+@pytest.mark.parametrize("n_passes", [1, 3])
+def test_documents_go_for_an_item_of_any_of_ten_blocks_and_one_pass_needs_no_join(spark, n_passes):
+    absent = [(0, "no such words")] * 7
+    benchmark = frame(spark, BENCHMARK, [(1, "one id"), *absent, (2, "row twice"), (3, "without an id")])
+    sizes = {"block_bytes": 1, "pass_bytes": 12 // n_passes}
+    kept = decontamination.decontaminate(documents(spark, ODD_ROWS), benchmark, **sizes)
     assert_same_rows(kept.select("doc_id"), zip([9001, 9002, 9003, 9005, -7]))
-    assert ("Join" in final_plan(kept)) == (block_bytes == 1)
+    assert ("Join" in final_plan(kept)) == (n_passes > 1)
 
 
 def test_an_empty_benchmark_removes_nothing(spark):
