@@ -3,12 +3,14 @@
 Each language has a Bloom filter of the n-grams that are typical of it. The filters share their hash functions and are
 stored side by side, a bit per language in every slot, so three reads give the bitmask of all languages that contain an
 n-gram. Counting each language's bits over a text, less the false positives to be expected, decides.
+
+Tasks are sent the filters of a bounded group of languages. Any further groups are scored in turn, a pass each.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -20,13 +22,15 @@ from pyspark.sql import functions as F
 
 from rookwork.llm.batches import MULTIPLIER, Batches, map_batches, offsets, per_text, scrambled, shards
 from rookwork.llm.corpus import text_bytes
-from rookwork.sources.storage import Scratch
+from rookwork.operators.joins import lookup
+from rookwork.operators.ranking import with_position
+from rookwork.sources.storage import Scratch, materialize
 
 UNDETERMINED = "und"
 ORDERS = (1, 3, 5)
 MIN_SCORE = 0.4
-# Each language takes 256 KiB, so the model that is sent to the tasks never exceeds 128 MiB.
-MAX_LANGUAGES = 512
+# Each language takes 256 KiB, so the group that is sent to the tasks never exceeds 128 MiB.
+GROUP_SIZE = 512
 
 _SLOT_BITS = 21
 _SLOTS = 1 << _SLOT_BITS
@@ -36,21 +40,30 @@ _COUNTING_BYTES = 1 << 21
 
 
 class LanguageFilters(NamedTuple):
-    """Bit `i % 8` of `slices[i // 8, slot]` is that slot of the filter of `languages[i]`."""
+    """Bit `i % 8` of `slices[i // 8, slot]` is that slot of the filter of `languages[i]`.
+
+    If more languages were learned than one group holds, `next_group` loads the filters that follow.
+    """
 
     languages: list[str]
     slices: np.ndarray
     false_positive_rates: np.ndarray
     orders: Sequence[int]
+    next_group: Callable[[], LanguageFilters] | None = None
 
 
 def fit_filters(
-    labelled: DataFrame, orders: Sequence[int] = ORDERS, min_share: float = 2e-6, contrast: float = 4.0
+    labelled: DataFrame,
+    orders: Sequence[int] = ORDERS,
+    min_share: float = 2e-6,
+    contrast: float = 4.0,
+    group_size: int = GROUP_SIZE,
 ) -> LanguageFilters:
     """Learn the filters from the whole `text` of every row that has a `lang`.
 
     An n-gram is typical of a language if it makes up `min_share` of the language's n-grams, and no other language
     uses it `contrast` times as often. This keeps out foreign quotations and wrong labels, and bounds a filter's load.
+    There may be any number of languages; `group_size` bounds a task's memory, not the result.
     """
     grams = _Grams(orders)
 
@@ -65,16 +78,20 @@ def fit_filters(
     parts = map_batches(texts, count, "lang string, gram bigint, n bigint")
     with Scratch(labelled.sparkSession) as scratch:
         counts = scratch.keep(parts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        by_size = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang")
-        totals = dict(by_size.take(MAX_LANGUAGES + 1))
-        if len(totals) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-        number = F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("lang")).cast("int") - 1
-        share = F.col("n") / F.lit(list(totals.values())).cast("array<bigint>")[number]
-        frequent = counts.where(share >= min_share).select(number.alias("number"), "gram", share.alias("share"))
+        totals = scratch.keep(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+        languages = materialize(with_position(totals, [F.desc("total"), "lang"], "number", 0, scratch))
+        shares = lookup(counts, languages, ["lang"], "inner").selectExpr("number", "gram", "n / total AS share")
+        frequent = shares.where(F.col("share") >= min_share)
         rivalled = frequent.withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
-        words = _filter_words(rivalled.where(F.col("share") * contrast >= F.col("highest")))
-    return _sliced(list(totals), words, orders)
+        words = materialize(_filter_words(rivalled.where(F.col("share") * contrast >= F.col("highest"))))
+
+    def group(first: int) -> LanguageFilters:
+        named = sorted(languages.where(F.col("number").between(first, first + group_size))["number", "lang"].collect())
+        own = words.withColumn("number", F.col("number") - first).where(F.col("number").between(0, group_size - 1))
+        filters = _sliced([lang for _, lang in named[:group_size]], own.toArrow(), orders)
+        return filters._replace(next_group=partial(group, first + group_size)) if named[group_size:] else filters
+
+    return group(0)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -83,17 +100,22 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     Only `text` is read. A tie goes to the language with the most training text. A null text or one without a letter
     is `und` with score 0, as is every text if no language was learned.
     """
-    prediction = _prediction(filters)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    predicted = _with_prediction(docs, filters, "lang_pred")
+    return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
 
 
 def filter_languages(
     docs: DataFrame, filters: LanguageFilters, wanted: Sequence[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The documents identified with at least `min_score` as a wanted language, by default as any that was learned."""
-    prediction = _prediction(filters)
-    accepted = [lang for lang in (filters.languages if wanted is None else wanted) if lang != UNDETERMINED]
-    return docs.where(prediction["lang_pred"].isin(accepted) & (prediction["score"] >= min_score))
+    """The documents identified with at least `min_score` as a wanted language, by default as any that was learned.
+
+    `lang` becomes the identified language, which fills in a missing label and corrects a wrong one.
+    """
+    found = F.col("lang.lang_pred")
+    accepted = (found != UNDETERMINED) & (F.col("lang.score") >= min_score)
+    if wanted is not None:
+        accepted &= found.isin(list(wanted))
+    return _with_prediction(docs, filters, "lang").where(accepted).withColumn("lang", found)
 
 
 class _Grams:
@@ -131,12 +153,12 @@ class _Grams:
         return counts.field("values").to_numpy(), counts.field("counts").to_numpy()
 
 
-def _filter_words(members: DataFrame) -> pa.Table:
+def _filter_words(members: DataFrame) -> DataFrame:
     """The non-zero 64-bit words of the filters: at most `_SLOTS / 64` rows for each language."""
     probes = [F.shiftrightunsigned("gram", _SLOT_BITS * probe).bitwiseAND(_SLOTS - 1) for probe in range(_PROBES)]
     slots = members.select("number", F.explode(F.array(*probes).cast("array<int>")).alias("slot"))
     words = slots.groupBy("number", F.shiftright("slot", 6).alias("word"))
-    return words.agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits")).toArrow()
+    return words.agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits"))
 
 
 def _sliced(languages: list[str], words: pa.Table, orders: Sequence[int]) -> LanguageFilters:
@@ -149,8 +171,19 @@ def _sliced(languages: list[str], words: pa.Table, orders: Sequence[int]) -> Lan
     return LanguageFilters(languages, slices, fill**_PROBES, orders)
 
 
+def _with_prediction(docs: DataFrame, filters: LanguageFilters, name: str) -> DataFrame:
+    """The documents with the best `lang_pred` and `score` of all groups in a struct; an earlier group wins a tie."""
+    best = _prediction(filters)
+    while filters.next_group:
+        docs, filters = materialize(docs.withColumn(name, best)), filters.next_group()
+        rival = _prediction(filters)
+        best = F.when(rival["score"] > F.col(name)["score"], rival).otherwise(F.col(name))
+    # Without the generator, a filter on the prediction would be pushed below it and score every text twice.
+    return docs.withColumn(name, F.explode(F.array(best)))
+
+
 def _prediction(filters: LanguageFilters) -> Column:
-    predict = partial(_predict, filters=filters, grams=_Grams(filters.orders))
+    predict = partial(_predict, filters=filters._replace(next_group=None), grams=_Grams(filters.orders))
     return per_text(text_bytes(), predict, "lang_pred string, score double", _SHARD_BYTES)
 
 

@@ -53,9 +53,17 @@ def test_scores_equal_those_of_exact_sets_of_grams(spark, filters):
     assert_same_rows(found, expected, tolerance=1e-4)
 
 
-def test_a_tie_goes_to_the_language_with_the_most_training_text(spark):
+@pytest.mark.parametrize("group_size", [1, 2])
+def test_a_tie_goes_to_the_language_with_the_most_training_text(spark, group_size):
     twins = documents(spark, [(1, "same words", "a"), (2, "same words", "b"), (3, "same words", "b")])
-    assert {row.lang_pred for row in language.identify_language(twins, language.fit_filters(twins)).collect()} == {"b"}
+    found = language.identify_language(twins, language.fit_filters(twins, group_size=group_size))
+    assert {row.lang_pred for row in found.collect()} == {"b"}
+
+
+def test_groups_of_languages_scored_in_turn_give_the_same_result(spark, filters):
+    docs = documents(spark, TRAINING)
+    in_turn = language.identify_language(docs, language.fit_filters(docs, group_size=2))
+    assert_same_rows(in_turn, language.identify_language(docs, filters))
 
 
 def test_only_the_whole_text_decides(spark, filters):
@@ -69,7 +77,7 @@ def test_only_the_whole_text_decides(spark, filters):
 
 def test_unknown_and_unwanted_languages_are_rejected(spark, filters):
     docs = documents(spark, [(1, prose(RNG, 30)), (2, prose(RNG, 30, "east")), (3, "αβγ δεζ ηθι"), (4, None)])
-    assert_same_rows(language.filter_languages(docs, filters).select("doc_id"), [(1,), (2,)])
+    assert_same_rows(language.filter_languages(docs, filters).select("doc_id", "lang"), [(1, "north"), (2, "east")])
     assert_same_rows(language.filter_languages(docs, filters, ["east"]).select("doc_id"), [(2,)])
 
 
@@ -83,8 +91,8 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark, filters):
     assert language.identify_language(docs, noisy._replace(false_positive_rates=rates)).first().lang_pred == "north"
 
 
-def test_more_languages_than_one_slice_holds(spark):
-    rows = [(i, " ".join(chr(0x4E00 + 3 * i + RNG.randrange(3)) for _ in range(50)), f"l{i}") for i in range(19)]
+def test_more_languages_than_one_slice_or_one_group_holds(spark):
+    rows = [(i, " ".join(chr(0x4E00 + 3 * i + RNG.randrange(3)) for _ in range(50)), f"l{i}") for i in range(513)]
     docs = documents(spark, rows)
     found = language.identify_language(docs, language.fit_filters(docs))
     assert all(row.lang == row.lang_pred for row in found.collect())
