@@ -3,7 +3,8 @@
 These rules hold for every operator of the package:
 
 - A document's `key` is its id with a hash of its text, so ids may be null or shared. Keys order the corpus, null
-  ids first. Rows that repeat both id and text are each counted, and all get the same result.
+  ids first. Rows that repeat both id and text are each counted, and all get the same result. The operators that
+  delete only later copies of a passage therefore take them as one document, since none of them is the earlier.
 - Other columns pass through the operators that return documents, whatever their names. One that is named like a
   result column is replaced by it.
 - A text of any length is processed whole. An empty table gives an empty result with the usual columns.

@@ -5,6 +5,8 @@ Winnowing (Schleimer et al. 2003) selects the smallest line hash of every such w
 copies of a run are sure to share one. Positions are joined on their fingerprint, and each match is extended backwards
 and forwards. Positions are never paired with each other: every extension is compared with the earliest position that
 has the same one, which an aggregate finds however common the line is. Overlapping extensions form the maximal runs.
+
+Extensions must agree in each line's size and in a second, independent hash too: among 10^11 lines, 64 bits collide.
 """
 
 from __future__ import annotations
@@ -68,6 +70,10 @@ def _lines() -> Column:
     return F.split("text", "\n", -1)
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(line)
+
+
 class _Windows(NamedTuple):
     """The windows of at most `width` lines that count as a run. Overlapping, they cover every longer run."""
 
@@ -82,8 +88,8 @@ class _Windows(NamedTuple):
         """Each selected line's hash as `fingerprint`, with the lines `around` it that a window can reach."""
 
         def described(line: Column, number: Column) -> Column:
-            fields = F.xxhash64(line).alias("hash"), number.alias("number"), F.octet_length(line).alias("size")
-            return F.when(line.rlike(r"\S"), F.struct(*fields))
+            fields = _line_hash(line).alias("hash"), number.alias("number"), F.octet_length(line).alias("size")
+            return F.when(line.rlike(r"\S"), F.struct(*fields, F.hash(line).alias("check")))
 
         def select(lines: Column) -> Column:
             def minima(line: Column, first: Column) -> Column:
@@ -103,7 +109,8 @@ class _Windows(NamedTuple):
 
         def extension(back: int, forward: int) -> Column:
             window = [F.col("around")[self.width - 1 + shift] for shift in range(-back, forward + 1)]
-            hashes = F.array(*(line["hash"] for line in window)).alias("hashes")
+            check = F.xxhash64(*(line[field] for line in window for field in ("size", "check")))
+            hashes = F.array(*(line["hash"] for line in window), check).alias("hashes")
             start, end = window[0]["number"].alias("start"), (window[-1]["number"] + 1).alias("end")
             return F.when(self._selected(window) == back, F.struct(hashes, start, end))
 

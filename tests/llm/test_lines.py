@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rookwork.llm import lines
 from tests.llm.corpora import ODD_ROWS, documents
@@ -39,3 +40,10 @@ def test_the_first_copy_stays_and_odd_rows_pass(spark):
     later = [(4, "top\nb\n\nc\nd\nend"), (5, "a\nb\nc\nd"), (6, long + "\nnew"), (7, "z" * 199 + "\n" + "é" * 100)]
     cleaned = lines.drop_repeated_lines(documents(spark, later + ODD_ROWS + first)).select("doc_id", "text")
     assert_same_rows(cleaned, [*ODD_ROWS, *first, (4, "top\nend"), (5, ""), (6, "new"), (7, "z" * 199)])
+
+
+def test_lines_whose_fingerprints_collide_are_not_taken_for_copies(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_line_hash", lambda line: F.xxhash64(line) % 2)
+    rows = [(i, "\n".join([letter * 200, "a", "b"])) for i, letter in enumerate("uvwxyzuz")]
+    cleaned = lines.drop_repeated_lines(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), plain_cleaning(rows, lines.MIN_LINES, lines.MIN_BYTES))
