@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rookwork.llm.batches import Batches, map_batches, per_text, whole_groups
 from rookwork.llm.components import connected_components
-from rookwork.llm.corpus import doc_key, one_each, text_bytes
+from rookwork.llm.corpus import among, doc_key, one_each, text_bytes, without
 from rookwork.operators.joins import absent_from, lookup, with_group_stats
 from rookwork.sources.storage import Scratch
 
@@ -59,17 +59,34 @@ def near_duplicate_groups(
     """
     scratch = Scratch(docs.sparkSession)
     prints = scratch.keep(docs.select(doc_key(), fingerprint(shingle_words).alias("fingerprint")))
-    roots = fingerprint_components(prints, scratch, max_distance, max_list).withColumnRenamed("node", "fingerprint")
-    grouped = lookup(prints, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
-    first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first")
-    return with_group_stats(grouped, ["root"], first).selectExpr(
-        "key", "key.doc_id", "fingerprint", "first.key.doc_id AS component_id", "key = first.key AS kept"
-    )
+    return _groups(prints, scratch, max_distance, max_list)
+
 
+def drop_near_duplicates(
+    docs: DataFrame,
+    originals: DataFrame | None = None,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    max_list: int = MAX_LIST,
+) -> DataFrame:
+    """Exactly one row of each of the `near_duplicate_groups`.
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`."""
-    return one_each(docs, near_duplicate_groups(docs, **options).where("kept"))
+    A cleaning step that deletes what documents share leaves a near copy only its differences. Given the `originals`
+    from before that step, the documents are first grouped by those texts, and the ones that stay by their own. A
+    document whose id is null, or has no original or several that differ, stands for itself both times.
+
+    The texts are joined only with the keys that go, so they need no shuffle while Spark finds those few enough.
+    """
+    scratch, simhash = Scratch(docs.sparkSession), fingerprint(shingle_words).alias("fingerprint")
+    staying = prints = scratch.keep(docs.select(doc_key(), simhash))
+    if originals is not None:
+        earlier = scratch.keep(_as_originals(prints, originals.select("doc_id", simhash)))
+        copies = _groups(earlier, scratch, max_distance, max_list).where("NOT kept").select("key").distinct()
+        staying = scratch.keep(absent_from(prints, copies, ["key"]))
+    kept = scratch.keep(_groups(staying, scratch, max_distance, max_list).where("kept").groupBy("key").count())
+    single = without(docs, scratch.keep(absent_from(prints.select("key"), kept.where("count = 1"), ["key"])))
+    repeated = kept.where("count > 1")
+    return single if repeated.isEmpty() else single.union(one_each(among(docs, repeated), repeated))
 
 
 def fingerprint_components(
@@ -88,6 +105,23 @@ def fingerprint_components(
     return connected_components(map_batches(postings, link, "node bigint, root bigint"), scratch)
 
 
+def _groups(prints: DataFrame, scratch: Scratch, max_distance: int, max_list: int) -> DataFrame:
+    roots = fingerprint_components(prints, scratch, max_distance, max_list).withColumnRenamed("node", "fingerprint")
+    grouped = lookup(prints, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
+    first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first")
+    return with_group_stats(grouped, ["root"], first).selectExpr(
+        "key", "key.doc_id", "fingerprint", "first.key.doc_id AS component_id", "key = first.key AS kept"
+    )
+
+
+def _as_originals(prints: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each `key` with the one `fingerprint` that its `doc_id` has among the originals, or else with its own."""
+    ends = F.min("fingerprint").alias("original"), F.max("fingerprint").alias("highest")
+    known = originals.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*ends).where("original = highest")
+    paired = lookup(prints.withColumn("doc_id", F.col("key.doc_id")), known, ["doc_id"])
+    return paired.select("key", F.coalesce("original", "fingerprint").alias("fingerprint"))
+
+
 def _posting_lists(prints: DataFrame, scratch: Scratch, max_distance: int, max_list: int) -> Iterator[DataFrame]:
     """Rows of `list` and `fingerprint`, in lists of bounded length, such that each linked pair shares a list."""
     postings = prints.selectExpr("fingerprint", "0L AS mask", "-1 AS position")
