@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of tables. All but the last return
 the columns they were given, whatever those are named, and every stage turns an empty table into an empty one.
+Texts of any length are processed whole, and repeated rows share one fate until the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ from rookwork.llm.corpus import read_benchmark, read_documents
 from rookwork.sources.storage import Scratch, materialize, releasing_shuffles
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages that `lang` names.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter, or resemble no `wanted` language, and set `lang` of the others.
 
-    The filters are learned from all labelled documents. One with a null `lang` is judged by its text like any other;
-    if none has a label, there is nothing to compare with and every text with a letter stays.
+    The filters are learned from all labelled documents, and by default all their languages are wanted. Each document
+    is judged by its text alone, and a tie goes to the language with the most text. If there is no `lang` or no label
+    in it, there is nothing to compare with and every text with a letter stays.
     """
-    filters = language.fit_filters(docs)
-    return language.filter_languages(docs, filters) if filters.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    if "lang" in docs.columns and (filters := language.fit_filters(docs)).languages:
+        return language.filter_languages(docs, filters, wanted)
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +39,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Null and empty texts form one group."""
-    return simhash.drop_near_duplicates(docs)
+    """Keep one row, with the smallest id, of each group of near copies. Null and empty texts form one group.
+
+    The stage before has taken from a near copy the lines that it shares, so the documents are also compared by the
+    texts that they have in `documents`.
+    """
+    return simhash.drop_near_duplicates(docs, originals=read_documents(spark, sf_dir))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
