@@ -13,25 +13,28 @@ from tests.support import assert_same_rows
 RNG = random.Random(17)
 CLEAN = [(i, prose(RNG, 300, lang), lang) for i, lang in enumerate(["north", "south"] * 10)]
 ONE_LINE, QUESTION = prose(RNG, 3000).replace("\n", " "), prose(RNG, 20)
+MANY_LINES = prose(random.Random(20), 3000, "south")
 PLANTED = [
     (None, prose(RNG, 200), None),
     (30, "αβγ δεζ ηθι", None),
     (31, None, "north"),
     (32, "", "north"),
     (40, CLEAN[0][1], "north"),
-    (41, CLEAN[2][1] + "\nskjø rnve ldha", "north"),
+    (41, "\n".join([*MANY_LINES.split("\n")[:9], "skjø rnve ldha"]), "north"),
+    (35, MANY_LINES, "south"),
+    (42, MANY_LINES + "\nrnha jøld vesk", "north"),
     *[(50, ONE_LINE, "north")] * 2,
     (51, ONE_LINE + " ha", "north"),
     (60, f"{prose(RNG, 100)} {QUESTION}", "north"),
 ]
-SURVIVORS = {*range(20), None, 41, 50}
+SURVIVORS = {*range(20), None, 35, 41, 50}
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
     data_dir = land_corpus(tmp_path, cluttered(CLEAN + PLANTED), [(1, QUESTION)], CLUTTERED)
     docs = read_documents(spark, data_dir)
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), removed in zip(filters, [{30, 31, 32}, {40}, {51}, {60}], strict=True):
+    for (_, stage), removed in zip(filters, [{30, 31, 32}, {40}, {42, 51}, {60}], strict=True):
         kept = materialize(stage(spark, docs, data_dir))
         assert kept.dtypes == docs.dtypes
         assert {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()} == removed
@@ -55,6 +58,13 @@ def test_the_command_line_writes_padded_sequences(spark, tmp_path):
     assert all(len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 1024) for row in rows)
 
 
+def test_the_language_stage_fills_in_and_corrects_labels_and_keeps_wanted_languages(spark):
+    rng = random.Random(21)
+    docs = documents(spark, [*CLEAN, (70, prose(rng, 80, "south"), None), (71, prose(rng, 80, "south"), "north")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "", wanted=["south"])
+    assert_same_rows(kept.select("doc_id", "lang"), [(doc_id, "south") for doc_id in [*range(1, 20, 2), 70, 71]])
+
+
 def test_without_any_label_only_texts_without_letters_are_rejected(spark):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "αβγ"), (2, "12"), (3, None)]), "")
     assert [row.doc_id for row in kept.collect()] == [1]
