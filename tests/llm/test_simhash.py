@@ -74,3 +74,11 @@ def test_the_report_writes_fingerprints_as_sixteen_unsigned_hex_digits(spark, tm
     rows = [(0, None), *((i, f"word {i}") for i in range(1, 60))]
     report = queries.simhash_groups(spark, land_corpus(tmp_path, rows))
     assert_same_rows(report, [(i, f"{plain_fingerprint(text) % 2**64:016x}", i) for i, text in rows])
+
+
+def test_originals_reveal_near_copies_and_equal_remainders_link_no_originals(spark):
+    one, other, third, unnamed = (prose(random.Random(seed), 500) for seed in range(4))
+    originals = [(1, one), (2, other), (3, one), (4, other), (5, one), (5, other), (None, one)]
+    cleaned = [(1, one), (1, one), (2, other), (3, "a rest"), (4, "a rest"), (5, third), (6, third), (None, unnamed)]
+    kept = simhash.drop_near_duplicates(documents(spark, cleaned), documents(spark, originals))
+    assert_same_rows(kept.select("doc_id"), zip([1, 2, 5, None]))
