@@ -56,10 +56,12 @@ def fit_forest(
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = DEFAULT_SEED,
+    n_shards: int | None = None,
 ) -> PipelineModel | None:
     """Fit a regression forest to `label`; None without rows. Features with few values are taken as categories.
 
-    MLlib draws its bootstrap samples by partition and position, so the rows are first laid out by key.
+    MLlib draws its bootstrap samples by partition and position, so the rows are first laid out by key in `n_shards`.
+    That number is thus part of the random draw, like the seed. By default it grows with the rows, to bound a shard.
     """
     n_rows = train.count()
     if n_rows == 0:
@@ -70,7 +72,7 @@ def fit_forest(
     forest = RandomForestRegressor(
         featuresCol=stages[-1].getOutputCol(), numTrees=n_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
-    shards = shard_count(n_rows, n_rows * (len(features) + n_trees))
+    shards = n_shards or shard_count(n_rows, n_rows * (len(features) + n_trees))
     laid_out = train.repartition(shards, *key).sortWithinPartitions(*key).select(*features, "label").persist()
     try:
         model = Pipeline(stages=[*stages, forest]).fit(laid_out)
