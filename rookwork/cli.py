@@ -34,6 +34,8 @@ _OPTION_HELP = {
     "data": "folder of landed tables",
     "source": "folder of raw files",
     "manifest": "CSV file with the tournament_url of each file_name",
+    "recheck": "read all files, to find changes that kept a file's size and time",
+    "retry": "load the games that were refused for players who have been loaded since",
     "result": "new folder for the result as Parquet; without it, a preview is printed",
     "output": "location that the job writes under",
     "warehouse": "location of the loaded warehouse",
@@ -68,7 +70,7 @@ def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None =
         parser.error("one of --data and --warehouse is required")
     spark = build_session()
     if command == "land":
-        print("Landed:", ", ".join(land(spark, options["source"], options["data"])))
+        print("Landed:", ", ".join(land(spark, options["source"], options["data"], options["recheck"])))
     elif command == "compact":
         Warehouse.existing(spark, options["warehouse"]).compact()
     elif command == "load_folder":
@@ -88,16 +90,20 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rookwork", description="Run a Spark job over a folder of landed tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, function: Callable, required: Sequence[str] = ()) -> argparse.ArgumentParser:
+    def add_command(
+        name: str, function: Callable, required: Sequence[str] = (), flags: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for option in required:
             command.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
+        for flag in flags:
+            command.add_argument(f"--{flag}", action="store_true", help=_OPTION_HELP[flag])
         return command
 
-    add_command("land", land, ["source", "data"])
+    add_command("land", land, ["source", "data"], ["recheck"])
     add_command("compact", Warehouse.compact, ["warehouse"])
-    loading = add_command("load_folder", load_folder, ["source", "warehouse"])
+    loading = add_command("load_folder", load_folder, ["source", "warehouse"], ["recheck", "retry"])
     for option in ("manifest", "result"):
         loading.add_argument(f"--{option}", help=_OPTION_HELP[option])
     for name, job in offered.items():

@@ -66,15 +66,15 @@ class Landing:
         if version is not None and version.holds(_ROWS):
             (version / _ROWS).move_to(self._table(table) / f"{DELIVERY}={self.n_deliveries(table) + 1}")
 
-    def take_archives(self, folder: str, manifest: DataFrame | None = None) -> int:
+    def take_archives(self, folder: str, manifest: DataFrame | None = None, recheck: bool = False) -> int:
         """Land the games that are new in a folder of PGN files, as by `files.read_pgn`. No file is refused."""
 
         def to_rows(records: DataFrame, scratch: Scratch) -> DataFrame:
             return files.archive_rows(records, manifest, first_id=self.next_file_id("pgn_files"), scratch=scratch)
 
-        return self._take("pgn_files", [folder], files.BETWEEN_GAMES, to_rows)
+        return self._take("pgn_files", [folder], files.BETWEEN_GAMES, to_rows, recheck)
 
-    def take_responses(self, folder: str) -> int:
+    def take_responses(self, folder: str, recheck: bool = False) -> int:
         """Land the responses that are new in a folder of JSON lines; return how many files were refused."""
 
         def to_rows(records: DataFrame, _: Scratch) -> DataFrame:
@@ -82,20 +82,25 @@ class Landing:
             quarantine(refused, self.location, "api", ["path", "line"])
             return responses
 
-        return self._take("api_responses", [folder], "\n", to_rows)
+        return self._take("api_responses", [folder], "\n", to_rows, recheck)
 
-    def take_lines(self, folders: Sequence[str]) -> int:
+    def take_lines(self, folders: Sequence[str], recheck: bool = False) -> int:
         """Land the lines that are new in folders of text files; return how many files were refused."""
-        return self._take("file_lines", folders, "\n", lambda records, _: files.line_rows(_new_lines(records)))
+        return self._take("file_lines", folders, "\n", lambda records, _: files.line_rows(_new_lines(records)), recheck)
 
     def _take(
-        self, table: str, folders: Sequence[str], separator: str, to_rows: Callable[[DataFrame, Scratch], DataFrame]
+        self,
+        table: str,
+        folders: Sequence[str],
+        separator: str,
+        to_rows: Callable[[DataFrame, Scratch], DataFrame],
+        recheck: bool,
     ) -> int:
         """Read the files that differ from the ledger, and deliver the rows that their records give."""
         self.finish(table)
         spark, known, acceptable = self.location.spark, self.ledger(table), F.col("change").isin(*_ACCEPTED[table])
         with Scratch(spark) as scratch:
-            changed = scratch.keep(ledger.changed_files(folders, known))
+            changed = scratch.keep(ledger.changed_files(folders, known, recheck))
             if changed.isEmpty():
                 return 0
             records = files.numbered_records(spark, folders, separator, ledger.file_filter(changed), scratch)
@@ -117,24 +122,25 @@ class Landing:
         return Versions(self.location / "ledger" / table)
 
 
-def land(spark: SparkSession, source: str, data_dir: str) -> list[str]:
+def land(spark: SparkSession, source: str, data_dir: str, recheck: bool = False) -> list[str]:
     """Add what is new in the files under `source` to the tables in `data_dir`; return the tables' names.
 
     `api/` goes into `api_responses`, and its unreadable lines into `quarantine/api`. `pgn/` goes into `pgn_files`, with
     tournaments from `pgn_manifest.csv` if that exists. Every other folder goes into `file_lines`. Only new and changed
     files are read, so a landing can be repeated or restarted. A file that has grown adds its new lines or games, and
     a rewritten archive is landed anew. Any other file whose landed lines have changed is listed in `quarantine/files`
-    and raises an error, once all the others are landed.
+    and raises an error, once all the others are landed. A `recheck` reads all files, to find changes that left a file's
+    size and time as they were.
     """
     landing, n_refused = Landing(Folder(spark, data_dir)), {}
     entries = [name for name in Folder(spark, source).names() if not name.startswith((".", "_"))]
     if "api" in entries:
-        n_refused["api_responses"] = landing.take_responses(f"{source}/api")
+        n_refused["api_responses"] = landing.take_responses(f"{source}/api", recheck)
     if "pgn" in entries:
         manifest = files.read_manifest(spark, f"{source}/{_MANIFEST}") if _MANIFEST in entries else None
-        n_refused["pgn_files"] = landing.take_archives(f"{source}/pgn", manifest)
+        n_refused["pgn_files"] = landing.take_archives(f"{source}/pgn", manifest, recheck)
     if text_folders := [f"{source}/{name}" for name in entries if name not in ("api", "pgn", _MANIFEST)]:
-        n_refused["file_lines"] = landing.take_lines(text_folders)
+        n_refused["file_lines"] = landing.take_lines(text_folders, recheck)
     if total := sum(n_refused.values()):
         raise ChangedFilesError(
             f"{total} file(s) changed in lines that were landed before; see {data_dir}/quarantine/{_FILES}. "

@@ -1,7 +1,8 @@
 """The ledger of raw files that have been landed, from which a later landing learns what is new.
 
 Sizes and modification times come from the listing, so a file that has not changed is never opened. One that has is
-compared with the digests of its earlier records, which tell a file that merely grew from one that was rewritten.
+compared with the digests of its earlier records, which tell a file that merely grew from one that was rewritten. A
+recheck compares every file in that way, and so also finds a change that kept both size and time.
 """
 
 from __future__ import annotations
@@ -25,12 +26,15 @@ _PATH_SLOTS = 1 << 14
 _RECORD_DIGEST = r"xxhash64(record_no, trim(TRAILING '\r\n' FROM text))"
 
 
-def changed_files(folders: Sequence[str], ledger: DataFrame) -> DataFrame:
-    """The `path`, `size` and time `modified` of each file that differs from what the ledger has `known` of it."""
+def changed_files(folders: Sequence[str], ledger: DataFrame, recheck: bool = False) -> DataFrame:
+    """The `path`, `size` and time `modified` of each file that differs from what the ledger has `known` of it.
+
+    For a `recheck`, any file may differ.
+    """
     listing = ledger.sparkSession.read.format("binaryFile").load(list(folders))
     listed = listing.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
     paired = lookup(listed, ledger.selectExpr("path", "struct(*) AS known"), ["path"])
-    return paired.where("size > 0 AND (known IS NULL OR size != known.size OR modified != known.modified)")
+    return paired.where("size > 0").where(F.lit(recheck) | _differs("size", "modified"))
 
 
 def file_filter(files: DataFrame) -> Column:
@@ -48,7 +52,8 @@ def compare(changed: DataFrame, records: DataFrame) -> DataFrame:
     """The new ledger entry of each changed file, with its kind of `change` and the number of its `first_new` record.
 
     A file is 'new'; 'grown' if all its known records are as they were, whether or not more follow; 'continued' if only
-    the last of them differs; and otherwise 'rewritten', in which case all its records are new.
+    the last of them differs; and otherwise 'rewritten', in which case all its records are new. A file that proves to be
+    just as the ledger has it is left out.
     """
     placed = lookup(records, changed.selectExpr("path", "known.n_records AS n_known"), ["path"], "inner")
     digests = placed.selectExpr("*", f"{_RECORD_DIGEST} AS own").groupBy("path").agg(
@@ -67,7 +72,8 @@ def compare(changed: DataFrame, records: DataFrame) -> DataFrame:
         ELSE 'grown'
     END AS change"""
     first_new = "CASE change WHEN 'grown' THEN known.n_records + 1 WHEN 'continued' THEN known.n_records ELSE 1 END"
-    judged = changed.join(digests, "path").selectExpr("*", change, "known.file_no")
+    differing = changed.join(digests, "path").where(_differs("size", "modified", "n_records", "digest", "last_digest"))
+    judged = differing.selectExpr("*", change, "known.file_no")
     return judged.withColumn("first_new", F.expr(first_new)).drop("known", "earlier", "earlier_last")
 
 
@@ -81,3 +87,7 @@ def numbered(entries: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFra
 def updated(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """The ledger with these entries in place of any earlier ones."""
     return absent_from(ledger, entries, ["path"]).unionByName(entries.select(*ledger.columns))
+
+
+def _differs(*columns: str) -> Column:
+    return F.expr(" OR ".join(f"{name} IS DISTINCT FROM known.{name}" for name in columns))

@@ -26,6 +26,12 @@ TAGS = {
 }
 
 
+def game_records(files: DataFrame) -> DataFrame:
+    """One row per game, with its `game_no` and its text as `record` in place of the file's `content`."""
+    pieces = r"split(concat('\n', replace(content, '\r', '')), r'\n(?=\[Event )')"
+    return files.selectExpr("* EXCEPT (content)", f"posexplode({pieces}) AS (game_no, record)").where("game_no > 0")
+
+
 def split_archives(files: DataFrame, moves: bool = True) -> DataFrame:
     """One row per game of each file's `content`, with its `game_no`, its tags as written and its `movetext`.
 
@@ -33,10 +39,8 @@ def split_archives(files: DataFrame, moves: bool = True) -> DataFrame:
     costs far less than parsing them, and one file may hold a large share of them all. Without
     `moves`, only the tags are shuffled and the move text is empty.
     """
-    pieces = r"split(concat('\n', replace(content, '\r', '')), r'\n(?=\[Event )')"
     records = (
-        files.selectExpr("file_id", "tournament_url", f"posexplode({pieces}) AS (game_no, record)")
-        .where("game_no > 0")
+        game_records(files.select("file_id", "tournament_url", "content"))
         .withColumn("record", F.col("record") if moves else chess.tag_section("record"))
         .repartition(*GAME_ORIGIN)
     )

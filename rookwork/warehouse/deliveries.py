@@ -5,31 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookwork.operators.joins import absent_from, lookup
+from rookwork.operators.joins import absent_from, lookup, present_in
 from rookwork.operators.ranking import with_position
 from rookwork.operators.relational import last_per_key
+from rookwork.sources.datasets import read_quarantine
 from rookwork.sources.files import read_manifest
 from rookwork.sources.landing import Landing
 from rookwork.sources.storage import Folder, Scratch
 from rookwork.sources.tables import DELIVERY
 from rookwork.warehouse import loading
+from rookwork.warehouse.archives import GAME_ORIGIN, game_records
+from rookwork.warehouse.schema import PLAYERS
 from rookwork.warehouse.store import Warehouse
 
 _TABLE = "pgn_files"
 _LANDING_NOTE, _LOADED_MARKER = "_LANDING", "_LOADED-"
 
 
-def load_folder(spark: SparkSession, source: str, warehouse: str, manifest: str | None = None) -> DataFrame:
+def load_folder(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    manifest: str | None = None,
+    recheck: bool = False,
+    retry: bool = False,
+) -> DataFrame:
     """Load what is new in a folder of PGN files into a warehouse; return what became of each game so far.
 
-    Run it again whenever files arrive or grow. Only those are read, a game that was cut off is judged again once it is
-    whole, and no game is loaded twice. Other refusals stand, so load the players first.
+    Run it again whenever files arrive or grow. Only those are read, and no game is loaded twice. A game that was cut
+    off is judged again once whole. With `retry`, so are those that were refused for players who have been loaded
+    since. A `recheck` reads all files, to find changes that left a file's size and time as they were.
     `manifest` is a CSV file with the `tournament_url` of each `file_name`.
     """
     target = Warehouse.existing(spark, warehouse)
     landing = landing_of(target)
-    landing.take_archives(source, read_manifest(spark, manifest) if manifest else None)
+    landing.take_archives(source, read_manifest(spark, manifest) if manifest else None, recheck)
     load_landed(landing, target)
+    if retry:
+        retry_refused_games(landing, target)
     games = lookup(delivered_games(landing, target), loading.turn_counts(target), ["game_id"])
     load_no = "if(game_id IS NULL, NULL, load_no) AS load_no"
     n_turns = "if(game_id IS NULL, NULL, coalesce(n_turns, 0)) AS n_turns"
@@ -53,6 +66,32 @@ def load_delivery(name: str, archives: DataFrame, landing: Landing, warehouse: W
     load_landed(landing, warehouse)
 
 
+def retry_refused_games(landing: Landing, warehouse: Warehouse) -> None:
+    """Load the landed games that stand refused for an unknown player, if the warehouse now has both their players.
+
+    Just those games are landed once more, as a delivery of their own, so the raw files need not exist any longer and
+    a retry can be repeated or restarted like any load. No archive text is read unless a game is due.
+    """
+    landing.finish(_TABLE)
+    load_landed(landing, warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        refused = delivered_games(landing, warehouse).where("outcome = 'player'")
+        waiting = scratch.keep(refused.selectExpr("landed_id AS file_id", "game_no - 1 AS games_before"))
+        if waiting.isEmpty():
+            return
+        origins = _landed(landing).select("file_id", "path", "position", "games_before")
+        placed = lookup(_refused_for_known_players(warehouse), origins, ["file_id"], "inner")
+        placed = placed.withColumn("games_before", F.expr("games_before + game_no - 1"))
+        first_id = landing.next_file_id(_TABLE)
+        due = with_position(present_in(placed, waiting, waiting.columns), GAME_ORIGIN, "new_id", first_id, scratch)
+        if not due.isEmpty():
+            holding = present_in(_landed(landing), due.select("file_id").distinct(), ["file_id"])
+            games = game_records(holding.select("file_id", "tournament_url", "content")).join(due, list(GAME_ORIGIN))
+            columns = "new_id AS file_id", "tournament_url", "record AS content", "path", "position", "games_before"
+            landing.append(_TABLE, games.selectExpr(*columns))
+    load_landed(landing, warehouse)
+
+
 def landing_of(warehouse: Warehouse, location: str | None = None) -> Landing:
     """The one landing whose file numbers the warehouse's outcomes refer to; by default it lies inside the warehouse."""
     progress = warehouse.location / "deliveries"
@@ -86,5 +125,14 @@ def delivered_games(landing: Landing, warehouse: Warehouse) -> DataFrame:
     return decided.select("path", "position", "game_no", "landed_id", "outcome", "game_id", "load_no")
 
 
+def _refused_for_known_players(warehouse: Warehouse) -> DataFrame:
+    """The origins of the games that were once refused for a player, and whose players are both stored by now."""
+    games = read_quarantine(warehouse.location, "games").where("reason = 'player'")
+    usernames = warehouse.read(PLAYERS).select(F.lower("username")).distinct()
+    for colour in ("white", "black"):
+        games = present_in(games, usernames.toDF(colour), [colour])
+    return games.select(*GAME_ORIGIN).distinct()
+
+
 def _landed(landing: Landing) -> DataFrame:
     return landing.read(_TABLE, "position bigint", "digest binary", "games_before int")

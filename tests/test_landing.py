@@ -32,8 +32,8 @@ def warehouse(spark, location):
     return Warehouse(location)
 
 
-def load(warehouse, folder):
-    loaded = load_folder(warehouse.spark, str(folder), warehouse.location.path)
+def load(warehouse, folder, **options):
+    loaded = load_folder(warehouse.spark, str(folder), warehouse.location.path, **options)
     return loaded.selectExpr("split_part(path, '/', -1)", "* EXCEPT (path)")
 
 
@@ -95,6 +95,30 @@ def test_grown_and_rewritten_archives_add_their_new_games_and_a_repeat_changes_n
     assert set(Path(warehouse.location.path).rglob("*")) == stored
 
 
+def test_a_recheck_finds_a_change_that_kept_size_and_time_and_lands_nothing_again(spark, tmp_path):
+    raw, data = tmp_path / "raw", str(tmp_path / "tables")
+    write(raw / "sine" / "same", "5\n6\n")
+    for text in ("1\n2\n", "3\n2\n"):
+        os.utime(write(raw / "sine" / "edited", text), (1e9, 1e9))
+        land(spark, str(raw), data)
+    with pytest.raises(ChangedFilesError, match="1 file"):
+        cli.main(["land", "--source", str(raw), "--data", data, "--recheck"])
+    assert Landing(Folder(spark, data)).n_deliveries("file_lines") == 1
+
+
+def test_a_retry_loads_just_the_games_whose_players_came_later_and_only_once(warehouse, tmp_path):
+    write(tmp_path / "pgn" / "a", games(1) + game("nobody") + game("CID") + game("cid") + "[Event ")
+    load(warehouse, tmp_path / "pgn")
+    warehouse.table(PLAYERS).append(frame(warehouse.spark, "players", [("3", "Cid")]))
+    others = [(2, "player"), (4, "duplicate"), (5, "tag")]
+    expected = [(1, "added", 1, 1, 2), (3, "added", 2, 2, 2), *((*row, None, None, None) for row in others)]
+    assert_same_rows(load(warehouse, tmp_path / "pgn", retry=True), [("a", *row) for row in expected])
+
+    stored = set(Path(warehouse.location.path).rglob("*"))
+    load(warehouse, tmp_path / "pgn", retry=True, recheck=True)
+    assert set(Path(warehouse.location.path).rglob("*")) == stored
+
+
 @pytest.mark.parametrize(("owner", "step"), [(Folder, "move_to"), (KeyedTable, "append")])
 def test_a_stopped_folder_load_ends_like_an_unbroken_one(warehouse, tmp_path, monkeypatch, owner, step):
     def stop(*_):
