@@ -54,12 +54,18 @@ def standardize_in_group(rows: DataFrame, group: Sequence[str], column: str, nam
     totals = named(_n=f"sum(n) {whole}", _mean=f"sum(n * mean) {whole} / sum(n) {whole}")
     pooled = parted.groupBy("_part", *group).agg(*moments).select("*", *totals)
     squares = f"sum(n * (spread + (mean - _mean) * (mean - _mean))) {whole}"
-    stats = pooled.selectExpr("_part", "_n", "_mean", f"sqrt(try_divide({squares}, _n - 1)) AS _deviation")
-    standardized = F.expr(f"""CASE
-        WHEN _n = 1 THEN {value}
-        WHEN _deviation > {_ROUNDING_NOISE!r}D * abs(_mean) THEN ({value} - _mean) / _deviation
+    stats = pooled.selectExpr("_part", "_n", "_mean", f"{squares} AS _squares")
+    scaled = standardized(value, "_n", "_mean", "_squares")
+    return parted.join(stats, "_part", "left").withColumn(name, scaled).select(*rows.columns, name)
+
+
+def standardized(value: str, n: str, mean: str, squares: str) -> Column:
+    """The result of `standardize_in_group` from SQL for a value and its group's size, mean and squared deviations."""
+    deviation = f"sqrt(try_divide({squares}, {n} - 1))"
+    return F.expr(f"""CASE
+        WHEN {n} = 1 THEN {value}
+        WHEN {deviation} > {_ROUNDING_NOISE!r}D * abs({mean}) THEN ({value} - {mean}) / {deviation}
     END""")
-    return parted.join(stats, "_part", "left").withColumn(name, standardized).select(*rows.columns, name)
 
 
 def index_labels(rows: DataFrame, column: str, name: str = "label_index") -> DataFrame:

@@ -9,26 +9,15 @@ from pyspark.sql import functions as F
 
 from rookwork.functions.columns import finite, is_finite_vector, named
 from rookwork.functions.losses import clipped_policy_loss, normal_log_density, smooth_l1
-from rookwork.operators import scans
-from rookwork.operators.episodes import (
-    EPISODE_KEY,
-    FINISHED,
-    STEP,
-    STEP_KEY,
-    distinct_steps,
-    number_episodes,
-    rollout_number,
-)
-from rookwork.operators.features import standardize_in_group
+from rookwork.operators import discounting, scans
+from rookwork.operators.episodes import EPISODE_KEY, FINISHED, STEP, STEP_KEY, number_episodes, rollout_number
 from rookwork.operators.joins import with_group_stats
 from rookwork.operators.scans import Scan
 
 
 def discounted_returns(steps: DataFrame, gamma: float = 0.99, carry: Sequence[str] = ()) -> DataFrame:
     """Each step's `discounted_return` to the end of its episode, and the same `standardized` within the episode."""
-    to_go = scans.discounted("coalesce(reward, 0)", gamma, until="done")
-    returns = number_episodes(distinct_steps(steps, "reward", *carry), discounted_return=to_go)
-    return standardize_in_group(returns, EPISODE_KEY, "discounted_return", "standardized", row_id="seq")
+    return discounting.returns(discounting.step_blocks(steps, "reward", *carry), gamma)
 
 
 def policy_gradient_loss(steps: DataFrame, gamma: float = 0.99) -> DataFrame:
@@ -63,10 +52,7 @@ def td_residuals(steps: DataFrame, gamma: float, reward_divisor: float = 1.0, **
 
 def gae_advantages(steps: DataFrame, gamma: float = 0.95, lam: float = 0.95, carry: Sequence[str] = ()) -> DataFrame:
     """Add the generalised `advantage` (Schulman et al. 2016) to `td_residuals`; a null residual counts as 0."""
-    # A residual needs the next step's value. Leaving that to the scan lets it share one pass with the residuals.
-    final, ongoing = "if(done, coalesce(reward - value, 0), 0)", ("reward - value", f"{gamma!r}D * value")
-    advantage = scans.discounted(final, gamma * lam, until="done", link=ongoing)
-    return td_residuals(distinct_steps(steps, "reward", "value", *carry), gamma, advantage=advantage)
+    return discounting.advantages(discounting.step_blocks(steps, "reward", "value", *carry), gamma, lam)
 
 
 def ppo_loss(steps: DataFrame, gamma: float = 0.95, lam: float = 0.95, clip: float = 0.1) -> DataFrame:

@@ -104,10 +104,13 @@ def rows_since(condition: str) -> Scan:
     return counter("-1", f"if({condition}, 0, NULL)").then("-{v}")
 
 
-def discounted(value: str, rate: float, until: str = "false", link: tuple[str, str] | None = None) -> Scan:
+def discounted(
+    value: str, rate: float, until: str = "false", link: tuple[str, str] | None = None, length: str = "1"
+) -> Scan:
     """`value` plus `rate` times the next row's result, which is 0 at the end and on a row that meets `until`.
 
     With `link`, a row whose next row counts also adds its own first term and that row's second, unless either is null.
+    A row that already sums up several gives their number as its `length`.
 
     A stretch of rows acts like one row: it has their discounted sum, and passes on what follows at `rate` to the power
     of their number, unless one of them closed it. Between closing rows the fold is a running sum of weighted values,
@@ -117,7 +120,7 @@ def discounted(value: str, rate: float, until: str = "false", link: tuple[str, s
         raise ValueError(f"The discount rate must lie between 0 and 1, not {rate}.")
     span = 1 if rate == 0 else 2**62 if rate == 1 else max(1, int(math.log(_SMALLEST_WEIGHT, rate)))
     factor, per_chunk = double_literal(rate), double_literal(rate**span)
-    fields = {"rows": "1L", "closed": until, "sum": f"double({value})"}
+    fields = {"rows": f"bigint({length})", "closed": until, "sum": f"double({value})"}
     folded = {"rows": "{depth}", "closed": "{closings} > 0", "sum": "{sum}"}
     counts = {"depth": "coalesce(sum({v}.rows) OVER {through}, 0)", "closings": "count_if({v}.closed) OVER {through}"}
     linked = f"coalesce(({{v}}.asks + {{offered}}) * pow({factor}, {{v}}.rows - 1), 0)"
@@ -165,9 +168,12 @@ def running(rows: DataFrame, key: Sequence[str], order: str, dense: bool = False
 
     If the order is `dense`, without gaps, every block is full and one level of summaries is enough.
     """
-    swept = _sweep(rows, list(key), order, scans, _LEVEL_BITS[: 1 if dense else None])
-    results = {name: F.expr(scan.result.format(v=quoted(name))) for name, scan in scans.items()}
-    return swept.withColumns(results)
+    return _results(_sweep(rows, list(key), order, scans, _LEVEL_BITS[: 1 if dense else None]), scans)
+
+
+def across_blocks(summaries: DataFrame, key: Sequence[str], block: str, **scans: Scan) -> DataFrame:
+    """Like `running` for rows that each sum up a `block`, which is an order without its last `BLOCK_BITS` bits."""
+    return _results(_sweep(summaries, list(key), block, scans, _LEVEL_BITS[1:]), scans)
 
 
 def trailing_mean(rows: DataFrame, key: Sequence[str], position: str, value: str, length: int, name: str) -> DataFrame:
@@ -187,6 +193,10 @@ def discounted_sum(rows: DataFrame, key: Sequence[str], position: str, value: st
     return running(rows, key, position, dense=True, **{name: discounted(quoted(value), rate)})
 
 
+def _results(swept: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    return swept.withColumns({name: F.expr(scan.result.format(v=quoted(name))) for name, scan in scans.items()})
+
+
 def _sweep(
     rows: DataFrame, key: list[str], order: str, scans: dict[str, Scan], levels: Sequence[int], depth: int = 0
 ) -> DataFrame:

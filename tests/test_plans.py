@@ -18,8 +18,9 @@ def test_returns_keep_no_copy_of_the_steps_and_shuffle_them_into_blocks_once(spa
     moved = shuffles(job(spark, small_dir))
     trajectories.ppo_clipped_loss(spark, small_dir)
     assert set(shared.iterdir()) == before
-    assert sum("_block_0" in columns and n_rows > 1000 for columns, n_rows, _ in moved) == 1
-    assert sum(n_rows > 1000 for _, n_rows, _ in moved) <= 3
+    (step_bytes,) = (n_bytes for columns, _, n_bytes in moved if "buf" in columns)
+    assert sum(n_bytes for *_, n_bytes in moved) < 1.1 * step_bytes
+    assert max(n_rows for _, n_rows, _ in moved) < 1000
 
 
 def test_exploration_shuffles_only_the_runs_of_its_agents(spark, small_dir):
