@@ -5,12 +5,14 @@ length. In order of sequency its coefficients go from coarse to fine, so the squ
 a lower bound on the distance. A centroid is dropped as soon as that bound strictly exceeds a distance already known;
 the others are summed over all coefficients, so the result, ties included, is that of a full search.
 
-Vectors are transformed once and written. Each of Lloyd's rounds is then one pass over them, in which a task sends one
-row of sums per cluster. Only the centroids leave the executors.
+Each of Lloyd's rounds is one pass over the vectors, in which a task sends one sum per cluster and component. Only the
+centroids leave the executors. A vector too large for 64-bit arithmetic takes the same steps in unbounded integers, and
+neither it nor a centroid that it pulls away slows down the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -33,12 +35,17 @@ SEED = 3
 
 _COARSEST_BAND = 8
 _DIFFERENCES_AT_ONCE = 1 << 20
+# The square of five times this norm of a transformed vector still fits 64 bits.
+_SMALL_NORM = 1 << 29
+_DIGIT_BITS = 32
+_CLUSTERS = "cluster int, centroid array<bigint>, centroid_text string, n_vectors bigint, inertia bigint"
 
 
 class Clustering(NamedTuple):
     """`members` has each `vec_id` with its `cluster` and its squared `distance` to the centroid.
 
-    `clusters` has each `cluster` with its integer `centroid`, its `n_vectors` and their summed distance `inertia`.
+    `clusters` has each `cluster` with its integer `centroid`, its `n_vectors` and their summed distance `inertia`. Any
+    number beyond 64 bits is null, but `centroid_text` always has the exact components, joined by commas.
     """
 
     members: DataFrame
@@ -53,48 +60,44 @@ def cluster_vectors(
     scale: int = SCALE,
     seed: int = SEED,
 ) -> Clustering:
-    """Cluster the `quantized` embeddings, starting from those whose `vec_id` has the smallest seeded digest.
+    """Cluster the `usable` embeddings, times `scale` and rounded down, from those with the smallest seeded digest.
 
     A round moves each centroid to the floored mean of its vectors, and leaves an empty one. A tie goes to the cluster
-    with the smaller number. Repeated rows each count, a null id is hashed as empty text, and with too few vectors
-    there are as many clusters as vectors. A distance or inertia beyond 64 bits is null; the clusters are exact still.
+    with the smaller number. Repeated rows each count, a null `vec_id` is hashed as empty text, and with too few
+    vectors there are as many clusters as vectors.
     """
     if n_clusters < 1 or dimensions < 1:
         raise ValueError("There must be at least one cluster and one dimension.")
-
-    def transform(batches: Batches) -> Iterator[tuple]:
-        for batch in filter(len, batches):
-            yield batch["vec_id"], _as_lists(walsh_hadamard(_as_matrix(batch["components"])))
-
     spark = vectors.sparkSession
     with Scratch(spark) as scratch:
-        integers = quantized(vectors, dimensions, scale)
-        spectra = scratch.keep(map_batches(integers, transform, "vec_id bigint, spectrum array<bigint>"))
-        centres = _first_centres(spectra, n_clusters, seed).reshape(-1, _padded(dimensions))
+        kept = scratch.keep(usable(vectors, dimensions, scale))
+        first = kept.orderBy(seeded_digest("vec_id", seed), "embedding").limit(n_clusters).collect()
+        centres = _unbounded(np.floor(np.reshape([row.embedding for row in first], (-1, dimensions)) * float(scale)))
         for _ in range(rounds if len(centres) else 0):
-            before, centres = centres, _moved(spectra, centres)
+            before, centres = centres, _moved(kept, centres, scale)
             if np.array_equal(before, centres):
                 break
-        members = materialize(_assigned(spectra, centres))
-    totals = members.groupBy("cluster").agg(F.count("*"), total_distance("distance")).collect()
-    measured = {number: figures for number, *figures in totals}
-    centroids = enumerate(_restored(centres)[:, :dimensions].tolist())
-    described = [(number, centroid, *measured.get(number, (0, 0))) for number, centroid in centroids]
-    schema = "cluster int, centroid array<bigint>, n_vectors bigint, inertia bigint"
-    return Clustering(members, summary_frame(spark, described, schema))
+        members = materialize(_assigned(kept, centres, scale))
+    return Clustering(members, _described(members, centres))
 
 
-def quantized(vectors: DataFrame, dimensions: int = DIMENSIONS, scale: int = SCALE) -> DataFrame:
-    """Each `vec_id` with its `embedding` times `scale`, rounded down to integer `components`.
+def assign_clusters(vectors: DataFrame, clusters: DataFrame, scale: int = SCALE) -> DataFrame:
+    """Like `Clustering.members` for any `usable` vectors, given stored `clusters` that were fitted at this `scale`.
 
-    An embedding is left out if it is null, has another length, or has a component that is null, not finite, or so
-    large that the transform would not fit 64 bits: by default, from 2^46.
+    It takes one pass without a shuffle. A tie goes to the cluster with the smaller number.
     """
-    bound = 2.0**62 / _padded(dimensions)
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    sound = (F.size("scaled") == dimensions) & F.forall("scaled", lambda component: F.abs(component) < bound)
-    kept = vectors.select(F.col("vec_id").cast("bigint"), scaled.alias("scaled")).where(sound)
-    return kept.select("vec_id", F.transform("scaled", lambda component: F.floor(component)).alias("components"))
+    stored = sorted(clusters.select("cluster", "centroid_text").collect())
+    if not stored:
+        raise ValueError("There are no clusters to assign the vectors to.")
+    centres = np.array([list(map(int, text.split(","))) for _, text in stored], object)
+    assigned = _assigned(usable(vectors, centres.shape[1], scale), centres, scale)
+    return assigned.withColumn("cluster", F.lit([number for number, _ in stored])[F.col("cluster")])
+
+
+def usable(vectors: DataFrame, dimensions: int = DIMENSIONS, scale: int = SCALE) -> DataFrame:
+    """Each `vec_id` whose `embedding` has so many components, none of them null and all finite when scaled."""
+    finite = F.forall("embedding", lambda component: F.abs(component.cast("double") * scale) < math.inf)
+    return vectors.where((F.size("embedding") == dimensions) & finite).select(F.col("vec_id").cast("long"), "embedding")
 
 
 def total_distance(column: str) -> Column:
@@ -104,21 +107,29 @@ def total_distance(column: str) -> Column:
 
 def walsh_hadamard(vectors: np.ndarray) -> np.ndarray:
     """The unscaled transform of each row, padded with zeros to a power of two, by rising number of sign changes."""
-    n_rows, size = len(vectors), _padded(vectors.shape[1])
-    blocks = np.zeros((n_rows, size, 1), vectors.dtype)
-    blocks[:, : vectors.shape[1], 0] = vectors
-    while blocks.shape[1] > 1:
+    blocks = np.zeros((_padded(vectors.shape[1]), 1, len(vectors)), vectors.dtype)
+    blocks[: vectors.shape[1], 0] = vectors.T
+    while len(blocks) > 1:
+        left, right = blocks[::2], blocks[1::2]
         # The second half continues a pattern without a sign change if it is negated for the odd patterns.
-        left, right = blocks[:, ::2], blocks[:, 1::2] * np.resize([1, -1], blocks.shape[2])
-        blocks = np.stack([left + right, left - right], axis=3).reshape(n_rows, left.shape[1], 2 * left.shape[2])
-    return blocks[:, 0]
+        right[:, 1::2] *= -1
+        blocks = np.stack([left + right, left - right], axis=2).reshape(len(left), 2 * left.shape[1], len(vectors))
+    return np.ascontiguousarray(blocks[0].T)
 
 
 def nearest(spectra: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each transformed vector, the first of the nearest transformed centroids and the plain squared distance."""
+    norms = _squared_norms(centres.astype(object))
+    if spectra.dtype == object or max(_squared_norms(spectra.astype(float)).max().item(), norms.min()) > _SMALL_NORM**2:
+        return _search(spectra.astype(object), centres.astype(object))
+    # Every vector is within two small norms of some centroid, and over three from any that is left out here.
+    near = np.flatnonzero(norms <= (4 * _SMALL_NORM) ** 2)
+    found, distances = _search(spectra, centres[near].astype(np.int64))
+    return near[found], distances
+
+
+def _search(spectra: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = spectra.shape[1]
-    if 2 * sum(np.square(side.astype(float)).sum(axis=1).max() for side in (spectra, centres)) >= 2**62:
-        spectra, centres = spectra.astype(object), centres.astype(object)
     edges = [min(_COARSEST_BAND << band, size) for band in range(max(size // _COARSEST_BAND, 1).bit_length())]
     coarse = _squared_norms(spectra[:, None, : edges[0]] - centres[:, : edges[0]])
     known = _squared_norms(spectra - centres[coarse.argmin(axis=1)])
@@ -132,71 +143,71 @@ def nearest(spectra: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return centre[tied[run_starts(vector[tied])]], least // size
 
 
-def _first_centres(spectra: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
-    first = spectra.orderBy(seeded_digest("vec_id", seed), "spectrum").limit(n_clusters).collect()
-    return np.array([row.spectrum for row in first], np.int64)
-
-
-def _moved(spectra: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The centres after one round. The transform is linear, so the sums are taken of the transformed vectors."""
+def _moved(vectors: DataFrame, centres: np.ndarray, scale: int) -> np.ndarray:
+    """The centres after one round. Sums of any size travel as digits, and the last one of a cluster is its count."""
+    shape = len(centres), centres.shape[1] + 1
 
     def add_up(batches: Batches) -> Iterator[tuple]:
-        totals = np.zeros((len(centres), centres.shape[1] + 1), object)
-        for _, block in _blocks(batches, centres):
-            clusters, counted = nearest(block, centres)[0], np.column_stack([block, np.ones(len(block), np.int64)])
-            # The halves of 64-bit numbers can be summed without overflow.
-            halves = np.zeros((2, *totals.shape), np.int64)
-            for half, values in zip(halves, (counted >> 32, counted & (2**32 - 1))):
-                np.add.at(half, clusters, values)
-            totals += (halves[0].astype(object) << 32) + halves[1]
-        filled = np.flatnonzero(totals[:, -1])
-        yield filled, totals[filled].tolist()
-
-    partial = map_batches(spectra, add_up, "cluster int, totals array<decimal(38, 0)>")
-    cells = partial.select("cluster", F.posexplode("totals")).groupBy("cluster", "pos").agg(F.sum("col"))
-    totals, moved = np.zeros((len(centres), centres.shape[1] + 1), object), centres.copy()
-    for number, position, total in cells.collect():
-        totals[number, position] = int(total)
+        totals = np.zeros(shape, object)
+        for _, points, clusters, _ in _placed(batches, centres, scale):
+            for number in np.unique(clusters):
+                own = points[clusters == number]
+                totals[number] += np.array([*own.sum(axis=0).tolist(), len(own)], object)
+        cells = np.flatnonzero(totals)
+        yield cells, list(map(_digits, totals.flat[cells]))
+
+    partial = map_batches(vectors, add_up, "cell bigint, digits array<bigint>").select("cell", F.posexplode("digits"))
+    totals, moved = np.zeros(shape, object), centres.copy()
+    for cell, place, digit in partial.groupBy("cell", "pos").agg(F.sum("col")).collect():
+        totals[divmod(cell, shape[1])] += digit << _DIGIT_BITS * place
     filled = np.flatnonzero(totals[:, -1])
-    moved[filled] = walsh_hadamard(_restored(totals[filled, :-1]) // totals[filled, -1:])
+    moved[filled] = totals[filled, :-1] // totals[filled, -1:]
     return moved
 
 
-def _assigned(spectra: DataFrame, centres: np.ndarray) -> DataFrame:
+def _assigned(vectors: DataFrame, centres: np.ndarray, scale: int) -> DataFrame:
     def assign(batches: Batches) -> Iterator[tuple]:
-        for ids, block in _blocks(batches, centres):
-            clusters, distances = nearest(block, centres)
+        for ids, _, clusters, distances in _placed(batches, centres, scale):
             too_far = distances >= 2**63
             yield ids, clusters, pa.array(np.where(too_far, 0, distances).astype(np.int64), mask=too_far)
 
-    return map_batches(spectra, assign, "vec_id bigint, cluster int, distance bigint")
+    return map_batches(vectors, assign, "vec_id bigint, cluster int, distance bigint")
 
 
-def _blocks(batches: Batches, centres: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Ids and spectra, so few at a time that their differences to all centres fit in memory."""
-    for batch in batches:
-        n_rows = max(_DIFFERENCES_AT_ONCE // centres.size, 1)
-        for start in range(0, len(batch), n_rows):
-            block = batch.slice(start, n_rows)
-            yield block["vec_id"], _as_matrix(block["spectrum"])
+def _placed(batches: Batches, centres: np.ndarray, scale: int) -> Iterator[tuple]:
+    """Ids, integer vectors, clusters and distances, so few at a time that all differences to the centres fit memory."""
+    spectra = walsh_hadamard(centres)
+    n_rows = max(_DIFFERENCES_AT_ONCE // max(spectra.size, 1), 1)
+    for block in (batch.slice(start, n_rows) for batch in batches for start in range(0, len(batch), n_rows)):
+        points = np.floor(block["embedding"].flatten().to_numpy().astype(float) * scale).reshape(len(block), -1)
+        small = np.abs(points).max(axis=1) <= _SMALL_NORM // spectra.shape[1]
+        for chosen, integers in (small, points[small].astype(np.int64)), (~small, _unbounded(points[~small])):
+            if len(integers):
+                yield block["vec_id"].filter(chosen), integers, *nearest(walsh_hadamard(integers), spectra)
 
 
-def _restored(spectra: np.ndarray) -> np.ndarray:
-    """The inverse of the transform, which is the transform again, over the length."""
-    return walsh_hadamard(spectra.astype(object)) // spectra.shape[1]
+def _described(members: DataFrame, centres: np.ndarray) -> DataFrame:
+    totals = members.groupBy("cluster").agg(F.count("*"), total_distance("distance")).collect()
+    measured, rows = {number: figures for number, *figures in totals}, []
+    for number, centroid in enumerate(centres.tolist()):
+        bounded = [component if -(2**63) <= component < 2**63 else None for component in centroid]
+        rows.append((number, bounded, ",".join(map(str, centroid)), *measured.get(number, (0, 0))))
+    return summary_frame(members.sparkSession, rows, _CLUSTERS)
 
 
-def _padded(dimensions: int) -> int:
-    return 1 << (dimensions - 1).bit_length()
+def _digits(number: int) -> list[int]:
+    """The digits of `_DIGIT_BITS` bits from the lowest, each with the number's sign."""
+    sign, shifts = -1 if number < 0 else 1, range(0, number.bit_length(), _DIGIT_BITS)
+    return [sign * (abs(number) >> shift & 2**_DIGIT_BITS - 1) for shift in shifts]
 
 
-def _squared_norms(differences: np.ndarray) -> np.ndarray:
-    return (differences * differences).sum(axis=-1)
+def _unbounded(whole_numbers: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(whole_numbers)
 
 
-def _as_matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _padded(dimensions: int) -> int:
+    return 1 << (dimensions - 1).bit_length()
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+def _squared_norms(differences: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", differences, differences)

@@ -142,7 +142,7 @@ def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster",
         F.col("inertia").alias("cluster_inertia"),
         clusters.agg(centroids.total_distance("inertia")).scalar().alias("inertia"),
-        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+        F.sha2("centroid_text", 256).alias("centroid_sha256"),
     )
     return members.join(described, "cluster").select(*members.columns, *described.columns[1:])
 

@@ -53,12 +53,36 @@ def test_odd_tied_repeated_and_huge_vectors_equal_a_full_search(spark, n_cluster
     members, centres = plain_clustering(rows, n_clusters, dimensions)
     assert_same_rows(found.members, [(*row, distance if distance < 2**63 else None) for *row, distance in members])
     sizes = [sum(own == cluster for _, own, _ in members) for cluster in range(len(centres))]
-    assert_same_rows(found.clusters.drop("inertia"), zip(range(n_clusters), centres, sizes))
+    assert_same_rows(found.clusters.drop("inertia", "centroid_text"), zip(range(n_clusters), centres, sizes))
+
+
+def test_the_largest_finite_vectors_are_clustered_exactly(spark):
+    rng = random.Random(29)
+    rows = [(i, [rng.randint(-99, 99) * 2.0 ** (120 if i % 5 == 0 else -7) for _ in range(64)]) for i in range(50)]
+    found, (members, centres) = centroids.cluster_vectors(frame(spark, EMBEDDINGS, rows)), plain_clustering(rows)
+    assert_same_rows(found.members, [(*row, distance if distance < 2**63 else None) for *row, distance in members])
+    assert_same_rows(found.clusters.select("centroid_text"), [(",".join(map(str, centre)),) for centre in centres])
+
+
+def test_new_vectors_are_assigned_to_stored_clusters(spark):
+    stored = frame(spark, "cluster int, centroid_text string", [(7, "0,0"), (4, "2048,0"), (5, f"{2**100},0")])
+    rows = [(1, [0.5, 0.0]), (2, [1.0, 0.0]), (3, [2.0**90, 1.0]), (4, [1.0]), (5, None)]
+    assigned = centroids.assign_clusters(frame(spark, EMBEDDINGS, rows), stored)
+    assert_same_rows(assigned, [(1, 7, 512**2), (2, 4, 1024**2), (3, 5, 1024**2)])
+
+
+def test_a_far_centroid_leaves_small_vectors_in_machine_integers():
+    centres = centroids.walsh_hadamard(np.array([[2**600, 0], [5, 5], [0, 1]], object))
+    clusters, distances = centroids.nearest(centroids.walsh_hadamard(np.array([[0, 0], [4, 7]])), centres)
+    assert (clusters.tolist(), distances.tolist(), distances.dtype) == ([2, 1], [1, 5], np.int64)
 
 
 def test_without_a_usable_vector_there_are_no_clusters(spark):
-    found = centroids.cluster_vectors(frame(spark, EMBEDDINGS, [(1, None), (2, [3e38] * 64)]))
+    vectors = frame(spark, EMBEDDINGS, [(1, None), (2, [math.inf] * 64)])
+    found = centroids.cluster_vectors(vectors)
     assert (found.members.count(), found.clusters.count()) == (0, 0)
+    with pytest.raises(ValueError, match="no clusters"):
+        centroids.assign_clusters(vectors, found.clusters)
 
 
 def test_the_transform_goes_from_coarse_to_fine_and_keeps_distances():
