@@ -94,7 +94,8 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> l
     """The cheapest chain of cuts from the first of the places to the last, no two more than `length` apart.
 
     Tokens plus padding make `length` in every sequence, so the cheapest way to reach a place extends the cheapest place
-    within reach. A queue of places with rising costs gives that one in constant time.
+    within reach. A queue of places with rising costs gives that one in constant time. Of equally cheap places the
+    latest wins, so the earlier sequences are the fuller ones.
     """
     previous, queue = [0], deque([(0, places[0], 0)])
     for number in range(1, len(places)):

@@ -62,6 +62,10 @@ def test_the_monotone_queue_finds_the_cheapest_cuts(seed):
     assert sum(20 - (end - start) + penalties[places.index(end)] for start, end in pairwise(cuts)) == best[places[-1]]
 
 
+def test_of_equally_cheap_cuts_the_latest_win():
+    assert packing.best_cuts(range(11), [0] * 11, 4) == [0, 4, 8, 10]
+
+
 def test_pieces_restore_every_document_in_order_whatever_the_partitioning(spark, plain_ids):
     rng = random.Random(15)
     rows = ODD_ROWS + [(3**i, prose(rng, rng.randint(1, 200))) for i in range(38)] + [(2, "a" * 30_000)]
