@@ -139,14 +139,15 @@ DETECTORS = (
 
 
 def find_personal_data(
-    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE, always: Sequence[str] = ()
 ) -> DataFrame:
     """Add `personal_data`: the findings in each whole text, in order, as spans of code points with `kind` and `score`.
 
     Matches of one kind are leftmost and do not overlap, and one that its validator refuses is not tried again in a
-    shorter form. Findings of different kinds may overlap. A null or empty text has none.
+    shorter form. Findings of different kinds may overlap. A null or empty text has none. The kinds in `always` are
+    reported even below `min_score`.
     """
-    return docs.withColumn("personal_data", _findings(detectors, min_score))
+    return docs.withColumn("personal_data", _findings(detectors, min_score, always))
 
 
 def redact_personal_data(
@@ -157,14 +158,15 @@ def redact_personal_data(
     return docs.withColumn("text", spans.let(findings, lambda found: spans.redacted(F.col("text"), found)))
 
 
-def _findings(detectors: Sequence[Detector], min_score: float) -> Column:
+def _findings(detectors: Sequence[Detector], min_score: float, always: Sequence[str] = ()) -> Column:
     hints = sorted({detector.hint for detector in detectors})
 
     def detect_all(texts: Column) -> Column:
         return spans.in_text_order([_detect(texts[hints.index(detector.hint)], detector) for detector in detectors])
 
     hinted = F.array(*(F.when(F.col("text").rlike(hint), spans.valid_text()).otherwise("") for hint in hints))
-    return F.filter(spans.let(hinted, detect_all), lambda span: span["score"] >= min_score)
+    found = spans.let(hinted, detect_all)
+    return F.filter(found, lambda span: (span["score"] >= min_score) | span["kind"].isin(*always))
 
 
 def _detect(text: Column, detector: Detector) -> Column:

@@ -111,8 +111,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the four most common kinds."""
-    found = pii.find_personal_data(read_documents(spark, data_dir))
-    return _findings_report(found, "personal_data", ("email", "ip", "card", "phone"))
+    common = ("email", "ip", "card", "phone")
+    found = pii.find_personal_data(read_documents(spark, data_dir), always=common)
+    return _findings_report(found, "personal_data", common)
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,12 @@ def test_redaction_covers_very_long_texts_with_many_findings(spark):
     assert_same_rows(redacted, enumerate(texts.values()))
 
 
+def test_chosen_kinds_are_reported_whatever_their_score(spark):
+    docs = documents(spark, [(1, "version 10.0.0.1, a@b.test")])
+    found = pii.find_personal_data(docs, min_score=0.99, always=["ip"]).first().personal_data
+    assert [span.kind for span in found] == ["ip"]
+
+
 def test_the_report_lists_added_kinds_between_the_common_ones_even_beside_doubting_words(spark, tmp_path):
     rows = [(1, "😀 version 10.0.0.1, ssn 123-45-6789, a@b.test"), (2, None)]
     report = queries.personal_data_scan(spark, land_corpus(tmp_path, rows))
