@@ -8,14 +8,14 @@ window is given an anchor, the smallest hash of the short grams inside it, so th
 2. Equal segments are counted on the mappers, and the distinct ones are shuffled by anchor into shards.
 3. Each shard's suffixes are sorted one bucket at a time; see `suffixes.blockwise_suffix_array`.
 
-An anchor with too much text for one shard, such as a line on every page of a site, is not dropped. Its segments are cut
-again with longer grams, at last with the whole window as the gram, where all that shares an anchor is equal.
+An anchor with too much text for one shard, such as a line on every page of a site, is not dropped. Its distinct
+segments are searched as texts of their own with longer grams, at last with the whole window as the gram, where all that
+shares an anchor is equal. Their spans are merged before they go back to the places where those segments occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from rookwork.llm import spans
 from rookwork.llm.batches import (
-    KEY,
     MULTIPLIER,
     Batches,
     joined,
@@ -50,7 +49,6 @@ _NEGLIGIBLE_BYTES = 1 << 18
 _WINDOWS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 10
 _SEGMENT_WINDOWS = 1 << 10
-_PIECE = ("key", "origin")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, max_anchor_bytes: int = MAX_ANCHOR_BYTES) -> DataFrame:
@@ -59,21 +57,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_anchor_bytes: int
     Windows lie within one document. The other start may be in the same document and may overlap. Every occurrence
     is covered, the first too. `max_anchor_bytes` bounds a task's memory, not the result.
     """
-
-    def search(batches: Batches) -> Iterator[tuple]:
-        for shard in whole_groups(batches, "anchor"):
-            segment, start, end = _covered_bytes(shard["text"], shard["count"].to_numpy(), length)
-            yield shard["digest"].take(segment), start, end
-
-    spark, texts = docs.sparkSession, docs.select(doc_key(), F.lit(0).alias("origin"), text_bytes())
+    spark, texts = docs.sparkSession, docs.select(doc_key(), text_bytes(), F.lit(1).alias("copies"))
+    grams = sorted({length - slack for slack in (length * 5 // 6, length // 8, length // 64, 0)})
     with Scratch(spark) as scratch, releasing_shuffles(spark):
-        segments = reduce(DataFrame.unionByName, _bounded_segments(texts, scratch, length, max_anchor_bytes))
-        distinct = segments.groupBy("anchor", "digest", "text").count()
-        sharded = distinct.repartition("anchor").sortWithinPartitions("anchor")
-        covered = map_batches(sharded, search, "digest binary, start int, end int")
-        placed = segments.select(*_PIECE, "digest").join(covered, "digest")
-        span = F.expr("struct(origin + start AS start, origin + end AS end)")
-        return materialize(placed.groupBy("key").agg(spans.merged(F.sort_array(F.collect_set(span))).alias("spans")))
+        return materialize(_covered_spans(texts, scratch, length, grams, max_anchor_bytes))
 
 
 def remove_repeats(docs: DataFrame, **options) -> DataFrame:
@@ -88,25 +75,52 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     return annotate(docs, found, text=F.make_valid_utf8(kept.cast("string")), kept_bytes=kept, removed_spans=removed)
 
 
-def _bounded_segments(pieces: DataFrame, scratch: Scratch, length: int, max_anchor_bytes: int) -> Iterator[DataFrame]:
-    """Segments that hold every repeated window, equal windows under one anchor, and no anchor with too much text.
+def _covered_spans(
+    pieces: DataFrame, scratch: Scratch, length: int, grams: Sequence[int], max_anchor_bytes: int
+) -> DataFrame:
+    """The merged `spans` of repeated windows for each `key`. A piece stands for so many `copies` of its `text`."""
+    gram, *longer = grams
+    segments = _shared_segments(pieces, scratch, length, gram)
+    crowded = _crowded_anchors(segments, scratch, max_anchor_bytes) if longer else None
+    if crowded is None:
+        covered = _searched(_distinct(segments), length)
+    else:
+        smaller = _distinct(present_in(segments, crowded, ["anchor"])).selectExpr("digest AS key", "text", "copies")
+        finer = _covered_spans(scratch.keep(smaller), scratch, length, longer, max_anchor_bytes)
+        covered = _searched(_distinct(absent_from(segments, crowded, ["anchor"])), length)
+        covered = covered.unionByName(scratch.keep(finer).withColumnRenamed("key", "digest"))
+    placed = segments.where("copies = 1").select("key", "origin", "digest").join(covered, "digest")
+    shifted = F.expr("transform(spans, span -> struct(origin + span.start AS start, origin + span.end AS end))")
+    partly = placed.groupBy("key").agg(spans.merged(F.sort_array(F.flatten(F.collect_set(shifted)))).alias("spans"))
+    wholly = pieces.where("copies > 1").selectExpr("key", "array(struct(0 AS start, length(text) AS end)) AS spans")
+    return partly.unionByName(wholly)
+
+
+def _crowded_anchors(segments: DataFrame, scratch: Scratch, max_anchor_bytes: int) -> DataFrame | None:
+    """The anchors, if any, with more text than fits in memory, or than a few times a task's fair share."""
+    n_tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = segments.select("anchor", "digest", "size").distinct()
+    loads = scratch.keep(distinct.groupBy("anchor").agg(F.sum("size").alias("load")))
+    total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
+    limit = min(max(_FAIR_SHARES * total // n_tasks, _NEGLIGIBLE_BYTES), max_anchor_bytes)
+    return scratch.keep(loads.where(F.col("load") > limit)) if heaviest > limit else None
+
+
+def _distinct(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("anchor", "digest", "text").agg(F.sum("copies").alias("copies"))
+
+
+def _searched(distinct: DataFrame, length: int) -> DataFrame:
+    """One row for each `digest` of the distinct segments that hold a repeat, with all its `spans`."""
 
-    That is more than fits in memory, or than a few times a task's fair share.
-    """
-    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for slack in sorted({length * 5 // 6, length // 8, length // 64} - {0}, reverse=True):
-        segments = _shared_segments(pieces, scratch, length, gram=length - slack)
-        distinct = segments.select("anchor", "digest", "size").distinct()
-        loads = scratch.keep(distinct.groupBy("anchor").agg(F.sum("size").alias("load")))
-        total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
-        limit = min(max(_FAIR_SHARES * total // n_tasks, _NEGLIGIBLE_BYTES), max_anchor_bytes)
-        if heaviest <= limit:
-            yield segments
-            return
-        crowded = scratch.keep(loads.where(F.col("load") > limit))
-        yield absent_from(segments, crowded, ["anchor"])
-        pieces = present_in(segments, crowded, ["anchor"]).select(*_PIECE, "text")
-    yield _shared_segments(pieces, scratch, length, gram=length)
+    def search(batches: Batches) -> Iterator[tuple]:
+        for shard in whole_groups(batches, "anchor"):
+            segment, start, end = _covered_bytes(shard["text"], shard["copies"].to_numpy(), length)
+            firsts, runs = run_starts(segment), pa.StructArray.from_arrays([start, end], ["start", "end"])
+            yield shard["digest"].take(segment[firsts]), pa.ListArray.from_arrays(np.append(firsts, len(runs)), runs)
+
+    sharded = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    return map_batches(sharded, search, "digest binary, spans array<struct<start int, end int>>")
 
 
 def _shared_segments(pieces: DataFrame, scratch: Scratch, length: int, gram: int) -> DataFrame:
@@ -116,17 +130,20 @@ def _shared_segments(pieces: DataFrame, scratch: Scratch, length: int, gram: int
         for shard in shards(batches):
             found = [_cut(text, length, gram) for text in shard["text"].to_pylist()]
             piece = owners(np.array([segments.shape[1] for segments in found]))
-            yield shard["key"].take(piece), shard["origin"].take(piece), *np.hstack(found)
+            anchor, start, size, seen = np.hstack(found)
+            seen[shard["copies"].to_numpy()[piece] > 1] = 2
+            yield shard["key"].take(piece), anchor, start, size, seen
 
-    pieces = pieces.where(F.length("text") >= length)
-    cuts = scratch.keep(map_batches(pieces, cut, f"{KEY}, origin int, anchor bigint, start int, size int, seen int"))
+    pieces, key = pieces.where(F.length("text") >= length), f"key {pieces.schema['key'].dataType.simpleString()}"
+    cuts = scratch.keep(map_batches(pieces, cut, f"{key}, anchor bigint, start int, size int, seen int"))
     shared = cuts.groupBy("anchor").agg(F.sum("seen").alias("seen")).where("seen > 1")
-    wanted = present_in(cuts, shared, ["anchor"]).groupBy(*_PIECE)
+    wanted = present_in(cuts, shared, ["anchor"]).groupBy("key")
     wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("cuts"))
     segment = """struct(
-        origin + c.start AS origin, c.anchor AS anchor, c.size AS size, substring(text, c.start + 1, c.size) AS text
+        c.start AS origin, c.anchor AS anchor, c.size AS size, substring(text, c.start + 1, c.size) AS text
     )"""
-    segments = lookup(pieces, wanted, _PIECE, "inner").selectExpr("key", f"inline(transform(cuts, c -> {segment}))")
+    segments = lookup(pieces, wanted, ["key"], "inner")
+    segments = segments.selectExpr("key", "copies", f"inline(transform(cuts, c -> {segment}))")
     return scratch.keep(segments.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
 

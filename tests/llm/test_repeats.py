@@ -48,6 +48,23 @@ def test_crowded_anchors_are_cut_finer_without_losing_a_repeat(spark, length, ma
     check(spark, rows, length, max_anchor_bytes=max_anchor_bytes)
 
 
+def test_copies_of_a_crowded_passage_are_not_each_cut_finer(spark, monkeypatch):
+    joined, frame_type = [], type(spark.range(0))
+    join = frame_type.join
+
+    def counted(rows, other, on=None, how=None):
+        result = join(rows, other, on, how)
+        if isinstance(on, str) and on == "digest":
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(frame_type, "join", counted)
+    passage = random.Random(13).randbytes(100).hex()
+    check(spark, [(i, f"{i:03}{passage}") for i in range(200)], 64, max_anchor_bytes=1)
+    # Cutting every copy down to its 140 windows would join a row for each of them.
+    assert 200 <= sum(joined) <= 200 * 140 // 5
+
+
 def test_the_report_equals_a_plain_count_and_also_cuts_passages_of_fifty_short_words(spark, tmp_path):
     rng = random.Random(29)
     long, short = prose(rng, 100, "south"), " ".join(f"{number:04}" for number in range(51))
