@@ -1,10 +1,12 @@
 """Distributed training against numpy on one machine, and by accuracy on held-out rows."""
 
 import math
+import pickle
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from rookwork.models import agents, scoring, supervised
@@ -169,3 +171,36 @@ def test_the_critic_improves_on_held_out_episodes(spark, small_dir):
     history = neural.train_actor_critic(spark, small_dir).where("subset = 'test'").orderBy("epoch").collect()
     assert len(history) == 6 and history[-1].value_loss < history[0].value_loss / 2
     assert history[-1].loss == pytest.approx(history[-1].policy_loss + history[-1].value_loss)
+
+
+@pytest.fixture
+def fetched(monkeypatch):
+    """The bytes that each job over shards of 20 rows brings to the driver."""
+    sizes, collect = [], RDD.collect
+
+    def measured(results):
+        collected = collect(results)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr("rookwork.models.shards._ROWS_PER_SHARD", 20)
+    return sizes
+
+
+def test_image_training_fetches_one_gradient_per_update(spark, fetched):
+    pixels = "array_repeat(smallint(id), 3072) AS pixels"
+    images = spark.range(80).selectExpr("id", "'train' AS subset", "int(id % 10) AS label", pixels)
+    supervised.train_image_classifier(images, ["id"], Schedule(epochs=1, updates_per_epoch=2, min_batch=1))
+    assert sum(fetched) == pytest.approx(2 * 4 * supervised.IMAGE_NETWORK.n_parameters, rel=0.01)
+
+
+@pytest.mark.parametrize(("n_rows", "n_shards"), [(60, 2), (60, 7), (2, 7)])
+def test_executors_add_up_every_shard_once_and_in_order(spark, monkeypatch, n_rows, n_shards):
+    monkeypatch.setattr("rookwork.models.shards._RESULTS_PER_MERGE", 2)
+    rows = spark.range(n_rows).selectExpr("id", "'train' AS subset", "array(1F) AS inputs")
+    with (
+        Shards(rows, ["id"], count=n_shards) as shards,
+        shards.summing(lambda subsets: {"keys": subsets["train"]["key_no"].tolist()}, 1 << 20) as total,
+    ):
+        assert total() == total() == {"keys": list(range(n_rows))}
