@@ -16,7 +16,6 @@ from rookwork.functions.randomness import DEFAULT_SEED, uniform
 from rookwork.functions.vectors import arg_max
 from rookwork.operators import scans
 from rookwork.operators.joins import present_in
-from rookwork.operators.relational import drop_copies
 from rookwork.operators.scans import Scan
 from rookwork.sources.storage import materialize
 
@@ -33,6 +32,8 @@ FRAME = scans.total("1")
 STEP = scans.rows_since("done").before().then("{v} + 1")
 FINISHED = scans.highest("done").from_end()
 
+_EPISODE = scans.total("int(done)").before().then("{v} + 1")
+
 
 def distinct_steps(steps: DataFrame, *measures: str) -> DataFrame:
     """Each step once, with `done` and the named numeric columns, in which anything not finite becomes null."""
@@ -42,8 +43,7 @@ def distinct_steps(steps: DataFrame, *measures: str) -> DataFrame:
 
 def number_episodes(steps: DataFrame, **others: Scan) -> DataFrame:
     """Add the `episode` of each distinct step, from 1, and any other scans along the run in the same pass."""
-    episode = scans.total("int(done)").before().then("{v} + 1")
-    return scans.running(steps, ["run_id"], "seq", episode=episode, **others)
+    return scans.running(steps, ["run_id"], "seq", episode=_EPISODE, **others)
 
 
 def rollout_number(length: int = ROLLOUT_LENGTH) -> Column:
@@ -53,7 +53,8 @@ def rollout_number(length: int = ROLLOUT_LENGTH) -> Column:
 
 def transitions(steps: DataFrame) -> DataFrame:
     """Each step once, with its `episode`, `step`, `rollout`, `next_state` and `continue_mask`."""
-    numbered = number_episodes(drop_copies(steps, STEP_KEY), step=STEP, next_state=scans.following("state"))
+    folds = {"episode": _EPISODE, "step": STEP, "next_state": scans.following("state")}
+    numbered = scans.running_without_copies(steps, ["run_id"], "seq", **folds)
     return numbered.withColumns(
         {
             "rollout": rollout_number(),

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwork.functions.columns import double_literal, listed, named, quoted
+from rookwork.operators.relational import drop_copies
 
 BLOCK_BITS = 14
 _LEVEL_BITS = (BLOCK_BITS, 25)
+_ROWS_PER_TASK = 250_000
 # A weight this small can still be divided out of a double without loss, and its cube is as good as zero.
 _SMALLEST_WEIGHT = 1e-103
 
@@ -171,6 +173,21 @@ def running(rows: DataFrame, key: Sequence[str], order: str, dense: bool = False
     return _results(_sweep(rows, list(key), order, scans, _LEVEL_BITS[: 1 if dense else None]), scans)
 
 
+def running_without_copies(rows: DataFrame, key: Sequence[str], order: str, **scans: Scan) -> DataFrame:
+    """Like `running` for wide rows, among which those equal in key and order are copies and count once.
+
+    A task sorts its rows several times, so they are first counted, and then shuffled into as many tasks as keep that
+    small. Only copies can make one block too large for a task, and in that case the mappers drop them beforehand.
+    """
+    sizes = rows.groupBy(*key, F.shiftright(quoted(order), BLOCK_BITS)).agg(F.count("*").alias("_size"))
+    totals = f"coalesce(sum(least(_size, {_ROWS_PER_TASK})), 0)", "coalesce(max(_size), 0)"
+    n_rows, largest = sizes.selectExpr(*totals).first()
+    if largest > _ROWS_PER_TASK:
+        rows = drop_copies(rows, [*key, order])
+    n_tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return _results(_sweep(rows, list(key), order, scans, _LEVEL_BITS, n_tasks=n_tasks), scans)
+
+
 def across_blocks(summaries: DataFrame, key: Sequence[str], block: str, **scans: Scan) -> DataFrame:
     """Like `running` for rows that each sum up a `block`, which is an order without its last `BLOCK_BITS` bits."""
     return _results(_sweep(summaries, list(key), block, scans, _LEVEL_BITS[1:]), scans)
@@ -198,13 +215,22 @@ def _results(swept: DataFrame, scans: dict[str, Scan]) -> DataFrame:
 
 
 def _sweep(
-    rows: DataFrame, key: list[str], order: str, scans: dict[str, Scan], levels: Sequence[int], depth: int = 0
+    rows: DataFrame,
+    key: list[str],
+    order: str,
+    scans: dict[str, Scan],
+    levels: Sequence[int],
+    depth: int = 0,
+    n_tasks: int | None = None,
 ) -> DataFrame:
+    """Fold the rows block by block. With `n_tasks`, the blocks are dealt to that many tasks, which also drop copies."""
     if depth == len(levels):
         return _folded(rows.withColumnRenamed(order, "_order"), key, scans).withColumnRenamed("_order", order)
     block, costly = f"_block_{depth}", any(scan.steps for scan in scans.values())
     blocked = rows.selectExpr("*", f"shiftright({quoted(order)}, {levels[depth]}) AS {block}")
-    if costly or depth and any(scan.summary is None for scan in scans.values()):
+    if n_tasks:
+        blocked = drop_copies(blocked.repartition(n_tasks, *key, block), [*key, block, order])
+    elif costly or depth and any(scan.summary is None for scan in scans.values()):
         # The summaries and the result then read one shuffle, instead of each making its own.
         blocked = blocked.repartition(*key, block)
     if depth == 0:
@@ -212,8 +238,12 @@ def _sweep(
     blocked = blocked.withColumnRenamed(order, "_order")
     summaries = _summarized(blocked, [*key, block], scans)
     carried = _sweep(summaries, key, block, {name: scan.before() for name, scan in scans.items()}, levels, depth + 1)
+    if n_tasks:
+        carried = carried.repartition(n_tasks, *key, block)
+    elif costly:
+        carried = carried.repartition(*key, block)
     # These rows have no order of their own, which puts them first in their block from either end.
-    together = blocked.unionByName(carried.repartition(*key, block) if costly else carried, allowMissingColumns=True)
+    together = blocked.unionByName(carried, allowMissingColumns=True)
     folded = _folded(together, [*key, block], scans).where("_order IS NOT NULL")
     return folded.drop(block).withColumnRenamed("_order", order)
 

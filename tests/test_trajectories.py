@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from rookwork.functions.losses import clipped_policy_loss, smooth_l1
+from rookwork.operators import episodes, scans
 from rookwork.plans import trajectories, trajectories_sql
-from tests.support import assert_same_rows, frame, land, run_sql
+from tests.support import assert_same_rows, frame, land, run_sql, shuffles
 
 
 def odd_steps():
@@ -114,3 +115,21 @@ def test_exploration_follows_each_agents_schedule(spark, small_dir):
     assert (greedy.chosen_action == greedy.greedy_action).all()
     assert abs(len(explored) - chosen.epsilon.sum()) <= 5 * math.sqrt(chosen.epsilon.sum())
     assert abs(explored.chosen_action.sum() - len(explored) / 2) <= 2.5 * math.sqrt(len(explored))
+
+
+def test_transitions_are_shuffled_once_into_more_tasks_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(scans, "_ROWS_PER_TASK", 500, raising=False)
+    columns = "id div 10 AS run_id", "id AS seq", "array(float(id)) AS state", "id % 4 = 0 AS done"
+    moves = episodes.transitions(spark.range(20_000).selectExpr(*columns))
+    tasks = moves.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    assert len(tasks) == 20_000 and np.bincount(tasks).max() <= 1000
+    assert [n_rows for columns, n_rows, _ in shuffles(moves) if "state" in columns] == [20_000]
+
+
+def test_a_step_with_very_many_copies_is_not_sent_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(scans, "_ROWS_PER_TASK", 500, raising=False)
+    steps = spark.range(0, 5000, 1, 4).selectExpr("1L AS run_id", "least(id, 2) AS seq")
+    moves = episodes.transitions(steps.selectExpr("*", "array(float(seq)) AS state", "seq = 1 AS done"))
+    assert max(n_rows for _, n_rows, _ in shuffles(moves)) <= 6
+    expected = [(0, 1, 1, [1.0]), (1, 1, 2, None), (2, 2, 1, None)]
+    assert_same_rows(moves.select("seq", "episode", "step", "next_state"), expected)
