@@ -204,3 +204,10 @@ def test_executors_add_up_every_shard_once_and_in_order(spark, monkeypatch, n_ro
         shards.summing(lambda subsets: {"keys": subsets["train"]["key_no"].tolist()}, 1 << 20) as total,
     ):
         assert total() == total() == {"keys": list(range(n_rows))}
+
+
+def test_distributional_q_training_fetches_one_gradient_per_update(spark, fetched):
+    steps = [(1, seq, "c51", [seq / 80, 0.0, 0.0, 1.0], float(seq % 2), 1.0, seq % 4 == 3) for seq in range(80)]
+    learner = agents.DISTRIBUTIONAL_Q._replace(schedule=Schedule(epochs=1, updates_per_epoch=2, min_batch=1))
+    fit = agents.fit_agent(frame(spark, "agent_steps", steps), learner)
+    assert sum(fetched) == pytest.approx(2 * fit.params.nbytes, rel=0.01)
