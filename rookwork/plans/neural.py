@@ -182,7 +182,8 @@ def train_candidate_critic(
     It learns the horizon reward. About a fifth of the candidates are held out as 'test'.
     """
     candidates = read_table(spark, data_dir, "molecule_candidates")
-    prints = graph_fingerprints(spread(candidates), CANDIDATE_KEY)
+    # Both sides have a row per candidate, and the files' small size would have one broadcast through the driver.
+    prints = graph_fingerprints(spread(candidates), CANDIDATE_KEY).hint("merge")
     observed = random_split(horizon_reward(candidates).join(prints, list(CANDIDATE_KEY)), CANDIDATE_KEY, 0.8)
     schedule = _changed(supervised.CRITIC_SCHEDULE, epochs=epochs)
     model = supervised.train_candidate_critic(materialize(observed), CANDIDATE_KEY, schedule)

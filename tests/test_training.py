@@ -211,3 +211,10 @@ def test_distributional_q_training_fetches_one_gradient_per_update(spark, fetche
     learner = agents.DISTRIBUTIONAL_Q._replace(schedule=Schedule(epochs=1, updates_per_epoch=2, min_batch=1))
     fit = agents.fit_agent(frame(spark, "agent_steps", steps), learner)
     assert sum(fetched) == pytest.approx(2 * fit.params.nbytes, rel=0.01)
+
+
+def test_candidate_critic_training_fetches_one_gradient_per_update(spark, fetched):
+    columns = "id", "'train' AS subset", "array(int(id)) AS bits", "int(id % 40) AS steps_left", "id / 80 AS reward"
+    candidates = spark.range(80).selectExpr(*columns)
+    supervised.train_candidate_critic(candidates, ["id"], Schedule(epochs=1, updates_per_epoch=2, min_batch=1))
+    assert sum(fetched) == pytest.approx(2 * 4 * supervised.CANDIDATE_CRITIC.n_parameters, rel=0.01)
