@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
@@ -54,9 +55,9 @@ class Shards:
         place = f"shiftrightunsigned(xxhash64({listed(key)}), 32)"
         dealt = rows.repartitionById(self.count, F.expr(f"int(shiftright({place} * {self.count}, 32))"))
         ordered = dealt.sortWithinPartitions(F.expr(place), *key, *within_key)
-        packed = ordered.mapInArrow(partial(_pack, key, columns), "arrays binary")
+        packed = ordered.mapInArrow(partial(_pack, key, columns), "subset string, arrays binary")
         # Training reuses the same arrays in hundreds of short jobs, which an RDD runs without planning each anew.
-        self._shards = packed.rdd.mapPartitionsWithIndex(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        self._shards = packed.rdd.mapPartitionsWithIndex(partial(_unpack, key)).persist(StorageLevel.MEMORY_AND_DISK)
         n_keys = self._shards.mapValues(_count_training_keys).collectAsMap()
         self._first_keys = np.cumsum([0, *(n_keys.get(shard, 0) for shard in range(self.count))])
         self.n_keys = int(self._first_keys[-1])
@@ -115,25 +116,34 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
 
 
 def _pack(key: Sequence[str], columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition, sorted by key, into one row with its arrays by subset; `key_no` numbers a subset's keys."""
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    shard = pa.concat_batches(batches)
-    subset_of_row, subsets = _as_numpy(shard["subset"]), {}
-    for subset in shard["subset"].unique().to_pylist():
-        rows = shard.filter(subset_of_row == subset)
-        new_key = np.any([values[1:] != values[:-1] for values in (_as_numpy(rows[name]) for name in key)], axis=0)
-        subsets[subset] = {name: _as_numpy(rows[name]) for name in columns} | {"key_no": np.r_[0, new_key.cumsum()]}
-    yield pa.record_batch({"arrays": [pickle.dumps(subsets)]})
+    """Turn each batch into one row of arrays per subset. No batch is held, whatever the size of the partition."""
+    for batch in batches:
+        subset_of_row = _as_numpy(batch["subset"])
+        for subset in batch["subset"].unique().to_pylist():
+            rows = batch.filter(subset_of_row == subset)
+            arrays = {name: _as_numpy(rows[name]) for name in (*key, *columns)}
+            yield pa.record_batch({"subset": pa.array([subset], pa.string()), "arrays": [pickle.dumps(arrays)]})
 
 
 def _as_numpy(column: pa.Array) -> np.ndarray:
     return as_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
 
 
-def _unpack(shard_no: int, rows: Iterator) -> Iterator[tuple[int, dict[str, Batch]]]:
-    return ((shard_no, pickle.loads(row.arrays)) for row in rows)
+def _unpack(key: Sequence[str], shard_no: int, rows: Iterator) -> Iterator[tuple[int, dict[str, Batch]]]:
+    """Join the packed rows of a partition, sorted by key, into its arrays by subset."""
+    subsets = defaultdict(lambda: defaultdict(list))
+    for row in rows:
+        for name, values in pickle.loads(row.arrays).items():
+            subsets[row.subset][name].append(values)
+    if subsets:
+        yield shard_no, {subset: _joined(key, parts) for subset, parts in subsets.items()}
+
+
+def _joined(key: Sequence[str], parts: dict[str, list[np.ndarray]]) -> Batch:
+    """Each column in one array, with `key_no` to number the keys in their place. Parts are freed as they are used."""
+    keys = (np.concatenate(parts.pop(name)) for name in key)
+    key_no = np.r_[0, np.any([values[1:] != values[:-1] for values in keys], axis=0).cumsum()]
+    return {name: np.concatenate(parts.pop(name)) for name in list(parts)} | {"key_no": key_no}
 
 
 def _count_training_keys(subsets: dict[str, Batch]) -> int:

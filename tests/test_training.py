@@ -5,13 +5,14 @@ import pickle
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
 from rookwork.models import agents, scoring, supervised
 from rookwork.models.networks import perceptron
-from rookwork.models.shards import Shards, shard_count
+from rookwork.models.shards import Shards, _pack, shard_count
 from rookwork.models.training import Objective, Schedule, fit_minibatches
 from rookwork.plans import molecules_sql, neural
 from rookwork.sources.datasets import read_quarantine, read_report
@@ -218,3 +219,20 @@ def test_candidate_critic_training_fetches_one_gradient_per_update(spark, fetche
     candidates = spark.range(80).selectExpr(*columns)
     supervised.train_candidate_critic(candidates, ["id"], Schedule(epochs=1, updates_per_epoch=2, min_batch=1))
     assert sum(fetched) == pytest.approx(2 * 4 * supervised.CANDIDATE_CRITIC.n_parameters, rel=0.01)
+
+
+def test_packing_a_shard_holds_one_batch_at_a_time():
+    batches = iter([pa.record_batch({"id": [n], "subset": ["train"], "inputs": [[1.0]]}) for n in range(5)])
+    next(_pack(["id"], ["inputs"], batches))
+    assert len(list(batches)) == 4
+
+
+def test_a_key_that_spans_batches_gets_one_number(spark, configure):
+    def listing(subsets):
+        return {name: list(zip(rows["key_no"], rows["inputs"][:, 0])) for name, rows in subsets.items()}
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    subset = "if(id < 60, 'train', 'test') AS subset"
+    rows = spark.range(90).selectExpr("id div 10 AS rollout", "id", subset, "array(id % 10) AS inputs")
+    with Shards(rows, ["rollout"], ["id"], count=1) as shards, shards.summing(listing, 1000) as total:
+        assert total() == {"train": list(np.ndindex(6, 10)), "test": list(np.ndindex(3, 10))}
