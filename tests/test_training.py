@@ -1,6 +1,8 @@
 """Distributed training against numpy on one machine, and by accuracy on held-out rows."""
 
+import json
 import math
+import os
 import pickle
 
 import numpy as np
@@ -16,6 +18,7 @@ from rookwork.models.shards import Shards, _pack, shard_count
 from rookwork.models.training import Objective, Schedule, fit_minibatches
 from rookwork.plans import molecules_sql, neural
 from rookwork.sources.datasets import read_quarantine, read_report
+from rookwork.sources.storage import materialize
 from rookwork.sources.tables import CREDIT_FEATURES
 from tests.support import assert_same_rows, file_lines, frame, land, run_sql
 
@@ -214,6 +217,47 @@ def test_distributional_q_training_fetches_one_gradient_per_update(spark, fetche
     assert sum(fetched) == pytest.approx(2 * fit.params.nbytes, rel=0.01)
 
 
+def largest_task_result(spark, folder, action):
+    """The most bytes that a task of `action` sends the driver, its metrics included, by an event log in `folder`."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return max(event["Task Metrics"]["Result Size"] for event in events if "Task Metrics" in event)
+
+
+def test_a_q_training_task_reports_no_more_than_one_over_a_stored_table(spark, monkeypatch, tmp_path_factory):
+    def empty_pass(shards, *_):
+        with shards.summing(lambda subsets: {}, 1) as total:
+            return largest_task_result(spark, tmp_path_factory.mktemp("events"), total)
+
+    steps = [(1, seq, "dqn", [seq / 80, 0.0, 0.0, 1.0], float(seq % 2), 1.0, seq % 4 == 3) for seq in range(80)]
+    stored = materialize(frame(spark, "agent_steps", steps))
+    with Shards(stored.selectExpr("seq", "'train' AS subset", "state AS inputs"), ["seq"]) as shards:
+        plain = empty_pass(shards)
+    monkeypatch.setattr(agents, "fit_minibatches", empty_pass)
+    assert agents.fit_agent(stored, agents.PLAIN_Q) <= 1.1 * plain
+
+
+def test_a_pass_leaves_no_file_of_its_arguments(spark):
+    rows = spark.range(5).selectExpr("id", "'train' AS subset", "array(1F) AS inputs")
+    with Shards(rows, ["id"]) as shards, shards.summing(lambda _, params: {"sum": params.sum()}, 8) as total:
+        before = set(os.listdir(spark.sparkContext._temp_dir))
+        assert total(np.ones(300_000)) == {"sum": 300_000}
+        assert set(os.listdir(spark.sparkContext._temp_dir)) == before
+
+
 def test_candidate_critic_training_fetches_one_gradient_per_update(spark, fetched):
     columns = "id", "'train' AS subset", "array(int(id)) AS bits", "int(id % 40) AS steps_left", "id / 80 AS reward"
     candidates = spark.range(80).selectExpr(*columns)
