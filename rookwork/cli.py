@@ -47,6 +47,7 @@ _OPTION_HELP = {
     "updates_per_epoch": "number of batches that an epoch is divided into",
     "copy_every": "number of updates between copies of the target network",
     "steps": "number of full-batch updates",
+    "count_rows": "count each table's rows before and after the load",
 }
 
 
@@ -112,6 +113,7 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--result", help=_OPTION_HELP["result"])
         for option in list(parameters.values())[2:]:
             kind = int if option.annotation.startswith("int") else str
+            reading = {"action": argparse.BooleanOptionalAction} if option.annotation == "bool" else {"type": kind}
             flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=kind, default=option.default, help=_OPTION_HELP[option.name])
+            command.add_argument(flag, default=option.default, help=_OPTION_HELP[option.name], **reading)
     return parser

@@ -35,7 +35,7 @@ def report_loaded_warehouse(
     The reports are `listing`, `movetext`, `leaderboard`, the audit `quarantine/orphans` and the export `xml`.
     """
     warehouse, location = output_folder(spark, warehouse, "warehouse").path, output_folder(spark, output, "reports")
-    loads.ingest_tournaments(spark, data_dir, warehouse)
+    loads.ingest_tournaments(spark, data_dir, warehouse, count_rows=False)
     loads.update_ratings(spark, data_dir, warehouse)
     on_warehouse = {"spark": spark, "data_dir": data_dir, "warehouse": warehouse}
     written = concurrently(

@@ -24,12 +24,18 @@ from rookwork.warehouse.store import Warehouse
 _Load = Callable[[Warehouse, DataFrame], None]
 
 
-def ingest_tournaments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load API responses and game archives into all seven tables; return each table's rows before and after."""
+def ingest_tournaments(
+    spark: SparkSession, data_dir: str, output: str | None = None, count_rows: bool = True
+) -> DataFrame:
+    """Load API responses and game archives into all seven tables; return each table's rows before and after.
+
+    Counting takes two passes over the whole warehouse. Without `count_rows` the load is the same and the result empty.
+    """
     warehouse = open_warehouse(spark, data_dir, output, DUMPED_TABLES)
-    before = _table_sizes(warehouse)
+    before = _table_sizes(warehouse) if count_rows else {}
     loading.ingest(warehouse, _responses(spark, data_dir), read_table(spark, data_dir, "pgn_files"))
-    counts = [(name, before[name], after - before[name], after) for name, after in _table_sizes(warehouse).items()]
+    after = _table_sizes(warehouse) if count_rows else {}
+    counts = [(name, before[name], size - before[name], size) for name, size in after.items()]
     return summary_frame(spark, counts, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 

@@ -118,6 +118,32 @@ def test_every_report_shows_the_loaded_rows_from_the_command_line(spark, loaded,
     assert set(Path(loaded).rglob("*")) == files
 
 
+def test_reporting_counts_no_table_and_shows_unlinked_games_and_dangling_turns(spark, tmp_path, monkeypatch):
+    data_dir = land(
+        tmp_path,
+        api_responses=responses(("tournament/open", {"url": "open", "name": "Open"})) * 2,
+        pgn_files=[(1, "open", game() * 2), (2, None, game("bob", "ann", moves="*")), (3, None, "")],
+        game_turns=[(404, 1, "d4", None)],
+        file_lines=file_lines("ratings", ["bob,blitz,2345", "", None]),
+        **STORED,
+    )
+    monkeypatch.setattr(loads, "row_counts", lambda *_: pytest.fail("No report shows the sizes of the tables."))
+    reported = browsing.report_loaded_warehouse(spark, data_dir)
+    expected = [
+        ("listing", "old", 1, "Game 1: bob vs ann 0-1"),
+        ("listing", "open", 1, "Game 1: ann vs bob 1-0"),
+        ("movetext", "5", 0, " 0-1"),
+        ("movetext", "6", 2, "1. e4 e5 2. Nf3 1-0"),
+        ("movetext", "7", 0, " 1-0"),
+        ("leaderboard", "blitz", 1, "bob|2345"),
+        ("audit", "game_turns.game_id", 1, "404"),
+        ("audit", "tournament_games.url_id", 1, "old"),
+    ]
+    assert_same_rows(reported.where("report != 'export'"), expected)
+    exported = [("Players", 2), ("Tournaments", 1), ("Games", 3), ("GameTurns", 3), ("TournamentGames", 2)]
+    assert_same_rows(reported.where("report = 'export'").groupBy("subject").count(), exported)
+
+
 def test_lookup_keys_reach_the_scans_and_unknown_ones_find_nothing(spark, loaded, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert final_plan(chess.rebuild_movetext(spark, None, loaded, game_id=6)).count("EqualTo(game_id,6)") == 2
