passage_dedup: compare equal stretches of text only once

Symptom: Every copy of a shared passage was shuffled again, with a fingerprint per window, at each doubling of the window.
Evidence: On 0.10 GB the levels from 20 words on wrote over 350 MB of shuffle, and each level shrank only slowly.
Fix: From 20 words on, equal stretches are grouped by digest and settled as a whole; only the earliest copy goes on to the next level. No broadcast is forced.
Effect: at 0.6 GB of input CPU 832 -> 781 s, shuffle 4.37 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5083 -> 3948 s, shuffle 44.85 -> 32.29 GB, spill 0.00 -> 0.00 GB, read 27.19 -> 25.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 494 -> 517 s, shuffle 1.15 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,6 +11,9 @@ twice that length within those stretches, and so on until no stretch survives. E
 
 Levels below the window that is removed send 32 bits per entry, since a collision there only admits a candidate too
 many. The level that decides compares 128 bits.
+
+A shared passage leaves the same stretch in each document that holds it. From the level that decides on, equal stretches
+are therefore settled as a whole, and only the earliest goes on, to be compared with the stretches that differ from it.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ from rookwork.llm.batches import (
     word_bounds,
 )
 from rookwork.llm.corpus import annotate, doc_key, text_bytes
+from rookwork.operators.joins import with_group_stats
 from rookwork.operators.relational import union_all
 from rookwork.sources.storage import Scratch, materialize, releasing_shuffles
 
@@ -55,6 +59,7 @@ _DECIDING = np.dtype([("tag", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("sta
 _MEASURING = np.dtype([("tag", "<u8")])
 # The bits of a verdict on a window.
 _REPEATED, _LATER = np.uint8(1), np.uint8(2)
+_NULL_ID = -(2**63)
 _INVERSE = pow(MULTIPLIER, -1, 2**64)
 _RUNS = f"{KEY}, start int, n_words int, origin int, n_bytes int, later boolean, text binary"
 
@@ -82,10 +87,17 @@ def repeated_passages(
             n_shards = max(math.ceil(n_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
             runs = scratch.keep(_Level(length, next_length, window, n_shards).repeated_runs(stretches))
             levels.append(runs.withColumn("length", F.lit(length)))
+            if next_length > max_length:
+                break
             stretches = runs.where(~F.col("later") & (F.col("n_words") >= next_length))
-            if next_length > max_length or not (n_bytes := stretches.agg(F.sum("n_bytes")).first()[0]):
+            if next_length >= window:
+                compared = scratch.keep(_compared_whole(stretches))
+                levels.append(compared.where("copied").withColumn("length", _longest_level(window, max_length)))
+                stretches = compared.where(~F.col("later"))
+            if not (n_bytes := stretches.agg(F.sum("n_bytes")).first()[0]):
                 break
-        return materialize(_per_document(union_all(levels).where(F.col("length") >= window)))
+        found = union_all([level.drop("copied") for level in levels])
+        return materialize(_per_document(found.where(F.col("length") >= window)))
 
 
 def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
@@ -117,6 +129,24 @@ def _whole_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     return texts.dropDuplicates(["key"]) if n_repeated else texts, n_bytes or 0
 
 
+def _compared_whole(stretches: DataFrame) -> DataFrame:
+    """Mark the stretches whose text is `copied`, and the `later` copies. These hold no new window, and lose their text.
+
+    Documents may share an id, so several copies can lie at the earliest place. None of those is later.
+    """
+    place = F.struct(F.coalesce("key.doc_id", F.lit(_NULL_ID)).alias("doc_id"), "start")
+    digested = stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    grouped = with_group_stats(digested, ["digest"], (F.count("*") > 1).alias("copied"), F.min(place).alias("earliest"))
+    later = place > F.col("earliest")
+    return grouped.withColumns({"later": later, "text": F.when(~later, F.col("text"))}).drop("digest", "earliest")
+
+
+def _longest_level(window: int, max_length: float) -> Column:
+    """The greatest of `window`, twice that and so on, up to `max_length`, that fits into a stretch of `n_words`."""
+    n_words = "n_words" if max_length == math.inf else f"least(n_words, {int(max_length)})"
+    return F.expr(f"shiftleft({window}, length(bin({n_words} div {window})) - 1)")
+
+
 def _per_document(runs: DataFrame) -> DataFrame:
     def covered(start: str, size: str) -> Column:
         span = F.expr(f"if(later, struct({start} AS start, {start} + {size} AS end), NULL)")
@@ -208,7 +238,7 @@ class _Shard:
 
         windows = {"tag": self._fingerprints(seed=1)}
         if level.entry == _DECIDING:
-            doc_ids = self.stretches["key"].field("doc_id").fill_null(-(2**63)).to_numpy()
+            doc_ids = self.stretches["key"].field("doc_id").fill_null(_NULL_ID).to_numpy()
             windows["check"] = self._fingerprints(seed=2)
             windows["doc_id"] = np.repeat(doc_ids, n_windows)
             windows["start"] = self.places + np.repeat(self.shifts, n_windows)

@@ -63,6 +63,34 @@ def test_overlapping_repeats_are_found_across_many_shards(spark, window, shard_b
     assert_same_rows(found, plain_removal(rows, window))
 
 
+def test_equal_stretches_are_compared_once_and_need_no_further_levels(spark, monkeypatch):
+    def repeated_runs(level, stretches, compare=doubling._Level.repeated_runs):
+        compared[level.length] = stretches.count()
+        return compare(level, stretches)
+
+    compared, passage = {}, " ".join(f"w{n}" for n in range(700))
+    monkeypatch.setattr(doubling._Level, "repeated_runs", repeated_runs)
+    docs = documents(spark, [(i, f"from{i} {passage} to{i}") for i in range(30)])
+    cleaned = doubling.remove_repeated_passages(docs).selectExpr("doc_id", "size(removed_words)", "longest_repeat")
+    assert_same_rows(cleaned, [(i, min(i, 1), 640) for i in range(30)])
+    assert compared == {5: 30, 10: 30, 20: 1}
+
+
+@pytest.mark.parametrize("max_length", [float("inf"), 79])
+def test_equal_stretches_under_null_and_shared_ids_keep_every_earliest_copy(spark, max_length):
+    words = [f"w{n}" for n in range(200)]
+    whole, part, other = " ".join(words[:160]), " ".join(words[30:115]), " ".join(words[160:])
+    rows = [(None, f"a {whole}"), (None, f"b {whole}"), (None, f"c d {whole}"), (1, whole), (1, whole), (2, part)]
+    rows += [(3, f"e {other} f {other}"), (3, f"g {other}"), (4, None), (5, ""), (6, part.replace(" ", "  "))]
+    cleaned = doubling.remove_repeated_passages(documents(spark, rows), max_length=max_length).fillna({"text": ""})
+    found = [
+        (row.doc_id, row.text.encode().split(), sum(high - low for low, high in row.removed_words), row.longest_repeat)
+        for row in cleaned.collect()
+    ]
+    limit = 40 if max_length == 79 else 160
+    assert_same_rows(found, [(*row, min(longest, limit)) for *row, longest in plain_removal(rows, 20)])
+
+
 def test_white_space_and_null_texts_stay_and_doubling_can_stop_early(spark):
     docs = documents(spark, [(1, "a b c d"), (2, "é\n\na  b c\td\nend "), (3, None)])
     cleaned = doubling.remove_repeated_passages(docs, window=2, max_length=3).select("text", "longest_repeat")
