@@ -113,18 +113,23 @@ def numbered_records(
     scan = spark.read.text(list(paths), lineSep=separator).where(only)
     origin = named(path="_metadata.file_path", split="_metadata.file_block_start", file_size="_metadata.file_size")
     read = scan.select(*origin, *named(serial="monotonically_increasing_id()", text="value"))
-    records = (scratch or Scratch(spark)).keep(read.withColumn("n_bytes", F.octet_length("text") + len(separator)))
+    scratch = scratch or Scratch(spark)
+    records = scratch.keep(read.withColumn("n_bytes", F.octet_length("text") + len(separator)))
     totals = named(size="count(*)", last_serial="max(serial)", n_bytes="sum(n_bytes)")
     splits = records.groupBy("path", "file_size", "split").agg(*totals)
-    through = "sum(size) OVER (PARTITION BY path ORDER BY split)"
-    shifts = splits.selectExpr("path", "split", f"{through} - last_serial AS shift")
-    shifted = lookup(records, shifts, ["path", "split"], "inner")
-    found = shifted.selectExpr("path", "serial + shift AS record_no", "text")
+    through, whole = "OVER (PARTITION BY path ORDER BY split)", "OVER (PARTITION BY path)"
+    placed = named(
+        shift=f"sum(size) {through} - last_serial",
+        closing_no=f"if(sum(n_bytes) {whole} = file_size, sum(size) {whole}, NULL)",
+    )
+    # The splits are summed up once, however often the records are read.
+    shifts = scratch.keep(splits.select("path", "split", *placed))
+    found = lookup(records, shifts, ["path", "split"], "inner").withColumn("record_no", F.expr("serial + shift"))
     if separator == "\n":
-        return found
+        return found.select("path", "record_no", "text")
     # A last line break closes a line, but any other separator opens a record, for which the reader gives no row.
-    files = splits.groupBy("path", "file_size").agg(*named(record_no="sum(size) + 1", n_bytes="sum(n_bytes)"))
-    return found.union(files.where("n_bytes = file_size").selectExpr("path", "record_no", "'' AS text"))
+    texts = "posexplode(if(record_no = closing_no, array(text, ''), array(text))) AS (extra, text)"
+    return found.selectExpr("path", "record_no", texts).selectExpr("path", "record_no + extra AS record_no", "text")
 
 
 def response_rows(lines: DataFrame) -> Reading:

@@ -16,7 +16,7 @@ from rookwork.sources.lines import read_folder
 from rookwork.sources.tables import read_table
 from rookwork.warehouse.archives import split_archives
 from tests.chess_data import API, game
-from tests.support import assert_same_rows, final_plan, frame, write
+from tests.support import assert_same_rows, final_plan, frame, rows_scanned, write
 
 
 def test_lines_keep_their_numbers_when_a_file_has_many_splits(spark, tmp_path, configure):
@@ -42,6 +42,19 @@ def refused_lines(reading):
     return sorted(row.line for row in reading.refused.collect())
 
 
+@pytest.mark.parametrize("split_bytes", ["400", "1m"])
+def test_records_are_scanned_once_and_a_last_separator_opens_an_empty_one(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    same = ["the same record"] * 60
+    held = {"open": [*same, ""], "whole": same, "bare": ["", ""], "gaps": ["", "", "x", "", ""], "single": ["x"]}
+    for name, texts in (held | {"empty": []}).items():
+        write(tmp_path / "raw" / name, files.BETWEEN_GAMES.join(texts))
+    records = files.numbered_records(spark, [str(tmp_path / "raw")], files.BETWEEN_GAMES)
+    expected = [(name, no, text) for name, texts in held.items() for no, text in enumerate(texts, start=1)]
+    assert_same_rows(records.selectExpr("split_part(path, '/', -1)", "record_no", "text"), expected)
+    assert rows_scanned(records) < 2 * len(expected)
+
+
 def test_csv_types_are_inferred_and_a_cut_line_is_refused(spark, tmp_path):
     inferred = files.read_csv_with_header(spark, write(tmp_path / "gate.csv", "In,Out,line\r\n0.5,1,a\r\n0.2\r\n"))
     assert inferred.rows.dtypes == [("In", "double"), ("Out", "int"), ("line", "string")]
